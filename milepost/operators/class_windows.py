@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.text import recode
 from milepost.operators.joins import join_on
 from milepost.operators.ordering import number_rows
 from milepost.rules import ABE, ESOL, OVERALL_ANCHOR, AwardPolicy
@@ -19,6 +18,12 @@ _CLASS_ORDER = ["reg_date", "ref_num", "crs_id", "band", "last_att_date", "level
 _RANKS_PER_BUCKET = 1024
 
 
+def oldest_pretest(policy: AwardPolicy) -> Column:
+    """On a class with ``strand`` and ``reg_date``: the first day on which a pretest may lie."""
+    english = F.when(F.col("strand") == ESOL, -policy.esol_pretest_months)
+    return F.add_months("reg_date", english.otherwise(-policy.abe_pretest_months))
+
+
 def class_windows(
     enrollments: DataFrame, calendar: Calendar, run_terms: Sequence[str], policy: AwardPolicy
 ) -> DataFrame:
@@ -42,7 +47,6 @@ def class_windows(
         classes = _with_nth_registration(classes, stranded.where(F.col("program").isin(*overall)))
         post_from = F.coalesce("nth_reg_date", post_from)
 
-    months = {ESOL: policy.esol_pretest_months, ABE: policy.abe_pretest_months}
     return classes.select(
         *STRAND,
         "run_term",
@@ -51,7 +55,7 @@ def class_windows(
         "ref_num",
         "band",
         "reg_date",
-        F.add_months("reg_date", -recode(F.col("program"), months)).alias("pre_from"),
+        oldest_pretest(policy).alias("pre_from"),
         post_from.alias("post_from"),
         F.coalesce("following", "next_begin_date").alias("post_to"),
     )

@@ -8,6 +8,8 @@ from milepost.operators.joins import effective_join
 from milepost.rules import (
     ABE,
     ABE_ICS,
+    AHS,
+    AHS_ICS,
     ESOL,
     ESOL_ICS,
     ESOL_LEVELS,
@@ -17,6 +19,10 @@ from milepost.rules import (
 
 SEAT = ["stdnt_id", "ref_num"]
 
+# The kinds of study, in the order in which a student usually passes through them.
+OTHER_STUDY = "OTHER"
+STAGES = (ESOL, ABE, AHS, OTHER_STUDY)
+
 _ENTRY_LEVEL_TYPE = "AF"
 
 
@@ -25,6 +31,11 @@ def program_of(ics_num: Column) -> Column:
     return F.when(ics_num == ESOL_ICS, ESOL).when(ics_num.isin(*ABE_ICS), ABE)
 
 
+def stage_of(ics_num: Column) -> Column:
+    """One of ``STAGES``: like ``program_of``, but with high school apart and nothing left out."""
+    return F.coalesce(F.when(ics_num == AHS_ICS, AHS), program_of(ics_num), F.lit(OTHER_STUDY))
+
+
 def registration_dates(adds: DataFrame) -> DataFrame:
     """Per student and section: the latest and earliest dated add, and the number of adds."""
     return (

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from decimal import Decimal
+from enum import IntEnum
 
 from milepost.errors import InvalidRequest
 
@@ -33,6 +34,9 @@ EXCLUDED_ESOL_LEVELS = ("H", "K", "L", "M", "X")
 # The point code that stands for "no point earned".
 NO_POINT = "Z"
 
+# What a report column holds on the rows that total over it.
+TOTAL = "ALL"
+
 # Test types, and the skills that each measures.
 ENGLISH_TEST = "CASA"
 SUBJECT_TEST = "TABE"
@@ -71,6 +75,20 @@ COURSE_ANCHOR = "course"
 OVERALL_ANCHOR = "nth_overall"
 
 
+class RecordType(IntEnum):
+    """The state's record type numbers, named for what this library puts in each."""
+
+    STUDENT = 1
+    ENTRY_LEVEL = 2
+    GRADED_WORK = 3
+    PROGRAM = 4
+    POINT = 5
+    CLASS = 6
+    ATTENDANCE = 7
+    TERM_HISTORY = 8
+    CERTIFICATE_COURSE = 9
+
+
 @dataclass(frozen=True)
 class AwardPolicy:
     """The settings of an award calculation.

@@ -78,6 +78,11 @@ class Calendar:
             for index, (row, following) in enumerate(zip(rows, [*rows[1:], None]))
         }
 
+    @property
+    def state_terms(self) -> list[str]:
+        """The state's codes of the terms."""
+        return [term.state_term for term in self.terms.values()]
+
     def __getitem__(self, term: str) -> Term:
         if term not in self.terms:
             raise InvalidRequest(f"term {term!r} is not in the calendar")

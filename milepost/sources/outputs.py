@@ -5,6 +5,7 @@ from os import PathLike
 
 from pyspark.sql import SparkSession
 
+from milepost.sources.reports import Report
 from milepost.sources.scratch import fresh_folder
 from milepost.sources.tables import CsvExport, KeyedTable, Table
 
@@ -33,3 +34,6 @@ class Outputs:
 
     def export(self, name: str) -> CsvExport:
         return CsvExport(self.spark, self.path(name))
+
+    def report(self, name: str) -> Report:
+        return Report(self.spark, self.path(f"reports/{name}"))

@@ -49,9 +49,11 @@ class Records(ABC):
     def tests(self, test_types: Values = None) -> DataFrame:
         return staging.tests(self.raw("subtests"), test_types)
 
-    def reported_classes(self, categories: Values = None) -> DataFrame:
+    def reported_classes(self, categories: Values = None, terms: Values = None) -> DataFrame:
         """Classes reported under a known state term code, with that term's calendar fields."""
-        return self._dated(staging.reported_classes(self.raw("reported_classes"), categories))
+        codes = terms and [self.calendar[term].state_term for term in terms]
+        raw = self.raw("reported_classes")
+        return self._dated(staging.reported_classes(raw, categories, codes))
 
     def reported_points(self, cip_codes: Values = None) -> DataFrame:
         """Points reported under a known state term code, with that term's calendar fields."""

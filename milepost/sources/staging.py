@@ -62,9 +62,11 @@ def tests(raw: DataFrame, test_types: Values = None) -> DataFrame:
     )
 
 
-def reported_classes(raw: DataFrame, categories: Values = None) -> DataFrame:
+def reported_classes(
+    raw: DataFrame, categories: Values = None, state_terms: Values = None
+) -> DataFrame:
     """Rows of ``reported_classes``, with names for the state's element numbers."""
-    return _keep(raw, de3001=categories).select(
+    return _keep(raw, de3001=categories, de1028=state_terms).select(
         F.rtrim("de1021").alias("stdnt_id"),
         F.rtrim("de1028").alias("state_term"),
         F.rtrim("de3001").alias("ics_num"),

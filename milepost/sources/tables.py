@@ -7,7 +7,6 @@ newest commit does not name can be expired by the storage's own retention. A tab
 at a time.
 """
 
-import json
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -20,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from milepost.errors import DuplicateKey, StorageError
 from milepost.sources.files import FileSystem
+from milepost.sources.reports import Journal
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._files = FileSystem(spark, self.path)
+        self._commits = Journal(spark, f"{self.path}/commits")
 
     def head(self) -> Commit:
         """The newest commit; its version is 0 before the first write."""
-        name = self._files.last_name(f"{self.path}/commits", "*.json")
-        if name is None:
-            return Commit()
-        return Commit(**json.loads(self._files.read_text(f"{self.path}/commits/{name}")))
+        version = self._commits.last_number()
+        return Commit(**self._commits.read(version)) if version else Commit()
 
     def exists(self) -> bool:
         return self.head().version > 0
@@ -66,8 +64,7 @@ class VersionedFolder:
     ) -> None:
         last_batch = head.last_batch if batch_id is None else batch_id
         commit = Commit(head.version + 1, folders, schema.jsonValue(), last_batch)
-        path = f"{self.path}/commits/{commit.version:010d}.json"
-        self._files.publish_text(path, json.dumps(asdict(commit)))
+        self._commits.add(commit.version, asdict(commit))
 
 
 class Table(VersionedFolder):
@@ -91,12 +88,12 @@ class Table(VersionedFolder):
         frame: DataFrame,
         partition_by: str | None = None,
         unique_by: Sequence[str] = (),
-        batch_id: int | None = None,
+        rows_per_file: int = 0,
     ) -> DataFrame:
         """Make the frame the whole contents and return them; a repeated key refuses the write."""
         head = self.head()
-        folders = self._write(head, frame, partition_by, unique_by)
-        self._commit(head, folders, frame.schema, batch_id)
+        folders = self._write(head, frame, partition_by, unique_by, rows_per_file)
+        self._commit(head, folders, frame.schema)
         return self._scan(folders, frame.schema)
 
     def replace_partitions(
@@ -122,15 +119,17 @@ class Table(VersionedFolder):
         frame: DataFrame,
         partition_by: str | None = None,
         unique_by: Sequence[str] = (),
+        rows_per_file: int = 0,
     ) -> list[str]:
         folder = self._new_folder(head)
         target = f"{self.path}/{folder}"
         if partition_by:
             # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
             frame.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target)
-            folders = [f"{folder}/{name}" for name in self._files.names(target, "*=*")]
+            partitions = FileSystem(self.spark, target).names(target, "*=*")
+            folders = [f"{folder}/{name}" for name in partitions]
         else:
-            frame.write.parquet(target)
+            frame.write.option("maxRecordsPerFile", rows_per_file).parquet(target)
             folders = [folder]
         if unique_by:
             keys = self._scan(folders, frame.schema).groupBy(*unique_by).count()
@@ -172,8 +171,15 @@ class KeyedTable:
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        """Start the table empty, so that it can be read before its first merge."""
+        if not self.exists():
+            fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+            columns = StructType(fields).add(self.DELETED, "boolean")
+            self._changes.clear(columns.add(self._VERSION, "integer"))
+
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, a frame of key columns, only the rows it names."""
+        """The current rows, or only those named by ``matching``: distinct values of key columns."""
         changes = self._changes.read()
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
