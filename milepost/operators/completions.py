@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import join_on
-from milepost.rules import DROPPED
+from milepost.rules import ACTIVE, DROPPED
 
 # In this code table, this attribute has this value for a passing grade.
 _GRADE_TABLE, _PASSING_ATTRIBUTE, _PASSING_VALUE = "GRADE", "8", "Y"
@@ -34,7 +34,7 @@ def passed_classes(classes: DataFrame, code_values: DataFrame) -> DataFrame:
 
 
 def seat_results(classes: DataFrame, code_values: DataFrame) -> DataFrame:
-    """One row per seat, saying whether any of its rows is ``graded``, ``passed`` or ``dropped``."""
+    """Per seat, whether any of its rows is ``graded``, ``passed``, ``active`` or ``dropped``."""
     grades = passing_grades(code_values).withColumn("passes", F.lit(True))
     return (
         classes.join(grades, "grade", "left")
@@ -42,6 +42,7 @@ def seat_results(classes: DataFrame, code_values: DataFrame) -> DataFrame:
         .agg(
             (F.count_if(F.col("grade") != "") > 0).alias("graded"),
             (F.count("passes") > 0).alias("passed"),
+            (F.count_if(F.col("trnsctn_ty") == ACTIVE) > 0).alias("active"),
             (F.count_if(F.col("trnsctn_ty") == DROPPED) > 0).alias("dropped"),
         )
     )

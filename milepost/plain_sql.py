@@ -9,7 +9,7 @@ from importlib.resources import files
 
 from milepost.rules import DEFAULT_RUN_TERM
 
-_PACKAGES = ("milepost.plans", "milepost.streaming", "milepost.models")
+_PACKAGES = ("milepost.plans", "milepost.streaming")
 _USES = "-- uses:"
 
 

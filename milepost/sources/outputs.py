@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from milepost.sources.reports import Report
 from milepost.sources.scratch import fresh_folder
-from milepost.sources.tables import CsvExport, KeyedTable, Table
+from milepost.sources.tables import CsvExport, KeyedTable, Table, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -26,6 +26,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
 
+    def folder(self, name: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path(name))
+
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 

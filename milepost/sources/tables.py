@@ -9,7 +9,7 @@ at a time.
 
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -56,14 +56,26 @@ class VersionedFolder:
         """The full paths of the folders that make up the contents now."""
         return [f"{self.path}/{folder}" for folder in self.head().folders]
 
+    def publish(self, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill a new folder, make that the whole contents, and return its path."""
+        head = self.head()
+        folder = self._new_folder(head)
+        write(f"{self.path}/{folder}")
+        self._commit(head, [folder])
+        return f"{self.path}/{folder}"
+
     def _new_folder(self, head: Commit) -> str:
         return f"data/{head.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
     def _commit(
-        self, head: Commit, folders: list[str], schema: StructType, batch_id: int | None = None
+        self,
+        head: Commit,
+        folders: list[str],
+        schema: StructType | None = None,
+        batch_id: int | None = None,
     ) -> None:
         last_batch = head.last_batch if batch_id is None else batch_id
-        commit = Commit(head.version + 1, folders, schema.jsonValue(), last_batch)
+        commit = Commit(head.version + 1, folders, schema and schema.jsonValue(), last_batch)
         self._commits.add(commit.version, asdict(commit))
 
 
@@ -208,10 +220,7 @@ class CsvExport(VersionedFolder):
 
     def replace(self, frame: DataFrame, line_end: str = "\n") -> str:
         """Make the frame the current export, and return the folder that holds it."""
-        head = self.head()
-        folder = self._new_folder(head)
-        frame.write.csv(
-            f"{self.path}/{folder}",
+        writer = frame.write.options(
             header=True,
             lineSep=line_end,
             escape='"',
@@ -220,5 +229,4 @@ class CsvExport(VersionedFolder):
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
-        self._commit(head, [folder], frame.schema)
-        return f"{self.path}/{folder}"
+        return self.publish(writer.csv)
