@@ -5,17 +5,34 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.text import fully_matches
-
-# The years 1753 to 9999, a month and a day of a month.
-_DATE_DIGITS = r"(175[3-9]|17[6-9]\d|1[89]\d\d|[2-9]\d{3})(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])"
+_FIRST_DAY, _LAST_DAY = 1753_01_01, 9999_12_31
 _SECONDS_PER_DAY = 86_400
 
 
-def valid_date(text: Column) -> Column:
-    """The day that eight digits name, or null if they name no real day from 1753 on."""
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(fully_matches(text, _DATE_DIGITS), iso.try_cast("date"))
+def date_from_text(column: str) -> Column:
+    """The day that a padded text column names, or null unless it is a real day from 1753 on.
+
+    Eight characters can only read as a number this large if all of them are digits. Testing that
+    is several times cheaper than a pattern, and this runs on every row of the largest tables.
+    """
+    return F.expr(f"""
+        CASE WHEN octet_length(rtrim({column})) = 8 AND try_cast({column} AS INT) >= {_FIRST_DAY}
+        THEN try_cast(
+            concat(substr({column}, 1, 4), '-', substr({column}, 5, 2), '-', substr({column}, 7, 2))
+            AS DATE
+        ) END
+    """)
+
+
+def date_from_number(column: str) -> Column:
+    """The day that an integer column names, or null unless it is a real day from 1753 on."""
+    year, month, day = f"{column} DIV 10000", f"{column} DIV 100 % 100", f"{column} % 100"
+    return F.expr(f"""
+        CASE WHEN {column} < {_FIRST_DAY} OR {column} > {_LAST_DAY} THEN NULL
+             WHEN {month} < 1 OR {month} > 12 OR {day} < 1 THEN NULL
+             WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+             THEN make_date({year}, {month}, {day}) END
+    """)
 
 
 def utc_day(timestamp: Column | str) -> Column:

@@ -45,24 +45,27 @@ def with_skill(ranges: DataFrame, designations: DataFrame | None) -> DataFrame:
     )
 
 
-def measure_ranges(ranges: DataFrame, scores: DataFrame) -> DataFrame:
-    """Add what the ``skill_scores`` say about each range.
-
-    ``pretests`` counts the scores in the pretest range, ``in_band`` those strictly inside the
-    range's band, and ``passed`` says whether there is one. ``post_tests`` counts the scores in the
-    post-test range; ``test_date`` is the last day with one and ``score`` that day's best. Repeated
-    scores raise the three counts and change nothing else.
-    """
-    inside = band_containing(F.col("skill"), F.col("score"))
-    test_days = (
-        scores.withColumn("inside", inside)
+def score_days(scores: DataFrame) -> DataFrame:
+    """Sum up ``skill_scores`` per day: their number, the best, and the number inside each band."""
+    return (
+        scores.withColumn("inside", band_containing(F.col("skill"), F.col("score")))
         .groupBy("stdnt_id", "skill", F.col("test_date").alias("day"))
         .agg(
             F.count("*").alias("tests"),
             F.max("score").alias("best"),
-            *(F.count_if(F.col("inside") == band).alias(f"inside_{band}") for band in _BANDS),
+            *(F.expr(f"count_if(inside = {band}) AS inside_{band}") for band in _BANDS),
         )
     )
+
+
+def measure_ranges(ranges: DataFrame, days: DataFrame) -> DataFrame:
+    """Add what the ``score_days`` say about each range.
+
+    ``pretests`` counts the scores in the pretest range, ``in_band`` those strictly inside the
+    range's band, and ``passed`` says whether there is one. ``post_tests`` counts the scores in the
+    post-test range; ``test_date`` is the last day with one and ``score`` that day's best. Repeated
+    scores raise the three counts and change nothing else.
+    """
     edge_days = F.array(
         F.date_sub("pre_from", 1), "reg_date", F.date_sub("post_from", 1), "post_to"
     )
@@ -74,7 +77,7 @@ def measure_ranges(ranges: DataFrame, scores: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     inside_so_far = {band: F.sum(f"inside_{band}").over(so_far) for band in _BANDS}
-    totals = edges.unionByName(test_days, allowMissingColumns=True).select(
+    totals = edges.unionByName(days, allowMissingColumns=True).select(
         *ranges.columns,
         "edge",
         F.sum("tests").over(so_far).alias("tests"),

@@ -31,7 +31,7 @@ class LevelBasis:
         """The awards that follow from exactly these tests, designations included."""
         entry = skills.entry_tests(self.search_dates, tests)
         ranges = gains.with_skill(self.ranges, skills.designations(entry, self.policy_term))
-        measured = gains.measure_ranges(ranges, skills.skill_scores(tests))
+        measured = gains.measure_ranges(ranges, gains.score_days(skills.skill_scores(tests)))
         return gains.level_awards(measured, self.held).select(
             "stdnt_id", "program", "cip_cd", "lcp", "completion_date"
         )

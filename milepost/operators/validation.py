@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import valid_date
+from milepost.functions.dates import date_from_number, date_from_text
 from milepost.functions.text import padded_in
 from milepost.operators.enrollments import SEAT
 from milepost.rules import ACTIVE
@@ -27,10 +27,14 @@ def _check(raw: DataFrame, marked: DataFrame, **rules: Column) -> Check:
 
 
 def _mark(raw: DataFrame, staged: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add a flag that is null where the staged table lacks the raw row's keys."""
-    present = staged.select(*(F.col(key).alias(f"{flag}_{key}") for key in keys)).distinct()
-    matches = [F.rtrim(key) == F.col(f"{flag}_{key}") for key in keys]
-    return raw.join(present.withColumn(flag, F.lit(True)), matches, "left")
+    """Add a column that is null where the staged table lacks the raw row's keys.
+
+    Joining on the keys as one struct gives both sides a shuffle of their own, without which Spark
+    would not split a hot key.
+    """
+    present = staged.select(*keys).distinct().select(F.struct(*keys).alias(flag))
+    wanted = F.struct(*(F.rtrim(key).alias(key) for key in keys))
+    return raw.join(present, wanted == F.col(flag), "left")
 
 
 def check_classes(
@@ -38,13 +42,12 @@ def check_classes(
 ) -> Check:
     """Seats of unknown terms or courses, with a garbled grade date, or active but never added."""
     marked = _mark(_mark(raw, course_versions, ["crs_id"], "offered"), adds, SEAT, "added")
-    grade_date = F.rtrim("grd_dt")
     return _check(
         raw,
         marked,
         unknown_term=~padded_in("eff_trm", calendar.terms),
         unknown_course=F.isnull("offered"),
-        bad_date=(grade_date != "") & valid_date(grade_date).isNull(),
+        bad_date=(F.rtrim("grd_dt") != "") & date_from_text("grd_dt").isNull(),
         no_add_entry=(F.rtrim("trnsctn_ty") == ACTIVE) & F.isnull("added"),
     )
 
@@ -54,7 +57,7 @@ def check_log(raw: DataFrame, classes: DataFrame) -> Check:
     return _check(
         raw,
         _mark(raw, classes, SEAT, "seated"),
-        bad_date=valid_date(F.col("log_date").cast("string")).isNull(),
+        bad_date=date_from_number("log_date").isNull(),
         no_seat=F.isnull("seated"),
     )
 
@@ -64,7 +67,7 @@ def check_tests(raw: DataFrame) -> Check:
     return _check(
         raw,
         raw,
-        bad_date=valid_date(F.rtrim("tst_dt")).isNull(),
+        bad_date=date_from_text("tst_dt").isNull(),
         bad_score=F.isnull("tst_scr") | (F.col("tst_scr") <= 0),
     )
 

@@ -6,6 +6,7 @@ build on others, which it lists on a ``-- uses:`` line.
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from milepost.rules import DEFAULT_RUN_TERM
 
@@ -13,6 +14,11 @@ _PACKAGES = ("milepost.plans", "milepost.streaming")
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is SQL for the named result."""
+    return _file(name) is not None
+
+
 def statement(name: str, run_term: str = DEFAULT_RUN_TERM) -> str:
     """One self-contained query for the named result, over views named like the source tables."""
     parts: dict[str, str] = {}
@@ -24,7 +30,9 @@ def statement(name: str, run_term: str = DEFAULT_RUN_TERM) -> str:
 def _gather(name: str, parts: dict[str, str]) -> None:
     if name in parts:
         return
-    text = _read(name)
+    if not has_statement(name):
+        raise KeyError(f"no SQL states {name}")
+    text = _file(name).read_text()
     for line in text.splitlines():
         if line.startswith(_USES):
             for used in line.removeprefix(_USES).split():
@@ -32,9 +40,6 @@ def _gather(name: str, parts: dict[str, str]) -> None:
     parts[name] = text
 
 
-def _read(name: str) -> str:
-    for package in _PACKAGES:
-        path = files(package) / "sql" / f"{name}.sql"
-        if path.is_file():
-            return path.read_text()
-    raise KeyError(f"no SQL states {name}")
+def _file(name: str) -> Traversable | None:
+    candidates = (files(package) / "sql" / f"{name}.sql" for package in _PACKAGES)
+    return next((path for path in candidates if path.is_file()), None)

@@ -61,10 +61,9 @@ def esol_anchor_impact(
     """Compare the English awards under the two places where a post-test range may open."""
     overall = replace(policy, esol_anchor=OVERALL_ANCHOR)
     run = AwardCalculation.of_term(spark, source, run_term, overall, [ESOL])
-    windows = materialize(run.windows)
 
-    def dates(anchored: DataFrame, name: str) -> DataFrame:
-        awards = gains.level_awards(run.measure(anchored), run.held_level_points)
+    def dates(opening: str, name: str) -> DataFrame:
+        awards = gains.level_awards(run.measure(post_from=opening), run.held_level_points)
         return awards.select("stdnt_id", "lcp", F.col("completion_date").alias(name))
 
     overall_date, course_date = F.col("overall_date"), F.col("course_date")
@@ -74,10 +73,9 @@ def esol_anchor_impact(
         .when(overall_date == course_date, "same")
         .otherwise("redated")
     )
-    at_own_registration = windows.withColumn("post_from", F.col("reg_date"))
     return (
-        dates(windows, "overall_date")
-        .join(dates(at_own_registration, "course_date"), ["stdnt_id", "lcp"], "full")
+        dates("post_from", "overall_date")
+        .join(dates("reg_date", "course_date"), ["stdnt_id", "lcp"], "full")
         .withColumn("effect", effect)
     )
 
@@ -90,10 +88,9 @@ def course_award_outcomes(
 ) -> DataFrame:
     """Name the first hurdle at which each class of the term failed to earn a point, if any."""
     run = AwardCalculation.of_term(spark, source, run_term, policy)
-    windows = materialize(run.windows)
-    measured = materialize(run.measure(windows))
+    measured, held = run.together(lambda: materialize(run.measure()), lambda: run.held_level_points)
     won = (
-        gains.level_awards(measured, run.held_level_points)
+        gains.level_awards(measured, held)
         .groupBy(*STRAND, "seq")
         .agg(F.count("*").alias("new_points"))
     )
@@ -109,7 +106,7 @@ def course_award_outcomes(
         .otherwise("awarded")
     )
     return (
-        gains.measured_classes(windows, measured)
+        gains.measured_classes(run.windows, measured)
         .join(won, [*STRAND, "seq"], "left")
         .select(*STRAND, "seq", "crs_id", "ref_num", outcome.alias("outcome"), "new_points")
         .fillna({"new_points": 0})
@@ -127,12 +124,12 @@ def level_completion_rates(
     A student's entry band is that of their first class of the term, or -1 if it has none.
     """
     run = AwardCalculation.of_term(spark, source, run_term, policy)
-    measured = materialize(run.measure(run.windows))
+    measured, held = run.together(lambda: materialize(run.measure()), lambda: run.held_level_points)
     entry_band = F.coalesce(F.min_by("band", "seq"), F.lit(-1))
     students = measured.groupBy(*STRAND).agg(
         entry_band.alias("entry_band"), F.bool_or("passed").alias("pretested")
     )
-    won = gains.level_awards(measured, run.held_level_points).groupBy(*STRAND).count()
+    won = gains.level_awards(measured, held).groupBy(*STRAND).count()
     return (
         students.join(won, STRAND, "left")
         .groupBy("strand", "entry_band")

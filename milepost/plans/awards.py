@@ -37,9 +37,11 @@ def term_awards_export(
     run = AwardCalculation.of_term(spark, source, run_term, policy)
     awards = run.awards
     outputs = Outputs(spark, output)
-    publish_start_terms(run, outputs)
-    publish_designations(run, outputs)
-    stored = outputs.table("term_awards").replace(awards)
+    stored, *_ = run.together(
+        lambda: outputs.table("term_awards").replace(awards),
+        lambda: publish_start_terms(run, outputs),
+        lambda: publish_designations(run, outputs),
+    )
     export_awards(stored, outputs, "award_export")
     return stored
 
@@ -81,8 +83,9 @@ def esol_awards(
     run = AwardCalculation.of_term(spark, source, run_term, policy, [ESOL])
     awards = run.level_awards
     outputs = Outputs(spark, output)
-    publish_start_terms(run, outputs)
-    publish_designations(run, outputs)
+    run.together(
+        lambda: publish_start_terms(run, outputs), lambda: publish_designations(run, outputs)
+    )
     return awards.select(*POINT, "completion_date", "seq", "crs_id")
 
 

@@ -1,8 +1,8 @@
 """The award calculation, as a set of named stages that jobs pick from."""
 
-from collections.abc import Sequence
-from functools import cached_property, reduce
-from typing import Self
+from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from milepost.operators import completions, continuity, gains, held_points, high_school, skills
 from milepost.operators.class_windows import class_windows
 from milepost.operators.enrollments import abe_placements, esol_placements, program_enrollments
+from milepost.parallel import computed_once, concurrently
 from milepost.rules import (
     ABE,
     ADD,
@@ -23,7 +24,7 @@ from milepost.rules import (
     AwardPolicy,
 )
 from milepost.sources.records import Records, Source, open_records
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, store
 
 LEVEL_PROGRAMS = (ESOL, ABE)
 AWARD_COLUMNS = ["stdnt_id", "program", "cip_cd", "lcp", "completion_date", "run_term"]
@@ -33,6 +34,7 @@ _TEST_TYPES = {ESOL: ENGLISH_TEST, ABE: SUBJECT_TEST}
 
 def read_enrollments(records: Records, programs: Sequence[str] = LEVEL_PROGRAMS) -> DataFrame:
     """The enrolments of all terms in the given programmes, from one scan of each large table."""
+    records.check("class_enrollments", "class_log", "course_versions")
     placements = []
     if ESOL in programs:
         placements.append(esol_placements(records.lookup("point_catalog")))
@@ -50,7 +52,8 @@ class AwardCalculation:
     """The stages of the calculation for one or more consecutive run terms.
 
     A stage is built when it is first asked for. Stages that several others read are checkpointed
-    at that moment; the rest stay lazy. All run terms go through the same plan together.
+    at that moment; the rest stay lazy. Stages that do not depend on each other run side by side,
+    and all run terms go through the same plan together.
 
     Args:
         run_terms: Consecutive terms, as ``Calendar.run_terms`` gives them.
@@ -82,25 +85,29 @@ class AwardCalculation:
         records = open_records(spark, source)
         return cls(records, records.calendar.run_terms(run_term, run_term), policy, programs)
 
+    def together(self, *stages: Callable[[], Any]) -> list[Any]:
+        """Build the stages side by side."""
+        return concurrently(self.records.spark, *stages)
+
     # Enrolment and continuity
 
-    @cached_property
+    @computed_once
     def enrollments(self) -> DataFrame:
         # An English enrolment also keeps basic-education points in force.
         needed = LEVEL_PROGRAMS if ABE in self.programs else self.programs
         return materialize(read_enrollments(self.records, needed))
 
-    @cached_property
+    @computed_once
     def reported_terms(self) -> DataFrame:
         reports = self.records.reported_classes(ADULT_EDUCATION_ICS)
         return continuity.reported_terms(reports.where(F.col("term") < self.run_terms[-1]))
 
-    @cached_property
+    @computed_once
     def standings(self) -> DataFrame:
-        terms = self.records.calendar.terms
-        return materialize(continuity.standings(self.enrollments, self.reported_terms, terms))
+        enrolled, reported = self.together(lambda: self.enrollments, lambda: self.reported_terms)
+        return materialize(continuity.standings(enrolled, reported, self.records.calendar.terms))
 
-    @cached_property
+    @computed_once
     def start_terms(self) -> DataFrame:
         """For one run term, every student's start. A range needs only the terms with classes."""
         standing = self.standings.where(F.col("program").isin(*self.programs))
@@ -108,102 +115,130 @@ class AwardCalculation:
 
     # English and basic education
 
-    @cached_property
+    @computed_once
     def tests(self) -> DataFrame:
         return self.records.tests([_TEST_TYPES[program] for program in self.programs])
 
-    @cached_property
+    @computed_once
     def search_dates(self) -> DataFrame:
         return self.start_terms.where(
             (F.col("program") == ESOL) & F.col("search_date").isNotNull()
         ).drop("program")
 
-    @cached_property
+    @computed_once
     def entry_tests(self) -> DataFrame:
-        return skills.entry_tests(self.search_dates, self.records.tests([ENGLISH_TEST]))
+        english_tests = self.records.tests([ENGLISH_TEST])
+        return skills.entry_tests(self.search_dates, english_tests)
 
-    @cached_property
+    @computed_once
     def designations(self) -> DataFrame:
         return materialize(skills.designations(self.entry_tests, self.policy.policy_term))
 
-    @cached_property
+    @computed_once
     def counted_tests(self) -> DataFrame:
         scores = skills.skill_scores(self.tests)
         return skills.counted_tests(scores, self.designations, self.standings)
 
-    @cached_property
+    @computed_once
     def held_level_points(self) -> DataFrame:
         reports = self.records.reported_points([CIP_CODES[program] for program in self.programs])
-        return held_points.held_level_points(reports, self.standings, self.run_terms)
+        return materialize(held_points.held_level_points(reports, self.standings, self.run_terms))
 
-    @cached_property
+    @computed_once
     def windows(self) -> DataFrame:
         enrolled = self.enrollments.where(F.col("program").isin(*self.programs))
-        return class_windows(enrolled, self.records.calendar, self.run_terms, self.policy)
+        calendar = self.records.calendar
+        return materialize(class_windows(enrolled, calendar, self.run_terms, self.policy))
+
+    @computed_once
+    def students(self) -> DataFrame:
+        """Those with a class in a run term."""
+        current = F.col("term").isin(*self.run_terms) & F.col("program").isin(*self.programs)
+        return store(self.enrollments.where(current).select("stdnt_id").distinct())
+
+    def _score_days(self, scores: DataFrame) -> DataFrame:
+        # Summing first bounds a hot student. Spark moves the join first where it can broadcast.
+        return materialize(gains.score_days(scores).join(self.students, "stdnt_id", "left_semi"))
+
+    @computed_once
+    def score_days(self) -> DataFrame:
+        return self._score_days(skills.skill_scores(self.tests))
 
-    def measure(self, windows: DataFrame, exact_counts: bool = False) -> DataFrame:
-        """Measure the distinct ranges of the windows against the students' tests.
+    @computed_once
+    def distinct_score_days(self) -> DataFrame:
+        return self._score_days(skills.skill_scores(self.tests).distinct())
 
-        Awards do not depend on repeated scores. Removing them costs a shuffle, so it is done only
-        for ``exact_counts``.
+    def measure(self, exact_counts: bool = False, post_from: str = "post_from") -> DataFrame:
+        """Measure the distinct ranges of the windows against the students' scores.
+
+        Args:
+            exact_counts: Remove repeated scores, which costs a shuffle and changes no award.
+            post_from: The column of the windows at which post-test ranges open.
         """
-        designations = self.designations if ESOL in self.programs else None
-        ranges = gains.with_skill(gains.distinct_ranges(windows), designations)
-        scores = skills.skill_scores(self.tests)
-        return gains.measure_ranges(ranges, scores.distinct() if exact_counts else scores)
+        windows, designations, days = self.together(
+            lambda: self.windows,
+            lambda: self.designations if ESOL in self.programs else None,
+            lambda: self.distinct_score_days if exact_counts else self.score_days,
+        )
+        ranges = gains.distinct_ranges(windows.withColumn("post_from", F.col(post_from)))
+        return gains.measure_ranges(gains.with_skill(ranges, designations), days)
 
-    @cached_property
+    @computed_once
     def measured_classes(self) -> DataFrame:
-        windows = materialize(self.windows)
-        return gains.measured_classes(windows, self.measure(windows, exact_counts=True))
+        measured = self.measure(exact_counts=True)
+        return gains.measured_classes(self.windows, measured)
 
-    @cached_property
+    @computed_once
     def level_awards(self) -> DataFrame:
-        return gains.level_awards(self.measure(self.windows), self.held_level_points)
+        return gains.level_awards(*self.together(self.measure, lambda: self.held_level_points))
 
     # High school and direct points
 
-    @cached_property
+    @computed_once
     def passed_classes(self) -> DataFrame:
         classes = self.records.classes(self.run_terms)
         return completions.passed_classes(classes, self.records.lookup("code_values"))
 
-    @cached_property
+    @computed_once
     def priority_lists(self) -> DataFrame:
         return high_school.priority_lists(self.records.lookup("point_catalog"), self.run_terms)
 
-    @cached_property
+    @computed_once
     def high_school_courses(self) -> DataFrame:
         return high_school.high_school_courses(self.records.lookup("course_versions"))
 
-    @cached_property
+    @computed_once
     def course_choices(self) -> DataFrame:
         return high_school.course_choices(self.high_school_courses, self.priority_lists)
 
-    @cached_property
+    @computed_once
     def high_school_completions(self) -> DataFrame:
         return high_school.completions(self.passed_classes, self.high_school_courses)
 
-    @cached_property
+    @computed_once
     def held_high_school_points(self) -> DataFrame:
         reports = self.records.reported_points([CIP_CODES[AHS]])
         return held_points.held_high_school_points(reports, self.run_terms)
 
-    @cached_property
+    @computed_once
     def high_school_awards(self) -> DataFrame:
         return high_school.allocate(
             self.high_school_completions, self.course_choices, self.held_high_school_points
         )
 
-    @cached_property
+    @computed_once
     def direct_awards(self) -> DataFrame:
         catalog = self.records.lookup("point_catalog")
         points = completions.direct_points(self.passed_classes, catalog, self.policy.direct_programs)
         reported = completions.first_reports(self.records.reported_points())
         return completions.not_reported_before(points, reported)
 
-    @cached_property
+    @computed_once
     def awards(self) -> DataFrame:
         """The new points of all five programmes."""
-        parts = (self.level_awards, self.high_school_awards, self.direct_awards)
+        parts = self.together(
+            lambda: self.level_awards,
+            lambda: materialize(self.high_school_awards),
+            lambda: materialize(self.direct_awards),
+        )
         return reduce(DataFrame.unionByName, (part.select(*AWARD_COLUMNS) for part in parts))

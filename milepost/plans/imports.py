@@ -93,18 +93,13 @@ def award_file_upsert(
 
 
 def _register_new_files(register: KeyedTable, checked: DataFrame, batches: int) -> None:
+    files = importing.file_statuses(importing.line_tallies(checked))
     first_batch = 0
     if register.exists():
         known = register.read()
-        checked = checked.join(known, "file_id", "left_anti")
+        files = files.join(known, "file_id", "left_anti")
         first_batch = known.agg(F.max("batch_no") + 1).first()[0] or 0
     refused = F.col("status") == REFUSED
     batch_no = F.pmod(F.xxhash64("file_id"), F.lit(batches)) + first_batch
-    register.merge(
-        importing.file_statuses(importing.line_tallies(checked)).withColumns(
-            {
-                "batch_no": F.when(~refused, batch_no),
-                "status": F.when(refused, REFUSED).otherwise(PENDING),
-            }
-        )
-    )
+    status = F.when(refused, REFUSED).otherwise(PENDING)
+    register.merge(files.withColumns({"batch_no": F.when(~refused, batch_no), "status": status}))

@@ -1,13 +1,14 @@
 """Taking in the source extracts: typed loading, and validation before a run."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.text import padded_in
 from milepost.operators import validation
+from milepost.parallel import concurrently
 from milepost.rules import ADD
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
@@ -54,9 +55,12 @@ def source_validation(spark: SparkSession, source: Source, output: Location = No
         "reported_classes": validation.check_reports(records.raw("reported_classes"), calendar),
         "reported_points": validation.check_reports(records.raw("reported_points"), calendar),
     }
-    tallies = []
-    for table, check in checks.items():
-        offenders = outputs.table(f"quarantine/{table}").replace(check.offenders)
-        tallies.append(validation.tallies(table, check.rules, records.raw(table), offenders))
+
+    def quarantine(table: str) -> DataFrame:
+        rules, offenders = checks[table]
+        stored = outputs.table(f"quarantine/{table}").replace(offenders)
+        return validation.tallies(table, rules, records.raw(table), stored)
+
+    tallies = concurrently(spark, *(partial(quarantine, table) for table in checks))
     report = validation.rule_counts(reduce(DataFrame.unionByName, tallies))
     return outputs.table("validation_report").replace(report)

@@ -58,4 +58,5 @@ def classmate_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("stdnt_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").select(*student, "group_id", "group_size")
+    # Spark splits a join on a giant group only if neither side comes straight from an aggregate.
+    return members.join(materialize(groups), "component").select(*student, "group_id", "group_size")

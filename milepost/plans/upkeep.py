@@ -11,7 +11,7 @@ from milepost.plans.calculation import AwardCalculation
 from milepost.rules import CIP_CODES, DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, store
 from milepost.sources.tables import KeyedTable
 
 
@@ -81,22 +81,25 @@ def late_test_award_refresh(
     recalculated, after which the table equals a full recalculation.
     """
     run = AwardCalculation.of_term(spark, source, run_term, policy)
-    basis = level_basis(run)
+    basis, tests = run.together(
+        lambda: level_basis(run),
+        lambda: materialize(run.tests.join(run.students, "stdnt_id", "left_semi")),
+    )
     late = F.col("entered_at") >= utc_midnight(run.records.calendar[run_term].next_begin_date)
     published = Outputs(spark, output).keyed_table(f"level_awards/{run_term}", *POINT)
     if not published.exists():
-        published.merge(basis.awards(run.tests.where(~late)))
-    return refresh_students(published, basis, run.tests, run.tests.where(late)).drop("program")
+        published.merge(basis.awards(tests.where(~late)))
+    return refresh_students(published, basis, tests, tests.where(late)).drop("program")
 
 
 def level_basis(run: AwardCalculation) -> LevelBasis:
     """Work out, once, the stages of the run that no test can change."""
-    return LevelBasis(
-        materialize(gains.distinct_ranges(run.windows)),
-        run.search_dates,
-        materialize(run.held_level_points),
-        run.policy.policy_term,
+    parts = run.together(
+        lambda: store(gains.distinct_ranges(run.windows)),
+        lambda: store(run.search_dates),
+        lambda: store(run.held_level_points),
     )
+    return LevelBasis(*parts, run.policy.policy_term)
 
 
 def refresh_students(
@@ -108,8 +111,9 @@ def refresh_students(
 ) -> DataFrame:
     """Recalculate the students who have a new test, merge the differences, and return those."""
     tested = new_tests.select("stdnt_id").distinct()
-    students = materialize(tested.join(basis.ranges, "stdnt_id", "left_semi"))
-    fresh = basis.of_students(students).awards(all_tests.join(students, "stdnt_id", "left_semi"))
+    students = store(tested.join(basis.ranges, "stdnt_id", "left_semi"))
+    their_tests = materialize(all_tests.join(students, "stdnt_id", "left_semi"))
+    fresh = basis.of_students(students).awards(their_tests)
     changes = materialize(award_changes(stored.read(matching=students), fresh))
     rows = changes.withColumnRenamed("new_date", "completion_date").select(
         *fresh.columns, (F.col("change") == WITHDRAWN).alias(KeyedTable.DELETED)

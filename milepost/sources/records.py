@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import cached_property
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.text import unpadded
+from milepost.parallel import computed_once, concurrently
 from milepost.sources import staging
 from milepost.sources.calendar import Calendar
 from milepost.sources.schemas import SCHEMAS, check_schema
@@ -32,11 +33,16 @@ class Records(ABC):
             self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def check(self, *tables: str) -> None:
+        """Open the tables now, side by side, so that a misfit stops a job before any heavy work."""
+        unopened = (table for table in tables if table not in self._opened)
+        concurrently(self.spark, *(partial(self.raw, table) for table in unopened))
+
     def lookup(self, table: str) -> DataFrame:
         """A lookup table, without its padding."""
         return unpadded(self.raw(table))
 
-    @cached_property
+    @computed_once
     def calendar(self) -> Calendar:
         return Calendar(self.lookup("term_xwalk"))
 

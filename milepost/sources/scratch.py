@@ -33,3 +33,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, once, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the frame now into a Parquet folder, and read it back in the given session.
+
+    Unlike a checkpoint, a stored frame has a true size, so Spark can tell whether to broadcast it.
+    """
+    spark = spark or frame.sparkSession
+    path = fresh_folder(spark)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.dates import valid_date
+from milepost.functions.dates import date_from_number, date_from_text
 from milepost.functions.text import padded_in
 from milepost.rules import ACTIVE
 
@@ -30,8 +30,8 @@ def classes(raw: DataFrame, terms: Values = None, active_only: bool = False) ->
         F.rtrim("crs_id").alias("crs_id"),
         F.rtrim("eff_trm").alias("term"),
         F.rtrim("ref_num").alias("ref_num"),
-        valid_date(F.rtrim("att_date")).alias("last_att_date"),
-        valid_date(F.rtrim("grd_dt")).alias("grade_date"),
+        date_from_text("att_date").alias("last_att_date"),
+        date_from_text("grd_dt").alias("grade_date"),
         F.rtrim("grade").alias("grade"),
         F.rtrim("trnsctn_ty").alias("trnsctn_ty"),
     )
@@ -44,7 +44,7 @@ def log(raw: DataFrame, actions: Values = None) -> DataFrame:
         F.rtrim("stdnt_id").alias("stdnt_id"),
         F.rtrim("ref_num").alias("ref_num"),
         F.rtrim("log_action").alias("action"),
-        valid_date(F.col("log_date").cast("string")).alias("log_day"),
+        date_from_number("log_date").alias("log_day"),
         "logged_at",
     )
 
@@ -56,7 +56,7 @@ def tests(raw: DataFrame, test_types: Values = None) -> DataFrame:
         F.rtrim("tst_ty").alias("test_type"),
         F.rtrim("tst_frm").alias("form"),
         F.rtrim("subtest").alias("subtest"),
-        valid_date(F.rtrim("tst_dt")).alias("test_date"),
+        date_from_text("tst_dt").alias("test_date"),
         F.col("tst_scr").alias("score"),
         "entered_at",
     )

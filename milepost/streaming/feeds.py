@@ -17,7 +17,7 @@ from milepost.sources.files import FileSystem
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import FolderRecords, Source, open_records
 from milepost.sources.schemas import SCHEMAS
-from milepost.sources.scratch import fresh_folder
+from milepost.sources.scratch import store
 from milepost.sources.tables import KeyedTable
 
 DEFAULT_BATCHES = 3
@@ -84,9 +84,7 @@ class Feed:
 
     def land(self, batch: DataFrame) -> DataFrame:
         """Store a batch, so that it is computed once and later steps get adaptive execution."""
-        path = fresh_folder(self.spark)
-        batch.write.parquet(path)
-        return self.spark.read.schema(batch.schema).parquet(path)
+        return store(batch, self.spark)
 
     def upsert(self, updates: DataFrame, name: str, *key: str) -> DataFrame:
         """Merge the changed rows of a running aggregate into a keyed table, and return that."""
