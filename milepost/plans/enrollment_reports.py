@@ -15,7 +15,8 @@ from milepost.operators.enrollments import STAGES, stage_of
 from milepost.operators.held_points import claims
 from milepost.operators.joins import join_on
 from milepost.operators.rosters import daily_headcounts
-from milepost.rules import ABE, ADULT_EDUCATION_ICS, CIP_CODES, ESOL, ROSTER_ACTIONS, TOTAL
+from milepost.operators.totals import counts_with_totals
+from milepost.rules import ABE, ADULT_EDUCATION_ICS, CIP_CODES, ESOL, ROSTER_ACTIONS
 from milepost.sources.records import Records, Source, open_records
 from milepost.sources.scratch import materialize
 
@@ -124,21 +125,14 @@ def course_pass_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Seats, students and pass rates per course and term, per course, per term and overall."""
     records = open_records(spark, source)
     classes = records.classes(records.calendar.terms, active_only=True)
-    scope = recode(F.grouping_id(), dict(enumerate(("course_term", "course", "term", "all"))))
-    return (
-        seat_results(classes, records.lookup("code_values"))
-        .cube("crs_id", "term")
-        .agg(
-            scope.alias("scope"),
-            F.count("*").alias("seats"),
-            F.count_if("graded").alias("graded"),
-            F.count_if("passed").alias("passed"),
-            F.count_distinct("stdnt_id").alias("students"),
-        )
-        .select("scope", "crs_id", "term", "seats", "graded", "passed", "students")
-        .fillna(TOTAL, ["crs_id", "term"])
-        .withColumn("pass_rate", F.try_divide("passed", "graded"))
-    )
+    return counts_with_totals(
+        seat_results(classes, records.lookup("code_values")),
+        {"crs_id": "course", "term": "term"},
+        seats=F.count("*"),
+        graded=F.count_if("graded"),
+        passed=F.count_if("passed"),
+        students=F.count_distinct("stdnt_id"),
+    ).withColumn("pass_rate", F.try_divide("passed", "graded"))
 
 
 def section_daily_headcounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.text import recode
+from milepost.operators.totals import counts_with_totals
 from milepost.plans.score_reports import daily_skill_scores
-from milepost.rules import ADULT_EDUCATION_ICS, TOTAL
+from milepost.rules import ADULT_EDUCATION_ICS
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
 from milepost.sources.scratch import materialize
@@ -52,19 +52,12 @@ def approx_student_headcounts(
     if table.exists():
         sketches = sketches.unionByName(table.read().where(~F.col("term").isin(*refreshed)))
 
-    scope = recode(F.grouping_id(), dict(enumerate(("year_ics", "year", "ics", "all"))))
+    merged = F.hll_union_agg("sketch")
     # A sketch that was never merged estimates from the order of its input; a merged one does not.
-    students = F.hll_sketch_estimate(F.hll_union("merged", "merged"))
-    return (
-        table.replace(sketches)
-        .cube("state_year", "ics_num")
-        .agg(
-            scope.alias("scope"),
-            F.sum("class_rows").alias("class_rows"),
-            F.hll_union_agg("sketch").alias("merged"),
-        )
-        .select("scope", "state_year", "ics_num", "class_rows", students.alias("students"))
-        .fillna(TOTAL, ["state_year", "ics_num"])
+    students = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    scopes = {"state_year": "year", "ics_num": "ics"}
+    return counts_with_totals(
+        table.replace(sketches), scopes, class_rows=F.sum("class_rows"), students=students
     )
 
 

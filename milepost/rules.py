@@ -34,9 +34,6 @@ EXCLUDED_ESOL_LEVELS = ("H", "K", "L", "M", "X")
 # The point code that stands for "no point earned".
 NO_POINT = "Z"
 
-# What a report column holds on the rows that total over it.
-TOTAL = "ALL"
-
 # Test types, and the skills that each measures.
 ENGLISH_TEST = "CASA"
 SUBJECT_TEST = "TABE"
