@@ -51,25 +51,21 @@ def seat_results(classes: DataFrame, code_values: DataFrame) -> DataFrame:
 def direct_points(
     passed: DataFrame, point_catalog: DataFrame, programs: Iterable[tuple[str, str]]
 ) -> DataFrame:
-    """The distinct points that passed classes earn in the given pairs of point type and CIP.
+    """The points that passed classes earn in the given pairs of point type and CIP.
 
-    The catalogue's dates play no part here.
+    Repeats are kept, and the catalogue's dates play no part.
     """
     listed = ((F.col("comp_point_ty") == kind) & (F.col("cip_cd") == cip) for kind, cip in programs)
     points = point_catalog.where(
         reduce(operator.or_, listed, F.lit(False)) & F.col("comp_point_id").isNotNull()
     )
-    return (
-        passed.join(points, "crs_id")
-        .select(
-            "stdnt_id",
-            F.col("term").alias("run_term"),
-            F.col("comp_point_ty").alias("program"),
-            "cip_cd",
-            F.col("comp_point_id").alias("lcp"),
-            F.col("grade_date").alias("completion_date"),
-        )
-        .distinct()
+    return passed.join(points, "crs_id").select(
+        "stdnt_id",
+        F.col("term").alias("run_term"),
+        F.col("comp_point_ty").alias("program"),
+        "cip_cd",
+        F.col("comp_point_id").alias("lcp"),
+        F.col("grade_date").alias("completion_date"),
     )
 
 

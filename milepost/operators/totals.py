@@ -23,9 +23,11 @@ def counts_with_totals(rows: DataFrame, scopes: Mapping[str, str], **counts: Col
     counted = (
         rows.cube(*scopes)
         .agg(scope.alias("scope"), *(count.alias(name) for name, count in counts.items()))
+        .select("scope", *scopes, *counts)
         .fillna(TOTAL, list(scopes))
     )
-    grand_total = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.lit(EVERYTHING).alias("scope"), *(F.lit(TOTAL).alias(name) for name in scopes)
+    zero_total = rows.sparkSession.range(0, 1, 1, 1).select(
+        *map(F.lit, [EVERYTHING, TOTAL, TOTAL, *[0] * len(counts)])
     )
-    return counted.join(grand_total, ["scope", *scopes], "full").fillna(0, list(counts))
+    sums = (F.sum(name).alias(name) for name in counts)
+    return counted.union(zero_total).groupBy("scope", *scopes).agg(*sums)

@@ -14,16 +14,24 @@ from milepost.sources.calendar import Calendar
 
 
 class Check(NamedTuple):
-    """A table's rule names, and its unchanged rows that break any, with their ``broken_rules``."""
+    """A table's rule names, and its unchanged rows that break any of them.
+
+    Equal rows are one offender with their number of ``copies``, beside the ``broken_rules``.
+    """
 
     rules: list[str]
     offenders: DataFrame
 
 
+def _distinct(raw: DataFrame) -> DataFrame:
+    return raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+
+
 def _check(raw: DataFrame, marked: DataFrame, **rules: Column) -> Check:
     broken = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.items())))
     offenders = marked.where(F.greatest(F.lit(False), *rules.values()))
-    return Check(list(rules), offenders.select(*raw.columns, broken.alias("broken_rules")))
+    kept = offenders.select(*raw.columns, "copies", broken.alias("broken_rules"))
+    return Check(list(rules), kept)
 
 
 def _mark(raw: DataFrame, staged: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -41,10 +49,10 @@ def check_classes(
     raw: DataFrame, adds: DataFrame, course_versions: DataFrame, calendar: Calendar
 ) -> Check:
     """Seats of unknown terms or courses, with a garbled grade date, or active but never added."""
-    marked = _mark(_mark(raw, course_versions, ["crs_id"], "offered"), adds, SEAT, "added")
+    marked = _mark(_distinct(raw), course_versions, ["crs_id"], "offered")
     return _check(
         raw,
-        marked,
+        _mark(marked, adds, SEAT, "added"),
         unknown_term=~padded_in("eff_trm", calendar.terms),
         unknown_course=F.isnull("offered"),
         bad_date=(F.rtrim("grd_dt") != "") & date_from_text("grd_dt").isNull(),
@@ -56,7 +64,7 @@ def check_log(raw: DataFrame, classes: DataFrame) -> Check:
     """Log entries without a valid date, or without a seat."""
     return _check(
         raw,
-        _mark(raw, classes, SEAT, "seated"),
+        _mark(_distinct(raw), classes, SEAT, "seated"),
         bad_date=date_from_number("log_date").isNull(),
         no_seat=F.isnull("seated"),
     )
@@ -66,7 +74,7 @@ def check_tests(raw: DataFrame) -> Check:
     """Tests without a valid date, or without a score above zero."""
     return _check(
         raw,
-        raw,
+        _distinct(raw),
         bad_date=date_from_text("tst_dt").isNull(),
         bad_score=F.isnull("tst_scr") | (F.col("tst_scr") <= 0),
     )
@@ -74,15 +82,15 @@ def check_tests(raw: DataFrame) -> Check:
 
 def check_reports(raw: DataFrame, calendar: Calendar) -> Check:
     """State reports under a term code that the calendar lacks."""
-    return _check(raw, raw, unknown_term=~padded_in("de1028", calendar.state_terms))
+    return _check(raw, _distinct(raw), unknown_term=~padded_in("de1028", calendar.state_terms))
 
 
 def tallies(table: str, rules: Sequence[str], raw: DataFrame, offenders: DataFrame) -> DataFrame:
-    """The rows that ``rule_counts`` sums: the table's size per rule, and one per broken rule."""
+    """The rows that ``rule_counts`` sums: per rule, the table's size and each offender."""
     sizes = raw.agg(F.count("*").alias("total_rows")).select(
         F.explode(F.lit(list(rules))).alias("rule_name"), F.lit(0).alias("bad_rows"), "total_rows"
     )
-    faults = offenders.select(F.explode("broken_rules"), F.lit(1), F.lit(0))
+    faults = offenders.select(F.explode("broken_rules"), "copies", F.lit(0))
     return sizes.union(faults).withColumn("table_name", F.lit(table))
 
 

@@ -228,8 +228,8 @@ class AwardCalculation:
 
     @computed_once
     def direct_awards(self) -> DataFrame:
-        catalog = self.records.lookup("point_catalog")
-        points = completions.direct_points(self.passed_classes, catalog, self.policy.direct_programs)
+        catalog, programs = self.records.lookup("point_catalog"), self.policy.direct_programs
+        points = completions.direct_points(self.passed_classes, catalog, programs).distinct()
         reported = completions.first_reports(self.records.reported_points())
         return completions.not_reported_before(points, reported)
 

@@ -44,7 +44,8 @@ def classmate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     records = open_records(spark, source)
     student, section = ["term", "stdnt_id"], ["term", "ref_num"]
-    classes = records.classes(records.calendar.terms, active_only=True)
+    active = records.classes(records.calendar.terms, active_only=True)
+    classes = materialize(active.select(*student, "ref_num").distinct())
     sections = materialize(
         classes.select(*section).distinct().withColumn("node", F.monotonically_increasing_id())
     )

@@ -81,11 +81,10 @@ def late_test_award_refresh(
     recalculated, after which the table equals a full recalculation.
     """
     run = AwardCalculation.of_term(spark, source, run_term, policy)
-    basis, tests = run.together(
-        lambda: level_basis(run),
-        lambda: materialize(run.tests.join(run.students, "stdnt_id", "left_semi")),
-    )
-    late = F.col("entered_at") >= utc_midnight(run.records.calendar[run_term].next_begin_date)
+    cutoff = utc_midnight(run.records.calendar[run_term].next_begin_date)
+    timed = run.tests.withColumn("late", F.col("entered_at") >= cutoff).drop("entered_at")
+    basis, tests = run.together(lambda: level_basis(run), lambda: _tests_of(run.students, timed))
+    late = F.col("late")
     published = Outputs(spark, output).keyed_table(f"level_awards/{run_term}", *POINT)
     if not published.exists():
         published.merge(basis.awards(tests.where(~late)))
@@ -112,11 +111,15 @@ def refresh_students(
     """Recalculate the students who have a new test, merge the differences, and return those."""
     tested = new_tests.select("stdnt_id").distinct()
     students = store(tested.join(basis.ranges, "stdnt_id", "left_semi"))
-    their_tests = materialize(all_tests.join(students, "stdnt_id", "left_semi"))
-    fresh = basis.of_students(students).awards(their_tests)
+    fresh = basis.of_students(students).awards(_tests_of(students, all_tests))
     changes = materialize(award_changes(stored.read(matching=students), fresh))
     rows = changes.withColumnRenamed("new_date", "completion_date").select(
         *fresh.columns, (F.col("change") == WITHDRAWN).alias(KeyedTable.DELETED)
     )
     stored.merge(rows, batch_id)
     return changes
+
+
+def _tests_of(students: DataFrame, tests: DataFrame) -> DataFrame:
+    # Copies compress so well that Spark would not see them as skew, so they go before the join.
+    return materialize(tests.distinct().join(students, "stdnt_id", "left_semi"))

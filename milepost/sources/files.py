@@ -18,6 +18,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under the folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in the folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(folder, pattern)]

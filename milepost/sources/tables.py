@@ -22,6 +22,10 @@ from milepost.sources.files import FileSystem
 from milepost.sources.reports import Journal
 
 
+def _parsed(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: its folders, its columns and the last batch that it has taken in."""
@@ -89,6 +93,11 @@ class Table(VersionedFolder):
             raise StorageError(f"no table has been written at {self.path}")
         return self._scan(head.folders, StructType.fromJson(head.schema))
 
+    def create_if_missing(self, schema: StructType | str) -> None:
+        """Start the table empty, so that it can be read before its first write."""
+        if not self.exists():
+            self.clear(_parsed(schema))
+
     def clear(self, schema: StructType | None = None) -> None:
         """Empty the table. Without a schema, a table that was never written stays so."""
         head = self.head()
@@ -185,10 +194,8 @@ class KeyedTable:
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Start the table empty, so that it can be read before its first merge."""
-        if not self.exists():
-            fields = list(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-            columns = StructType(fields).add(self.DELETED, "boolean")
-            self._changes.clear(columns.add(self._VERSION, "integer"))
+        columns = StructType(list(_parsed(schema))).add(self.DELETED, "boolean")
+        self._changes.create_if_missing(columns.add(self._VERSION, "integer"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those named by ``matching``: distinct values of key columns."""

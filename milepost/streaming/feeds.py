@@ -10,7 +10,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.sources.files import FileSystem
@@ -18,7 +18,7 @@ from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import FolderRecords, Source, open_records
 from milepost.sources.schemas import SCHEMAS
 from milepost.sources.scratch import store
-from milepost.sources.tables import KeyedTable
+from milepost.sources.tables import KeyedTable, Table
 
 DEFAULT_BATCHES = 3
 
@@ -53,10 +53,10 @@ class Feed:
             inbox = self.outputs.table("inbox")
             if not inbox.exists():
                 inbox.replace(stored, rows_per_file=math.ceil(stored.count() / self._batches))
-            stored, (folder,) = inbox.read(), inbox.current_folders()
-        per_batch = max(1, math.ceil(len(stored.inputFiles()) / self._batches))
+            (folder,) = inbox.current_folders()
+        batch_bytes = FileSystem(self.spark, folder).size(folder) // self._batches + 1
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
     def _own_folder(self, table: str) -> str | None:
         if isinstance(self.records, FolderRecords):
@@ -69,18 +69,24 @@ class Feed:
         self,
         stream: DataFrame,
         apply: Callable[[DataFrame, int], object],
-        last_written: KeyedTable,
+        last_written: Table | KeyedTable,
     ) -> None:
         """Hand each batch to ``apply``, unless the table that it writes last already holds it."""
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             if last_written.has_batch(batch_id):
-                # Spark saves a batch's state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
+                _discard(batch)
             else:
                 apply(batch, batch_id)
 
-        self._drain(stream.writeStream.outputMode("update").foreachBatch(sink))
+        (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(sink)
+            .option("checkpointLocation", self.outputs.path("checkpoint"))
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
 
     def land(self, batch: DataFrame) -> DataFrame:
         """Store a batch, so that it is computed once and later steps get adaptive execution."""
@@ -94,11 +100,38 @@ class Feed:
         return table.read()
 
     def append(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row to a Parquet folder exactly once, and return the folder's contents."""
-        path = self.outputs.path(name)
-        self._drain(rows.writeStream.format("parquet").option("path", path))
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _drain(self, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self.outputs.path("checkpoint"))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        """Add each row to a table exactly once, and return the table."""
+        table = self.outputs.table(name)
+        table.create_if_missing(rows.schema)
+        self.each_batch(rows, table.append, table)
+        return table.read()
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Pass each distinct row on once, in the batch that first holds it.
+
+    Unlike a streaming ``dropDuplicates``, an aggregate merges copies before the shuffle, so a row
+    that is delivered over and over does not load one task. Every batch has its own timestamp, so a
+    row is new exactly if all of its deliveries share one.
+    """
+    return (
+        stream.withColumn("seen", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+        .select(stream.columns)
+    )
+
+
+def remember(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add the batch to the rows seen so far, and return them all; ``is_new`` marks the batch's."""
+    if seen.has_batch(batch_id):
+        _discard(batch)
+    else:
+        seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+    return seen.read().withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
+
+
+def _discard(batch: DataFrame) -> None:
+    # Spark saves a batch's state only when the batch is read to its end.
+    batch.write.format("noop").mode("append").save()

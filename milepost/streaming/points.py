@@ -7,8 +7,8 @@ from milepost.rules import DEFAULT_POLICY, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.sources.scratch import materialize
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed
+from milepost.sources.scratch import store
+from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, first_deliveries
 
 
 def stream_direct_awards(
@@ -27,8 +27,8 @@ def stream_direct_awards(
         records.lookup("point_catalog"),
         policy.direct_programs,
     )
-    reported = materialize(completions.first_reports(records.reported_points()))
-    awards = completions.not_reported_before(points, reported)
+    reported = store(completions.first_reports(records.reported_points()))
+    awards = completions.not_reported_before(first_deliveries(points), reported)
     return feed.append(awards.withColumnRenamed("run_term", "term"), "awards")
 
 

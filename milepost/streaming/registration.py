@@ -15,7 +15,7 @@ from milepost.sources.outputs import Location
 from milepost.sources.records import Source
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import KeyedTable
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed
+from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, first_deliveries, remember
 
 _ROSTER_STATES = {"enrolled": ADD, "dropped": DROP, "withdrawn": WITHDRAW}
 _SESSION_COUNTS = ("entries", "adds", "drops")
@@ -92,34 +92,40 @@ def stream_daily_log_counts(
 ) -> DataFrame:
     """Count the distinct records per UTC day and action, and those backdated or undated."""
     feed = Feed(spark, source, output, "stream_daily_log_counts", batches)
-    action = F.col("action")
-    counts = (
-        staging.log(feed.read("class_log"))
-        .select(
-            "log_id",
-            "log_day",
-            utc_day("logged_at").alias("logged_day"),
-            F.when(action.isin(*ROSTER_ACTIONS), action).otherwise("OTHER").alias("action"),
-        )
-        .dropDuplicates(["log_id"])
-        .groupBy("logged_day", "action")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if(F.datediff("logged_day", "log_day") > backdated_days).alias("backdated"),
-            F.count_if(F.isnull("log_day")).alias("undated"),
-        )
+    key, action = ["logged_day", "action"], F.col("action")
+    table = feed.outputs.keyed_table("daily_counts", *key)
+    table.create_if_missing(
+        "logged_day date, action string, entries bigint, backdated bigint, undated bigint"
     )
-    return feed.upsert(counts, "daily_counts", "logged_day", "action")
+    counts = {
+        "entries": F.count("*"),
+        "backdated": F.count_if(F.datediff("logged_day", "log_day") > backdated_days),
+        "undated": F.count_if(F.isnull("log_day")),
+    }
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = feed.land(batch.groupBy(*key).agg(*(counts[name].alias(name) for name in counts)))
+        days = table.read(matching=added.select(*key)).unionByName(added).groupBy(*key)
+        table.merge(days.agg(*(F.sum(name).alias(name) for name in counts)), batch_id)
+
+    entries = staging.log(feed.read("class_log")).select(
+        "log_id",
+        "log_day",
+        utc_day("logged_at").alias("logged_day"),
+        F.when(action.isin(*ROSTER_ACTIONS), action).otherwise("OTHER").alias("action"),
+    )
+    feed.each_batch(first_deliveries(entries), apply, table)
+    return table.read()
 
 
 def _micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def _slot(timestamp: str, span: timedelta) -> Column:
-    """With time cut into stretches of one span, the first microsecond of the timestamp's."""
+def _slot(timestamp: str, span: int) -> Column:
+    """With time cut into stretches of ``span`` microseconds, where the timestamp's one begins."""
     micros = F.unix_micros(timestamp)
-    return micros - F.pmod(micros, F.lit(_micros(span)))
+    return micros - F.pmod(micros, F.lit(span))
 
 
 def stream_registration_sessions(
@@ -136,7 +142,7 @@ def stream_registration_sessions(
     a visit, and those pieces are merged with the student's stored visits.
     """
     feed = Feed(spark, source, output, "stream_registration_sessions", batches)
-    pause = timedelta(minutes=pause_minutes)
+    pause = _micros(timedelta(minutes=pause_minutes))
     sessions = feed.outputs.keyed_table("sessions", "stdnt_id", "session_start")
     sessions.create_if_missing(
         "stdnt_id string, session_start timestamp, session_end timestamp,"
@@ -149,11 +155,11 @@ def stream_registration_sessions(
         sessions.merge(_session_changes(stored, pieces, pause), batch_id)
 
     entries = staging.log(feed.read("class_log")).drop("ref_num", "log_day")
-    feed.each_batch(entries.dropDuplicates(["log_id"]), apply, sessions)
+    feed.each_batch(first_deliveries(entries), apply, sessions)
     return sessions.read()
 
 
-def _visit_pieces(entries: DataFrame, pause: timedelta) -> DataFrame:
+def _visit_pieces(entries: DataFrame, pause: int) -> DataFrame:
     return (
         entries.groupBy("stdnt_id", _slot("logged_at", pause).alias("slot"))
         .agg(
@@ -167,7 +173,7 @@ def _visit_pieces(entries: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
-def _session_changes(stored: DataFrame, pieces: DataFrame, pause: timedelta) -> DataFrame:
+def _session_changes(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFrame:
     """The visits that a new piece touches, and deletions of the stored ones that they absorb."""
     in_order = Window.partitionBy("stdnt_id").orderBy("session_start", "is_new")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -177,7 +183,7 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, pause: timedelta) ->
     return (
         stored.withColumn("is_new", F.lit(False))
         .unionByName(pieces.withColumn("is_new", F.lit(True)))
-        .withColumn("opens", F.coalesce(idle > _micros(pause), F.lit(True)))
+        .withColumn("opens", F.coalesce(idle > pause, F.lit(True)))
         .withColumn("visit", F.count_if("opens").over(in_order))
         .withColumns(
             {
@@ -201,24 +207,46 @@ def stream_quick_drops(
 ) -> DataFrame:
     """Raise one alert per add and drop of the same seat where the drop follows within the limit.
 
+    A pair is raised in the batch that brings its second entry, whichever of the two that is. Only
+    stored entries from around the batch's own times are read.
+    """
+    feed = Feed(spark, source, output, "stream_quick_drops", batches)
+    limit = _micros(timedelta(hours=within_hours))
+    seen, alerts = feed.outputs.table("entries_seen"), feed.outputs.table("alerts")
+    alerts.create_if_missing(
+        "add_log_id bigint, drop_log_id bigint, stdnt_id string, ref_num string,"
+        " added_at timestamp, dropped_at timestamp"
+    )
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        entries = remember(seen, batch, batch_id)
+        at = F.unix_micros("logged_at")
+        span = entries.where("is_new").agg(F.min(at) - limit, F.max(at) + limit).first()
+        nearby = F.col("logged_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        alerts.append(_new_quick_drops(entries.where(nearby), limit), batch_id)
+
+    entries = staging.log(feed.read("class_log"), [ADD, DROP]).drop("log_day")
+    feed.each_batch(first_deliveries(entries), apply, alerts)
+    return alerts.read()
+
+
+def _new_quick_drops(entries: DataFrame, limit: int) -> DataFrame:
+    """The pairs of add and drop at most ``limit`` microseconds apart, of which either is new.
+
     The join is also keyed by stretches of time as long as the limit. A drop can only belong to an
     add of its own stretch or the one before, so a busy seat's history is never paired as a whole.
     """
-    feed = Feed(spark, source, output, "stream_quick_drops", batches)
-    limit = timedelta(hours=within_hours)
-    log = feed.read("class_log")
 
-    def distinct_entries(action: str, log_id: str, logged_at: str) -> DataFrame:
-        entries = staging.log(log, [action]).select(*SEAT, "log_id", "logged_at")
-        slotted = entries.dropDuplicates(["log_id"]).withColumn("slot", _slot("logged_at", limit))
-        return slotted.withColumnsRenamed({"log_id": log_id, "logged_at": logged_at})
+    def side(action: str, *names: str) -> DataFrame:
+        slot = _slot("logged_at", limit)
+        chosen = entries.where(F.col("action") == action)
+        return chosen.select("log_id", "logged_at", "is_new", *SEAT, slot).toDF(*names, *SEAT, "slot")
 
-    adds = distinct_entries(ADD, "add_log_id", "added_at")
-    drops = distinct_entries(DROP, "drop_log_id", "dropped_at").withColumn(
-        "slot", F.explode(F.array(F.col("slot") - _micros(limit), "slot"))
-    )
+    adds = side(ADD, "add_log_id", "added_at", "new_add")
+    drops = side(DROP, "drop_log_id", "dropped_at", "new_drop")
+    drops = drops.withColumn("slot", F.explode(F.array(F.col("slot") - limit, "slot")))
     delay = F.unix_micros("dropped_at") - F.unix_micros("added_at")
-    alerts = join_on(adds, drops, [*SEAT, "slot"], delay.between(1, _micros(limit))).select(
+    pairs_up = delay.between(1, limit) & (F.col("new_add") | F.col("new_drop"))
+    return join_on(adds, drops, [*SEAT, "slot"], pairs_up).select(
         "add_log_id", "drop_log_id", *SEAT, "added_at", "dropped_at"
     )
-    return feed.append(alerts, "alerts")

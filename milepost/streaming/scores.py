@@ -13,7 +13,7 @@ from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed
+from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, remember
 
 
 def stream_latest_scores(
@@ -58,9 +58,8 @@ def stream_level_awards(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        tests = seen.read()
-        refresh_students(awards, basis, tests, tests.where(F.col("batch_id") == batch_id), batch_id)
+        tests = remember(seen, batch, batch_id)
+        refresh_students(awards, basis, tests, tests.where("is_new"), batch_id)
 
     tests = scored(staging.tests(feed.read("subtests"), SCORED_TEST_TYPES)).drop("entered_at")
     feed.each_batch(tests, apply, awards)

@@ -93,9 +93,9 @@ def test_validation_sets_rows_aside_unchanged_with_every_rule_they_break(spark,
     college.course("KNOWN", "11101")
     college.enroll("fine", "KNOWN")
     broken = ("lost ", "OTHER", "20164", "9", None, "20160231", None, "A ")
-    college.add("class_enrollments", *broken)
+    college.rows["class_enrollments"] += [broken, broken]
     report = source_validation(spark, college.write(tmp_path / "in"), outputs.location)
     rules = ("unknown_term", "unknown_course", "bad_date", "no_add_entry")
-    assert rows(outputs.table("quarantine/class_enrollments").read()) == once((*broken, rules))
+    assert rows(outputs.table("quarantine/class_enrollments").read()) == once((*broken, 2, rules))
     assert outputs.table("quarantine/class_log").read().isEmpty()
-    assert rows(report, "bad_rows", "total_rows") == {(1, 2): 4, (0, 1): 2, (0, 0): 4}
+    assert rows(report, "bad_rows", "total_rows") == {(2, 3): 4, (0, 1): 2, (0, 0): 4}

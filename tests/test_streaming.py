@@ -73,7 +73,7 @@ def test_a_stored_batch_that_spark_runs_again_keeps_its_state(spark, tmp_path, s
     assert rows(feed.run()) == once((NOON.date(), "A", 2, 1, 0))
 
 
-def test_a_drop_that_arrives_before_its_add_raises_one_alert(spark, tmp_path):
+def test_a_drop_that_arrives_before_its_add_raises_one_alert(spark, tmp_path, stop_before):
     feed = Deliveries(spark, tmp_path, "class_log", registration.stream_quick_drops)
     drop = feed.college.log("ann", "1", "D", None, at(hours=336))
     feed.college.log("ann", "1", "D", None, at(hours=336, minutes=1))
@@ -82,6 +82,9 @@ def test_a_drop_that_arrives_before_its_add_raises_one_alert(spark, tmp_path):
     add = feed.college.log("ann", "1", "A", None, at())
     feed.college.log("ann", "1", "D", None, at())
     feed.college.add("class_log", *drop)
+    stop_before("alerts", 3)
+    feed.run_into_stop()
+    feed.college.add("class_log", *add)
     assert rows(feed.run(), "add_log_id", "drop_log_id") == once((add[0], drop[0]))
 
 
