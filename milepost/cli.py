@@ -15,6 +15,7 @@ from milepost.errors import MilepostError
 from milepost.jobs import JOBS, Job
 from milepost.rules import AwardPolicy
 from milepost.session import build_session
+from milepost.sources.database import load_table
 from milepost.sources.outputs import Outputs
 
 logger = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ logger = logging.getLogger(__name__)
 _FIXED = {"raise_if_refused": True}
 
 
-def _program_pair(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     point_type, cip = text.split("=")
     return point_type, cip
 
@@ -31,7 +32,7 @@ def _program_pair(text: str) -> tuple[str, str]:
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
     flag = f"--{name.replace('_', '-')}"
     if name == "direct_programs":
-        parser.add_argument(flag, nargs="+", type=_program_pair, default=default, metavar="TYPE=CIP")
+        parser.add_argument(flag, nargs="+", type=_pair, default=default, metavar="TYPE=CIP")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
@@ -60,6 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--source", required=True, help="a folder of tables, or a jdbc: URL")
         command.add_argument("--output", required=True, help="the folder to write to")
+        command.add_argument(
+            "--load-into", nargs=2, metavar=("URL", "TABLE"), help="also replace a database table"
+        )
         for option, default in _options(job).items():
             _add_option(command, option, default)
         if "policy" in inspect.signature(job).parameters:
@@ -73,11 +77,13 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.job], {**vars(arguments), **_FIXED}
     accepted = inspect.signature(job).parameters
     if "policy" in accepted:
-        given["policy"] = AwardPolicy(**{each.name: given[each.name] for each in fields(AwardPolicy)})
+        given["policy"] = AwardPolicy(*(given[setting.name] for setting in fields(AwardPolicy)))
     result = job(spark, **{name: value for name, value in given.items() if name in accepted})
     table = Outputs(spark, arguments.output).table(f"results/{arguments.job}")
-    table.replace(result)
+    stored = table.replace(result)
     logger.info("the result of %s is in %s", arguments.job, *table.current_folders())
+    if arguments.load_into:
+        load_table(stored, *arguments.load_into)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -7,6 +7,7 @@ from milepost.functions.scores import on_scale
 from milepost.functions.terms import season
 from milepost.models.classifier import predict_outcome
 from milepost.operators import scores
+from milepost.operators.joins import broadcast_if_small
 from milepost.operators.scores import SCORED_TEST_TYPES, STUDENT_SKILL
 from milepost.rules import DEFAULT_RUN_TERM, SUBJECTS
 from milepost.sources.outputs import Location, Outputs
@@ -98,12 +99,13 @@ def next_score_model(
     is_training = F.col("term") < first_scored_term
 
     # Spark's median keeps a count per distinct value, so gains in tenths keep it small.
-    model = outputs.table("models/next_score").replace(
+    saved = outputs.table("models/next_score").replace(
         examples.where(is_training)
         .groupingSets([["skill", "age"], ["skill"]], "skill", "age")
         .agg(F.median(F.round("gain", 1)).alias("median_gain"), F.count("*").alias("examples"))
         .where(F.isnull("age") | (F.col("examples") >= _MIN_EXAMPLES))
     )
+    model = broadcast_if_small(saved)
     by_age = model.select("skill", "age", F.col("median_gain").alias("age_gain"))
     by_skill = model.where(F.isnull("age")).select("skill", "median_gain")
     expected_gain = F.coalesce("age_gain", "median_gain", F.lit(0.0))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.terms import season
 from milepost.models.classifier import predict_outcome
 from milepost.operators.completions import seat_results
+from milepost.operators.joins import broadcast_if_small
 from milepost.rules import DEFAULT_RUN_TERM
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
@@ -95,7 +96,8 @@ def student_segments(
             (F.count_if("passed") / seats).alias("pass_share"),
         )
     )
-    labelled = students.join(_segment_profiles(students, segments, seed), _HABITS)
+    profiles = _segment_profiles(students, segments, seed)
+    labelled = students.join(broadcast_if_small(profiles), _HABITS)
     summary = labelled.groupBy("segment").agg(
         F.count("*").alias("students"), *(F.avg(habit).alias(habit) for habit in _HABITS)
     )
@@ -104,7 +106,10 @@ def student_segments(
 
 
 def _segment_profiles(students: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Each distinct combination of habits with its ``segment``."""
+    """Each distinct combination of habits with its ``segment``.
+
+    Habits are scaled to variance 1. Centring them too would change no distance.
+    """
     student_count, profile_count, *spreads = students.agg(
         F.count("*"), F.count_distinct(*_HABITS), *(F.stddev_pop(habit) for habit in _HABITS)
     ).first()
@@ -122,11 +127,15 @@ def _segment_profiles(students: DataFrame, segments: int, seed: int) -> DataFram
         .sortWithinPartitions(*_HABITS)
     ).withColumn("features", array_to_vector(F.array(*scaled)))
 
+    def flaws(fit: KMeansModel) -> tuple[int, float]:
+        """The number of empty segments, and the share of the spread left unexplained."""
+        summary = fit.summary
+        return summary.clusterSizes.count(0), summary.trainingCost / student_count / len(scaled)
+
     fits: list[KMeansModel] = []
     for start in range(_MAX_STARTS):
         kmeans = KMeans(k=segments, seed=seed + start, tol=0.01, weightCol="count")
         fits.append(kmeans.setPredictionCol("segment").fit(profiles))
-        if fits[-1].summary.trainingCost <= _ACCEPTED_SPREAD * student_count * len(scaled):
+        if flaws(fits[-1]) <= (0, _ACCEPTED_SPREAD):
             break
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(profiles).select(*_HABITS, "segment")
+    return min(fits, key=flaws).transform(profiles).select(*_HABITS, "segment")

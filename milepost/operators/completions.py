@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import join_on
+from milepost.operators.joins import broadcast_if_small, join_on
 from milepost.rules import ACTIVE, DROPPED
 
 # In this code table, this attribute has this value for a passing grade.
@@ -16,7 +16,7 @@ _GRADE_TABLE, _PASSING_ATTRIBUTE, _PASSING_VALUE = "GRADE", "8", "Y"
 
 def passing_grades(code_values: DataFrame) -> DataFrame:
     """The distinct grades that at least one code record marks as passing."""
-    return (
+    return broadcast_if_small(
         code_values.where(
             (F.col("table_name") == _GRADE_TABLE)
             & (F.col("cnxarraycolumn") == _PASSING_ATTRIBUTE)
@@ -59,7 +59,7 @@ def direct_points(
     points = point_catalog.where(
         reduce(operator.or_, listed, F.lit(False)) & F.col("comp_point_id").isNotNull()
     )
-    return passed.join(points, "crs_id").select(
+    return passed.join(broadcast_if_small(points), "crs_id").select(
         "stdnt_id",
         F.col("term").alias("run_term"),
         F.col("comp_point_ty").alias("program"),

@@ -55,15 +55,17 @@ def standings(
     )
 
 
-def start_term(run_term: Column) -> Column:
+def start_term(run_term: Column, rule_of: str | None = None) -> Column:
     """On a row of ``standings``: the term in which the enrolment current at the run term began.
 
     The start moves back to each earlier term that carries through to it. Basic education may
     chain any number of terms that way. English is stricter: only the student's very first term
-    can be the start, and only while it carries through to the run term itself.
+    can be the start, and only while it carries through to the run term itself. The rule is that
+    of the row's programme, unless ``rule_of`` names another.
     """
     history = F.col("history")
-    links = F.when(F.col("program") == ESOL, F.slice(history, -1, 1)).otherwise(history)
+    rule = F.col("program") if rule_of is None else F.lit(rule_of)
+    links = F.when(rule == ESOL, F.slice(history, -1, 1)).otherwise(history)
 
     def extend(start: Column, earlier: Column) -> Column:
         connects = (earlier.term < start) & (start <= earlier.carries_to)

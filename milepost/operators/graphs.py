@@ -1,12 +1,22 @@
-"""Connected components and shortest chains, in a logarithmic number of checkpointed passes."""
+"""Connected components and shortest chains, in a logarithmic number of passes.
 
-from pyspark.sql import DataFrame
+Each pass is stored rather than checkpointed. A checkpoint inherits the size estimate of its joins,
+and those estimates would multiply from pass to pass until planning stalls on the arithmetic.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import store
 
+# Once no more edges than this are left, finishing in memory beats a dozen further passes.
+_LAST_EDGES = 5_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> DataFrame:
     """Give a ``component`` to every ``node`` of undirected edges between bigints ``a`` and ``b``.
 
     Each pass scrambles the node numbers, merges every node into its lowest neighbour or itself,
@@ -15,18 +25,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     unconnected nodes never merge. Only minimums are taken per node, so hubs do no harm.
     """
     merges = []
-    while not merges or not edges.isEmpty():
+    while True:
         ends = edges.select("a", "b").union(edges.select("b", "a"))
         lowest = F.min(F.least(F.xxhash64("a"), F.xxhash64("b")))
-        merged = materialize(ends.groupBy(F.col("a").alias("node")).agg(lowest.alias("into")))
-        merges.append(merged)
-        edges = materialize(
-            edges.join(merged.toDF("a", "one"), "a")
-            .join(merged.toDF("b", "other"), "b")
+        merges.append(store(ends.groupBy(F.col("a").alias("node")).agg(lowest.alias("into"))))
+        edges = store(
+            edges.join(merges[-1].toDF("a", "one"), "a")
+            .join(merges[-1].toDF("b", "other"), "b")
             .where(F.col("one") != F.col("other"))
             .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
             .distinct()
         )
+        if len(left := edges.take(last_edges + 1)) <= last_edges:
+            merges.append(_merge_fully(edges.sparkSession, left))
+            break
 
     # A component is named by the pass in which it lost its last edge, and its number then.
     components = None
@@ -39,6 +51,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _merge_fully(spark: SparkSession, edges: Sequence[tuple[int, int]]) -> DataFrame:
+    """Merge each node of a few edges ``into`` one node of its component."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node], node = parent[above], above
+        return node
+
+    for a, b in edges:
+        parent[root(a)] = root(b)
+    nodes = list(parent)
+    columns = [pa.array(values, pa.int64()) for values in (nodes, [root(node) for node in nodes])]
+    return spark.createDataFrame(pa.table(columns, names=["node", "into"]))
+
+
 def shortest_chains(links: DataFrame) -> DataFrame:
     """The fewest ``hops`` between different nodes that links from ``start`` to ``end`` connect.
 
@@ -46,15 +74,17 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     is one of exactly that length followed by a known one. So each pass doubles the length covered.
     """
     different = F.col("start") != F.col("end")
-    chains = materialize(links.where(different).withColumn("hops", F.lit(1)))
+    chains = store(links.where(different).withColumn("hops", F.lit(1)))
     covered = 1
     while not (longest := chains.where(F.col("hops") == covered)).isEmpty():
+        # The join multiplies its rows, so even a small input is spread over all cores first.
         extended = (
             longest.select("start", F.col("end").alias("via"))
+            .repartition(links.sparkSession.sparkContext.defaultParallelism, "start")
             .join(chains.withColumnRenamed("start", "via"), "via")
             .select("start", "end", (F.col("hops") + covered).alias("hops"))
         )
-        chains = materialize(
+        chains = store(
             chains.unionByName(extended.where(different))
             .groupBy("start", "end")
             .agg(F.min("hops").alias("hops"))

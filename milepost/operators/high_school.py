@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.joins import in_effect
+from milepost.operators.joins import broadcast_if_small, in_effect
 from milepost.rules import AHS, AHS_ICS, CIP_CODES
 
 _LIST_TYPE = "LS"
@@ -34,7 +34,8 @@ def priority_lists(point_catalog: DataFrame, run_terms: Sequence[str]) -> DataFr
 
 def high_school_courses(course_versions: DataFrame) -> DataFrame:
     """The courses with a high-school version in any term."""
-    return course_versions.where(F.col("ics_num") == AHS_ICS).select("crs_id").distinct()
+    versions = course_versions.where(F.col("ics_num") == AHS_ICS)
+    return broadcast_if_small(versions.select("crs_id").distinct())
 
 
 def course_choices(courses: DataFrame, lists: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def course_choices(courses: DataFrame, lists: DataFrame) -> DataFrame:
         "crs_id", F.left("crs_id", "length").alias("prefix")
     )
     by_priority = Window.partitionBy(*_COURSE).orderBy("prefix", "slot")
-    return prefixes.join(lists, "prefix").withColumn("choice", F.row_number().over(by_priority))
+    return broadcast_if_small(
+        prefixes.join(lists, "prefix").withColumn("choice", F.row_number().over(by_priority))
+    )
 
 
 def completions(passed: DataFrame, courses: DataFrame) -> DataFrame:

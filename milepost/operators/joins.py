@@ -1,4 +1,4 @@
-"""Joins on equal keys plus a condition on terms or dates."""
+"""Joins with lookups, and joins on equal keys plus a condition on terms or dates."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_MAX_LOOKUP_ROWS = 50_000
+_MAX_LOOKUP_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = _MAX_LOOKUP_ROWS) -> DataFrame:
+    """Measure a lookup, and broadcast it if it is small; a large one is left to a shuffle join.
+
+    Spark's own estimate is far too high for lookups that come from a database or from a join. It
+    would then shuffle a large table by a column with few values, such as the grade.
+    """
+    rows = lookup.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows.nbytes > _MAX_LOOKUP_BYTES:
+        return lookup
+    return F.broadcast(lookup.sparkSession.createDataFrame(rows).coalesce(1))
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
@@ -27,7 +42,7 @@ def effective_join(
     facts: DataFrame, versions: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Pair each fact with the dated rows of its key that are in effect in the fact's ``term``."""
-    return join_on(facts, versions, keys, in_effect(F.col("term")), how)
+    return join_on(facts, broadcast_if_small(versions), keys, in_effect(F.col("term")), how)
 
 
 def as_of_join(
@@ -41,7 +56,7 @@ def as_of_join(
     """
     values = [name for name in history.columns if name not in keys]
     asked = facts.select(*keys, fact_day).distinct().withColumn("_asked", F.lit(True))
-    known = history.select(*keys, F.col(history_day).alias(fact_day), F.struct(*values).alias("_row"))
+    known = history.select(*keys, history_day, F.struct(*values)).toDF(*keys, fact_day, "_row")
     so_far = (
         Window.partitionBy(*keys)
         .orderBy(fact_day, F.asc_nulls_first("_asked"))

@@ -18,7 +18,8 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     both uses. Neither the keys nor the first order column may be null.
     """
     ascending = [F.asc_nulls_last(name) for name in order]
-    blocks = materialize(frame.orderBy(*keys, *ascending).withColumn("_block", F.spark_partition_id()))
+    ordered = frame.orderBy(*keys, *ascending)
+    blocks = materialize(ordered.withColumn("_block", F.spark_partition_id()))
 
     across = Window.partitionBy(*keys).orderBy("_block")
     seams = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import date_from_number, date_from_text
 from milepost.functions.text import padded_in
 from milepost.operators.enrollments import SEAT
+from milepost.operators.joins import broadcast_if_small
 from milepost.rules import ACTIVE
 from milepost.sources.calendar import Calendar
 
@@ -49,7 +50,7 @@ def check_classes(
     raw: DataFrame, adds: DataFrame, course_versions: DataFrame, calendar: Calendar
 ) -> Check:
     """Seats of unknown terms or courses, with a garbled grade date, or active but never added."""
-    marked = _mark(_distinct(raw), course_versions, ["crs_id"], "offered")
+    marked = _mark(_distinct(raw), broadcast_if_small(course_versions), ["crs_id"], "offered")
     return _check(
         raw,
         _mark(marked, adds, SEAT, "added"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.text import ascii_upper
 from milepost.operators.enrollments import SEAT, entry_levels
 from milepost.operators.held_points import POINT, claims
-from milepost.operators.joins import effective_join
+from milepost.operators.joins import broadcast_if_small, effective_join
 from milepost.operators.rosters import last_entries
 from milepost.rules import (
     ACTIVE,
@@ -26,7 +26,7 @@ from milepost.sources.records import Source, open_records
 def form_range_check(spark: SparkSession, source: Source) -> DataFrame:
     """Say for each distinct basic-education score whether its test form can measure it."""
     records = open_records(spark, source)
-    ranges = (
+    ranges = broadcast_if_small(
         records.lookup("form_ranges")
         .dropna(subset=["lower_range", "upper_range"])
         .withColumn("form", ascii_upper("form"))

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from milepost.functions.scores import top_band
 from milepost.operators import gains
 from milepost.operators.class_windows import STRAND
+from milepost.operators.continuity import start_term
 from milepost.operators.held_points import POINT, claims
+from milepost.operators.joins import join_on
 from milepost.plans.calculation import AwardCalculation
 from milepost.rules import (
+    ABE,
     CIP_CODES,
     DEFAULT_POLICY,
     DEFAULT_RUN_TERM,
@@ -80,6 +83,31 @@ def esol_anchor_impact(
     )
 
 
+def esol_start_rule_impact(
+    spark: SparkSession, source: Source, run_term: str = DEFAULT_RUN_TERM
+) -> DataFrame:
+    """English students who count as new only because English has the stricter continuity rule.
+
+    ``chained_start`` is their start term by the basic-education rule. ``lapsed_points`` counts the
+    English points claimed for them since then, which no longer block being claimed again.
+    """
+    run = AwardCalculation.of_term(spark, source, run_term, programs=[ESOL])
+    this_term = F.lit(run_term)
+    restarted = run.standings.select(
+        "stdnt_id",
+        start_term(this_term).alias("start_term"),
+        start_term(this_term, rule_of=ABE).alias("chained_start"),
+    ).where(F.col("chained_start") < F.col("start_term"))
+    claimed = claims(run.records.reported_points([CIP_CODES[ESOL]])).where(F.col("term") < run_term)
+    last_claims = claimed.groupBy("stdnt_id", "lcp").agg(F.max("term").alias("term"))
+    since_start = F.col("term") >= F.col("chained_start")
+    return (
+        join_on(restarted, last_claims, ["stdnt_id"], since_start, "left")
+        .groupBy(*restarted.columns)
+        .agg(F.count("lcp").alias("lapsed_points"))
+    )
+
+
 def course_award_outcomes(
     spark: SparkSession,
     source: Source,

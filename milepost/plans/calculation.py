@@ -30,18 +30,18 @@ LEVEL_PROGRAMS = (ESOL, ABE)
 AWARD_COLUMNS = ["stdnt_id", "program", "cip_cd", "lcp", "completion_date", "run_term"]
 
 _TEST_TYPES = {ESOL: ENGLISH_TEST, ABE: SUBJECT_TEST}
+_PLACEMENTS = {ESOL: ("point_catalog", esol_placements), ABE: ("course_subjects", abe_placements)}
 
 
-def read_enrollments(records: Records, programs: Sequence[str] = LEVEL_PROGRAMS) -> DataFrame:
-    """The enrolments of all terms in the given programmes, from one scan of each large table."""
-    records.check("class_enrollments", "class_log", "course_versions")
-    placements = []
-    if ESOL in programs:
-        placements.append(esol_placements(records.lookup("point_catalog")))
-    if ABE in programs:
-        placements.append(abe_placements(records.lookup("course_subjects")))
+def read_enrollments(
+    records: Records, programs: Sequence[str] = LEVEL_PROGRAMS, terms: Sequence[str] | None = None
+) -> DataFrame:
+    """The programmes' enrolments, by default of all terms, from one scan of each large table."""
+    readers = dict(_PLACEMENTS[program] for program in programs)
+    records.check("class_enrollments", "class_log", "course_versions", *readers)
+    placements = (read(records.lookup(table)) for table, read in readers.items())
     return program_enrollments(
-        records.classes(active_only=True),
+        records.classes(terms, active_only=True),
         records.log([ADD]),
         records.lookup("course_versions"),
         reduce(DataFrame.unionByName, placements),

@@ -1,6 +1,6 @@
 """Loading hand-kept point files. A file loads whole or not at all.
 
-Each job reads the source's ``import_lines`` table. With ``delimited``, the source is instead a
+The jobs read the source's ``import_lines`` table. With ``delimited``, the source is instead a
 folder of the files themselves: code page 1252, CRLF line ends, a header and four text fields.
 """
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.operators import importing
+from milepost.operators.held_points import claims
 from milepost.operators.importing import FIELD_NAMES, POINT_COLUMNS, REFUSED, SENT_POINT
+from milepost.rules import CIP_CODES
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.point_files import read_point_files
 from milepost.sources.records import Source, open_records
@@ -55,6 +57,27 @@ def award_file_import(
     )
 
 
+def refused_file_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """Per refused file, the points on its good lines that have reached the state no other way.
+
+    One bad line holds back a whole file, so this shows which files are worth repairing first. A
+    point is lost unless a loadable file or a state claim has the same student, code and term.
+    """
+    records = open_records(spark, source)
+    checked = materialize(_checked_lines(spark, records, delimited=False).drop("line_text"))
+    statuses = importing.file_statuses(importing.line_tallies(checked))
+    refused = materialize(statuses.where(F.col("status") == REFUSED))
+
+    point = ["stdnt_id", "comp_point_id", "trm_yr_rptd"]
+    sent = materialize(importing.point_rows(checked).select("file_id", *point).distinct())
+    claimed = claims(records.reported_points(CIP_CODES.values())).select("stdnt_id", "lcp", "term")
+    arrived = sent.join(refused, "file_id", "left_anti").select(*point).union(claimed).distinct()
+    lost = sent.join(refused, "file_id", "left_semi").join(arrived, point, "left_anti")
+    return refused.join(lost.groupBy("file_id").count(), "file_id", "left").select(
+        "file_id", "first_bad_line", "bad_lines", F.zeroifnull("count").alias("lost_points")
+    )
+
+
 def award_file_upsert(
     spark: SparkSession,
     source: Source,

@@ -1,6 +1,6 @@
 """How courses lead to one another, and how students are linked through shared sections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.graphs import connected_components, shortest_chains
@@ -12,24 +12,27 @@ def course_path_lengths(spark: SparkSession, source: Source, one_in: int = 20) -
     """The fewest terms from any course to any other along the paths that students commonly take.
 
     A course leads to another if at least one in ``one_in`` of its students takes that one in the
-    following term. Sections and repeats are removed first, so even an account that sits in every
-    section contributes no more than the catalogue's courses per term.
+    following term. Seats are never paired: a student's term is reduced to its set of courses, which
+    the catalogue bounds, and the sets that follow a course are merged per student and course.
     """
     records = open_records(spark, source)
-    taken = materialize(
+    in_order = Window.partitionBy("stdnt_id").orderBy("term_no")
+    goes_on = F.lead("term_no").over(in_order) == F.col("term_no") + 1
+    # Listing a course among its own successors counts its students along with the movers.
+    successors = F.array_union(F.flatten(F.collect_list("following")), F.array("start"))
+    links = (
         records.classes(active_only=True)
         .join(records.calendar.lookup("term", "term_no"), "term")
-        .select("stdnt_id", "term_no", "crs_id")
-        .distinct()
-    )
-    earlier = taken.withColumnRenamed("crs_id", "start")
-    later = taken.withColumnRenamed("crs_id", "end").withColumn("term_no", F.col("term_no") - 1)
-    takers = earlier.groupBy("start").agg(F.count_distinct("stdnt_id").alias("takers"))
-    links = (
-        earlier.join(later, ["stdnt_id", "term_no"])
+        .groupBy("stdnt_id", "term_no")
+        .agg(F.collect_set("crs_id").alias("courses"))
+        .withColumn("following", F.when(goes_on, F.lead("courses").over(in_order)))
+        .withColumn("start", F.explode("courses"))
+        .groupBy("stdnt_id", "start")
+        .agg(successors.alias("successors"))
+        .select("start", F.explode("successors").alias("end"))
         .groupBy("start", "end")
-        .agg(F.count_distinct("stdnt_id").alias("movers"))
-        .join(takers, "start")
+        .agg(F.count("*").alias("movers"))
+        .withColumn("takers", F.max("movers").over(Window.partitionBy("start")))
         .where(F.col("movers") * one_in >= F.col("takers"))
         .select("start", "end")
     )

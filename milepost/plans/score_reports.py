@@ -9,7 +9,7 @@ from milepost.operators.class_windows import oldest_pretest
 from milepost.operators.joins import as_of_join
 from milepost.operators.scores import SCORED_TEST_TYPES, STUDENT_SKILL
 from milepost.plans.calculation import read_enrollments
-from milepost.rules import DEFAULT_POLICY, ESOL, READING, AwardPolicy
+from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, ESOL, READING, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
 from milepost.sources.scratch import materialize
@@ -44,12 +44,11 @@ def placement_audit(
     """
     records = open_records(spark, source)
     placed = ["stdnt_id", "strand", "term", "ref_num", "crs_id", "band"]
-    strand, band, test_band = F.col("strand"), F.col("band"), F.col("test_band")
-    skill = F.when(strand == ESOL, READING).otherwise(strand)
+    band, test_band = F.col("band"), F.col("test_band")
     classes = materialize(
         read_enrollments(records)
         .dropna(subset=["strand", "band"])
-        .select(*placed, "reg_date", skill.alias("skill"))
+        .select(*placed, "reg_date", _placement_skill())
         .distinct()
     )
     levels = daily_skill_scores(spark, records).select(
@@ -67,6 +66,43 @@ def placement_audit(
     )
 
 
+def retests_due(
+    spark: SparkSession,
+    source: Source,
+    run_term: str = DEFAULT_RUN_TERM,
+    policy: AwardPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """The term's students who need a new test to register for their strand when the next begins.
+
+    Without a recent pretest their next class cannot earn a point. ``test_date`` is their latest
+    test by that day, and null if they have none. English students are placed on reading.
+    """
+    records = open_records(spark, source)
+    reopens = records.calendar.runnable(run_term).next_begin_date
+    students = (
+        read_enrollments(records, terms=[run_term])
+        .dropna(subset="strand")
+        .select("stdnt_id", "strand", _placement_skill(), F.lit(reopens).alias("reg_date"))
+        .distinct()
+    )
+    latest = (
+        scores.usable_scores(records.tests(SCORED_TEST_TYPES))
+        .where(F.col("test_date") <= reopens)
+        .groupBy(*STUDENT_SKILL)
+        .agg(F.max("test_date").alias("test_date"))
+    )
+    return (
+        students.join(latest, STUDENT_SKILL, "left")
+        .where(F.isnull("test_date") | (F.col("test_date") < oldest_pretest(policy)))
+        .select("stdnt_id", "strand", "test_date")
+    )
+
+
+def _placement_skill() -> Column:
+    strand = F.col("strand")
+    return F.when(strand == ESOL, READING).otherwise(strand).alias("skill")
+
+
 def level_progression_odds(spark: SparkSession, source: Source) -> DataFrame:
     """The chance of ever reaching a skill's top band from each lower one, before leaving.
 

@@ -4,7 +4,7 @@ The build lives under ``state_build/``: the core ``students`` list, the ``record
 and the ``errors`` that the edit rules find.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -36,7 +36,9 @@ _MODE_TYPES = {TERM_MODE: (1, 2), HISTORY_MODE: (8, 1)}
 
 
 def build_order(run_kind: str, mode: str) -> list[RecordType]:
-    """The record types that a run and mode build, in order."""
+    """The record types that a run and mode build, in order; unknown ones are refused."""
+    if run_kind not in _RUN_TYPES or mode not in _MODE_TYPES:
+        raise InvalidRequest(f"no build has run {run_kind!r} and mode {mode!r}")
     numbers = (*_OPENING_TYPES, *_RUN_TYPES[run_kind], *_MODE_TYPES[mode])
     return [RecordType(number) for number in numbers]
 
@@ -50,14 +52,14 @@ class BuildRequest:
     mode: str
     state_code: int
 
+    def __post_init__(self) -> None:
+        build_order(self.run_kind, self.mode)
+
     @classmethod
     def of(cls, records: Records, term: str, run_kind: str, mode: str) -> Self:
         """Check the parameters, ignoring their padding, and look up the state code."""
         term, run_kind, mode = (text.rstrip(" ") for text in (term, run_kind, mode))
-        if run_kind not in _RUN_TYPES or mode not in _MODE_TYPES:
-            raise InvalidRequest(f"no build has run {run_kind!r} and mode {mode!r}")
-        records.calendar.run_terms(term, term)
-        return cls(term, run_kind, mode, int(records.calendar[term].state_term))
+        return cls(term, run_kind, mode, int(records.calendar.runnable(term).state_term))
 
 
 def first_half(records: Records, outputs: Outputs, request: BuildRequest) -> DataFrame:
@@ -191,7 +193,11 @@ def state_term_parameters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def state_build_schedule(
-    spark: SparkSession, source: Source, term: str = DEFAULT_RUN_TERM
+    spark: SparkSession,
+    source: Source,
+    term: str = DEFAULT_RUN_TERM,
+    run_kinds: Sequence[str] = tuple(_RUN_TYPES),
+    modes: Sequence[str] = tuple(_MODE_TYPES),
 ) -> DataFrame:
     """The steps of a build under each run and mode. Mode 8 ends with one step per term found."""
 
@@ -207,8 +213,8 @@ def state_build_schedule(
             F.lit(mode).alias("build_mode"),
             F.concat(*(steps(kind, mode) for kind in build_order(run_kind, mode))).alias("steps"),
         )
-        for run_kind in _RUN_TYPES
-        for mode in _MODE_TYPES
+        for run_kind in run_kinds
+        for mode in (padded.rstrip(" ") for padded in modes)
     )
     return (
         state_records.term_list(open_records(spark, source).classes())

@@ -42,7 +42,7 @@ def student_record_pages(
     policy: AwardPolicy = DEFAULT_POLICY,
     page_size: int = 500,
 ) -> DataFrame:
-    """``student_records`` cut into pages of at most ``page_size`` entries, for accounts of any size.
+    """``student_records`` in pages of at most ``page_size`` entries, for accounts of any size.
 
     Joining a student's lists in order of ``page_no`` gives the complete record.
     """

@@ -113,7 +113,7 @@ class AwardPolicy:
     def __post_init__(self) -> None:
         for anchor in (self.esol_anchor, self.abe_anchor):
             if anchor not in (COURSE_ANCHOR, OVERALL_ANCHOR):
-                raise InvalidRequest(f"an anchor is {COURSE_ANCHOR} or {OVERALL_ANCHOR}: {anchor!r}")
+                raise InvalidRequest(f"{anchor!r} is neither {COURSE_ANCHOR} nor {OVERALL_ANCHOR}")
         if min(self.esol_pretest_months, self.abe_pretest_months) < 0:
             raise InvalidRequest("pretest months cannot be negative")
 

@@ -88,20 +88,19 @@ class Calendar:
             raise InvalidRequest(f"term {term!r} is not in the calendar")
         return self.terms[term]
 
+    def runnable(self, term: str) -> Term:
+        """The term, if it can be run. A run needs the next term's first day."""
+        if self[term].next_term is None:
+            raise InvalidRequest(f"term {term} has no next term in the calendar")
+        return self[term]
+
     def run_terms(self, first: str | None = None, last: str | None = None) -> list[str]:
-        """The terms from first to last; an omitted end reaches as far as the calendar allows.
-
-        A run needs the next term's first day, so the calendar's last term cannot be one.
-        """
-        for end in (first, last):
-            if end is not None and self[end].next_term is None:
-                raise InvalidRequest(f"term {end} has no next term in the calendar")
-        if first and last and first > last:
-            raise InvalidRequest(f"the range {first} to {last} is reversed")
-        runnable = [code for code, term in self.terms.items() if term.next_term]
-        if not runnable:
-            raise InvalidRequest("no term of the calendar has a next term")
-        return [code for code in runnable if (first or code) <= code <= (last or code)]
+        """The terms from first to last; an omitted end reaches as far as the calendar allows."""
+        start = 1 if first is None else self.runnable(first).term_no
+        end = len(self.terms) - 1 if last is None else self.runnable(last).term_no
+        if start > end:
+            raise InvalidRequest(f"the range {first} to {last} is reversed or holds no term")
+        return list(self.terms)[start - 1 : end]
 
     @cached_property
     def _frame(self) -> DataFrame:

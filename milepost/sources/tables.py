@@ -150,7 +150,8 @@ class Table(VersionedFolder):
             partitions = FileSystem(self.spark, target).names(target, "*=*")
             folders = [f"{folder}/{name}" for name in partitions]
         else:
-            frame.write.option("maxRecordsPerFile", rows_per_file).parquet(target)
+            options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+            frame.write.options(**options).parquet(target)
             folders = [folder]
         if unique_by:
             keys = self._scan(folders, frame.schema).groupBy(*unique_by).count()
@@ -163,7 +164,8 @@ class Table(VersionedFolder):
         by_base = defaultdict(list)
         for folder in folders:
             parent, _, name = folder.rpartition("/")
-            by_base[f"{self.path}/{parent}" if "=" in name else None].append(f"{self.path}/{folder}")
+            base = f"{self.path}/{parent}" if "=" in name else None
+            by_base[base].append(f"{self.path}/{folder}")
         scans = []
         for base, paths in (by_base or {None: []}).items():
             reader = self.spark.read.schema(schema)

@@ -2,8 +2,8 @@
 
 Every streaming job takes in what has arrived, in several batches, and then stops. Its checkpoint
 lives beside its tables, so running it again with the same output resumes where it left off. No
-record is too late to count, so there are no watermarks and state is kept for good; on a cluster,
-use Spark's RocksDB state store.
+record is too late to count, so there are no watermarks and state is kept for good, which is why
+``build_session`` selects the RocksDB state store.
 """
 
 import math

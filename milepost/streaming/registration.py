@@ -238,9 +238,8 @@ def _new_quick_drops(entries: DataFrame, limit: int) -> DataFrame:
     """
 
     def side(action: str, *names: str) -> DataFrame:
-        slot = _slot("logged_at", limit)
-        chosen = entries.where(F.col("action") == action)
-        return chosen.select("log_id", "logged_at", "is_new", *SEAT, slot).toDF(*names, *SEAT, "slot")
+        columns = ["log_id", "logged_at", "is_new", *SEAT, _slot("logged_at", limit)]
+        return entries.where(F.col("action") == action).select(*columns).toDF(*names, *SEAT, "slot")
 
     adds = side(ADD, "add_log_id", "added_at", "new_add")
     drops = side(DROP, "drop_log_id", "dropped_at", "new_drop")

@@ -116,7 +116,7 @@ class College:
     def passes(self, student: str, crs_id: str, on: str = "20161209", term: str = "20171") -> None:
         self.enroll(student, crs_id, term=term, grade="P", graded_on=on)
 
-    def sits(self, student: str, skill: str, on: int, score: object, keyed: datetime = NOON) -> None:
+    def sits(self, student: str, skill: str, on: int, score: float, keyed: datetime = NOON) -> None:
         kind, form = ("CASA", f"81{skill}") if skill in "RL" else ("TABE", "9M")
         self.add("subtests", student, kind, form, Decimal(str(score)), str(on), skill, keyed)
 

@@ -195,7 +195,8 @@ def test_each_programme_has_its_own_start_rule(starts, student, english, basic):
 
 
 def test_the_weaker_skill_is_designated_unless_the_student_predates_the_policy(run):
-    found = {row.stdnt_id: (row.weaker_skill, row.designation) for row in run.designations.collect()}
+    designated = run.designations.collect()
+    found = {row.stdnt_id: (row.weaker_skill, row.designation) for row in designated}
     assert found["two_levels"] == ("R", "R")
     assert found["reading_only"] == ("L", "L")
     assert found["older_anchor"] == ("L", "R")

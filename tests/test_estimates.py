@@ -130,7 +130,8 @@ def test_the_odds_are_exactly_zero_without_a_route_to_the_top(spark, tmp_path):
 
 
 def test_course_effects_equal_ten_sweeps_over_the_seats(spark, messy):
-    seats = [(s, c, passed) for s, c, _, _, graded, passed in sql_rows(messy, "active_seats") if graded]
+    active = sql_rows(messy, "active_seats")
+    seats = [(student, course, passed) for student, course, *_, graded, passed in active if graded]
     overall = sum(passed for *_, passed in seats) / len(seats)
 
     def refit(side, others):

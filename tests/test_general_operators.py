@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from milepost.operators.graphs import connected_components, shortest_chains
-from milepost.operators.joins import as_of_join
+from milepost.operators.joins import as_of_join, broadcast_if_small
 from milepost.operators.ordering import number_rows
 from milepost.parallel import computed_once, concurrently
 from tests.results import once, rows
@@ -42,6 +42,16 @@ def test_rows_are_numbered_across_the_blocks_of_a_hot_group(many_partitions):
     assert rows(numbered) == once(*expected)
 
 
+@pytest.mark.parametrize("max_rows, is_broadcast", [(10, True), (9, False)])
+def test_only_a_lookup_within_the_limit_is_broadcast(spark, capsys, max_rows, is_broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = session.range(100).join(broadcast_if_small(session.range(10), max_rows), "id")
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert joined.count() == 10
+
+
 def test_an_as_of_join_includes_the_same_day_and_keeps_every_fact(spark):
     facts = frame(spark, "key day", [("a", 1), ("a", 5), ("a", 5), ("a", 9), ("b", 5)])
     history = frame(spark, "key since level", [("a", 2, 10), ("a", 5, None), ("a", 8, 30)])
@@ -55,11 +65,12 @@ def test_an_as_of_join_includes_the_same_day_and_keeps_every_fact(spark):
     )
 
 
-def test_components_of_a_long_path_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("last_edges", [0, 1000])
+def test_components_of_a_long_path_a_hub_and_a_loop(spark, last_edges):
     path, hub = range(120), range(200, 500)
     edges = [*zip(path, path[1:]), *((hub[0], leaf) for leaf in hub), (900, 900), (7, 6)]
     found = defaultdict(set)
-    for node, component in connected_components(frame(spark, "a b", edges)).collect():
+    for node, component in connected_components(frame(spark, "a b", edges), last_edges).collect():
         found[component].add(node)
     assert sorted(found.values(), key=min) == [set(path), set(hub), {900}]
 

@@ -80,7 +80,8 @@ def test_reloading_some_terms_leaves_the_others(spark, tmp_path):
         return college.write(tmp_path / "in")
 
     outputs = Outputs(spark, tmp_path / "out")
-    class_table_load(spark, extract(("a", "20161"), ("b", "20162"), ("c", "20163")), outputs.location)
+    first = extract(("a", "20161"), ("b", "20162"), ("c", "20163"))
+    class_table_load(spark, first, outputs.location)
     again = extract(("x", "20161"), ("y", "20162"), ("y ", "20162 "), ("z ", "20164 "))
     table = class_table_load(spark, again, outputs.location, terms=["20162", "20163"])
     assert rows(table, "stdnt_id", "term", "copies") == once(("a", "20161", 1), ("y", "20162", 2))

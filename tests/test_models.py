@@ -43,7 +43,7 @@ def assert_same_first_term(before, after, key, column):
 @pytest.fixture(scope="module")
 def other_future_scores(spark, sample):
     """The sample with every score after the first day of 20171 halved."""
-    halved = F.when(F.rtrim("tst_dt") > "20160822", F.col("tst_scr") / 2).otherwise(F.col("tst_scr"))
+    halved = F.col("tst_scr") / F.when(F.rtrim("tst_dt") > "20160822", 2).otherwise(1)
     return changed(spark, sample, "subtests", lambda tests: tests.withColumn("tst_scr", halved))
 
 
@@ -76,7 +76,11 @@ def test_stopping_out_is_predicted(spark, sample, tmp_path):
     following = {row[0]: row[-2] for row in sql_rows(sample, "calendar")}
     attended = {(row[0], row[2]) for row in sql_rows(sample, "active_seats") if row[2] in following}
     last = max(term for _, term in attended)
-    examples = [(s, term, (s, following[term]) not in attended) for s, term in attended if term < last]
+    examples = [
+        (student, term, (student, following[term]) not in attended)
+        for student, term in attended
+        if term < last
+    ]
     result = stop_out_model(spark, sample, tmp_path)
     assert rows(result.drop("probability")) == once(*(row for row in examples if row[1] >= "20171"))
     scored, training = result.toPandas(), [row[2] for row in examples if row[1] < "20171"]
@@ -96,13 +100,14 @@ def test_segments_explain_half_of_the_spread_whatever_the_row_order(spark, sampl
     habits = students.drop(columns="segment")
 
     passing = {grade for (grade,) in sql_rows(sample, "passing_grades")}
-    classes = [(*row[:4], row[-1] == "D", row[-2] in passing) for row in sql_rows(sample, "clean_classes")]
+    raw = sql_rows(sample, "clean_classes")
+    classes = [(*row[:4], kind == "D", grade in passing) for *row, grade, kind in raw]
     seat = ["stdnt_id", "crs_id", "term", "ref_num"]
     seats = pd.DataFrame(classes, columns=[*seat, "dropped", "passed"]).groupby(seat).any()
     each = seats.reset_index().groupby("stdnt_id")
     terms = each.term.nunique()
-    expected = pd.concat([terms, each.size() / terms, each.dropped.mean(), each.passed.mean()], axis=1)
-    assert (habits.to_numpy() == expected.to_numpy()).all()
+    expected = [terms, each.size() / terms, each.dropped.mean(), each.passed.mean()]
+    assert (habits.to_numpy() == pd.concat(expected, axis=1).to_numpy()).all()
 
     scaled = (habits - habits.mean()) / habits.std(ddof=0)
     within = scaled - scaled.groupby(students.segment).transform("mean")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest, SchemaMismatch
+from milepost.sources.database import load_table
 from milepost.sources.records import DatabaseRecords, FolderRecords, FrameRecords, open_records
 from milepost.sources.schemas import SCHEMAS
 from tests.college import College
@@ -26,7 +27,7 @@ def test_a_missing_column_and_a_wrong_type_are_both_named(spark, records, tmp_pa
 
 
 def test_other_widths_cases_and_extra_columns_are_brought_to_the_declared_schema(spark):
-    stored = spark.sql("SELECT 1 AS x, '9M' AS FORM, 'MA' AS Subtest, 1L lower_range, 2S upper_range")
+    stored = spark.sql("SELECT 1 x, '9M' FORM, 'MA' Subtest, 1L lower_range, 2S upper_range")
     ranges = FrameRecords(spark, {"form_ranges": stored}).raw("form_ranges")
     assert ranges.schema.simpleString() == SCHEMAS["form_ranges"].simpleString()
 
@@ -47,6 +48,15 @@ def test_a_database_table_is_read_with_its_own_name_and_options(spark, records):
     assert isinstance(open_records(spark, "jdbc:example"), DatabaseRecords)
 
 
+def test_a_database_load_truncates_rather_than_drops_its_table():
+    asked = []
+    stand_in = SimpleNamespace(write=SimpleNamespace(save=lambda **options: asked.append(options)))
+    load_table(stand_in, "jdbc:example", "points")
+    load_table(stand_in, "jdbc:example", "points", append=True, options={"batchsize": "5"})
+    chosen = [(options["mode"], options["truncate"], options["batchsize"]) for options in asked]
+    assert chosen == [("overwrite", "true", "10000"), ("append", "true", "5")]
+
+
 def test_filters_on_padded_text_and_column_choices_reach_the_scan(records, capsys):
     records.classes(["20171"], active_only=True).select("stdnt_id").explain("formatted")
     plan = capsys.readouterr().out

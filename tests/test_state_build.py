@@ -25,8 +25,8 @@ def small_college():
     college.enroll(ANN, "ENG1", on=20160901)
     college.enroll(ANN, "TRADE", on=20170109)
     college.enroll(BEN, "ENG1", term="20151")
-    for grade, graded_on in (("F", "20161101"), ("P", "20161201")):
-        college.add("class_enrollments", BEN, "TRADE", "20171", "77", "20161130", graded_on, grade, "A")
+    for graded in (("20161101", "F"), ("20161201", "P")):
+        college.add("class_enrollments", BEN, "TRADE", "20171", "77", "20161130", *graded, "A")
     college.add("class_enrollments", CAL, "ENG1", "20171", "78", "", "", "", "D")
     college.point_file(1, f"{BEN},AHS,A,20171", f"{CAL},AHS,B,20171", f"{ANN},AHS,A,20163")
     return college
@@ -44,7 +44,8 @@ def of_type(records, record_type, *columns):
 def test_an_end_of_term_build_then_a_beginning_of_term_build(spark, source, tmp_path):
     outputs = Outputs(spark, tmp_path)
     classes = state_build.state_build_first_half(spark, source, tmp_path)
-    assert rows(classes, "stdnt_id", "state_code", "ics_num", "grade", "from_date", "to_date") == once(
+    shown = ("stdnt_id", "state_code", "ics_num", "grade", "from_date", "to_date")
+    assert rows(classes, *shown) == once(
         (ANN, 216, "13204", None, date(2016, 9, 1), None),
         (BEN, 216, "12101", "P", BEGIN, date(2016, 11, 30)),
     )
@@ -129,7 +130,8 @@ def test_a_term_run_stops_at_a_failed_stage_and_leaves_no_old_points(spark, sour
 
     def outcome():
         report = outputs.report("term_build").latest()
-        return report["stage"], report["status"], outputs.table("recalculated_points").read().count()
+        target = outputs.table("recalculated_points").read()
+        return report["stage"], report["status"], target.count()
 
     assert rows(run(source)) == once((BEN, "LE", "1532010301", "A", "20171", "Z", "8500"))
     assert (calls, outcome()) == ([request, 1], ("second_half", "done", 1))
