@@ -30,3 +30,13 @@ def state_code(term: Column) -> Column:
     """The state's code of a term: its season's hundred plus the two-digit year it is taught in."""
     taught_in = _year(term) - (season(term) == 1).cast("int")
     return recode(season(term), {1: 200, 2: 300, 3: 100}) + taught_in % 100
+
+
+def earliest(column: str) -> Column:
+    """The least of a group's calendar terms. As numbers they aggregate without a sort."""
+    return F.min(F.col(column).cast("int")).cast("string")
+
+
+def latest(column: str) -> Column:
+    """The greatest of a group's calendar terms."""
+    return F.max(F.col(column).cast("int")).cast("string")

@@ -30,6 +30,8 @@ def course_difficulty_effects(
     as if they had ``shrinkage`` further average seats. The seats are reduced to one row per
     student and course and shuffled by student once; every sweep reuses that shuffle.
     """
+    if sweeps < 1:
+        raise InvalidRequest("the effects are fitted in at least one sweep")
     records = open_records(spark, source)
     cells = materialize(
         seat_results(records.classes(active_only=True), records.lookup("code_values"))
@@ -52,7 +54,6 @@ def course_difficulty_effects(
 
     by_student = cells.repartition("stdnt_id")
     current = by_student.withColumn("effect", F.lit(0.0))
-    courses = cells.groupBy("crs_id").agg(*totals, F.lit(0.0).alias("effect"))
     for _ in range(sweeps):
         fitted = current.withColumn("student_effect", student_effect)
         courses = fitted.groupBy("crs_id").agg(*totals, course_effect.alias("effect"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.terms import earliest
 from milepost.operators.joins import broadcast_if_small, join_on
 from milepost.rules import ACTIVE, DROPPED
 
@@ -71,7 +72,7 @@ def direct_points(
 
 def first_reports(reported_points: DataFrame) -> DataFrame:
     """The first term in which each student was reported with each point, under any CIP."""
-    return reported_points.groupBy("stdnt_id", "lcp").agg(F.min("term").alias("first_term"))
+    return reported_points.groupBy("stdnt_id", "lcp").agg(earliest("term").alias("first_term"))
 
 
 def not_reported_before(points: DataFrame, first_reported: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.terms import earliest, latest
 from milepost.operators.enrollments import program_of
 from milepost.rules import ABE, ESOL, EXCLUDED_ESOL_LEVELS
 
@@ -113,8 +114,8 @@ def enrollment_periods(reported: DataFrame) -> DataFrame:
         .withColumn("period_no", (F.count("years_away").over(in_order) + 1).cast("int"))
         .groupBy(*MEMBER, "period_no")
         .agg(
-            F.min("term").alias("start_term"),
-            F.max("term").alias("end_term"),
+            earliest("term").alias("start_term"),
+            latest("term").alias("end_term"),
             F.count("*").alias("terms"),
             F.max("years_away").alias("years_away"),
             F.min("term_no").alias("start_no"),

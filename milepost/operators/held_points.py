@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.terms import earliest
 from milepost.operators.continuity import start_term
 from milepost.operators.joins import join_on
 from milepost.rules import ABE, AHS, CIP_CODES, ESOL, NO_POINT
@@ -27,9 +28,9 @@ def _visible(reported_points: DataFrame, run_terms: Sequence[str]) -> DataFrame:
     ).withColumn("held_from", F.greatest("next_term", F.lit(run_terms[0])))
 
 
-def _earliest(reports: DataFrame) -> DataFrame:
+def _per_point(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*POINT).agg(
-        F.min("term").alias("first_term"), F.min("held_from").alias("held_from")
+        earliest("term").alias("first_term"), earliest("held_from").alias("held_from")
     )
 
 
@@ -54,13 +55,13 @@ def held_level_points(
     within_enrollment = (basic | (F.col("program") == ESOL)) & (
         start_term(F.col("held_from")) <= F.col("term")
     )
-    return _earliest(join_on(reports, standing, ["stdnt_id"], within_enrollment, "left_semi"))
+    return _per_point(join_on(reports, standing, ["stdnt_id"], within_enrollment, "left_semi"))
 
 
 def held_high_school_points(reported_points: DataFrame, run_terms: Sequence[str]) -> DataFrame:
     """High-school points reported in any earlier term; these never lapse."""
     reports = reported_points.where(F.col("cip_cd") == CIP_CODES[AHS])
-    return _earliest(_visible(reports, run_terms))
+    return _per_point(_visible(reports, run_terms))
 
 
 def new_only(awards: DataFrame, held: DataFrame) -> DataFrame:

@@ -53,6 +53,15 @@ def _student_id() -> Column:
     return F.when(sent.startswith(_ID_PREFIX), F.right(sent, F.lit(_ID_WIDTH))).otherwise(sent)
 
 
+def width_verdict() -> Column:
+    """On a row with the four fields: the verdict of the first that is too wide, else ``OK``."""
+    stored = {name: F.col(name) for name in FIELD_NAMES} | {"student_id": _student_id()}
+    faults = (
+        F.when(F.length(stored[name]) > width, too_long) for name, _, width, too_long in FILE_FIELDS
+    )
+    return F.coalesce(*faults, F.lit(OK))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and its four unquoted fields, which are null if it is malformed.
 
@@ -64,14 +73,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
         for group, name in enumerate(FIELD_NAMES, start=1)
     }
     verdict = F.when(F.col("line_no") == 1, HEADER).when(~F.col("well_formed"), MALFORMED)
-    for name, _, width, too_long in FILE_FIELDS:
-        stored = _student_id() if name == "student_id" else F.col(name)
-        verdict = verdict.when(F.length(stored) > width, too_long)
     return (
         lines.withColumn("well_formed", F.col("line_text").rlike(_LINE))
         .withColumns(fields)
         .withColumns({name: _unquoted(F.col(name)) for name in FIELD_NAMES})
-        .withColumn("verdict", verdict.otherwise(OK))
+        .withColumn("verdict", verdict.otherwise(width_verdict()))
         .drop("well_formed")
     )
 
@@ -80,8 +86,8 @@ def _is_bad() -> Column:
     return ~F.col("verdict").isin(HEADER, OK)
 
 
-def _file_columns(frame: DataFrame) -> list[str]:
-    return [name for name in ("file_id", "file_name") if name in frame.columns]
+def _present(frame: DataFrame, *names: str) -> list[str]:
+    return [name for name in names if name in frame.columns]
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -93,7 +99,7 @@ def line_tallies(checked: DataFrame) -> DataFrame:
     """Each checked line as a tally of one, in the shape that ``file_statuses`` sums."""
     bad = _is_bad()
     return checked.select(
-        *_file_columns(checked),
+        *_present(checked, "file_id", "file_name"),
         (F.col("verdict") != HEADER).cast("long").alias("data_lines"),
         bad.cast("long").alias("bad_lines"),
         F.when(bad, F.col("line_no")).alias("first_bad_line"),
@@ -108,7 +114,7 @@ def file_statuses(tallies: DataFrame) -> DataFrame:
         .when(F.sum("bad_lines") > 0, REFUSED)
         .otherwise(ACCEPTED)
     )
-    return tallies.groupBy(*_file_columns(tallies)).agg(
+    return tallies.groupBy(*_present(tallies, "file_id", "file_name")).agg(
         status.alias("status"),
         F.sum("data_lines").alias("data_lines"),
         F.sum("bad_lines").alias("bad_lines"),
@@ -118,14 +124,12 @@ def file_statuses(tallies: DataFrame) -> DataFrame:
 
 
 def point_rows(checked: DataFrame) -> DataFrame:
-    """The good lines as rows of the recalculated-points table, with the line each came from."""
+    """The good lines as rows of the recalculated-points table, with their origin if it is known."""
     kind = F.col("type_text")
     # Only the point type looks past a suffix such as ABE-MA.
     family = F.when(kind.startswith(ABE), ABE).otherwise(kind)
     return checked.where(F.col("verdict") == OK).select(
-        "file_id",
-        "line_no",
-        "received_at",
+        *_present(checked, "file_id", "line_no", "received_at"),
         _student_id().alias("stdnt_id"),
         recode(family, _POINT_TYPE, _OTHER_POINT_TYPE).alias("comp_point_ty"),
         recode(kind, _CIP, _OTHER_CIP).alias("cip_cd"),

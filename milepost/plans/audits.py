@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.terms import earliest, latest
 from milepost.functions.text import ascii_upper
 from milepost.operators.enrollments import SEAT, entry_levels
 from milepost.operators.held_points import POINT, claims
@@ -165,8 +166,8 @@ def repeated_point_reports(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*POINT)
         .agg(
             F.count_distinct("term").alias("terms"),
-            F.min("term").alias("first_term"),
-            F.max("term").alias("last_term"),
+            earliest("term").alias("first_term"),
+            latest("term").alias("last_term"),
             F.count("*").alias("report_rows"),
         )
         .where(F.col("terms") > 1)

@@ -230,8 +230,8 @@ class AwardCalculation:
     def direct_awards(self) -> DataFrame:
         catalog, programs = self.records.lookup("point_catalog"), self.policy.direct_programs
         points = completions.direct_points(self.passed_classes, catalog, programs).distinct()
-        reported = completions.first_reports(self.records.reported_points())
-        return completions.not_reported_before(points, reported)
+        earlier = self.records.reported_points().where(F.col("term") < self.run_terms[-1])
+        return completions.not_reported_before(points, completions.first_reports(earlier))
 
     @computed_once
     def awards(self) -> DataFrame:

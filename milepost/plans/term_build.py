@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from milepost.errors import LoadRefused
@@ -15,9 +16,8 @@ from milepost.plans.calculation import AwardCalculation
 from milepost.plans.state_build import END_OF_TERM, TERM_MODE, BuildRequest
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
-from milepost.sources.point_files import LINE_END, UTF_8, read_point_files
+from milepost.sources.point_files import LINE_END, read_handover
 from milepost.sources.records import Records, Source, open_records
-from milepost.sources.scratch import materialize
 from milepost.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def term_build_run(
             awards = AwardCalculation(records, [request.term], policy).awards
             folder = outputs.export("handover").replace(importing.file_layout(awards), LINE_END)
         with _stage("import", outputs, request):
-            points = _load(read_point_files(spark, folder, UTF_8), target)
+            points = _load(read_handover(spark, folder), target)
         with _stage("second_half", outputs, request):
             second_half(records, outputs, request, points)
     except LoadRefused:
@@ -69,11 +69,11 @@ def term_build_run(
     return target.read()
 
 
-def _load(lines: DataFrame, target: Table) -> DataFrame:
-    checked = materialize(importing.check_lines(lines))
-    if bad := importing.bad_lines(checked).first():
-        raise LoadRefused(f"line {bad.line_no} of {bad.file_name} is refused: {bad.verdict}")
-    return target.replace(importing.point_rows(checked).select(*importing.POINT_COLUMNS))
+def _load(handed_over: DataFrame, target: Table) -> DataFrame:
+    checked = handed_over.withColumn("verdict", importing.width_verdict())
+    if bad := checked.where(F.col("verdict") != importing.OK).first():
+        raise LoadRefused(f"{bad.verdict}: point {bad.comp_point_id!r} of {bad.student_id!r}")
+    return target.replace(importing.point_rows(checked))
 
 
 @contextmanager

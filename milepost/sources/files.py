@@ -18,9 +18,10 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
-    def size(self, folder: str) -> int:
-        """The bytes of all files under the folder."""
-        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+    def size(self, pattern: str) -> int:
+        """The bytes of all files under the folders that match a glob pattern."""
+        found = self._hadoop.globStatus(self._path(pattern))
+        return sum(self._hadoop.getContentSummary(each.getPath()).getLength() for each in found)
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in the folder that match a glob pattern."""

@@ -1,32 +1,26 @@
-"""A folder of delimited point files, read as numbered lines."""
+"""Folders of delimited point files: hand-kept ones, and those that a term run hands over."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.errors import InvalidRequest
+from milepost.operators.importing import FIELD_NAMES
 from milepost.operators.ordering import number_rows
 
 LINE_END = "\r\n"
-CODE_PAGE_1252 = "cp1252"
-UTF_8 = "utf-8"
 
 # Spark decodes Latin-1 but not code page 1252. The two differ only in these bytes.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
 
-def _decoded(line: Column, encoding: str) -> Column:
-    if encoding == UTF_8:
-        return line
-    if encoding != CODE_PAGE_1252:
-        raise InvalidRequest(f"point files are {CODE_PAGE_1252} or {UTF_8}, not {encoding!r}")
+def _from_code_page_1252(line: Column) -> Column:
     return F.translate(
         F.decode(line.cast("binary"), "ISO-8859-1"),
         _DIFFERING_BYTES.decode("latin-1"),
-        _DIFFERING_BYTES.decode(CODE_PAGE_1252, errors="replace"),
+        _DIFFERING_BYTES.decode("cp1252", errors="replace"),
     )
 
 
-def read_point_files(spark: SparkSession, folder: str, encoding: str = CODE_PAGE_1252) -> DataFrame:
+def read_point_files(spark: SparkSession, folder: str) -> DataFrame:
     """The CRLF lines of every file, in the shape of ``import_lines`` plus a ``file_name``.
 
     A file's id is a hash of its name, and it counts as received when it was last changed. Large
@@ -37,7 +31,7 @@ def read_point_files(spark: SparkSession, folder: str, encoding: str = CODE_PAGE
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        _decoded(F.col("value"), encoding).alias("line_text"),
+        _from_code_page_1252(F.col("value")).alias("line_text"),
     )
     return number_rows(lines, ["file_name"], ["split", "place"]).select(
         F.xxhash64("file_name").alias("file_id"),
@@ -46,3 +40,18 @@ def read_point_files(spark: SparkSession, folder: str, encoding: str = CODE_PAGE
         "line_text",
         "file_name",
     )
+
+
+def read_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """The four fields of point files that this library exported.
+
+    Those are known to be well formed, and are in UTF-8 so that no character of an id is lost.
+    """
+    return spark.read.csv(
+        folder,
+        schema=", ".join(f"{name} string" for name in FIELD_NAMES),
+        header=True,
+        escape='"',
+        multiLine=True,
+        mode="FAILFAST",
+    ).fillna("")

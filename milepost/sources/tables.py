@@ -105,15 +105,11 @@ class Table(VersionedFolder):
             self._commit(head, [], schema or StructType.fromJson(head.schema))
 
     def replace(
-        self,
-        frame: DataFrame,
-        partition_by: str | None = None,
-        unique_by: Sequence[str] = (),
-        rows_per_file: int = 0,
+        self, frame: DataFrame, partition_by: str | None = None, unique_by: Sequence[str] = ()
     ) -> DataFrame:
         """Make the frame the whole contents and return them; a repeated key refuses the write."""
         head = self.head()
-        folders = self._write(head, frame, partition_by, unique_by, rows_per_file)
+        folders = self._write(head, frame, partition_by, unique_by)
         self._commit(head, folders, frame.schema)
         return self._scan(folders, frame.schema)
 
@@ -128,11 +124,12 @@ class Table(VersionedFolder):
         self._commit(head, kept + written, frame.schema)
         return self._scan(written, frame.schema)
 
-    def append(self, frame: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, frame: DataFrame, batch_id: int | None = None, rows_per_file: int = 0) -> None:
         """Add the rows. A numbered batch that is offered again is ignored."""
         head = self.head()
         if batch_id is None or batch_id > head.last_batch:
-            self._commit(head, head.folders + self._write(head, frame), frame.schema, batch_id)
+            written = self._write(head, frame, rows_per_file=rows_per_file)
+            self._commit(head, head.folders + written, frame.schema, batch_id)
 
     def _write(
         self,

@@ -22,6 +22,9 @@ from milepost.sources.tables import KeyedTable, Table
 
 DEFAULT_BATCHES = 3
 
+# By default Spark skips a new file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 class Feed:
     """One streaming job's way in and out. Its files live in a folder named for the job.
@@ -43,20 +46,14 @@ class Feed:
     def read(self, table: str) -> DataFrame:
         """The table's raw rows as a stream, with the declared schema.
 
-        A table that is a folder is followed in place, so files added later are picked up. A
-        single file or a database table cannot be followed: it is cut into files once, and those
-        are replayed.
+        A table that is a folder is followed in place. A single file or a database table cannot be
+        followed, so the rows that it has gained since the last run are first cut into files.
         """
         stored = self.records.raw(table)
-        folder = self._own_folder(table)
-        if folder is None:
-            inbox = self.outputs.table("inbox")
-            if not inbox.exists():
-                inbox.replace(stored, rows_per_file=math.ceil(stored.count() / self._batches))
-            (folder,) = inbox.current_folders()
+        folder = self._own_folder(table) or self._deliver(stored)
         batch_bytes = FileSystem(self.spark, folder).size(folder) // self._batches + 1
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+        return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(folder)
 
     def _own_folder(self, table: str) -> str | None:
         if isinstance(self.records, FolderRecords):
@@ -65,6 +62,14 @@ class Feed:
                 return path
         return None
 
+    def _deliver(self, rows: DataFrame) -> str:
+        """Add the rows that the inbox lacks, and return a glob of all its committed folders."""
+        inbox = self.outputs.table("inbox")
+        if inbox.exists():
+            rows = store(rows.exceptAll(inbox.read()))
+        inbox.append(rows, rows_per_file=math.ceil(rows.count() / self._batches))
+        return f"{inbox.path}/{{{','.join(inbox.head().folders)}}}"
+
     def each_batch(
         self,
         stream: DataFrame,

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.operators.graphs import connected_components, shortest_chains
 from milepost.operators.joins import as_of_join, broadcast_if_small
@@ -41,6 +42,10 @@ def test_rows_are_numbered_across_the_blocks_of_a_hot_group(many_partitions):
     numbered = number_rows(frame(many_partitions, "key day tie", values), ["key"], ["day", "tie"])
     assert rows(numbered) == once(*expected)
 
+    tasks = numbered.where("key = 'a'").groupBy(F.spark_partition_id())
+    per_task = [len(numbers) for _, numbers in tasks.agg(F.collect_list("position")).collect()]
+    assert max(per_task) < 0.6 * sum(per_task)
+
 
 @pytest.mark.parametrize("max_rows, is_broadcast", [(10, True), (9, False)])
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, capsys, max_rows, is_broadcast):

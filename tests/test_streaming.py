@@ -32,6 +32,21 @@ def at(minutes=0, hours=0):
     return NOON + timedelta(hours=hours, minutes=minutes)
 
 
+def test_a_single_file_is_replayed_in_batches_and_only_its_new_rows_again(spark, tmp_path):
+    college, output = College(), tmp_path / "out"
+    staged = Outputs(spark, output / "stream_award_file_ingest").table("staged_points")
+
+    def run():
+        register = points.stream_award_file_ingest(spark, college.write(tmp_path / "in"), output)
+        return rows(register, "file_id", "data_lines")
+
+    college.point_file(1, *["S1,AHS,A,20171"] * 5)
+    assert run() == once((1, 5))
+    assert len(staged.current_folders()) == 3
+    college.add("import_lines", 1, 7, NOON, "S1,AHS,A,20171")
+    assert run() == run() == once((1, 6))
+
+
 def test_a_roster_batch_stopped_between_its_two_tables_moves_students_once(
     spark, tmp_path, stop_before
 ):
