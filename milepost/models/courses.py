@@ -33,9 +33,9 @@ def course_difficulty_effects(
     if sweeps < 1:
         raise InvalidRequest("the effects are fitted in at least one sweep")
     records = open_records(spark, source)
+    graded = records.classes(active_only=True).where(F.col("grade") != "")
     cells = materialize(
-        seat_results(records.classes(active_only=True), records.lookup("code_values"))
-        .where("graded")
+        seat_results(graded, records.lookup("code_values"))
         .groupBy("stdnt_id", "crs_id")
         .agg(F.count("*").alias("seats"), F.count_if("passed").alias("passed"))
     )

@@ -11,7 +11,9 @@ from milepost.operators.graphs import connected_components, shortest_chains
 from milepost.operators.joins import as_of_join, broadcast_if_small
 from milepost.operators.ordering import number_rows
 from milepost.parallel import computed_once, concurrently
-from tests.results import once, rows
+from milepost.plans.award_steps import course_test_windows
+from tests.college import College
+from tests.results import once, rows, sql_rows
 
 
 def frame(spark, names, values):
@@ -47,6 +49,18 @@ def test_rows_are_numbered_across_the_blocks_of_a_hot_group(many_partitions):
     assert max(per_task) < 0.6 * sum(per_task)
 
 
+def test_the_windows_of_an_account_with_thousands_of_classes(many_partitions, tmp_path):
+    pick, college = random.Random(2), College()
+    college.english_course("ENG1", "C")
+    for _ in range(2_500):
+        college.enroll("front_desk", "ENG1", on=pick.choice([20160815] * 5 + [20160816, 20160901]))
+        college.enroll("front_desk", "ENG1", on=20160100 + pick.randint(1, 9), term="20162")
+    college.enroll("ann", "ENG1")
+    source = college.write(tmp_path)
+    windows = course_test_windows(many_partitions, source)
+    assert rows(windows) == once(*sql_rows(source, "course_test_windows"))
+
+
 @pytest.mark.parametrize("max_rows, is_broadcast", [(10, True), (9, False)])
 def test_only_a_lookup_within_the_limit_is_broadcast(spark, capsys, max_rows, is_broadcast):
     session = spark.newSession()
