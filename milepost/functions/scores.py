@@ -1,4 +1,8 @@
-"""Skills and functioning-level bands of test scores."""
+"""Skills and functioning-level bands of test scores.
+
+The band functions take column names. The skill column may hold a skill or a strand: either tells
+which scale the score is on.
+"""
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -17,27 +21,34 @@ def english_skill(form: Column) -> Column:
     return F.when(has_letter(form, READING), READING).otherwise(LISTENING)
 
 
-def on_scale(skill: Column, expression: Callable[[Bands], Column]) -> Column:
-    """Evaluate an expression on the bands of the scale that the skill or strand is scored on."""
-    on_grade_levels = F.when(skill.isin(*SUBJECTS), expression(SUBJECT_BANDS))
-    return on_grade_levels.otherwise(expression(ENGLISH_BANDS))
+def _on_scale(skill: str, sql: Callable[[Bands], str]) -> Column:
+    on_grade_levels = F.when(F.col(skill).isin(*SUBJECTS), F.expr(sql(SUBJECT_BANDS)))
+    return on_grade_levels.otherwise(F.expr(sql(ENGLISH_BANDS)))
 
 
-def band_reached(skill: Column, score: Column) -> Column:
+def band_reached(skill: str, score: str) -> Column:
     """How many band tops the score strictly exceeds."""
-    return on_scale(skill, lambda bands: sum((score > top).cast("int") for _, top in bands))
+    return _on_scale(skill, lambda bands: " + ".join(f"int({score} > {top})" for _, top in bands))
 
 
-def band_containing(skill: Column, score: Column) -> Column:
+def band_containing(skill: str, score: str) -> Column:
     """The band that the score lies strictly inside; null on a bound or between two bands."""
 
-    def find(bands: Bands) -> Column:
-        inside = [(score > bottom) & (score < top) for bottom, top in bands]
-        return F.coalesce(*(F.when(holds, band) for band, holds in enumerate(inside)))
+    def find(bands: Bands) -> str:
+        cases = (
+            f"WHEN {score} > {bottom} AND {score} < {top} THEN {band}"
+            for band, (bottom, top) in enumerate(bands)
+        )
+        return f"CASE {' '.join(cases)} END"
+
+    return _on_scale(skill, find)
+
 
-    return on_scale(skill, find)
+def band_tops(skill: str) -> Column:
+    """The top score of each band, as an array."""
+    return _on_scale(skill, lambda bands: f"array({', '.join(f'{top}D' for _, top in bands)})")
 
 
-def top_band(skill: Column) -> Column:
-    """The band of a student who has completed every level of the skill."""
-    return on_scale(skill, lambda bands: F.lit(len(bands)))
+def top_band(skill: str) -> Column:
+    """The band of a student who has completed every level."""
+    return _on_scale(skill, lambda bands: str(len(bands)))

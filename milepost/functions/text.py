@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 def unpadded(frame: DataFrame) -> DataFrame:
     """Drop the trailing spaces of every text column."""
-    return frame.select(
-        *(F.rtrim(name).alias(name) if kind == "string" else name for name, kind in frame.dtypes)
+    return frame.selectExpr(
+        *(f"rtrim({name}) AS {name}" if kind == "string" else name for name, kind in frame.dtypes)
     )
 
 

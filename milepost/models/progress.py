@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.scores import on_scale
+from milepost.functions.scores import band_tops
 from milepost.functions.terms import season
 from milepost.models.classifier import predict_outcome
 from milepost.operators import scores
@@ -46,8 +46,7 @@ def level_gain_model(
             "total_gain": score - F.first(score).over(so_far),
         }
     )
-    skill = F.col("skill")
-    tops = on_scale(skill, lambda bands: F.lit([float(top) for _, top in bands]))
+    tops = band_tops("skill")
     examples = scores.term_gains(history, records.calendar).withColumns(
         {
             "gained": F.col("bands_gained") > 0,
@@ -58,7 +57,7 @@ def level_gain_model(
 
     width = F.col("band_width")
     distance = _clipped(F.col("to_band_top") / width, 2.0)
-    is_subject = skill.isin(*SUBJECTS).cast("double")
+    is_subject = F.col("skill").isin(*SUBJECTS).cast("double")
     features = {
         "distance_to_band_top": distance,
         "above_all_bands": F.isnull("to_band_top"),

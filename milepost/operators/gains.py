@@ -48,7 +48,7 @@ def with_skill(ranges: DataFrame, designations: DataFrame | None) -> DataFrame:
 def score_days(scores: DataFrame) -> DataFrame:
     """Sum up ``skill_scores`` per day: their number, the best, and the number inside each band."""
     return (
-        scores.withColumn("inside", band_containing(F.col("skill"), F.col("score")))
+        scores.withColumn("inside", band_containing("skill", "score"))
         .groupBy("stdnt_id", "skill", F.col("test_date").alias("day"))
         .agg(
             F.count("*").alias("tests"),
@@ -102,12 +102,14 @@ def measure_ranges(ranges: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def _at(column: str, edge: int) -> Column:
-    return F.max(F.when(F.col("edge") == edge, F.col(column)))
+    """Over the edges of a range: the column's value at one of them."""
+    return F.expr(f"max(CASE edge WHEN {edge} THEN {column} END)")
 
 
 def _between(total: str, opening: int, closing: int) -> Column:
-    zero = F.lit(0)
-    return F.coalesce(_at(total, closing), zero) - F.coalesce(_at(total, opening), zero)
+    """Over the edges of a range: how much a running total grows from one to another."""
+    sign = f"CASE edge WHEN {opening} THEN -1 WHEN {closing} THEN 1 END"
+    return F.expr(f"coalesce(sum({total} * {sign}), 0)")
 
 
 def measured_classes(windows: DataFrame, measured: DataFrame) -> DataFrame:
@@ -119,13 +121,13 @@ def measured_classes(windows: DataFrame, measured: DataFrame) -> DataFrame:
 
 def has_gain() -> Column:
     """On a measured row with a post-test: whether it completes at least the row's own band."""
-    return band_reached(F.col("strand"), F.col("score")) > F.col("band")
+    return band_reached("strand", "score") > F.col("band")
 
 
 def level_gains(measured: DataFrame) -> DataFrame:
     """Expand each measured row that passed its gate into one point per band completed."""
     strand = F.col("strand")
-    last_completed = band_reached(strand, F.col("score")) - 1
+    last_completed = band_reached("strand", "score") - 1
     points = recode(strand, {name: F.lit(list(lcps)) for name, lcps in LEVEL_POINTS.items()})
     program = F.when(strand == ESOL, ESOL).otherwise(ABE)
     return (

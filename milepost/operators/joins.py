@@ -1,8 +1,6 @@
 """Joins with lookups, and joins on equal keys plus a condition on terms or dates."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +26,7 @@ def join_on(
 ) -> DataFrame:
     """Join on equally named keys and a further condition, keeping one copy of the keys."""
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = (F.col(key) == F.col(other) for key, other in renamed.items())
-    on = reduce(operator.and_, equal) & condition
+    on = F.expr(" AND ".join(f"{key} = {other}" for key, other in renamed.items())) & condition
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 

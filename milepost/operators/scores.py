@@ -29,7 +29,7 @@ def usable_scores(tests: DataFrame) -> DataFrame:
 
 def with_band(scores: DataFrame) -> DataFrame:
     """Add the ``band`` that each score has reached in its skill."""
-    return scores.withColumn("band", band_reached(F.col("skill"), F.col("score")))
+    return scores.withColumn("band", band_reached("skill", "score"))
 
 
 def daily_scores(tests: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def course_award_outcomes(
     )
     band = F.col("band")
     outcome = (
-        F.when(band.isNull() | (band < 0) | (band >= top_band(F.col("strand"))), "no_band")
+        F.when(band.isNull() | (band < 0) | (band >= top_band("strand")), "no_band")
         .when(F.isnull("skill"), "no_designation")
         .when(F.col("pretests") == 0, "no_pretest")
         .when(~F.col("passed"), "pretest_out_of_band")

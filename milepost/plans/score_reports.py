@@ -110,7 +110,7 @@ def level_progression_odds(spark: SparkSession, source: Source) -> DataFrame:
     The chain has at most seven states, so it is solved exactly inside one row.
     """
     by_day = Window.partitionBy(*STUDENT_SKILL).orderBy("test_date")
-    top = top_band(F.col("skill"))
+    top = top_band("skill")
     stays = F.col("target").isNotNull()
     onward = F.collect_list(F.when(stays, F.struct("target", "count")))
     state = F.struct(

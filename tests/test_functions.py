@@ -14,10 +14,10 @@ from milepost.functions.text import ascii_upper, padded_in
 X = "x"
 
 
-def evaluate(spark, expression, values):
+def evaluate(spark, expression, values, **other_columns):
     """Each value with what the expression makes of it. The shuffle forces generated code."""
     frame = spark.createDataFrame(pa.table({X: list(values)})).repartition(2)
-    return dict(frame.select(X, expression).collect())
+    return dict(frame.withColumns(other_columns).select(X, expression).collect())
 
 
 def assert_maps(spark, expression, expected):
@@ -77,8 +77,8 @@ def test_upper_casing_touches_only_a_to_z(spark):
 
 def test_a_score_on_a_bound_is_in_no_band_and_completes_none(spark):
     def bands(skill, *scores):
-        both = F.struct(*(band(F.lit(skill), F.col(X)) for band in (band_containing, band_reached)))
-        found = evaluate(spark, both, map(Decimal, scores))
+        both = F.struct(band_containing("skill", X), band_reached("skill", X))
+        found = evaluate(spark, both, map(Decimal, scores), skill=F.lit(skill))
         return [tuple(found[Decimal(score)]) for score in scores]
 
     english = bands("R", "178.999", "179", "179.5", "180", "190", "190.5", "999")
