@@ -27,16 +27,21 @@ class Outputs:
         return f"{self.location}/{name}"
 
     def folder(self, name: str) -> VersionedFolder:
+        """A folder of any files, such as a saved model."""
         return VersionedFolder(self.spark, self.path(name))
 
     def table(self, name: str) -> Table:
+        """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))
 
     def keyed_table(self, name: str, *key: str) -> KeyedTable:
+        """A table that is merged into by these key columns."""
         return KeyedTable(self.spark, self.path(name), key)
 
     def export(self, name: str) -> CsvExport:
+        """A comma-separated export."""
         return CsvExport(self.spark, self.path(name))
 
     def report(self, name: str) -> Report:
+        """The figures that a job has reported, run by run."""
         return Report(self.spark, self.path(f"reports/{name}"))

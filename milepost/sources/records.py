@@ -44,15 +44,19 @@ class Records(ABC):
 
     @computed_once
     def calendar(self) -> Calendar:
+        """The terms of ``term_xwalk``."""
         return Calendar(self.lookup("term_xwalk"))
 
     def classes(self, terms: Values = None, active_only: bool = False) -> DataFrame:
+        """The seats, optionally only those of some terms or the active ones."""
         return staging.classes(self.raw("class_enrollments"), terms, active_only)
 
     def log(self, actions: Values = None) -> DataFrame:
+        """The registration log, optionally only some actions."""
         return staging.log(self.raw("class_log"), actions)
 
     def tests(self, test_types: Values = None) -> DataFrame:
+        """The test scores, optionally only those of some test types."""
         return staging.tests(self.raw("subtests"), test_types)
 
     def reported_classes(self, categories: Values = None, terms: Values = None) -> DataFrame:
