@@ -4,19 +4,13 @@ Each pass is stored rather than checkpointed. A checkpoint inherits the size est
 and those estimates would multiply from pass to pass until planning stalls on the arithmetic.
 """
 
-from collections.abc import Sequence
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.sources.scratch import store
 
-# Once no more edges than this are left, finishing in memory beats a dozen further passes.
-_LAST_EDGES = 5_000
-
 
-def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give a ``component`` to every ``node`` of undirected edges between bigints ``a`` and ``b``.
 
     Each pass scrambles the node numbers, merges every node into its lowest neighbour or itself,
@@ -36,8 +30,7 @@ def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> Dat
             .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
             .distinct()
         )
-        if len(left := edges.take(last_edges + 1)) <= last_edges:
-            merges.append(_merge_fully(edges.sparkSession, left))
+        if edges.isEmpty():
             break
 
     # A component is named by the pass in which it lost its last edge, and its number then.
@@ -51,22 +44,6 @@ def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> Dat
     return components
 
 
-def _merge_fully(spark: SparkSession, edges: Sequence[tuple[int, int]]) -> DataFrame:
-    """Merge each node of a few edges ``into`` one node of its component."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node], node = parent[above], above
-        return node
-
-    for a, b in edges:
-        parent[root(a)] = root(b)
-    nodes = list(parent)
-    columns = [pa.array(values, pa.int64()) for values in (nodes, [root(node) for node in nodes])]
-    return spark.createDataFrame(pa.table(columns, names=["node", "into"]))
-
-
 def shortest_chains(links: DataFrame) -> DataFrame:
     """The fewest ``hops`` between different nodes that links from ``start`` to ``end`` connect.
 
