@@ -3,14 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.llm import decontamination, packing, token_records
-from milepost.llm.documents import read_table
+from milepost.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    packing,
+    quality,
+    secret_scan,
+    token_records,
+    toxicity,
+)
+from milepost.llm.documents import in_fold, read_table
+from milepost.llm.expressions import count
 from milepost.llm.jaccard import JaccardJoin, Similarity
 from milepost.llm.tokenizing import default_tokenizer
 from milepost.sources.scratch import fresh_folder
 
 RECORD_END_ID = 2
 PACKING_END_ID = 1
+# The number of folds, and the one that is held out from learning.
+LANGUAGE_MODEL_FOLD = (7, 2)
+TOXICITY_FOLD = (5, 0)
 
 
 def token_record_digests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -43,12 +56,81 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",
-        _count("hit_words").alias("n_hit"),
-        _count("item_ids").alias("n_items"),
+        count("hit_words").alias("n_hit"),
+        count("item_ids").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
 
 
-def _count(values: Column | str) -> Column:
-    return F.size(values).cast("long")
+def license_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The licences whose wording each document holds."""
+    return licenses.scan_licenses(read_table(spark, source, "documents"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The log10 probability of each document, by models that learnt from six sevenths of them."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.ToxicityModel:
+    """The network, fitted to the labels that are not held out."""
+    labels = read_table(spark, source, "labels").where(~in_fold(*TOXICITY_FOLD))
+    return toxicity.fit_toxicity(read_table(spark, source, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_table(spark, source, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, source)).select(
+        "doc_id",
+        in_fold(*TOXICITY_FOLD).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document passes the quality rules; ``base_failed`` is too short or repetitive."""
+    too_repetitive = F.array_contains("failed_rules", "repeated_word_share")
+    return quality.assess_quality(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        ((F.col("n_words") < quality.FEWEST_WORDS) | too_repetitive).alias("base_failed"),
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def secret_findings(spark: SparkSession, source: str) -> DataFrame:
+    """The secrets in each document, with counts and a digest of those that patterns found."""
+    kinds = secret_scan.PATTERN_KINDS
+    return secret_scan.find_secrets(read_table(spark, source, "documents")).select(
+        "doc_id",
+        *(count(_spans_of(kind)).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(_listed(_spans_of(*kinds)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+    return F.array_join(each, ",")
