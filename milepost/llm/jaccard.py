@@ -72,7 +72,7 @@ class JaccardJoin:
         self._similarity = similarity
 
     def membership(self) -> DataFrame:
-        """Per document: ``n_shingles``, and ``class_id``, the smallest id with the same set."""
+        """Per document: ``n_shingles``, and ``class_id``, the smallest id among its copies."""
         return self._name_members(self._classes).select(
             "doc_id", "n_shingles", F.col("first.doc_id").alias("class_id")
         )
@@ -107,7 +107,6 @@ class JaccardJoin:
         return distinct.join(dropped.select("row_key").distinct(), "row_key", "anti").select("row.*")
 
     def _name_members(self, names: DataFrame) -> DataFrame:
-        # Stored, so that the join shuffles both sides and Spark can split a huge class.
         return (
             self._members.drop("probes")
             .join(names.select("digest", "first"), "digest", "left")
@@ -199,16 +198,14 @@ class JaccardJoin:
             *carried, shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle")
         ).select(*carried, "shingle", (F.col("shared") - skipped).alias("reach"))
 
-    def _candidates(self, matches: DataFrame, *carried: str) -> DataFrame:
-        """The pairs of postings ``a`` and ``b`` that match as often as both prefixes promise."""
+    def _candidates(self, matches: DataFrame, **pair: Column) -> DataFrame:
+        """Each ``pair`` whose postings ``a`` and ``b`` match as often as both prefixes promise."""
         reach = F.least("a.reach", "b.reach")
         return (
             matches.where(self._similarity.is_reached(reach, F.col("a.size"), F.col("b.size")))
             .groupBy(
-                F.col("a.node").alias("node"),
-                F.col("b.node").alias("partner"),
+                *(column.alias(name) for name, column in pair.items()),
                 F.least("a.matches", "b.matches").alias("required"),
-                *carried,
             )
             .count()
             .where("count >= required")
@@ -234,10 +231,11 @@ class JaccardJoin:
         posting = F.struct("centrality", "node", "size", "matches", "reach")
         centres = store_step(self._postings.groupBy("shingle").agg(F.max(posting).alias("b")))
         matches = self._postings.select("shingle", posting.alias("a")).join(centres, "shingle")
+        centre = F.struct("b.centrality", "b.node")
         best = (
-            self._candidates(matches.where("a.node != b.node"), "b.centrality")
+            self._candidates(matches.where("a.node != b.node"), node=F.col("a.node"), centre=centre)
             .groupBy("node")
-            .agg(F.max(F.struct("centrality", "partner"))["partner"].alias("partner"))
+            .agg(F.max("centre")["node"].alias("partner"))
         )
         return store_step(self._verified(best).select("node", F.col("partner").alias("star")))
 
@@ -273,7 +271,9 @@ class JaccardJoin:
             "shingle", "pmod(xxhash64(posting.node), tiles) AS tile", "posting AS b"
         )
         matches = seeking.join(sought, ["shingle", "tile"]).where("NOT b.outside OR a.star < b.star")
-        return self._verified(self._candidates(matches))
+        # Which of two classes seeks the other differs from shingle to shingle.
+        ends = {"node": F.least("a.node", "b.node"), "partner": F.greatest("a.node", "b.node")}
+        return self._verified(self._candidates(matches, **ends))
 
     @cached_property
     def _component_firsts(self) -> DataFrame:
