@@ -16,9 +16,6 @@ from milepost.sources.scratch import materialize
 
 _DAYS_PER_QUARTER = 92
 
-# A pretest age with fewer training examples than this uses its skill's overall gain.
-_MIN_EXAMPLES = 50
-
 
 def _clipped(value: Column, limit: float) -> Column:
     """Keep a wild score from dominating a feature; an unknown value is neutral."""
@@ -80,13 +77,15 @@ def next_score_model(
     source: Source,
     output: Location = None,
     first_scored_term: str = DEFAULT_RUN_TERM,
+    prior_examples: int = 50,
 ) -> DataFrame:
     """Predict each student's last score of a term, so that the right test form can be chosen.
 
     The prediction is the pretest plus the median gain that earlier terms show for the skill and
-    the pretest's age; medians are not moved by mistyped scores. The medians are saved to
-    ``models/next_score``, and the ``next_score`` report sets each skill's median error beside that
-    of repeating the pretest.
+    the pretest's age; medians are not moved by mistyped scores. An age with ``n`` examples has the
+    weight ``n / (n + prior_examples)``, and the rest goes to the median of its whole skill. The
+    medians are saved to ``models/next_score``, and the ``next_score`` report sets each skill's
+    median error beside that of repeating the pretest.
     """
     records, outputs = open_records(spark, source), Outputs(spark, output)
     daily = scores.daily_scores(records.tests(SCORED_TEST_TYPES))
@@ -102,12 +101,13 @@ def next_score_model(
         examples.where(is_training)
         .groupingSets([["skill", "age"], ["skill"]], "skill", "age")
         .agg(F.median(F.round("gain", 1)).alias("median_gain"), F.count("*").alias("examples"))
-        .where(F.isnull("age") | (F.col("examples") >= _MIN_EXAMPLES))
     )
     model = broadcast_if_small(saved)
-    by_age = model.select("skill", "age", F.col("median_gain").alias("age_gain"))
+    by_age = model.select("skill", "age", F.col("median_gain").alias("age_gain"), "examples")
     by_skill = model.where(F.isnull("age")).select("skill", "median_gain")
-    expected_gain = F.coalesce("age_gain", "median_gain", F.lit(0.0))
+    weight = F.col("examples") / (F.col("examples") + prior_examples)
+    age_effect = weight * (F.col("age_gain") - F.col("median_gain"))
+    expected_gain = F.zeroifnull("median_gain") + F.zeroifnull(age_effect)
     predicted = (
         examples.where(~is_training)
         .join(by_age, ["skill", "age"], "left")
