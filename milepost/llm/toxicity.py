@@ -40,6 +40,8 @@ _NGRAM_MASKS = np.array([2 ** (8 * length) - 1 for length in range(4, 9)], np.ui
 _TABLE_BITS = 20
 _EMBEDDING = 8
 _HIDDEN = 12
+_WORD_DROPOUT = 0.5
+_LEAST_SPELLING = 0.3
 _WINDOWS_PER_PASS = 512
 _SKETCH_SHINGLES = 8
 
@@ -114,7 +116,14 @@ class ToxicityModel:
         np.maximum.at(worst, owner, self._logits(vectors, windows))
         return np.exp(-np.logaddexp(0, -worst))
 
-    def learn(self, inputs: _Inputs, texts: np.ndarray, toxic: np.ndarray, rate: float) -> Weights:
+    def learn(
+        self,
+        inputs: _Inputs,
+        texts: np.ndarray,
+        toxic: np.ndarray,
+        rate: float,
+        random: np.random.Generator,
+    ) -> Weights:
         """Move the embeddings towards these texts' labels, and return the weights' gradients."""
         codes, owner = inputs.windows(texts)
         used, windows = _renumbered(codes)
@@ -122,17 +131,23 @@ class ToxicityModel:
         worst = np.lexsort((-logits, owner))[np.searchsorted(owner, np.arange(len(texts)))]
 
         used, windows = _renumbered(codes[:, worst])
-        forward = self._pass(self._vectors(inputs, used), windows)
+        # Dropout: some words must be recognised by a part of their spelling alone.
+        shown = np.ones((len(used) + 1, 2 * _EMBEDDING), np.float32)
+        faded = np.flatnonzero(random.random(len(shown)) < _WORD_DROPOUT)
+        shown[faded, :_EMBEDDING] = 0
+        shown[faded, _EMBEDDING:] = random.uniform(_LEAST_SPELLING, 1, (len(faded), 1))
+        forward = self._pass(self._vectors(inputs, used) * shown, windows)
         errors = (sigmoid(forward.logits) - toxic).astype(np.float32)
         of_weights, of_inputs = forward.gradients(errors / len(texts))
 
         moves = np.zeros((len(used) + 1, 2 * _EMBEDDING), np.float32)
         np.add.at(moves, windows, -rate * of_inputs.mT)
+        moves *= shown
         rows, counts = inputs.ngrams(used)
-        np.add.at(self.embeddings, inputs.word_rows[used], moves[:-1, :_EMBEDDING])
         shares = np.repeat(moves[:-1, _EMBEDDING:] * _pooling(counts), counts, 0)
         for of_one_length in rows:
             np.add.at(self.embeddings, of_one_length, shares)
+        np.add.at(self.embeddings, inputs.word_rows[used], moves[:-1, :_EMBEDDING])
         return of_weights
 
     def _vectors(self, inputs: _Inputs, codes: np.ndarray) -> np.ndarray:
@@ -190,7 +205,8 @@ def fit_toxicity(
     for step in range(training.steps):
         chosen = np.concatenate([random.choice(np.flatnonzero(pool), n) for pool, n in draws])
         decay = 1 - step / training.steps
-        gradients = model.learn(inputs, chosen, toxic[chosen], training.embedding_rate * decay)
+        rate = training.embedding_rate * decay
+        gradients = model.learn(inputs, chosen, toxic[chosen], rate, random)
         optimiser.step(gradients, training.learning_rate * decay)
     return model
 
@@ -203,7 +219,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The input rows, with all their columns, that score below the threshold."""
-    return docs.mapInArrow(partial(_keep_below, threshold, _shared(docs, model)), docs.schema)
+    # Python tasks cannot be handed every column name, so the others go by their position.
+    names = ("text" if name == "text" else f"_{at}" for at, name in enumerate(docs.columns))
+    plain, task = docs.toDF(*names), partial(_keep_below, threshold, _shared(docs, model))
+    return plain.mapInArrow(task, plain.schema).toDF(*docs.columns)
 
 
 def _shared(docs: DataFrame, model: ToxicityModel) -> Broadcast:
