@@ -15,8 +15,9 @@ from milepost.errors import MilepostError
 from milepost.jobs import JOBS, Job
 from milepost.rules import AwardPolicy
 from milepost.session import build_session
-from milepost.sources.database import load_table
+from milepost.sources.database import Split, load_table
 from milepost.sources.outputs import Outputs
+from milepost.sources.records import open_records
 
 logger = logging.getLogger(__name__)
 
@@ -25,8 +26,8 @@ _FIXED = {"raise_if_refused": True}
 
 
 def _pair(text: str) -> tuple[str, str]:
-    point_type, cip = text.split("=")
-    return point_type, cip
+    name, value = text.split("=")
+    return name, value
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: object) -> None:
@@ -59,7 +60,23 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("--source", required=True, help="a folder of tables, or a jdbc: URL")
+        command.add_argument("--source", required=True, help="a folder, snapshot or jdbc: URL")
+        command.add_argument(
+            "--names",
+            nargs="+",
+            type=_pair,
+            default=(),
+            metavar="TABLE=NAME",
+            help="the source's own names for tables",
+        )
+        command.add_argument(
+            "--splits",
+            nargs="+",
+            type=_pair,
+            default=(),
+            metavar="TABLE=COLUMN[:PARTS[:LOW:HIGH]]",
+            help="how to divide database tables for reading",
+        )
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument(
             "--load-into", nargs=2, metavar=("URL", "TABLE"), help="also replace a database table"
@@ -75,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job, and store what it returns as the table ``results/<job>`` under the output."""
     job, given = JOBS[arguments.job], {**vars(arguments), **_FIXED}
+    splits = {table: Split.parse(text) for table, text in arguments.splits}
+    if not given.get("delimited"):
+        given["source"] = open_records(spark, arguments.source, dict(arguments.names), splits)
     accepted = inspect.signature(job).parameters
     if "policy" in accepted:
         given["policy"] = AwardPolicy(*(given[setting.name] for setting in fields(AwardPolicy)))

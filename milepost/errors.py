@@ -10,7 +10,7 @@ class InvalidRequest(MilepostError, ValueError):
 
 
 class SchemaMismatch(MilepostError):
-    """A source table lacks a declared column, or holds it with another type."""
+    """A source table is missing, lacks a declared column, or holds it with another type."""
 
 
 class DuplicateKey(MilepostError):
@@ -18,7 +18,7 @@ class DuplicateKey(MilepostError):
 
 
 class LoadRefused(MilepostError):
-    """A hand-over file holds a line that does not fit the target table."""
+    """A hand-over file holds a line that does not fit the target, or a copy lacks rows."""
 
 
 class StorageError(MilepostError):

@@ -16,7 +16,9 @@ from milepost.plans import (
     imports,
     loads,
     networks,
+    resends,
     score_reports,
+    snapshots,
     state_build,
     student_files,
     term_build,
@@ -31,7 +33,9 @@ _MODULES = (
     term_build,
     award_steps,
     imports,
+    resends,
     state_build,
+    snapshots,
     loads,
     upkeep,
     audits,

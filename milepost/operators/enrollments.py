@@ -103,7 +103,7 @@ def abe_placements(course_subjects: DataFrame) -> DataFrame:
 
 
 def program_enrollments(
-    classes: DataFrame, adds: DataFrame, course_versions: DataFrame, placements: DataFrame
+    classes: DataFrame, registrations: DataFrame, course_versions: DataFrame, placements: DataFrame
 ) -> DataFrame:
     """The distinct registered classes of the programmes that the placements cover.
 
@@ -121,6 +121,6 @@ def program_enrollments(
     return (
         effective_join(placed, versions, ["crs_id", "program"], "left_semi")
         .distinct()
-        .join(registration_dates(adds).select(*SEAT, "reg_date"), SEAT)
+        .join(registrations.select(*SEAT, "reg_date"), SEAT)
         .withColumn("strand", strand)
     )

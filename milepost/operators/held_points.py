@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.terms import earliest
@@ -21,6 +21,12 @@ def claims(reported_points: DataFrame) -> DataFrame:
     return reported_points.withColumn("lcp", F.ltrim("lcp")).where(~F.col("lcp").isin("", NO_POINT))
 
 
+def can_block_english() -> Column:
+    """On a reported point: whether it is an English one of a submission type that blocks awards."""
+    english = F.col("cip_cd") == CIP_CODES[ESOL]
+    return english & (F.col("submission_type") != _IGNORED_ESOL_SUBMISSION)
+
+
 def _visible(reported_points: DataFrame, run_terms: Sequence[str]) -> DataFrame:
     """Reports before the last run term; ``held_from`` is the first run term that sees them."""
     return reported_points.where(
@@ -45,10 +51,9 @@ def held_level_points(
     the range of consecutive run terms is.
     """
     basic = F.col("cip_cd") == CIP_CODES[ABE]
-    english = F.col("cip_cd") == CIP_CODES[ESOL]
     reports = (
         _visible(reported_points, run_terms)
-        .where(basic | (english & (F.col("submission_type") != _IGNORED_ESOL_SUBMISSION)))
+        .where(basic | can_block_english())
         .select("stdnt_id", "cip_cd", F.ltrim("lcp").alias("lcp"), "term", "held_from")
         .distinct()
     )

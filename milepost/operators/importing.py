@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.text import recode
-from milepost.rules import ABE, AHS, CIP_CODES
+from milepost.rules import ABE, AHS, CIP_CODES, ESOL
 
 # The fields of a point file, in order: column, heading, greatest width, verdict when wider.
 FILE_FIELDS = (
@@ -24,7 +24,7 @@ _PROGRAM_CODE, _OTHER_PROGRAM_CODE = {AHS: "7517", ABE: "8555"}, "8500"
 _POINT_TYPE, _OTHER_POINT_TYPE = {AHS: "LS", ABE: "LA"}, "LE"
 _NOT_AN_APPRENTICE = "Z"
 
-HEADER, OK, MALFORMED = "header", "ok", "malformed"
+HEADER, OK, MALFORMED, NOT_READ = "header", "ok", "malformed", "not_read"
 EMPTY, REFUSED, ACCEPTED = "empty", "refused", "accepted"
 
 SENT_POINT = ["stdnt_id", "cip_cd", "comp_point_id"]
@@ -39,8 +39,7 @@ POINT_COLUMNS = [
 ]
 
 # Possessive quantifiers keep the match linear, and off the stack, on lines of any length.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
-_LINE = rf"\A{','.join([_FIELD] * len(FILE_FIELDS))}\z"
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^,"]*+),'
 
 
 def _unquoted(field: Column) -> Column:
@@ -66,23 +65,32 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and its four unquoted fields, which are null if it is malformed.
 
     A field is either free of commas and quotes, or wholly quoted with inner quotes doubled.
-    Nothing is trimmed. Line 1 is the header, whatever it holds.
+    Nothing is trimmed. Line 1 is the header, whatever it holds, and line 0 stands for a whole file
+    that could not be read.
     """
+    parts = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD))
+    uses_whole_line = F.array_join("parts", ",") == F.col("line_text")
     fields = {
-        name: F.when(F.col("well_formed"), F.regexp_extract("line_text", _LINE, group))
-        for group, name in enumerate(FIELD_NAMES, start=1)
+        name: F.when(F.col("well_formed"), _unquoted(F.get("parts", at)))
+        for at, name in enumerate(FIELD_NAMES)
     }
-    verdict = F.when(F.col("line_no") == 1, HEADER).when(~F.col("well_formed"), MALFORMED)
+    verdict = (
+        F.when(F.col("line_no") == 0, NOT_READ)
+        .when(F.col("line_no") == 1, HEADER)
+        .when(~F.col("well_formed"), MALFORMED)
+    )
     return (
-        lines.withColumn("well_formed", F.col("line_text").rlike(_LINE))
+        # As a generator, the parse is not repeated in each filter that Spark pushes down.
+        lines.withColumn("parts", F.explode(F.array(parts)))
+        .withColumn("well_formed", (F.size("parts") == len(FIELD_NAMES)) & uses_whole_line)
         .withColumns(fields)
-        .withColumns({name: _unquoted(F.col(name)) for name in FIELD_NAMES})
         .withColumn("verdict", verdict.otherwise(width_verdict()))
-        .drop("well_formed")
+        .drop("parts", "well_formed")
     )
 
 
-def _is_bad() -> Column:
+def is_bad() -> Column:
+    """On a checked line: whether it keeps its file from loading."""
     return ~F.col("verdict").isin(HEADER, OK)
 
 
@@ -92,14 +100,14 @@ def _present(frame: DataFrame, *names: str) -> list[str]:
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The checked lines that would fail the import, with their raw text and verdict."""
-    return checked.where(_is_bad()).drop(*FIELD_NAMES)
+    return checked.where(is_bad()).drop(*FIELD_NAMES)
 
 
 def line_tallies(checked: DataFrame) -> DataFrame:
     """Each checked line as a tally of one, in the shape that ``file_statuses`` sums."""
-    bad = _is_bad()
+    bad = is_bad()
     return checked.select(
-        *_present(checked, "file_id", "file_name"),
+        *_present(checked, "file_id", "file_path"),
         (F.col("verdict") != HEADER).cast("long").alias("data_lines"),
         bad.cast("long").alias("bad_lines"),
         F.when(bad, F.col("line_no")).alias("first_bad_line"),
@@ -114,7 +122,7 @@ def file_statuses(tallies: DataFrame) -> DataFrame:
         .when(F.sum("bad_lines") > 0, REFUSED)
         .otherwise(ACCEPTED)
     )
-    return tallies.groupBy(*_present(tallies, "file_id", "file_name")).agg(
+    return tallies.groupBy(*_present(tallies, "file_id", "file_path")).agg(
         status.alias("status"),
         F.sum("data_lines").alias("data_lines"),
         F.sum("bad_lines").alias("bad_lines"),
@@ -140,6 +148,17 @@ def point_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def point_type_of(cip_cd: Column) -> Column:
+    """The point type that the import gives the points of a programme's CIP."""
+    by_cip = {CIP_CODES[program]: point_type for program, point_type in _POINT_TYPE.items()}
+    return recode(cip_cd, by_cip, _OTHER_POINT_TYPE)
+
+
+def program_of_point(point_type: Column) -> Column:
+    """The programme of an imported point. The import files all but two programmes as English."""
+    return recode(point_type, {kind: program for program, kind in _POINT_TYPE.items()}, ESOL)
+
+
 def file_layout(awards: DataFrame) -> DataFrame:
     """Awards under the headings of a point file."""
     headings = [heading for _, heading, *_ in FILE_FIELDS]

@@ -51,7 +51,8 @@ def edit_errors(classes: DataFrame, points: DataFrame, calendar: Calendar) -> Da
 
     Both inputs have the columns of staged state reports. Besides the form of each field, the
     rules are that an adult-education class needs a level, that a claimed point needs a class in
-    its term, and that a point is claimed only once per term and submission.
+    its term, and that a point is claimed only once per term and submission. A point record
+    into which several ``entries`` were merged counts as that many.
     """
     class_errors = _errors(
         classes.withColumn("count", F.lit(1)),
@@ -62,7 +63,9 @@ def edit_errors(classes: DataFrame, points: DataFrame, calendar: Calendar) -> Da
     )
 
     attended = classes.select(*_STUDENT_TERM).distinct().withColumn("attended", F.lit(True))
-    point_copies = points.groupBy(*_STUDENT_TERM, "cip_cd", "lcp", "submission_type").count()
+    point = [*_STUDENT_TERM, "cip_cd", "lcp", "submission_type"]
+    copies = F.nvl("entries", F.lit(1)) if "entries" in points.columns else F.lit(1)
+    point_copies = points.groupBy(*point).agg(F.sum(copies).alias("count"))
     claimed = ~F.ltrim("lcp").isin("", NO_POINT)
     point_errors = _errors(
         point_copies.join(attended, _STUDENT_TERM, "left"),
@@ -79,3 +82,19 @@ def edit_errors(classes: DataFrame, points: DataFrame, calendar: Calendar) -> Da
         .groupBy("record_type", *_STUDENT_TERM, "rule_name", "field_value")
         .agg(F.sum("count").alias("records"))
     )
+
+
+def late_seat_errors(seats: DataFrame, state_term: str) -> DataFrame:
+    """An error for each seat that has no class record because it was added after its term."""
+    return (
+        seats.where("is_late")
+        .groupBy("stdnt_id", F.col("ref_num").alias("field_value"))
+        .agg(F.count("*").alias("records"))
+        .withColumns(
+            {
+                "record_type": F.lit(RecordType.CLASS.value),
+                "state_term": F.lit(state_term),
+                "rule_name": F.lit("added_after_term"),
+            }
+        )
+    )

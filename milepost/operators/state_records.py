@@ -2,17 +2,20 @@
 
 A record type fills the columns that concern it and leaves the others null. The contents of each
 type are what the college's tables can support; they are not the state's published file layouts.
+``entries`` counts the source records that a record sums up, those delivered twice only once.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.dates import date_from_text
 from milepost.functions.terms import is_term, next_term, state_code
 from milepost.functions.text import recode
 from milepost.operators.enrollments import SEAT, entry_levels, stage_of
+from milepost.operators.importing import program_of_point
 from milepost.operators.joins import effective_join, in_effect
 from milepost.rules import ACTIVE, ADULT_EDUCATION_ICS, CIP_CODES, NO_POINT, RecordType
 from milepost.sources.calendar import Calendar, Term
@@ -22,6 +25,9 @@ STUDENT_TERM = ["stdnt_id", "term"]
 # The columns that follow record_type, stdnt_id, term and state_code in every record.
 _DETAILS = {
     "student_type": "string",
+    "birth_date": "date",
+    "sex": "string",
+    "residency": "string",
     "crs_id": "string",
     "ref_num": "string",
     "ics_num": "string",
@@ -30,11 +36,23 @@ _DETAILS = {
     "program": "string",
     "cip_cd": "string",
     "lcp": "string",
+    "method": "string",
+    "hours": "decimal(15,1)",
+    "cert_cd": "string",
+    "result": "string",
+    "fund_cd": "string",
+    "amount": "decimal(19,2)",
     "classes": "bigint",
+    "entries": "bigint",
     "from_date": "date",
     "to_date": "date",
 }
 
+# The valid codes of a profile; any other is reported as unknown.
+_PROFILE_CODES = {"sex": ("F", "M"), "residency": ("I", "O", "A")}
+_UNKNOWN = "X"
+_PASSED, _FUNDED = "P", "Y"
+
 NO_LEVEL = "X"
 NEW, CONTINUING, RETURNING, NOT_ENROLLED = "new", "continuing", "returning", "not_enrolled"
 
@@ -85,7 +103,7 @@ def class_rows(
     """One row per seat, from its entry day to its last attendance, with its latest grade.
 
     The category is that of the newest course version in effect. A seat that was first added after
-    the next term had begun is left out.
+    the next term had begun ``is_late``.
     """
     seats = (
         effective_join(classes, course_versions, ["crs_id"], "left")
@@ -96,11 +114,10 @@ def class_rows(
             F.max("last_att_date").alias("to_date"),
         )
     )
-    first_add = F.col("first_add_date")
-    return (
-        seats.join(registrations, SEAT, "left")
-        .where(first_add.isNull() | (first_add < term.next_begin_date))
-        .select(*seats.columns, F.greatest("reg_date", F.lit(term.begin_date)).alias("from_date"))
+    return seats.join(registrations, SEAT, "left").select(
+        *seats.columns,
+        F.greatest("reg_date", F.lit(term.begin_date)).alias("from_date"),
+        F.nvl(F.col("first_add_date") >= term.next_begin_date, F.lit(False)).alias("is_late"),
     )
 
 
@@ -123,51 +140,78 @@ def program_rows(class_records: DataFrame) -> DataFrame:
     return _summarize(staged, "program").withColumn("cip_cd", recode(F.col("program"), CIP_CODES))
 
 
-def attendance_rows(class_records: DataFrame) -> DataFrame:
-    """The classes that each student is known to have attended."""
-    return _summarize(class_records.where(F.col("to_date").isNotNull()))
+def acceleration_rows(credits: DataFrame, term: Term) -> DataFrame:
+    """The net hours per course and method, posted from the term's first day up to the next term.
+
+    Hours that cancel out give no record. A posting without a valid date belongs to no term.
+    """
+    posted = date_from_text("posted_dt")
+    return (
+        credits.where((posted >= term.begin_date) & (posted < term.next_begin_date))
+        .distinct()
+        .groupBy("stdnt_id", F.lit(term.term).alias("term"), "crs_id", "method")
+        .agg(F.sum("hours").alias("hours"), F.count("*").alias("entries"))
+        .where(F.col("hours") != 0)
+    )
 
 
-def graded_work_rows(class_records: DataFrame) -> DataFrame:
-    """The graded classes of each student per instruction category."""
-    return _summarize(class_records.where(F.col("grade").isNotNull()), "ics_num")
+def exam_rows(certifications: DataFrame, term: Term) -> DataFrame:
+    """The term's sittings of certification exams, per certificate and result."""
+    sittings = certifications.where(F.col("term") == term.term).distinct()
+    return sittings.groupBy(*STUDENT_TERM, "cert_cd", "result").agg(F.count("*").alias("entries"))
 
 
-def certificate_rows(
-    class_records: DataFrame, point_catalog: DataFrame, point_types: Collection[str]
-) -> DataFrame:
-    """The graded classes of courses that carry a point of one of the given types in the term."""
-    listed = point_catalog.where(F.col("comp_point_ty").isin(*point_types)).withColumnsRenamed(
-        {"comp_point_ty": "program", "comp_point_id": "lcp"}
+def funded_certification_rows(certifications: DataFrame, term: Term) -> DataFrame:
+    """The certificates whose first funded pass falls in the term; each is funded only once."""
+    funded_pass = (F.col("result") == _PASSED) & (F.col("funded") == _FUNDED)
+    return (
+        certifications.where(funded_pass & (F.col("cert_cd") != "") & is_term(F.col("term")))
+        .groupBy("stdnt_id", "cert_cd", "result")
+        .agg(F.min("term").alias("term"))
+        .where(F.col("term") == term.term)
     )
-    graded = class_records.select(*STUDENT_TERM, "crs_id", "grade").dropna(subset="grade")
+
+
+def aid_rows(financial_aid: DataFrame) -> DataFrame:
+    """The net aid per fund, for every well-formed term. Payments that cancel out give no record."""
     return (
-        effective_join(graded, listed.dropna(subset="lcp"), ["crs_id"])
-        .select(*graded.columns, "program", "cip_cd", "lcp")
+        financial_aid.where(is_term(F.col("term")))
         .distinct()
+        .groupBy(*STUDENT_TERM, "fund_cd")
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("entries"))
+        .where(F.col("amount") != 0)
     )
 
 
 def point_rows(class_records: DataFrame, points: DataFrame, term: Term) -> DataFrame:
-    """The term's distinct recalculated points, dated its last day.
+    """The term's distinct recalculated points, dated its last day, under their programme's CIP.
 
-    By default a blank point is "none", and so is that of an adult-education student without any.
+    By default a blank point is "none", and so is that of a student's programme without any.
     """
     sent = F.trim("comp_point_id")
     earned = (
         points.where(F.col("trm_yr_rptd") == term.term)
-        .select("stdnt_id", "cip_cd", F.when(sent != "", sent).otherwise(NO_POINT).alias("lcp"))
-        .distinct()
+        .groupBy(
+            "stdnt_id",
+            program_of_point(F.col("comp_point_ty")).alias("program"),
+            F.when(sent != "", sent).otherwise(NO_POINT).alias("lcp"),
+        )
+        .agg(F.count("*").alias("entries"))
     )
     without = (
         class_records.where(F.col("ics_num").isin(*ADULT_EDUCATION_ICS))
-        .select("stdnt_id", recode(stage_of(F.col("ics_num")), CIP_CODES).alias("cip_cd"))
+        .select("stdnt_id", stage_of(F.col("ics_num")).alias("program"))
         .distinct()
-        .join(earned, "stdnt_id", "left_anti")
+        .join(earned, ["stdnt_id", "program"], "left_anti")
         .withColumn("lcp", F.lit(NO_POINT))
     )
-    dated = {"term": F.lit(term.term), "to_date": F.lit(term.end_date)}
-    return earned.unionByName(without).withColumns(dated)
+    return earned.unionByName(without, allowMissingColumns=True).withColumns(
+        {
+            "cip_cd": recode(F.col("program"), CIP_CODES),
+            "term": F.lit(term.term),
+            "to_date": F.lit(term.end_date),
+        }
+    )
 
 
 def with_entry_levels(class_records: DataFrame, point_catalog: DataFrame, term: Term) -> DataFrame:
@@ -211,17 +255,41 @@ def term_history(classes: DataFrame) -> DataFrame:
     )
 
 
-def student_rows(student_terms: DataFrame, calendar: Calendar) -> DataFrame:
-    """A student record for each student and term, spanning the term; all terms in one pass."""
-    dates = calendar.lookup("term", from_date="begin_date", to_date="end_date")
-    return student_terms.drop("from_date", "to_date").join(dates, "term", "left")
+def student_rows(student_terms: DataFrame, profiles: DataFrame, calendar: Calendar) -> DataFrame:
+    """A student record for each student and term, spanning the term; all terms in one pass.
+
+    It shows the profile of the latest term up to its own, and of those the one entered last.
+    Profiles are first reduced to one per term, which bounds a student's list of them.
+    """
+    codes = (
+        F.when(F.col(name).isin(*valid), F.col(name)).alias(name)
+        for name, valid in _PROFILE_CODES.items()
+    )
+    version = F.struct("eff_trm", date_from_text("birth_dt").alias("birth_date"), *codes)
+    versions = (
+        profiles.where(is_term(F.col("eff_trm")))
+        .groupBy("stdnt_id", "eff_trm")
+        .agg(F.max_by(version, "profile_id").alias("version"))
+        .groupBy("stdnt_id")
+        .agg(F.collect_list("version").alias("versions"))
+    )
+    current = F.array_max(F.filter("versions", lambda each: each.eff_trm <= F.col("term")))
+    return (
+        student_terms.join(versions, "stdnt_id", "left")
+        .withColumn("profile", current)
+        .select(*STUDENT_TERM, "profile.*")
+        .fillna(_UNKNOWN, list(_PROFILE_CODES))
+        .join(calendar.lookup("term", from_date="begin_date", to_date="end_date"), "term", "left")
+    )
 
 
-def with_student_types(records: DataFrame, history: DataFrame) -> DataFrame:
-    """Set the student type of every record from ``term_history``."""
+def with_history(records: DataFrame, history: DataFrame) -> DataFrame:
+    """From ``term_history``, set every record's student type and a student record's classes."""
+    is_student = F.col("record_type") == RecordType.STUDENT.value
     return (
         records.drop("student_type")
-        .join(history.select(*STUDENT_TERM, "student_type"), STUDENT_TERM, "left")
-        .fillna({"student_type": NOT_ENROLLED})
+        .join(history.withColumnRenamed("classes", "sections"), STUDENT_TERM, "left")
+        .fillna({"student_type": NOT_ENROLLED, "sections": 0})
+        .withColumn("classes", F.when(is_student, F.col("sections")).otherwise(F.col("classes")))
         .select(records.columns)
     )

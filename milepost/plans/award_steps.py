@@ -115,7 +115,7 @@ def course_test_windows(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each class of the term in order, with the date ranges of its pretests and post-tests."""
-    return AwardCalculation.of_term(spark, source, run_term, policy).windows.drop("run_term")
+    return AwardCalculation.of_enrolled(spark, source, run_term, policy).windows.drop("run_term")
 
 
 def pretest_gate(
@@ -125,7 +125,7 @@ def pretest_gate(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Whether a recent pretest places the student strictly inside each class's band."""
-    classes = AwardCalculation.of_term(spark, source, run_term, policy).measured_classes
+    classes = AwardCalculation.of_enrolled(spark, source, run_term, policy).measured_classes
     return classes.select(*_CLASS, "band", "pretests", "in_band", "passed")
 
 
@@ -136,7 +136,7 @@ def latest_post_tests(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The post-test of each class that has one: the best score of the last day in its range."""
-    classes = AwardCalculation.of_term(spark, source, run_term, policy).measured_classes
+    classes = AwardCalculation.of_enrolled(spark, source, run_term, policy).measured_classes
     tested = classes.where(F.col("post_tests") > 0)
     return tested.select(*_CLASS, "post_tests", "test_date", "score")
 
@@ -148,7 +148,7 @@ def level_gains(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """One point per class and band completed, before held and repeated points are removed."""
-    classes = AwardCalculation.of_term(spark, source, run_term, policy).measured_classes
+    classes = AwardCalculation.of_enrolled(spark, source, run_term, policy).measured_classes
     return gains.level_gains(classes).select(
         *_CLASS, "gained_band", "crs_id", "cip_cd", "lcp", "score", "test_date"
     )

@@ -1,7 +1,7 @@
 """The award calculation, as a set of named stages that jobs pick from."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from milepost.operators.enrollments import abe_placements, esol_placements, prog
 from milepost.parallel import computed_once, concurrently
 from milepost.rules import (
     ABE,
-    ADD,
     ADULT_EDUCATION_ICS,
     AHS,
     CIP_CODES,
@@ -33,16 +32,21 @@ _TEST_TYPES = {ESOL: ENGLISH_TEST, ABE: SUBJECT_TEST}
 _PLACEMENTS = {ESOL: ("point_catalog", esol_placements), ABE: ("course_subjects", abe_placements)}
 
 
+def _of_students(frame: DataFrame, students: DataFrame | None) -> DataFrame:
+    # Spark moves this join below an aggregate only where it can broadcast the students.
+    return frame if students is None else frame.join(students, "stdnt_id", "left_semi")
+
+
 def read_enrollments(
-    records: Records, programs: Sequence[str] = LEVEL_PROGRAMS, terms: Sequence[str] | None = None
+    records: Records, programs: Sequence[str] = LEVEL_PROGRAMS, students: DataFrame | None = None
 ) -> DataFrame:
-    """The programmes' enrolments, by default of all terms, from one scan of each large table."""
+    """The programmes' enrolments, by default of all students, from one scan of each large table."""
     readers = dict(_PLACEMENTS[program] for program in programs)
     records.check("class_enrollments", "class_log", "course_versions", *readers)
     placements = (read(records.lookup(table)) for table, read in readers.items())
     return program_enrollments(
-        records.classes(terms, active_only=True),
-        records.log([ADD]),
+        _of_students(records.classes(active_only=True), students),
+        _of_students(records.registrations(), students),
         records.lookup("course_versions"),
         reduce(DataFrame.unionByName, placements),
     )
@@ -58,6 +62,8 @@ class AwardCalculation:
     Args:
         run_terms: Consecutive terms, as ``Calendar.run_terms`` gives them.
         programs: Which of English and basic education the level stages cover.
+        everyone: Whether start terms, designations and held points also cover the students who
+            have no class in a run term. No award depends on those.
     """
 
     def __init__(
@@ -66,11 +72,13 @@ class AwardCalculation:
         run_terms: Sequence[str],
         policy: AwardPolicy = DEFAULT_POLICY,
         programs: Sequence[str] = LEVEL_PROGRAMS,
+        everyone: bool = True,
     ):
         self.records = records
         self.run_terms = run_terms
         self.policy = policy
         self.programs = programs
+        self.everyone = everyone
 
     @classmethod
     def of_term(
@@ -85,22 +93,51 @@ class AwardCalculation:
         records = open_records(spark, source)
         return cls(records, records.calendar.run_terms(run_term, run_term), policy, programs)
 
+    @classmethod
+    def of_enrolled(
+        cls,
+        spark: SparkSession,
+        source: Source,
+        run_term: str,
+        policy: AwardPolicy = DEFAULT_POLICY,
+        programs: Sequence[str] = LEVEL_PROGRAMS,
+    ) -> Self:
+        """Like ``of_term``, but reading only the histories of students with a class in the term."""
+        run = cls.of_term(spark, source, run_term)
+        return cls(run.records, run.run_terms, policy, programs, everyone=False)
+
+    def share(self, *stages: str) -> None:
+        """Checkpoint these stages now, because the job at hand reads them more than once."""
+        stored = self.together(*(partial(materialize, getattr(self, name)) for name in stages))
+        vars(self).update(zip(stages, stored))
+
     def together(self, *stages: Callable[[], Any]) -> list[Any]:
         """Build the stages side by side."""
         return concurrently(self.records.spark, *stages)
 
     # Enrolment and continuity
 
+    @computed_once
+    def covered_students(self) -> DataFrame | None:
+        """Those with an adult-education seat in a run term, or None for everyone."""
+        if self.everyone:
+            return None
+        courses = self.records.lookup("course_versions")
+        adult = courses.where(F.col("ics_num").isin(*ADULT_EDUCATION_ICS)).select("crs_id")
+        seats = self.records.classes(self.run_terms, active_only=True)
+        return store(seats.join(adult, "crs_id", "left_semi").select("stdnt_id").distinct())
+
     @computed_once
     def enrollments(self) -> DataFrame:
         # An English enrolment also keeps basic-education points in force.
         needed = LEVEL_PROGRAMS if ABE in self.programs else self.programs
-        return materialize(read_enrollments(self.records, needed))
+        return materialize(read_enrollments(self.records, needed, self.covered_students))
 
     @computed_once
     def reported_terms(self) -> DataFrame:
         reports = self.records.reported_classes(ADULT_EDUCATION_ICS)
-        return continuity.reported_terms(reports.where(F.col("term") < self.run_terms[-1]))
+        earlier = continuity.reported_terms(reports.where(F.col("term") < self.run_terms[-1]))
+        return _of_students(earlier, self.covered_students)
 
     @computed_once
     def standings(self) -> DataFrame:
@@ -142,13 +179,13 @@ class AwardCalculation:
     @computed_once
     def held_level_points(self) -> DataFrame:
         reports = self.records.reported_points([CIP_CODES[program] for program in self.programs])
-        return materialize(held_points.held_level_points(reports, self.standings, self.run_terms))
+        return held_points.held_level_points(reports, self.standings, self.run_terms)
 
     @computed_once
     def windows(self) -> DataFrame:
         enrolled = self.enrollments.where(F.col("program").isin(*self.programs))
         calendar = self.records.calendar
-        return materialize(class_windows(enrolled, calendar, self.run_terms, self.policy))
+        return class_windows(enrolled, calendar, self.run_terms, self.policy)
 
     @computed_once
     def students(self) -> DataFrame:
@@ -157,8 +194,8 @@ class AwardCalculation:
         return store(self.enrollments.where(current).select("stdnt_id").distinct())
 
     def _score_days(self, scores: DataFrame) -> DataFrame:
-        # Summing first bounds a hot student. Spark moves the join first where it can broadcast.
-        return materialize(gains.score_days(scores).join(self.students, "stdnt_id", "left_semi"))
+        # Summing first bounds a hot student.
+        return _of_students(gains.score_days(scores), self.students)
 
     @computed_once
     def score_days(self) -> DataFrame:
@@ -185,6 +222,7 @@ class AwardCalculation:
 
     @computed_once
     def measured_classes(self) -> DataFrame:
+        self.share("windows")
         measured = self.measure(exact_counts=True)
         return gains.measured_classes(self.windows, measured)
 
@@ -237,8 +275,6 @@ class AwardCalculation:
     def awards(self) -> DataFrame:
         """The new points of all five programmes."""
         parts = self.together(
-            lambda: self.level_awards,
-            lambda: materialize(self.high_school_awards),
-            lambda: materialize(self.direct_awards),
+            lambda: self.level_awards, lambda: self.high_school_awards, lambda: self.direct_awards
         )
         return reduce(DataFrame.unionByName, (part.select(*AWARD_COLUMNS) for part in parts))

@@ -1,7 +1,8 @@
 """Loading hand-kept point files. A file loads whole or not at all.
 
 The jobs read the source's ``import_lines`` table. With ``delimited``, the source is instead a
-folder of the files themselves: code page 1252, CRLF line ends, a header and four text fields.
+folder of the files themselves: code page 1252, CRLF line ends, a header and four text fields. A
+file is then known by its path and contents, so a changed or repaired one counts as new.
 """
 
 import logging
@@ -25,7 +26,8 @@ logger = logging.getLogger(__name__)
 PENDING, APPLIED = "pending", "applied"
 
 
-def _checked_lines(spark: SparkSession, source: Source, delimited: bool) -> DataFrame:
+def checked_lines(spark: SparkSession, source: Source, delimited: bool) -> DataFrame:
+    """The source's lines, each with its verdict and fields."""
     if delimited:
         return importing.check_lines(read_point_files(spark, source))
     return importing.check_lines(open_records(spark, source).raw("import_lines"))
@@ -35,7 +37,7 @@ def import_line_check(
     spark: SparkSession, source: Source, output: Location = None, delimited: bool = False
 ) -> DataFrame:
     """Parse every data line and say why it would fail. Replaces ``quarantine/import_lines``."""
-    checked = materialize(_checked_lines(spark, source, delimited).where(F.col("line_no") != 1))
+    checked = materialize(checked_lines(spark, source, delimited).where(F.col("line_no") != 1))
     Outputs(spark, output).table("quarantine/import_lines").replace(importing.bad_lines(checked))
     return checked.select("file_id", "line_no", "verdict", *FIELD_NAMES)
 
@@ -48,7 +50,7 @@ def award_file_import(
     The other files are listed in ``refused_files``, each with its first bad line.
     """
     outputs = Outputs(spark, output)
-    checked = materialize(_checked_lines(spark, source, delimited).drop("line_text"))
+    checked = materialize(checked_lines(spark, source, delimited).drop("line_text"))
     statuses = importing.file_statuses(importing.line_tallies(checked))
     refused = outputs.table("refused_files").replace(statuses.where(F.col("status") == REFUSED))
     points = importing.point_rows(checked.join(refused, "file_id", "left_anti"))
@@ -61,16 +63,21 @@ def refused_file_losses(spark: SparkSession, source: Source) -> DataFrame:
     """Per refused file, the points on its good lines that have reached the state no other way.
 
     One bad line holds back a whole file, so this shows which files are worth repairing first. A
-    point is lost unless a loadable file or a state claim has the same student, code and term.
+    point is lost unless a loadable file or a state claim has the same student, point type, code and
+    term. The type tells high school, basic education and the rest apart, which is as far as a file
+    does, whichever CIP the point is filed under. A blank code or "none" is no point.
     """
     records = open_records(spark, source)
-    checked = materialize(_checked_lines(spark, records, delimited=False).drop("line_text"))
+    checked = materialize(checked_lines(spark, records, delimited=False).drop("line_text"))
     statuses = importing.file_statuses(importing.line_tallies(checked))
     refused = materialize(statuses.where(F.col("status") == REFUSED))
 
-    point = ["stdnt_id", "comp_point_id", "trm_yr_rptd"]
-    sent = materialize(importing.point_rows(checked).select("file_id", *point).distinct())
-    claimed = claims(records.reported_points(CIP_CODES.values())).select("stdnt_id", "lcp", "term")
+    point = ["stdnt_id", "comp_point_ty", "lcp", "trm_yr_rptd"]
+    listed = claims(importing.point_rows(checked).withColumn("lcp", F.rtrim("comp_point_id")))
+    sent = materialize(listed.select("file_id", *point).distinct())
+    claimed = claims(records.reported_points(CIP_CODES.values())).select(
+        "stdnt_id", importing.point_type_of(F.col("cip_cd")), "lcp", "term"
+    )
     arrived = sent.join(refused, "file_id", "left_anti").select(*point).union(claimed).distinct()
     lost = sent.join(refused, "file_id", "left_semi").join(arrived, point, "left_anti")
     return refused.join(lost.groupBy("file_id").count(), "file_id", "left").select(
@@ -96,7 +103,7 @@ def award_file_upsert(
     outputs = Outputs(spark, output)
     register = outputs.keyed_table("file_register", "file_id")
     points = outputs.keyed_table("sent_points", *SENT_POINT)
-    checked = materialize(_checked_lines(spark, source, delimited).drop("line_text"))
+    checked = materialize(checked_lines(spark, source, delimited).drop("line_text"))
     rows = importing.point_rows(checked).withColumn("times_sent", F.lit(1))
     points.create_if_missing(importing.latest_sent(rows).schema)
 

@@ -1,7 +1,7 @@
 """Building the term's state records, in two halves with the point import between them.
 
-The build lives under ``state_build/``: the core ``students`` list, the ``records`` of all types,
-and the ``errors`` that the edit rules find.
+The build lives under ``state_build/``: the term's ``seats``, the core ``students`` list, the
+``records`` of all types, and the ``errors``: what the edit rules find, and the seats left out.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.operators import state_records
-from milepost.operators.enrollments import registration_dates
-from milepost.operators.state_edits import edit_errors
+from milepost.operators.state_edits import edit_errors, late_seat_errors
+from milepost.operators.state_records import STUDENT_TERM
 from milepost.plans.imports import award_file_import
-from milepost.rules import ADD, DEFAULT_POLICY, DEFAULT_RUN_TERM, RecordType
+from milepost.rules import DEFAULT_RUN_TERM, RecordType
 from milepost.sources import staging
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Records, Source, open_records
+from milepost.sources.scratch import store
 
 BEGINNING_OF_TERM, END_OF_TERM = "B", "E"
 TERM_MODE, HISTORY_MODE = "35", "8"
@@ -27,7 +28,8 @@ TERM_MODE, HISTORY_MODE = "35", "8"
 # Where a finished build of each run is copied to.
 AREAS = {BEGINNING_OF_TERM: "state_areas/BOT", END_OF_TERM: "state_areas/EOT"}
 
-STUDENTS, RECORDS, ERRORS = "state_build/students", "state_build/records", "state_build/errors"
+SEATS, STUDENTS = "state_build/seats", "state_build/students"
+RECORDS, ERRORS = "state_build/records", "state_build/errors"
 
 # The record types in build order: those of every build, of each run, and of each mode.
 _OPENING_TYPES = (6, 4)
@@ -67,17 +69,21 @@ def first_half(records: Records, outputs: Outputs, request: BuildRequest) -> Dat
 
     Emptying comes first so that a failure cannot leave an old build looking like the new one.
     """
-    for name in (STUDENTS, RECORDS, ERRORS):
+    for name in (STUDENTS, SEATS, RECORDS, ERRORS):
         outputs.table(name).clear()
-    rows = state_records.class_rows(
-        records.classes([request.term], active_only=True),
-        registration_dates(records.log([ADD])),
+    classes = records.classes([request.term], active_only=True)
+    # Stored, so that Spark sees whether it can filter the log by them before aggregating it.
+    sections = store(classes.select("ref_num").distinct())
+    seats = state_records.class_rows(
+        classes,
+        records.registrations().join(sections, "ref_num", "left_semi"),
         records.lookup("course_versions"),
         records.calendar[request.term],
     )
     if request.run_kind == BEGINNING_OF_TERM:
-        rows = rows.drop("grade", "to_date")
-    stored = outputs.table(RECORDS).replace(state_records.as_records({RecordType.CLASS: rows}))
+        seats = seats.drop("grade", "to_date")
+    timely = outputs.table(SEATS).replace(seats).where(~F.col("is_late"))
+    stored = outputs.table(RECORDS).replace(state_records.as_records({RecordType.CLASS: timely}))
     students = state_records.core_students(stored).withColumn("run_kind", F.lit(request.run_kind))
     outputs.table(STUDENTS).replace(students)
     return stored
@@ -88,44 +94,60 @@ def second_half(
 ) -> DataFrame:
     """Complete the first half's build with the recalculated points, and return all its records.
 
-    The remaining record types, their defaults and the updates are one plan and one commit. A
-    mode 35 build is then copied to its run's area. The edit rules run last.
+    The remaining record types, their defaults and the updates are one commit. Mode 35 gives a
+    student record to everyone with another record, and is copied to its run's area. Mode 8 gives
+    one to each student and term with financial aid. The errors are written last.
     """
-    calendar, catalog = records.calendar, records.lookup("point_catalog")
+    calendar, lookup = records.calendar, records.lookup
     term = calendar[request.term]
     classes = _of_type(outputs.table(RECORDS).read(), RecordType.CLASS)
-    classes = state_records.with_entry_levels(classes, catalog, term)
-    history = state_records.term_history(records.classes())
-    students = history if request.mode == HISTORY_MODE else outputs.table(STUDENTS).read()
-    direct_types = [kind for kind, _ in DEFAULT_POLICY.direct_programs]
+    classes = state_records.with_entry_levels(classes, lookup("point_catalog"), term)
 
     builders: dict[RecordType, Callable[[], DataFrame]] = {
-        RecordType.STUDENT: lambda: state_records.student_rows(students, calendar),
         RecordType.ENTRY_LEVEL: lambda: state_records.entry_level_rows(classes),
-        RecordType.GRADED_WORK: lambda: state_records.graded_work_rows(classes),
+        RecordType.ACCELERATION: lambda: state_records.acceleration_rows(
+            lookup("acceleration_credits"), term
+        ),
         RecordType.PROGRAM: lambda: state_records.program_rows(classes),
         RecordType.POINT: lambda: state_records.point_rows(classes, points, term),
         RecordType.CLASS: lambda: classes,
-        RecordType.ATTENDANCE: lambda: state_records.attendance_rows(classes),
-        RecordType.TERM_HISTORY: lambda: history,
-        RecordType.CERTIFICATE_COURSE: lambda: state_records.certificate_rows(
-            classes, catalog, direct_types
+        RecordType.EXAM: lambda: state_records.exam_rows(lookup("certifications"), term),
+        RecordType.FINANCIAL_AID: lambda: state_records.aid_rows(lookup("financial_aid")),
+        RecordType.FUNDED_CERTIFICATION: lambda: state_records.funded_certification_rows(
+            lookup("certifications"), term
         ),
     }
-    rows = {kind: builders[kind]() for kind in build_order(request.run_kind, request.mode)}
-    updated = state_records.with_student_types(state_records.as_records(rows), history)
-    stored = outputs.table(RECORDS).replace(updated, partition_by="record_type")
+    kinds = [kind for kind in build_order(request.run_kind, request.mode) if kind in builders]
+    others = store(state_records.as_records({kind: builders[kind]() for kind in kinds}))
+    listed = others if request.mode == TERM_MODE else _of_type(others, RecordType.FINANCIAL_AID)
+    built = others.union(_student_records(records, listed))
+    stored = outputs.table(RECORDS).replace(_updated(built, records, others), "record_type")
 
-    if request.mode == TERM_MODE:
-        outputs.table(AREAS[request.run_kind]).replace(stored)
     submitted = stored.withColumn("state_term", F.col("state_code").cast("string")).withColumn(
         "submission_type", F.lit(request.run_kind)
     )
     edited = (_of_type(submitted, kind) for kind in (RecordType.CLASS, RecordType.POINT))
-    outputs.table(ERRORS).replace(edit_errors(*edited, calendar))
+    late = late_seat_errors(outputs.table(SEATS).read(), term.state_term)
+    if request.mode == TERM_MODE:
+        outputs.table(AREAS[request.run_kind]).replace(stored)
+    outputs.table(ERRORS).replace(edit_errors(*edited, calendar).unionByName(late))
     return stored
 
 
+def _student_records(records: Records, listed: DataFrame) -> DataFrame:
+    student_terms, profiles = listed.select(*STUDENT_TERM), records.lookup("student_profiles")
+    rows = state_records.student_rows(student_terms.distinct(), profiles, records.calendar)
+    return state_records.as_records({RecordType.STUDENT: rows})
+
+
+def _updated(built: DataFrame, records: Records, listed: DataFrame) -> DataFrame:
+    """The built records with their student types, from the histories of the listed students."""
+    students = store(listed.select("stdnt_id").distinct())
+    seats = records.classes().select(*STUDENT_TERM, "ref_num", "trnsctn_ty").distinct()
+    history = state_records.term_history(seats.join(students, "stdnt_id", "left_semi"))
+    return state_records.with_history(built, history)
+
+
 def _of_type(records: DataFrame, record_type: RecordType) -> DataFrame:
     return records.where(F.col("record_type") == record_type.value)
 
@@ -167,12 +189,11 @@ def state_build_second_half(
 
 
 def state_build_per_term(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
-    """Publish ``student_records_by_term``: mode 8's student record for every student and term."""
+    """Publish ``student_records_by_term``: a student record for each student and term with aid."""
     records = open_records(spark, source)
-    history = state_records.term_history(records.classes())
-    students = state_records.student_rows(history, records.calendar)
+    aided = store(state_records.aid_rows(records.lookup("financial_aid")).select(*STUDENT_TERM))
     table = Outputs(spark, output).table("student_records_by_term")
-    return table.replace(state_records.as_records({RecordType.STUDENT: students}))
+    return table.replace(_updated(_student_records(records, aided), records, aided))
 
 
 def state_error_capture(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from milepost.errors import LoadRefused
 from milepost.operators import importing
 from milepost.plans import state_build
+from milepost.plans.awards import publish_designations, publish_start_terms
 from milepost.plans.calculation import AwardCalculation
 from milepost.plans.state_build import END_OF_TERM, TERM_MODE, BuildRequest
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
@@ -43,10 +44,12 @@ def term_build_run(
     """Run the whole term and return ``recalculated_points`` as it then stands.
 
     The target is emptied, the first build half runs, the awards are handed over as a point file
-    and loaded, and the second half runs. The ``term_build`` report names the stage reached and
-    whether it failed. A failed stage stops the later ones; since every stage replaces its
-    outputs, the remedy is to run again. An award too wide for the target refuses the load and
-    leaves the table empty, which raises only with ``raise_if_refused``; other failures always do.
+    and loaded, and the second half runs. ``start_terms`` and ``designations`` are replaced as well.
+
+    The ``term_build`` report names the stage reached and whether it failed. A failed stage stops
+    the later ones; since every stage replaces its outputs, the remedy is to run again. An award too
+    wide for the target refuses the load and leaves the table empty, which raises only with
+    ``raise_if_refused``; other failures always do.
     """
     records, outputs = open_records(spark, source), Outputs(spark, output)
     request = BuildRequest.of(records, term, run_kind, mode)
@@ -55,10 +58,10 @@ def term_build_run(
         with _stage("empty_target", outputs, request):
             target.clear(_TARGET_SCHEMA)
         with _stage("first_half", outputs, request):
+            records.keep_registrations()
             first_half(records, outputs, request)
         with _stage("calculate", outputs, request):
-            awards = AwardCalculation(records, [request.term], policy).awards
-            folder = outputs.export("handover").replace(importing.file_layout(awards), LINE_END)
+            folder = _calculate(AwardCalculation(records, [request.term], policy), outputs)
         with _stage("import", outputs, request):
             points = _load(read_handover(spark, folder), target)
         with _stage("second_half", outputs, request):
@@ -69,6 +72,17 @@ def term_build_run(
     return target.read()
 
 
+def _calculate(run: AwardCalculation, outputs: Outputs) -> str:
+    """Publish the start terms and designations, and return the folder of the hand-over file."""
+    lines = importing.file_layout(run.awards)
+    folder, *_ = run.together(
+        lambda: outputs.export("handover").replace(lines, LINE_END),
+        lambda: publish_start_terms(run, outputs),
+        lambda: publish_designations(run, outputs),
+    )
+    return folder
+
+
 def _load(handed_over: DataFrame, target: Table) -> DataFrame:
     checked = handed_over.withColumn("verdict", importing.width_verdict())
     if bad := checked.where(F.col("verdict") != importing.OK).first():

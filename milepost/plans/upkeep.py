@@ -28,7 +28,7 @@ def award_ledger_merge(
     terms, so merging a term again changes nothing, even after other terms. The numbers of rows
     inserted, updated and unchanged go to the ``ledger_merge`` report.
     """
-    run = AwardCalculation.of_term(spark, source, run_term, policy)
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
     outputs = Outputs(spark, output)
     earned = run.awards.groupBy(*POINT).agg(F.min("completion_date").alias("award_date"))
     ledger = outputs.keyed_table("award_ledger", *POINT)
@@ -80,7 +80,7 @@ def late_test_award_refresh(
     first published from the tests that were on time. Only students with a late test are
     recalculated, after which the table equals a full recalculation.
     """
-    run = AwardCalculation.of_term(spark, source, run_term, policy)
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
     cutoff = utc_midnight(run.records.calendar[run_term].next_begin_date)
     timed = run.tests.withColumn("late", F.col("entered_at") >= cutoff).drop("entered_at")
     basis, tests = run.together(lambda: level_basis(run), lambda: _tests_of(run.students, timed))
@@ -88,7 +88,9 @@ def late_test_award_refresh(
     published = Outputs(spark, output).keyed_table(f"level_awards/{run_term}", *POINT)
     if not published.exists():
         published.merge(basis.awards(tests.where(~late)))
-    return refresh_students(published, basis, tests, tests.where(late)).drop("program")
+    students = store(tests.where(late).select("stdnt_id").distinct())
+    own_tests = tests.join(students, "stdnt_id", "left_semi")
+    return refresh_students(published, basis, students, own_tests).drop("program")
 
 
 def level_basis(run: AwardCalculation) -> LevelBasis:
@@ -104,14 +106,12 @@ def level_basis(run: AwardCalculation) -> LevelBasis:
 def refresh_students(
     stored: KeyedTable,
     basis: LevelBasis,
-    all_tests: DataFrame,
-    new_tests: DataFrame,
+    students: DataFrame,
+    tests: DataFrame,
     batch_id: int | None = None,
 ) -> DataFrame:
-    """Recalculate the students who have a new test, merge the differences, and return those."""
-    tested = new_tests.select("stdnt_id").distinct()
-    students = store(tested.join(basis.ranges, "stdnt_id", "left_semi"))
-    fresh = basis.of_students(students).awards(_tests_of(students, all_tests))
+    """Recalculate the students from all their tests, merge the differences, and return those."""
+    fresh = basis.of_students(students).awards(materialize(tests))
     changes = materialize(award_changes(stored.read(matching=students), fresh))
     rows = changes.withColumnRenamed("new_date", "completion_date").select(
         *fresh.columns, (F.col("change") == WITHDRAWN).alias(KeyedTable.DELETED)

@@ -77,13 +77,13 @@ class RecordType(IntEnum):
 
     STUDENT = 1
     ENTRY_LEVEL = 2
-    GRADED_WORK = 3
+    ACCELERATION = 3
     PROGRAM = 4
     POINT = 5
     CLASS = 6
-    ATTENDANCE = 7
-    TERM_HISTORY = 8
-    CERTIFICATE_COURSE = 9
+    EXAM = 7
+    FINANCIAL_AID = 8
+    FUNDED_CERTIFICATION = 9
 
 
 @dataclass(frozen=True)

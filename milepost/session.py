@@ -4,20 +4,26 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Split a hot join key even where that costs the following step a shuffle.
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Streams keep their state for good, so it belongs on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
+    **SKEW_SETTINGS,
+    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the following step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting where a join's partitions have been measured and are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams keep their state for good, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default holds fewer generated classes than one award run makes.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -32,3 +38,10 @@ def build_session(
     """Return a session. Sizing, and the master unless given, are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a caller's own session those of the settings for which it has chosen no value."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -1,8 +1,85 @@
-"""Bulk-loading a result into a database table."""
+"""Reading database tables in parallel parts, and loading a table in one transaction."""
 
-from collections.abc import Mapping
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Any, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from milepost.errors import InvalidRequest, StorageError
+
+_DEFAULT_PARTS = 32
+_LOAD_OPTIONS = {"batchsize": "10000", "numPartitions": "16"}
+# Values that read the same as a literal in every SQL dialect.
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9 _:.-]+")
+
+
+@dataclass(frozen=True)
+class Split:
+    """How a table is divided for reading: into ranges of a column of any ordered type.
+
+    The ranges end at the given ``cuts``, in the database's order. Without any, the database is
+    asked for those that give about ``parts`` equal shares. The outer ranges are open and the first
+    takes the nulls, so every row is in exactly one part.
+    """
+
+    column: str
+    parts: int = _DEFAULT_PARTS
+    cuts: tuple[int | str, ...] = ()
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read ``COLUMN``, ``COLUMN:PARTS``, or ``COLUMN:PARTS:LOW:HIGH`` for ranges of numbers."""
+        match = re.fullmatch(r"(\w+)(?::([1-9]\d*)(?::(-?\d+):(-?\d+))?)?", text)
+        if not match:
+            raise InvalidRequest(f"{text!r} is not COLUMN[:PARTS[:LOW:HIGH]]")
+        parts = int(match[2] or _DEFAULT_PARTS)
+        if match[3] is None:
+            return cls(match[1], parts)
+        low, high = int(match[3]), int(match[4])
+        cuts = {low + (high - low) * part // parts for part in range(1, parts)}
+        return cls(match[1], parts, tuple(sorted(cuts)))
+
+
+def read_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    options: Mapping[str, str],
+    split: Split | None = None,
+) -> DataFrame:
+    """A table, view or subquery, with one task and connection for each part of the split."""
+    predicates = None
+    if split and (cuts := split.cuts or _even_cuts(spark, url, table, options, split)):
+        predicates = _range_predicates(split.column, cuts)
+    return spark.read.jdbc(url, table, predicates=predicates, properties=dict(options))
+
+
+def _even_cuts(
+    spark: SparkSession, url: str, table: str, options: Mapping[str, str], split: Split
+) -> list[object]:
+    column = split.column
+    tiles = f"SELECT {column}, NTILE({split.parts}) OVER (ORDER BY {column}) AS tile FROM {table}"
+    firsts = f"(SELECT tile, MIN({column}) AS cut FROM ({tiles}) tiles GROUP BY tile) cuts"
+    _, *later = sorted(read_table(spark, url, firsts, options).collect()) or [None]
+    usable = (cut for _, cut in later if cut is not None and _PLAIN_VALUE.fullmatch(str(cut)))
+    return list(dict.fromkeys(usable))
+
+
+def _range_predicates(column: str, cuts: Sequence[object]) -> list[str]:
+    edges = [_literal(cut) for cut in cuts]
+    return [
+        f"{column} < {edges[0]} OR {column} IS NULL",
+        *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges)),
+        f"{column} >= {edges[-1]}",
+    ]
+
+
+def _literal(value: object) -> str:
+    return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
 
 
 def load_table(
@@ -12,11 +89,53 @@ def load_table(
     append: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Insert the rows in batches, after truncating the table unless ``append`` is set.
+    """Replace the rows of an existing table, or add to them, all at once or not at all.
 
-    Truncating keeps the table's keys and constraints. Each connection commits on its own, so load
-    from a stored table: a failed load can then be repeated without calculating anything again.
+    Executors fill a staging table of this call's own in parallel. One transaction then moves the
+    rows over, so the target keeps its keys and constraints and is never seen partly loaded. The
+    staged rows are counted first, because a task that is run again may insert its rows twice. The
+    frame is thus computed twice; pass a stored one.
     """
-    settings = {"truncate": "true", "batchsize": "10000", "numPartitions": "16", **(options or {})}
-    mode = "append" if append else "overwrite"
-    frame.write.save(format="jdbc", mode=mode, url=url, dbtable=table, **settings)
+    spark, given = frame.sparkSession, dict(options or {})
+    staging = f"{table}_{uuid.uuid4().hex[:8]}"
+    steps = [f"INSERT INTO {table} ({', '.join(frame.columns)}) SELECT * FROM {staging}"]
+    if not append:
+        steps.insert(0, f"DELETE FROM {table}")
+    frame.limit(0).write.jdbc(url, staging, "errorifexists", given)
+    try:
+        frame.write.jdbc(url, staging, "append", _LOAD_OPTIONS | given)
+        if (staged := count_rows(spark, url, staging, given)) != (offered := frame.count()):
+            raise StorageError(f"{staged} rows were staged for {table}, not {offered}")
+        _in_one_transaction(spark, url, given, steps)
+    finally:
+        _in_one_transaction(spark, url, given, [f"DROP TABLE {staging}"])
+
+
+def count_rows(spark: SparkSession, url: str, table: str, options: Mapping[str, str]) -> int:
+    """The number of rows, as counted by the database itself."""
+    # A plain COUNT is a 32-bit number in some databases.
+    counting = f"(SELECT SUM(CAST(1 AS DECIMAL(19))) AS n FROM {table}) counted"
+    return int(read_table(spark, url, counting, options).first()[0] or 0)
+
+
+def _in_one_transaction(
+    spark: SparkSession, url: str, options: Mapping[str, str], statements: Sequence[str]
+) -> None:
+    connection = _connect(spark, url, options)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def _connect(spark: SparkSession, url: str, options: Mapping[str, str]) -> Any:
+    properties = spark._jvm.java.util.Properties()
+    for name, value in options.items():
+        properties.setProperty(name, value)
+    return spark._jvm.java.sql.DriverManager.getConnection(url, properties)

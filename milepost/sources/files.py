@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,9 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.isDirectory(self._path(path))
 
@@ -23,6 +27,17 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return sum(self._hadoop.getContentSummary(each.getPath()).getLength() for each in found)
 
+    def files(self, pattern: str) -> Iterator[dict]:
+        """The ``uri``, ``size`` and ``changed_ms`` of every file at or under a glob pattern."""
+        pending = list(self._hadoop.globStatus(self._path(pattern)) or [])
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += self._hadoop.listStatus(status.getPath())
+            else:
+                uri, size = status.getPath().toUri().toString(), status.getLen()
+                yield {"uri": uri, "size": size, "changed_ms": status.getModificationTime()}
+
     def names(self, folder: str, pattern: str) -> list[str]:
         """The sorted names in the folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(folder, pattern)]

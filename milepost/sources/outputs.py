@@ -1,12 +1,13 @@
 """The folder into which a job writes its tables, exports and reports."""
 
 import logging
+import uuid
 from os import PathLike
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from milepost.sources.reports import Report
-from milepost.sources.scratch import fresh_folder
+from milepost.sources.scratch import fresh_folder, is_local
 from milepost.sources.tables import CsvExport, KeyedTable, Table, VersionedFolder
 
 logger = logging.getLogger(__name__)
@@ -14,12 +15,22 @@ logger = logging.getLogger(__name__)
 Location = str | PathLike | None
 
 
+def _new_location(spark: SparkSession) -> str:
+    if is_local(spark):
+        return fresh_folder(spark)
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/milepost/{uuid.uuid4().hex}"
+
+
 class Outputs:
-    """Named outputs under one location. Without a location, a new scratch folder is used."""
+    """Named outputs under one location.
+
+    Without a location, a cluster writes to a new folder in its warehouse, which does not expire as
+    scratch space does. Only a local session, which is for trying things out, uses scratch space.
+    """
 
     def __init__(self, spark: SparkSession, location: Location = None):
         self.spark = spark
-        self.location = fresh_folder(spark) if location is None else str(location).rstrip("/")
+        self.location = _new_location(spark) if location is None else str(location).rstrip("/")
         if location is None:
             logger.info("no output location was given; writing to %s", self.location)
 
@@ -34,9 +45,9 @@ class Outputs:
         """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, *key: str, partition: Column | None = None) -> KeyedTable:
         """A table that is merged into by these key columns."""
-        return KeyedTable(self.spark, self.path(name), key)
+        return KeyedTable(self.spark, self.path(name), key, partition)
 
     def export(self, name: str) -> CsvExport:
         """A comma-separated export."""

@@ -1,13 +1,20 @@
 """Folders of delimited point files: hand-kept ones, and those that a term run hands over."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.importing import FIELD_NAMES
 from milepost.operators.ordering import number_rows
+from milepost.sources.files import FileSystem
+from milepost.sources.scratch import materialize, store
 
 LINE_END = "\r\n"
 
+_LISTING = pa.schema({"uri": pa.string(), "size": pa.int64(), "changed_ms": pa.int64()})
+# The markers and checksums that Hadoop writes beside data.
+_BOOKKEEPING = r"/(_SUCCESS|\.[^/]*\.crc)\z"
+
 # Spark decodes Latin-1 but not code page 1252. The two differ only in these bytes.
 _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
@@ -20,28 +27,59 @@ def _from_code_page_1252(line: Column) -> Column:
     )
 
 
-def read_point_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The CRLF lines of every file, in the shape of ``import_lines`` plus a ``file_name``.
+def read_point_files(spark: SparkSession, location: str) -> DataFrame:
+    """The CRLF lines of a file, folder or glob, shaped like ``import_lines`` plus ``file_path``.
 
-    A file's id is a hash of its name, and it counts as received when it was last changed. Large
-    files are split over tasks; their lines are numbered by split, then by place in the split.
+    A file's id is a hash of its path and its numbered lines, and it counts as received when it was
+    last changed. Large files are split over tasks; their lines are numbered by split, then by place
+    in the split. An empty file is a header alone. Spark cannot read a file whose name starts with
+    ``_`` or ``.``, or one in a subfolder; each is given a line 0, so that it is reported.
     """
-    lines = spark.read.text(str(folder), lineSep=LINE_END).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    text = spark.read.text(str(location), lineSep=LINE_END)
+    lines = text.select(
+        _plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         _from_code_page_1252(F.col("value")).alias("line_text"),
     )
-    return number_rows(lines, ["file_name"], ["split", "place"]).select(
-        F.xxhash64("file_name").alias("file_id"),
-        F.col("position").alias("line_no"),
+    numbered = materialize(
+        number_rows(lines, ["file_path"], ["split", "place"]).select(
+            "file_path", F.col("position").alias("line_no"), "received_at", "line_text"
+        )
+    )
+    digest = F.bit_xor(F.xxhash64("line_no", "line_text"))
+    read = store(numbered.groupBy("file_path").agg(digest.alias("digest")))
+    unread = _listing(spark, str(location)).join(read, "file_path", "left_anti").select(
+        "file_path",
+        (F.col("size") == 0).cast("long").alias("line_no"),
         "received_at",
-        "line_text",
-        "file_name",
+        F.lit("").alias("line_text"),
+        F.col("size").alias("digest"),
+    )
+    return (
+        numbered.join(read, "file_path")
+        .unionByName(unread)
+        .withColumn("file_id", F.xxhash64("file_path", "digest"))
+        .select("file_id", "line_no", "received_at", "line_text", "file_path")
+    )
+
+
+def _listing(spark: SparkSession, location: str) -> DataFrame:
+    found = FileSystem(spark, location).files(location)
+    listed = spark.createDataFrame(pa.Table.from_pylist(list(found), _LISTING))
+    return listed.where(~F.col("uri").rlike(_BOOKKEEPING)).select(
+        _plain_path(F.col("uri")).alias("file_path"),
+        F.timestamp_millis("changed_ms").alias("received_at"),
+        "size",
     )
 
 
+def _plain_path(uri: Column) -> Column:
+    """One spelling of a file's address: unescaped, and without an empty authority."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, ":///", ":/"), F.lit("+"), F.lit("%2B")))
+
+
 def read_handover(spark: SparkSession, folder: str) -> DataFrame:
     """The four fields of point files that this library exported.
 

@@ -8,24 +8,66 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.errors import InvalidRequest, SchemaMismatch
 from milepost.functions.text import unpadded
+from milepost.operators.enrollments import registration_dates
 from milepost.parallel import computed_once, concurrently
-from milepost.sources import staging
+from milepost.rules import ADD
+from milepost.session import SKEW_SETTINGS, set_defaults
+from milepost.sources import database, staging
 from milepost.sources.calendar import Calendar
+from milepost.sources.database import Split
+from milepost.sources.files import FileSystem
 from milepost.sources.schemas import SCHEMAS, check_schema
+from milepost.sources.scratch import store
 from milepost.sources.staging import Values
+from milepost.sources.tables import VersionedFolder
+
+# The column by which each large table is divided when it is read from a database.
+DEFAULT_SPLITS = {
+    "class_enrollments": Split("ref_num"),
+    "class_log": Split("log_id"),
+    "subtests": Split("tst_dt"),
+    "reported_classes": Split("de1021"),
+    "reported_points": Split("de1021"),
+    "import_lines": Split("line_no"),
+    "student_profiles": Split("profile_id"),
+    "financial_aid": Split("aid_id"),
+    "acceleration_credits": Split("credit_id"),
+    "certifications": Split("exam_id"),
+}
 
 
 class Records(ABC):
-    """Gives each source table with its declared schema, raw or staged."""
+    """Gives each source table with its declared schema, raw or staged.
 
-    def __init__(self, spark: SparkSession):
+    Args:
+        names: What the store calls a table, where that is not the table's own name.
+    """
+
+    def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None):
+        if unknown := set(names or ()) - set(SCHEMAS):
+            raise InvalidRequest(f"no source table is called {', '.join(sorted(unknown))}")
         self.spark = spark
+        self._names = dict(names or {})
         self._opened: dict[str, DataFrame] = {}
+        self._registrations: DataFrame | None = None
 
     @abstractmethod
+    def stored(self, table: str) -> DataFrame:
+        """The table with the columns and types that its store gives it."""
+
+    def count(self, table: str) -> int:
+        """The number of rows in the store."""
+        return self.stored(table).count()
+
     def _open(self, table: str) -> DataFrame:
         """Check the stored table against its declared schema, and return it with that schema."""
+        stored = self.stored(table)
+        check_schema(table, stored.schema)
+        return stored.select(
+            *(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
+        )
 
     def raw(self, table: str) -> DataFrame:
         """The table's rows exactly as stored. Raises ``SchemaMismatch`` if it does not fit."""
@@ -55,6 +97,16 @@ class Records(ABC):
         """The registration log, optionally only some actions."""
         return staging.log(self.raw("class_log"), actions)
 
+    def registrations(self) -> DataFrame:
+        """The latest and earliest add of each student and section."""
+        if self._registrations is None:
+            return registration_dates(self.log([ADD])).drop("adds")
+        return self._registrations
+
+    def keep_registrations(self) -> None:
+        """Aggregate the log now and store the result, for a job in which several steps need it."""
+        self._registrations = store(self.registrations())
+
     def tests(self, test_types: Values = None) -> DataFrame:
         """The test scores, optionally only those of some test types."""
         return staging.tests(self.raw("subtests"), test_types)
@@ -77,16 +129,21 @@ class Records(ABC):
 class FolderRecords(Records):
     """Tables stored as ``<folder>/<table>.parquet``, each one file or a folder of files."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
+        super().__init__(spark, names)
         self.folder = folder.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return f"{self.folder}/{self._names.get(table, table)}.parquet"
+
+    def stored(self, table: str) -> DataFrame:
+        if not FileSystem(self.spark, self.folder).exists(self.path(table)):
+            raise SchemaMismatch(f"{table} is missing from {self.folder}")
+        return self.spark.read.parquet(self.path(table))
 
     def _open(self, table: str) -> DataFrame:
         # With a declared schema alone, Spark would fill a missing column with nulls.
-        check_schema(table, self.spark.read.parquet(self.path(table)).schema)
+        check_schema(table, self.stored(table).schema)
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
 
@@ -95,24 +152,32 @@ class DatabaseRecords(Records):
 
     Args:
         options: Spark JDBC options for every table, such as ``user``.
-        table_options: Further options by table: ``dbtable`` where the database has another name
-            for it, and ``partitionColumn`` with its bounds to read a large table in parallel.
+        splits: How to divide tables for reading in parallel, where not by ``DEFAULT_SPLITS``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         url: str,
+        names: Mapping[str, str] | None = None,
+        splits: Mapping[str, Split] | None = None,
         options: Mapping[str, str] | None = None,
-        table_options: Mapping[str, Mapping[str, str]] | None = None,
     ):
-        super().__init__(spark)
-        self._options = {"url": url, "fetchsize": "10000", **(options or {})}
-        self._table_options = table_options or {}
+        super().__init__(spark, names)
+        self._url = url
+        self._splits = {**DEFAULT_SPLITS, **(splits or {})}
+        self._options = {"fetchsize": "10000", **(options or {})}
+        self._divided: dict[str, DataFrame] = {}
 
-    def _open(self, table: str) -> DataFrame:
-        options = {"dbtable": table, **self._options, **self._table_options.get(table, {})}
-        return _conformed(table, self.spark.read.load(format="jdbc", **options))
+    def stored(self, table: str) -> DataFrame:
+        if table not in self._divided:
+            place = self.spark, self._url, self._names.get(table, table), self._options
+            self._divided[table] = database.read_table(*place, self._splits.get(table))
+        return self._divided[table]
+
+    def count(self, table: str) -> int:
+        name = self._names.get(table, table)
+        return database.count_rows(self.spark, self._url, name, self._options)
 
 
 class FrameRecords(Records):
@@ -122,24 +187,28 @@ class FrameRecords(Records):
         super().__init__(spark)
         self._frames = frames
 
-    def _open(self, table: str) -> DataFrame:
-        return _conformed(table, self._frames[table])
-
-
-def _conformed(table: str, stored: DataFrame) -> DataFrame:
-    check_schema(table, stored.schema)
-    return stored.select(
-        *(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
-    )
+    def stored(self, table: str) -> DataFrame:
+        return self._frames[table]
 
 
 Source = str | PathLike | Records
 
 
-def open_records(spark: SparkSession, source: Source) -> Records:
-    """Open a folder or a ``jdbc:`` URL; records that are already open pass through."""
+def open_records(
+    spark: SparkSession,
+    source: Source,
+    names: Mapping[str, str] | None = None,
+    splits: Mapping[str, Split] | None = None,
+) -> Records:
+    """Open a folder, a snapshot or a ``jdbc:`` URL; records that are already open pass through.
+
+    ``names`` are the source's own names for tables. ``splits`` divide database tables; files are
+    divided by Spark. The session is told to split hot join keys, unless it has chosen otherwise.
+    """
+    set_defaults(spark, SKEW_SETTINGS)
     if isinstance(source, Records):
         return source
     if str(source).startswith("jdbc:"):
-        return DatabaseRecords(spark, str(source))
-    return FolderRecords(spark, str(source))
+        return DatabaseRecords(spark, str(source), names, splits)
+    (folder,) = VersionedFolder(spark, str(source)).current_folders() or [str(source)]
+    return FolderRecords(spark, folder, names)

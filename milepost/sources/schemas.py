@@ -80,6 +80,23 @@ SCHEMAS = {
         isn=BIGINT, table_name=TEXT, code=TEXT, cnxarraycolumn=TEXT, field_value=TEXT
     ),
     "form_ranges": _columns(form=TEXT, subtest=TEXT, lower_range=INT, upper_range=INT),
+    "student_profiles": _columns(
+        profile_id=BIGINT, stdnt_id=TEXT, eff_trm=TEXT, birth_dt=TEXT, sex=TEXT, residency=TEXT
+    ),
+    "financial_aid": _columns(
+        aid_id=BIGINT, stdnt_id=TEXT, term=TEXT, fund_cd=TEXT, amount=DecimalType(9, 2)
+    ),
+    "acceleration_credits": _columns(
+        credit_id=BIGINT,
+        stdnt_id=TEXT,
+        crs_id=TEXT,
+        method=TEXT,
+        hours=DecimalType(5, 1),
+        posted_dt=TEXT,
+    ),
+    "certifications": _columns(
+        exam_id=BIGINT, stdnt_id=TEXT, term=TEXT, cert_cd=TEXT, result=TEXT, funded=TEXT
+    ),
 }
 
 # Stores differ in the exact type that they give a column; types of one family are accepted.

@@ -11,12 +11,17 @@ from milepost.errors import StorageError
 _SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, without executors of its own."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise StorageError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="milepost-")
     if context.getCheckpointDir() is None:

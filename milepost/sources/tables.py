@@ -8,12 +8,12 @@ at a time.
 """
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,10 @@ def _parsed(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: its folders, its columns and the last batch that it has taken in."""
@@ -86,12 +90,13 @@ class VersionedFolder:
 class Table(VersionedFolder):
     """A Parquet table that is replaced, replaced by partition, or appended to."""
 
-    def read(self) -> DataFrame:
-        """The contents as of now; later writes do not change the returned frame."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The contents as of now, or some partitions; later writes do not change the frame."""
         head = self.head()
         if head.schema is None:
             raise StorageError(f"no table has been written at {self.path}")
-        return self._scan(head.folders, StructType.fromJson(head.schema))
+        folders = [f for f in head.folders if partitions is None or _partition_of(f) in partitions]
+        return self._scan(folders, StructType.fromJson(head.schema))
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Start the table empty, so that it can be read before its first write."""
@@ -124,11 +129,17 @@ class Table(VersionedFolder):
         self._commit(head, kept + written, frame.schema)
         return self._scan(written, frame.schema)
 
-    def append(self, frame: DataFrame, batch_id: int | None = None, rows_per_file: int = 0) -> None:
+    def append(
+        self,
+        frame: DataFrame,
+        batch_id: int | None = None,
+        rows_per_file: int = 0,
+        partition_by: str | None = None,
+    ) -> None:
         """Add the rows. A numbered batch that is offered again is ignored."""
         head = self.head()
         if batch_id is None or batch_id > head.last_batch:
-            written = self._write(head, frame, rows_per_file=rows_per_file)
+            written = self._write(head, frame, partition_by, rows_per_file=rows_per_file)
             self._commit(head, head.folders + written, frame.schema, batch_id)
 
     def _write(
@@ -171,18 +182,30 @@ class Table(VersionedFolder):
 
 
 class KeyedTable:
-    """A table with one row per key, changed by key at a cost that follows the size of the change.
+    """A table with one row per key, changed by key.
 
-    A merge appends only the changed rows, and reading keeps the newest row of each key. Once
-    ``max_changes`` merges have piled up they are folded into one, which bounds the rows per key.
+    A merge appends only the changed rows, and reading keeps the newest row of each key. Looking
+    keys up scans the table, unless it has a ``partition``: an integer expression over key columns
+    with a bounded number of values. Then only the partitions of those keys are opened. Once more
+    than ``max_changes`` merges have piled up in a partition they are folded into one, which bounds
+    the rows per key.
     """
 
     DELETED = "_deleted"
     _VERSION = "_version"
+    _PARTITION = "key_partition"
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition: Column | None = None,
+        max_changes: int = 32,
+    ):
         self.key = list(key)
         self._changes = Table(spark, path)
+        self._partition = partition
         self._max_changes = max_changes
 
     def exists(self) -> bool:
@@ -198,10 +221,14 @@ class KeyedTable:
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those named by ``matching``: distinct values of key columns."""
-        changes = self._changes.read()
+        partitions = None
+        if matching is not None and self._partition is not None:
+            touched = matching.select(self._partition).distinct()
+            partitions = {str(value) for (value,) in touched.collect()}
+        changes = self._changes.read(partitions)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
-        return self._newest(changes).drop(self._VERSION, self.DELETED)
+        return self._newest(changes).drop(self._VERSION, self.DELETED, self._PARTITION)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update one row per key, and delete the keys whose ``DELETED`` flag is true.
@@ -211,9 +238,22 @@ class KeyedTable:
         head = self._changes.head()
         if self.DELETED not in changes.columns:
             changes = changes.withColumn(self.DELETED, F.lit(False))
-        self._changes.append(changes.withColumn(self._VERSION, F.lit(head.version + 1)), batch_id)
-        if len(head.folders) >= self._max_changes:
-            self._changes.replace(self._newest(self._changes.read()))
+        changes = changes.withColumn(self._VERSION, F.lit(head.version + 1))
+        if self._partition is None:
+            self._changes.append(changes, batch_id)
+        else:
+            placed = changes.withColumn(self._PARTITION, self._partition)
+            self._changes.append(placed, batch_id, partition_by=self._PARTITION)
+        self._fold()
+
+    def _fold(self) -> None:
+        merges = Counter(map(_partition_of, self._changes.head().folders))
+        if piled := [name for name, count in merges.items() if count > self._max_changes]:
+            newest = self._newest(self._changes.read(piled))
+            if self._partition is None:
+                self._changes.replace(newest)
+            else:
+                self._changes.replace_partitions(newest, self._PARTITION, piled)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         by_age = Window.partitionBy(*self.key).orderBy(F.desc(self._VERSION))

@@ -2,17 +2,18 @@
 
 Every streaming job takes in what has arrived, in several batches, and then stops. Its checkpoint
 lives beside its tables, so running it again with the same output resumes where it left off. No
-record is too late to count, so there are no watermarks and state is kept for good, which is why
-``build_session`` selects the RocksDB state store.
+record is too late to count, so there are no watermarks and state is kept for good, which is why a
+session that has not chosen a state store is given RocksDB.
 """
 
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
+from milepost.session import STATE_SETTINGS, set_defaults
 from milepost.sources.files import FileSystem
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import FolderRecords, Source, open_records
@@ -21,6 +22,12 @@ from milepost.sources.scratch import store
 from milepost.sources.tables import KeyedTable, Table
 
 DEFAULT_BATCHES = 3
+DEFAULT_BATCH_MB = 4096
+
+# Copied rows go into files well below the size of a batch.
+_MAX_ROWS_PER_FILE = 2_000_000
+_HASH_BUCKETS = 16
+_DAYS_PER_PERIOD = 91
 
 # By default Spark skips a new file that is dated a week before the newest one.
 _ANY_AGE = "36500d"
@@ -30,18 +37,27 @@ class Feed:
     """One streaming job's way in and out. Its files live in a folder named for the job.
 
     Args:
-        batches: Into about how many batches a backlog of the whole table is cut.
+        batches: Into at least about how many batches a backlog of the whole table is cut.
+        batch_mb: The most megabytes of files in one batch, unless a single file is larger.
     """
 
     def __init__(
-        self, spark: SparkSession, source: Source, output: Location, job: str, batches: int
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: Location,
+        job: str,
+        batches: int,
+        batch_mb: int,
     ):
-        if batches < 1:
-            raise InvalidRequest("a stream is read in at least one batch")
+        if min(batches, batch_mb) < 1:
+            raise InvalidRequest("a stream is read in at least one batch of at least one megabyte")
+        set_defaults(spark, STATE_SETTINGS)
         self.spark = spark
         self.records = open_records(spark, source)
         self.outputs = Outputs(spark, Outputs(spark, output).path(job))
         self._batches = batches
+        self._batch_bytes = batch_mb * 2**20
 
     def read(self, table: str) -> DataFrame:
         """The table's raw rows as a stream, with the declared schema.
@@ -51,7 +67,8 @@ class Feed:
         """
         stored = self.records.raw(table)
         folder = self._own_folder(table) or self._deliver(stored)
-        batch_bytes = FileSystem(self.spark, folder).size(folder) // self._batches + 1
+        share = FileSystem(self.spark, folder).size(folder) // self._batches + 1
+        batch_bytes = min(share, self._batch_bytes)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(folder)
 
@@ -67,7 +84,8 @@ class Feed:
         inbox = self.outputs.table("inbox")
         if inbox.exists():
             rows = store(rows.exceptAll(inbox.read()))
-        inbox.append(rows, rows_per_file=math.ceil(rows.count() / self._batches))
+        share = math.ceil(rows.count() / self._batches)
+        inbox.append(rows, rows_per_file=min(share, _MAX_ROWS_PER_FILE))
         return f"{inbox.path}/{{{','.join(inbox.head().folders)}}}"
 
     def each_batch(
@@ -128,13 +146,14 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def remember(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Add the batch to the rows seen so far, and return them all; ``is_new`` marks the batch's."""
-    if seen.has_batch(batch_id):
-        _discard(batch)
-    else:
-        seen.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-    return seen.read().withColumn("is_new", F.col("batch_id") == batch_id).drop("batch_id")
+def hash_bucket(column: str) -> Column:
+    """A partition for stored rows that batches look up by this column."""
+    return F.pmod(F.xxhash64(column), _HASH_BUCKETS)
+
+
+def period_of(day: Column | str) -> Column:
+    """A partition of a quarter of a year, for stored rows that batches look up by their day."""
+    return F.floor(F.unix_date(day) / _DAYS_PER_PERIOD)
 
 
 def _discard(batch: DataFrame) -> None:

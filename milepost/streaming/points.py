@@ -8,7 +8,7 @@ from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
 from milepost.sources.scratch import store
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, first_deliveries
+from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed, first_deliveries
 
 
 def stream_direct_awards(
@@ -16,10 +16,11 @@ def stream_direct_awards(
     source: Source,
     output: Location = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Award direct points as passing grades are posted, each class in its own term, each once."""
-    feed = Feed(spark, source, output, "stream_direct_awards", batches)
+    feed = Feed(spark, source, output, "stream_direct_awards", batches, batch_mb)
     records = feed.records
     classes = staging.classes(feed.read("class_enrollments"), records.calendar.terms)
     points = completions.direct_points(
@@ -33,14 +34,18 @@ def stream_direct_awards(
 
 
 def stream_award_file_ingest(
-    spark: SparkSession, source: Source, output: Location = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Check point-file lines as they arrive, and keep a register of the files fit to load.
 
     Good lines are added to ``staged_points`` and bad ones to ``quarantine``. A file's lines may
     span batches, so a late bad line turns an accepted file into a refused one.
     """
-    feed = Feed(spark, source, output, "stream_award_file_ingest", batches)
+    feed = Feed(spark, source, output, "stream_award_file_ingest", batches, batch_mb)
     register = feed.outputs.keyed_table("file_register", "file_id")
     register.create_if_missing(
         "file_id bigint, status string, data_lines bigint, bad_lines bigint,"

@@ -15,32 +15,48 @@ from milepost.sources.outputs import Location
 from milepost.sources.records import Source
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import KeyedTable
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, first_deliveries, remember
+from milepost.streaming.feeds import (
+    DEFAULT_BATCH_MB,
+    DEFAULT_BATCHES,
+    Feed,
+    first_deliveries,
+    hash_bucket,
+    period_of,
+)
 
 _ROSTER_STATES = {"enrolled": ADD, "dropped": DROP, "withdrawn": WITHDRAW}
 _SESSION_COUNTS = ("entries", "adds", "drops")
+_ENTRIES_PER_TILE = 1_000
 
 
 def stream_registration_dates(
-    spark: SparkSession, source: Source, output: Location = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep the latest add of each student and section, with the record that it came from."""
-    feed = Feed(spark, source, output, "stream_registration_dates", batches)
+    feed = Feed(spark, source, output, "stream_registration_dates", batches, batch_mb)
     latest = last_entries(staging.log(feed.read("class_log"), [ADD]))
     dates = latest.select(*SEAT, F.col("log_day").alias("reg_date"), "log_id")
     return feed.upsert(dates, "registration_dates", *SEAT)
 
 
 def stream_roster_state(
-    spark: SparkSession, source: Source, output: Location = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep each section's numbers of enrolled, dropped and withdrawn students.
 
     A batch moves the students whose last entry it changes from their old state to their new one,
     so a large section is never counted again.
     """
-    feed = Feed(spark, source, output, "stream_roster_state", batches)
-    seats = feed.outputs.keyed_table("seats", *SEAT)
+    feed = Feed(spark, source, output, "stream_roster_state", batches, batch_mb)
+    seats = feed.outputs.keyed_table("seats", *SEAT, partition=hash_bucket("ref_num"))
     rosters = feed.outputs.keyed_table("rosters", "ref_num")
     seats.create_if_missing(
         "stdnt_id string, ref_num string, log_day date, log_id bigint, action string"
@@ -88,10 +104,11 @@ def stream_daily_log_counts(
     source: Source,
     output: Location = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
     backdated_days: int = 7,
 ) -> DataFrame:
     """Count the distinct records per UTC day and action, and those backdated or undated."""
-    feed = Feed(spark, source, output, "stream_daily_log_counts", batches)
+    feed = Feed(spark, source, output, "stream_daily_log_counts", batches, batch_mb)
     key, action = ["logged_day", "action"], F.col("action")
     table = feed.outputs.keyed_table("daily_counts", *key)
     table.create_if_missing(
@@ -128,35 +145,46 @@ def _slot(timestamp: str, span: int) -> Column:
     return micros - F.pmod(micros, F.lit(span))
 
 
+def _each_day(first: str, last: str, margin: int = 0) -> Column:
+    """A row for each UTC ``day`` from one timestamp to another, widened by some microseconds."""
+    ends = F.unix_micros(first) - margin, F.unix_micros(last) + margin
+    return F.explode(F.sequence(*(utc_day(F.timestamp_micros(end)) for end in ends))).alias("day")
+
+
 def stream_registration_sessions(
     spark: SparkSession,
     source: Source,
     output: Location = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
     pause_minutes: int = 30,
 ) -> DataFrame:
     """Group each student's distinct entries into visits, which a longer pause than this ends.
 
     Spark's session windows would need a watermark, and sort all of a busy account's entries in
     one task. Instead, entries are summed per stretch of one pause, within which they always share
-    a visit, and those pieces are merged with the student's stored visits.
+    a visit, and those pieces are merged with the student's stored visits of the days around them.
+    So that they can be found by day, ``sessions`` holds a visit once for each day that it touches.
     """
-    feed = Feed(spark, source, output, "stream_registration_sessions", batches)
+    feed = Feed(spark, source, output, "stream_registration_sessions", batches, batch_mb)
     pause = _micros(timedelta(minutes=pause_minutes))
-    sessions = feed.outputs.keyed_table("sessions", "stdnt_id", "session_start")
+    key = ["stdnt_id", "day", "session_start"]
+    sessions = feed.outputs.keyed_table("sessions", *key, partition=period_of("day"))
     sessions.create_if_missing(
         "stdnt_id string, session_start timestamp, session_end timestamp,"
-        " entries bigint, adds bigint, drops bigint"
+        " entries bigint, adds bigint, drops bigint, day date"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         pieces = feed.land(_visit_pieces(batch, pause))
-        stored = sessions.read(matching=pieces.select("stdnt_id").distinct())
-        sessions.merge(_session_changes(stored, pieces, pause), batch_id)
+        nearby = pieces.select("stdnt_id", _each_day("session_start", "session_end", pause))
+        stored = sessions.read(matching=nearby.distinct()).drop("day").distinct()
+        changes = _session_changes(stored, pieces, pause)
+        sessions.merge(changes.select("*", _each_day("session_start", "session_end")), batch_id)
 
     entries = staging.log(feed.read("class_log")).drop("ref_num", "log_day")
     feed.each_batch(first_deliveries(entries), apply, sessions)
-    return sessions.read()
+    return sessions.read().where(F.col("day") == utc_day("session_start")).drop("day")
 
 
 def _visit_pieces(entries: DataFrame, pause: int) -> DataFrame:
@@ -203,30 +231,39 @@ def stream_quick_drops(
     source: Source,
     output: Location = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
     within_hours: int = 336,
 ) -> DataFrame:
     """Raise one alert per add and drop of the same seat where the drop follows within the limit.
 
     A pair is raised in the batch that brings its second entry, whichever of the two that is. Only
-    stored entries from around the batch's own times are read.
+    stored entries from around the times of the batch's own entries are read. Entries are stored by
+    stretches as long as the limit, so another limit needs another output.
     """
-    feed = Feed(spark, source, output, "stream_quick_drops", batches)
+    feed = Feed(spark, source, output, "stream_quick_drops", batches, batch_mb)
     limit = _micros(timedelta(hours=within_hours))
-    seen, alerts = feed.outputs.table("entries_seen"), feed.outputs.table("alerts")
+    period = period_of(utc_day(F.timestamp_micros("slot")))
+    seen = feed.outputs.keyed_table("entries", *SEAT, "slot", "log_id", partition=period)
+    alerts = feed.outputs.table("alerts")
     alerts.create_if_missing(
         "add_log_id bigint, drop_log_id bigint, stdnt_id string, ref_num string,"
         " added_at timestamp, dropped_at timestamp"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        entries = remember(seen, batch, batch_id)
-        at = F.unix_micros("logged_at")
-        span = entries.where("is_new").agg(F.min(at) - limit, F.max(at) + limit).first()
-        nearby = F.col("logged_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
-        alerts.append(_new_quick_drops(entries.where(nearby), limit), batch_id)
-
-    entries = staging.log(feed.read("class_log"), [ADD, DROP]).drop("log_day")
-    feed.each_batch(first_deliveries(entries), apply, alerts)
+        new = feed.land(batch)
+        slots = F.array(F.col("slot") - limit, "slot", F.col("slot") + limit)
+        nearby = new.select(*SEAT, F.explode(slots).alias("slot")).distinct()
+        old = seen.read(matching=nearby).withColumn("is_new", F.lit(False))
+        entries = materialize(new.withColumn("is_new", F.lit(True)).unionByName(old))
+        # The entries go last: until they are written, a repeated batch finds the same old ones.
+        alerts.append(_new_quick_drops(entries, limit), batch_id)
+        seen.merge(new, batch_id)
+
+    logged = staging.log(feed.read("class_log"), [ADD, DROP]).drop("log_day")
+    slotted = first_deliveries(logged).withColumn("slot", _slot("logged_at", limit))
+    seen.create_if_missing(slotted.schema)
+    feed.each_batch(slotted, apply, seen)
     return alerts.read()
 
 
@@ -235,17 +272,41 @@ def _new_quick_drops(entries: DataFrame, limit: int) -> DataFrame:
 
     The join is also keyed by stretches of time as long as the limit. A drop can only belong to an
     add of its own stretch or the one before, so a busy seat's history is never paired as a whole.
+    Within a stretch, adds and drops are dealt into tiles, and each pair of tiles is a join key.
     """
+    is_add, slot = F.col("action") == ADD, F.col("slot")
+    slots = F.when(is_add, F.array(slot)).otherwise(F.array(slot - limit, slot))
+    stretch, slotted = [*SEAT, "slot"], entries.withColumn("slot", F.explode(slots))
+    tiles = materialize(
+        slotted.groupBy(*stretch)
+        .agg(
+            F.ceil(F.count_if(is_add) / _ENTRIES_PER_TILE).alias("add_tiles"),
+            F.ceil(F.count_if(~is_add) / _ENTRIES_PER_TILE).alias("drop_tiles"),
+        )
+        .where("add_tiles > 0 AND drop_tiles > 0")
+    )
+    key = [*stretch, "add_tile", "drop_tile"]
+    # A fixed number of tasks, since Spark would size them by their input and not by their pairs.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(action: str, own: str, other: str, moment: str) -> DataFrame:
+        return (
+            slotted.where(F.col("action") == action)
+            .join(tiles, stretch)
+            .selectExpr(
+                *stretch,
+                f"pmod(xxhash64(log_id), {own}_tiles) AS {own}_tile",
+                f"explode(sequence(0, {other}_tiles - 1)) AS {other}_tile",
+                f"log_id AS {own}_log_id",
+                f"logged_at AS {moment}",
+                f"is_new AS new_{own}",
+            )
+            .repartition(tasks, *key)
+        )
 
-    def side(action: str, *names: str) -> DataFrame:
-        columns = ["log_id", "logged_at", "is_new", *SEAT, _slot("logged_at", limit)]
-        return entries.where(F.col("action") == action).select(*columns).toDF(*names, *SEAT, "slot")
-
-    adds = side(ADD, "add_log_id", "added_at", "new_add")
-    drops = side(DROP, "drop_log_id", "dropped_at", "new_drop")
-    drops = drops.withColumn("slot", F.explode(F.array(F.col("slot") - limit, "slot")))
+    adds, drops = side(ADD, "add", "drop", "added_at"), side(DROP, "drop", "add", "dropped_at")
     delay = F.unix_micros("dropped_at") - F.unix_micros("added_at")
     pairs_up = delay.between(1, limit) & (F.col("new_add") | F.col("new_drop"))
-    return join_on(adds, drops, [*SEAT, "slot"], pairs_up).select(
+    return join_on(adds, drops, key, pairs_up).select(
         "add_log_id", "drop_log_id", *SEAT, "added_at", "dropped_at"
     )

@@ -13,14 +13,19 @@ from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.streaming.feeds import DEFAULT_BATCHES, Feed, remember
+from milepost.sources.scratch import store
+from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed, hash_bucket
 
 
 def stream_latest_scores(
-    spark: SparkSession, source: Source, output: Location = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: Location = None,
+    batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
 ) -> DataFrame:
     """Keep each student's current score and band per skill, their first test day and their best."""
-    feed = Feed(spark, source, output, "stream_latest_scores", batches)
+    feed = Feed(spark, source, output, "stream_latest_scores", batches, batch_mb)
     standing = (
         scores.usable_scores(staging.tests(feed.read("subtests")))
         .groupBy(*STUDENT_SKILL)
@@ -41,26 +46,31 @@ def stream_level_awards(
     source: Source,
     output: Location = None,
     batches: int = DEFAULT_BATCHES,
+    batch_mb: int = DEFAULT_BATCH_MB,
     run_term: str = DEFAULT_RUN_TERM,
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Keep the term's English and basic-education awards in step with the scores seen so far.
 
-    What no score can change is worked out once. Each batch is added to the scores seen, and its
-    students are recalculated from those; a point may be added, redated or withdrawn.
+    What no score can change is worked out once. Only the distinct scores of the term's students
+    are kept. Each batch's students are recalculated from theirs; a point may be added, redated or
+    withdrawn.
     """
-    feed = Feed(spark, source, output, f"stream_level_awards/{run_term}", batches)
-    basis = level_basis(AwardCalculation.of_term(spark, feed.records, run_term, policy))
-    seen = feed.outputs.table("scores_seen")
+    feed = Feed(spark, source, output, f"stream_level_awards/{run_term}", batches, batch_mb)
+    basis = level_basis(AwardCalculation.of_enrolled(spark, feed.records, run_term, policy))
+    tests = scored(staging.tests(feed.read("subtests"), SCORED_TEST_TYPES)).drop("entered_at")
+    seen = feed.outputs.keyed_table("scores", *tests.columns, partition=hash_bucket("stdnt_id"))
+    seen.create_if_missing(tests.schema)
     awards = feed.outputs.keyed_table("awards", *POINT)
     awards.create_if_missing(
         "stdnt_id string, program string, cip_cd string, lcp string, completion_date date"
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tests = remember(seen, batch, batch_id)
-        refresh_students(awards, basis, tests, tests.where("is_new"), batch_id)
+        new = feed.land(batch.distinct().join(basis.ranges, "stdnt_id", "left_semi"))
+        seen.merge(new, batch_id)
+        students = store(new.select("stdnt_id").distinct())
+        refresh_students(awards, basis, students, seen.read(matching=students), batch_id)
 
-    tests = scored(staging.tests(feed.read("subtests"), SCORED_TEST_TYPES)).drop("entered_at")
     feed.each_batch(tests, apply, awards)
     return awards.read()

@@ -4,8 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from milepost.plans.imports import award_file_import, award_file_upsert, import_line_check
+from milepost.plans.imports import (
+    award_file_import,
+    award_file_upsert,
+    import_line_check,
+    refused_file_losses,
+)
 from milepost.plans.loads import class_table_load, source_validation
+from milepost.plans.resends import award_file_resends
 from milepost.sources.outputs import Outputs
 from milepost.sources.point_files import read_point_files
 from tests.college import HEADER, NOON, College
@@ -39,11 +45,93 @@ def test_a_folder_of_files_loads_file_by_file(spark, tmp_path):
     )
     assert outputs.table("imported_points").read().count() == 2
     refused = outputs.table("refused_files").read()
-    assert rows(refused, "file_name", "first_bad_line", "first_verdict") == once(
-        ("bad.csv", 3, "point_too_long")
+    assert rows(refused, "file_path", "first_bad_line", "first_verdict") == once(
+        (f"file:{tmp_path}/in/bad.csv", 3, "point_too_long")
     )
 
 
+def test_equal_names_in_two_folders_load_and_unreadable_names_are_reported(spark, tmp_path):
+    write_file(tmp_path / "north é+/p 1%.csv", "S1,AHS,A,20171")
+    write_file(tmp_path / "south/p 1%.csv", "S2,AHS,A,20171")
+    write_file(tmp_path / "south/_late.csv", "S3,AHS,A,20171")
+    (tmp_path / "south/empty.csv").touch()
+    outputs = Outputs(spark)
+    loaded = award_file_import(spark, f"{tmp_path}/*/*.csv", outputs.location, delimited=True)
+    assert rows(loaded, "stdnt_id", "line_no") == once(("S1", 2), ("S2", 2))
+    assert rows(outputs.table("refused_files").read(), "file_path", "first_verdict") == once(
+        (f"file:{tmp_path}/south/_late.csv", "not_read")
+    )
+
+
+def test_changed_and_repaired_files_are_applied_and_unchanged_ones_are_not(spark, tmp_path):
+    def run():
+        table = award_file_upsert(spark, tmp_path / "in", tmp_path, delimited=True, batches=1)
+        return rows(table, "stdnt_id", "trm_yr_rptd", "times_sent")
+
+    write_file(tmp_path / "in/changed.csv", "S1,AHS,A,20161")
+    write_file(tmp_path / "in/repaired.csv", "S2,AHS,A,20161", "broken")
+    write_file(tmp_path / "in/same.csv", "S3,AHS,A,20161")
+    assert run() == once(("S1", "20161", 1), ("S3", "20161", 1))
+
+    write_file(tmp_path / "in/changed.csv", "S1,AHS,A,20171")
+    write_file(tmp_path / "in/repaired.csv", "S2,AHS,A,20161")
+    write_file(tmp_path / "in/same.csv", "S3,AHS,A,20161")
+    assert run() == once(("S1", "20171", 2), ("S2", "20161", 1), ("S3", "20161", 1))
+
+
+def test_a_lost_point_is_one_that_its_own_programme_got_no_other_way(spark, tmp_path):
+    college = College()
+    lost, no_points = ["S1,ABE-MA,A,20171", "S2,AHS,B,20171"], ["S1,AHS,Z,20171", "S1,AHS,,20171"]
+    college.point_file(1, *lost, *no_points, "S1,ESOL,A,20171", "S2,ABE-MA,B,20171", "broken")
+    college.point_file(2, "S2,ABE,B,20171")
+    college.reported_point("S1", "20171", "ESOL", "A")
+    assert rows(refused_file_losses(spark, college.write(tmp_path))) == once((1, 8, 1, 2))
+
+
+def test_deliveries_are_compared_in_order_of_arrival_however_they_are_batched(
+    spark, tmp_path, stop_before
+):
+    def run(*files):
+        college = College()
+        for file_id, day, *lines in files:
+            college.point_file(file_id, *lines, at=NOON + timedelta(days=day))
+        return rows(award_file_resends(spark, college.write(tmp_path / "in"), tmp_path / "out"))
+
+    a, b, c = (f"S1,AHS,{point},20171" for point in "ABC")
+    target = Outputs(spark, tmp_path / "out").table("resent_points")
+    assert run((9, 0, a, a, b), (2, 5, b, c)) == once(
+        (9, 1, "changed", 3, 2, 0, 0), (2, 2, "changed", 2, 1, 1, 1)
+    )
+    stop_before("deliveries", 3)
+    with pytest.raises(OSError, match="made-up stop"):
+        run((3, 1), (4, 2, c, b), (5, 3, a, "broken"))
+    assert run((6, 6, c, c)) == once(
+        (9, 1, "changed", 3, 2, 0, 0),
+        (3, 2, "changed", 0, 0, 2, 0),
+        (4, 3, "changed", 2, 2, 0, 0),
+        (5, 4, "refused", 0, None, None, None),
+        (2, 5, "unchanged", 2, 0, 0, 2),
+        (6, 6, "changed", 2, 0, 1, 1),
+    )
+    assert rows(target.read(), "comp_point_id") == {("C",): 2}
+
+
+def test_new_contents_at_the_fixed_path_are_a_new_delivery(spark, tmp_path):
+    path, target = tmp_path / "in/points.csv", Outputs(spark, tmp_path).table("resent_points")
+
+    def send(*lines):
+        write_file(path, *lines)
+        register = award_file_resends(spark, path, tmp_path, delimited=True).sort("delivery_no")
+        return [row.status for row in register.collect()], target.read().count()
+
+    assert send("S1,AHS,A,20171") == (["changed"], 1)
+    version = target.head().version
+    assert send("S1,AHS,A,20171") == (["changed"], 1)
+    assert target.head().version == version
+    assert send("broken") == (["changed", "refused"], 0)
+    assert send("S1,AHS,A,20171") == (["changed", "refused", "unchanged"], 1)
+
+
 def test_bad_lines_are_set_aside_with_their_raw_text(spark, tmp_path):
     college = College()
     college.point_file(1, "S1,AHS,A,20171", '"S1,AHS,A,20171', HEADER)

@@ -1,13 +1,10 @@
 """Opening the source tables, and the calendar."""
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest, SchemaMismatch
-from milepost.sources.database import load_table
-from milepost.sources.records import DatabaseRecords, FolderRecords, FrameRecords, open_records
+from milepost.sources.records import FolderRecords, FrameRecords, open_records
 from milepost.sources.schemas import SCHEMAS
 from tests.college import College
 
@@ -32,31 +29,6 @@ def test_other_widths_cases_and_extra_columns_are_brought_to_the_declared_schema
     assert ranges.schema.simpleString() == SCHEMAS["form_ranges"].simpleString()
 
 
-def test_a_database_table_is_read_with_its_own_name_and_options(spark, records):
-    asked = []
-
-    def load(**options):
-        asked.append(options)
-        return records.raw("class_log")
-
-    # The URL and user are made up; the reader is a stand-in, so nothing connects.
-    session = SimpleNamespace(read=SimpleNamespace(load=load))
-    per_table = {"class_log": {"dbtable": "registrar.log", "numPartitions": "64"}}
-    DatabaseRecords(session, "jdbc:example", {"user": "reader"}, per_table).log()
-    shared = {"format": "jdbc", "url": "jdbc:example", "fetchsize": "10000", "user": "reader"}
-    assert asked == [{**shared, **per_table["class_log"]}]
-    assert isinstance(open_records(spark, "jdbc:example"), DatabaseRecords)
-
-
-def test_a_database_load_truncates_rather_than_drops_its_table():
-    asked = []
-    stand_in = SimpleNamespace(write=SimpleNamespace(save=lambda **options: asked.append(options)))
-    load_table(stand_in, "jdbc:example", "points")
-    load_table(stand_in, "jdbc:example", "points", append=True, options={"batchsize": "5"})
-    chosen = [(options["mode"], options["truncate"], options["batchsize"]) for options in asked]
-    assert chosen == [("overwrite", "true", "10000"), ("append", "true", "5")]
-
-
 def test_filters_on_padded_text_and_column_choices_reach_the_scan(records, capsys):
     records.classes(["20171"], active_only=True).select("stdnt_id").explain("formatted")
     plan = capsys.readouterr().out

@@ -1,6 +1,8 @@
 """The state build, and the term run around it."""
 
+from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -28,7 +30,41 @@ def small_college():
     for graded in (("20161101", "F"), ("20161201", "P")):
         college.add("class_enrollments", BEN, "TRADE", "20171", "77", "20161130", *graded, "A")
     college.add("class_enrollments", CAL, "ENG1", "20171", "78", "", "", "", "D")
-    college.point_file(1, f"{BEN},AHS,A,20171", f"{CAL},AHS,B,20171", f"{ANN},AHS,A,20163")
+    college.point_file(1, f"{BEN},AHS,A,20171", f"{CAL},ABE-MA,B,20171", f"{ANN},AHS,A,20163")
+    college.point_file(2, f"{BEN},ESOL,C,20171", f"{BEN},L9,C,20171")
+    college.rows["student_profiles"] += [
+        (1, ANN, "20161", "19900101", "F", "O"),
+        (4, ANN, "20161", "19900102", "F", "A"),
+        (2, ANN, "20171", "19900102", "F ", "I"),
+        (3, ANN, "20172", "19900102", "F", "O"),
+        (5, BEN, "20162", "19900231", "m", "I"),
+        (6, BEN, "20164", "19800101", "M", "O"),
+    ]
+    college.rows["acceleration_credits"] += [
+        *[(1, ANN, "ART", "EXAM", Decimal(3), "20160822")] * 2,
+        (2, ANN, "ART", "EXAM", Decimal(-1), "20170108"),
+        (3, ANN, "ART", "EXAM", Decimal(9), "20170109"),
+        (4, ANN, "ART", "EXAM", Decimal(9), "20160821"),
+        (5, BEN, "ART", "WORK", Decimal(2), "20161001"),
+        (6, BEN, "ART", "WORK", Decimal(-2), "20161002"),
+    ]
+    college.rows["certifications"] += [
+        (1, BEN, "20171", "WELD", "F", "Y"),
+        *[(2, BEN, "20171", "WELD", "P", "Y")] * 2,
+        (3, BEN, "20171", "DESK", "P", "N"),
+        (4, ANN, "20163", "CARE", "P", "Y"),
+        (5, ANN, "20171", "CARE", "P", "Y"),
+    ]
+    college.rows["financial_aid"] += [
+        *[(1, ANN, "20163", "CARE", Decimal(100))] * 2,
+        (2, ANN, "20163", "CARE", Decimal(-30)),
+        (3, ANN, "20163", "MERIT", Decimal(5)),
+        (4, BEN, "20161", "CARE", Decimal(20)),
+        (5, BEN, "20171", "CARE", Decimal(20)),
+        (6, CAL, "20171", "CARE", Decimal(50)),
+        (7, CAL, "20171", "CARE", Decimal(-50)),
+        (8, CAL, "20174", "CARE", Decimal(50)),
+    ]
     return college
 
 
@@ -52,33 +88,66 @@ def test_an_end_of_term_build_then_a_beginning_of_term_build(spark, source, tmp_
 
     built = state_build.state_build_second_half(spark, source, tmp_path)
     assert of_type(built, 1, "stdnt_id", "student_type", "from_date", "to_date") == once(
-        (ANN, "continuing", BEGIN, END), (BEN, "returning", BEGIN, END)
+        (ANN, "continuing", BEGIN, END),
+        (BEN, "returning", BEGIN, END),
+        (CAL, "not_enrolled", BEGIN, END),
+    )
+    assert of_type(built, 1, "stdnt_id", "birth_date", "sex", "residency") == once(
+        (ANN, date(1990, 1, 2), "F", "I"), (BEN, None, "X", "I"), (CAL, None, "X", "X")
     )
     assert of_type(built, 2, "stdnt_id", "level") == once((ANN, "C"), (BEN, "X"))
-    assert of_type(built, 3, "stdnt_id", "ics_num", "classes") == once((BEN, "12101", 1))
-    assert of_type(built, 4, "stdnt_id", "program") == once((ANN, "ESOL"), (BEN, "OTHER"))
-    assert of_type(built, 5, "stdnt_id", "lcp") == once((ANN, "Z"), (BEN, "A"), (CAL, "B"))
-    assert of_type(built, 7, "stdnt_id", "classes") == once((BEN, 1))
-    assert of_type(built, 9, "stdnt_id", "program", "lcp") == once((BEN, "L9", "A"))
+    assert of_type(built, 3, "stdnt_id", "method", "hours", "entries") == once((ANN, "EXAM", 2, 2))
+    assert of_type(built, 4, "stdnt_id", "program", "cip_cd") == once(
+        (ANN, "ESOL", "1532010300"), (BEN, "OTHER", None)
+    )
+    assert of_type(built, 5, "stdnt_id", "cip_cd", "lcp") == once(
+        (ANN, "1532010300", "Z"),
+        (BEN, "1532010300", "C"),
+        (BEN, "1532010202", "A"),
+        (CAL, "1532010200", "B"),
+    )
+    assert of_type(built, 7, "cert_cd", "result", "entries") == once(
+        ("WELD", "F", 1), ("WELD", "P", 1), ("DESK", "P", 1), ("CARE", "P", 1)
+    )
+    assert of_type(built, 9, "stdnt_id", "cert_cd", "lcp") == once((BEN, "WELD", None))
     errors = outputs.table(state_build.ERRORS).read()
-    assert rows(errors, "stdnt_id", "rule_name") == once((CAL, "point_without_class"))
+    assert rows(errors, "stdnt_id", "rule_name", "records") == once(
+        (ANN, "added_after_term", 1), (BEN, "duplicate_point", 2), (CAL, "point_without_class", 1)
+    )
 
     history = state_build.state_build_second_half(spark, source, tmp_path, run_kind="B", mode="8 ")
-    assert rows(history, "record_type") == {(6,): 2, (4,): 2, (8,): 5, (1,): 5}
+    assert rows(history, "record_type") == {(6,): 2, (4,): 2, (8,): 4, (1,): 3}
+    assert of_type(history, 8, "stdnt_id", "amount") == once((ANN, 70), (ANN, 5), *[(BEN, 20)] * 2)
     assert of_type(history, 6, "grade") == {(None,): 2}
     assert rows(outputs.table(state_build.AREAS["E"]).read()) == rows(built)
     assert not outputs.table(state_build.AREAS["B"]).exists()
 
 
-def test_student_records_are_built_for_every_term_at_once(spark, source):
+def test_student_records_are_built_for_every_term_with_aid(spark, source):
     built = state_build.state_build_per_term(spark, source)
-    assert rows(built, "stdnt_id", "term", "state_code", "student_type", "classes") == once(
-        (ANN, "20163", 116, "new", 1),
-        (ANN, "20171", 216, "continuing", 2),
-        (BEN, "20151", 214, "new", 1),
-        (BEN, "20171", 216, "returning", 1),
-        (CAL, "20171", 216, "not_enrolled", 0),
+    assert rows(built, "stdnt_id", "state_code", "student_type", "classes", "residency") == once(
+        (ANN, 116, "new", 1, "A"),
+        (BEN, 215, "not_enrolled", 0, "X"),
+        (BEN, 216, "returning", 1, "I"),
+    )
+
+
+def test_term_parameters_and_the_schedule(spark, source):
+    assert rows(state_build.state_term_parameters(spark, source)) == once(
+        ("20151", 1, 214, "20152", date(2014, 8, 22), date(2014, 12, 9), date(2015, 1, 9)),
+        ("20163", 2, 116, "20171", date(2016, 5, 8), date(2016, 8, 4), BEGIN),
+        ("20171", 3, 216, "20172", BEGIN, END, date(2017, 1, 9)),
     )
+    steps = defaultdict(list)
+    for row in state_build.state_build_schedule(spark, source).sort("step_no").collect():
+        steps[row.run_kind, row.build_mode].append((row.record_type, row.term))
+    per_term = [(1, "20151"), (1, "20163"), (1, "20171")]
+    assert steps == {
+        ("B", "35"): [(kind, "20171") for kind in (6, 4, 1, 2)],
+        ("E", "35"): [(kind, "20171") for kind in (6, 4, 9, 7, 3, 5, 1, 2)],
+        ("B", "8"): [(kind, "20171") for kind in (6, 4, 8)] + per_term,
+        ("E", "8"): [(kind, "20171") for kind in (6, 4, 9, 7, 3, 5, 8)] + per_term,
+    }
 
 
 def test_each_edit_rule_finds_its_records(spark, tmp_path):
@@ -135,6 +204,9 @@ def test_a_term_run_stops_at_a_failed_stage_and_leaves_no_old_points(spark, sour
 
     assert rows(run(source)) == once((BEN, "LE", "1532010301", "A", "20171", "Z", "8500"))
     assert (calls, outcome()) == ([request, 1], ("second_half", "done", 1))
+    start_terms = outputs.table("start_terms").read()
+    assert rows(start_terms) == once((ANN, "ESOL", "20171"), (BEN, "ESOL", "20171"))
+    assert outputs.table("designations").exists()
 
     with pytest.raises(ZeroDivisionError):
         run(source, first_half=lambda *stage: 1 / 0)

@@ -1,11 +1,14 @@
 """Streams resume after a stop, and take in late, repeated and out-of-order records."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from milepost.session import STATE_SETTINGS
 from milepost.sources.outputs import Outputs
+from milepost.sources.tables import Table
 from milepost.streaming import points, registration, scores
 from tests.college import HEADER, NOON, College
 from tests.results import once, rows
@@ -103,7 +106,7 @@ def test_a_drop_that_arrives_before_its_add_raises_one_alert(spark, tmp_path, st
     assert rows(feed.run(), "add_log_id", "drop_log_id") == once((add[0], drop[0]))
 
 
-def test_a_later_score_withdraws_an_award(spark, tmp_path):
+def test_a_later_score_withdraws_an_award(spark, tmp_path, stop_before):
     feed = Deliveries(spark, tmp_path, "subtests", scores.stream_level_awards)
     feed.college.subject_course("MATH1", "MA", "1")
     for student in ("ann", "ben"):
@@ -113,10 +116,16 @@ def test_a_later_score_withdraws_an_award(spark, tmp_path):
     assert rows(feed.run(), "stdnt_id", "lcp") == once(("ann", "A"), ("ben", "A"))
 
     feed.college.sits("ann", "MA", 20161201, 1.8)
+    feed.college.sits("ben", "MA", 20161101, 2.5)
+    feed.college.sits("not enrolled", "MA", 20161101, 2.5)
+    stop_before("awards", 3)
+    feed.run_into_stop()
     assert rows(feed.run(), "stdnt_id", "lcp") == once(("ben", "A"))
+    kept = Outputs(spark, tmp_path / "out/stream_level_awards/20171").table("scores").read()
+    assert set(rows(kept, "stdnt_id")) == {("ann",), ("ben",)}
 
 
-def test_a_grade_posted_again_earns_nothing_but_a_regrade_does(spark, tmp_path):
+def test_a_grade_posted_again_earns_nothing_but_a_regrade_does(spark, tmp_path, stop_after):
     feed = Deliveries(spark, tmp_path, "class_enrollments", points.stream_direct_awards)
     feed.college.direct_course("TRADE", "L9", "A")
     feed.college.passes("ann", "TRADE", on="")
@@ -124,6 +133,8 @@ def test_a_grade_posted_again_earns_nothing_but_a_regrade_does(spark, tmp_path):
 
     feed.college.passes("ann", "TRADE", on="")
     feed.college.passes("ann", "TRADE", on="20161201")
+    stop_after("awards", 3)
+    feed.run_into_stop()
     assert rows(feed.run(), "completion_date") == once((None,), (date(2016, 12, 1),))
 
 
@@ -140,3 +151,93 @@ def test_a_late_bad_line_refuses_an_accepted_file(spark, tmp_path, stop_before):
     outputs = Outputs(spark, tmp_path / "out" / "stream_award_file_ingest")
     assert rows(outputs.table("staged_points").read(), "line_no") == once((3,))
     assert rows(outputs.table("quarantine").read(), "line_no") == once((2,))
+
+
+def test_registration_dates_resume_and_keep_their_state_on_disk(spark, tmp_path, stop_before):
+    plain = spark.newSession()
+    for name in STATE_SETTINGS:
+        plain.conf.unset(name)
+    feed = Deliveries(plain, tmp_path, "class_log", registration.stream_registration_dates)
+    latest = feed.college.log("ann", "1", "A", 20160905)
+    feed.run()
+
+    feed.college.log("ann", "1", "A", 20160901)
+    other = feed.college.log("ben", "1", "A", 20160902)
+    stop_before("registration_dates", 3)
+    feed.run_into_stop()
+    assert rows(feed.run()) == once(
+        ("ann", "1", date(2016, 9, 5), latest[0]), ("ben", "1", date(2016, 9, 2), other[0])
+    )
+    offsets = tmp_path / "out/stream_registration_dates/checkpoint/offsets/0"
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+
+
+def test_latest_scores_resume_and_an_old_test_changes_only_the_past(spark, tmp_path, stop_before):
+    feed = Deliveries(spark, tmp_path, "subtests", scores.stream_latest_scores)
+    feed.college.sits("ann", "R", 20161101, 185)
+    feed.run()
+
+    feed.college.sits("ann", "R", 20160101, 200)
+    stop_before("latest_scores", 3)
+    feed.run_into_stop()
+    assert rows(feed.run()) == once(("ann", "R", date(2016, 11, 1), 185, 1, date(2016, 1, 1), 200))
+
+
+def test_a_backlog_is_cut_at_the_byte_limit(spark, tmp_path):
+    college, rng = College(), random.Random(0)
+    for file_id in range(3):
+        college.point_file(file_id, rng.randbytes(600_000).hex())
+        source = college.write(tmp_path / "in", followed="import_lines")
+    points.stream_award_file_ingest(spark, source, tmp_path, batches=1, batch_mb=1)
+    assert Outputs(spark, tmp_path / "stream_award_file_ingest").table("quarantine").has_batch(2)
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (registration.stream_roster_state, "seats"),
+        (registration.stream_registration_sessions, "sessions"),
+        (registration.stream_quick_drops, "entries"),
+    ],
+)
+def test_a_small_batch_opens_little_of_the_history(spark, tmp_path, monkeypatch, job, table):
+    feed = Deliveries(spark, tmp_path, "class_log", job)
+    for month in range(48):
+        feed.college.log("desk", f"section {month}", "A", 20160901, at(hours=730 * month))
+    feed.run()
+
+    shares, scan = [], Table._scan
+
+    def watched(stored, folders, schema):
+        if stored.path.endswith(table):
+            shares.append(len(folders) / len(stored.head().folders))
+        return scan(stored, folders, schema)
+
+    monkeypatch.setattr(Table, "_scan", watched)
+    for month in (0, 47):
+        feed.college.log("desk", f"section {month}", "D", 20160902, at(1, hours=730 * month))
+    assert feed.run().count() == (2 if table == "entries" else 48)
+    assert 0 < shares[0] <= 0.25
+
+
+def test_a_visit_that_lasts_for_days_grows_at_either_end(spark, tmp_path):
+    feed = Deliveries(spark, tmp_path, "class_log", registration.stream_registration_sessions)
+    for half_hour in (*range(200), *range(201, 400)):
+        feed.college.log("desk", "1", "G", None, at(30 * half_hour))
+    assert feed.run().count() == 2
+
+    for half_hour in (-1, 200):
+        feed.college.log("desk", "1", "A", None, at(30 * half_hour))
+    feed.run()
+    feed.college.log("desk", "1", "D", None, at(30 * 400))
+    start, end = (at(30 * half_hour).replace(tzinfo=None) for half_hour in (-1, 400))
+    assert rows(feed.run()) == once(("desk", start, end, 402, 2, 1))
+
+
+def test_a_busy_seat_is_paired_in_tiles_without_loss(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(registration, "_ENTRIES_PER_TILE", 4)
+    feed = Deliveries(spark, tmp_path, "class_log", registration.stream_quick_drops)
+    adds = [feed.college.log("desk", "1", "A", None, at(hours=10 * n))[0] for n in range(15)]
+    drops = [feed.college.log("desk", "1", "D", None, at(hours=10 * n))[0] for n in range(15, 33)]
+    pairs = ((add, drop) for add in adds for drop in drops)
+    assert rows(feed.run(), "add_log_id", "drop_log_id") == once(*pairs)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.errors import DuplicateKey, StorageError
+from milepost.sources.outputs import Outputs
 from milepost.sources.reports import Journal
 from milepost.sources.scratch import fresh_folder, shared_folder
 from milepost.sources.tables import CsvExport, KeyedTable, Table
@@ -78,6 +79,17 @@ def test_merges_insert_update_and_delete_and_survive_folding(spark, pairs, tmp_p
     assert rows(table.read(matching=pairs(("a", 0), ("b", 0)).select("key"))) == once(("a", 2))
 
 
+def test_a_partitioned_table_opens_and_folds_only_the_partitions_concerned(spark, pairs, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], partition=F.ascii("key"), max_changes=2)
+    table.merge(pairs(("a", 1), ("b", 1)))
+    untouched = table.read(matching=pairs(("b", 0)).select("key")).inputFiles()
+    for value in (2, 3):
+        table.merge(pairs(("a", value)))
+    assert rows(table.read()) == once(("a", 3), ("b", 1))
+    assert len(untouched) == 1 and len(table.read().inputFiles()) == 2
+    assert untouched[0] in table.read().inputFiles()
+
+
 def test_two_writers_cannot_make_the_same_commit(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.add(1, {"writer": "first"})
@@ -98,6 +110,12 @@ def test_scratch_files_go_to_the_folder_that_the_session_names(spark, tmp_path):
     assert Path(fresh_folder(session)).parent == tmp_path
 
 
+def test_a_cluster_keeps_unnamed_outputs_in_its_warehouse():
+    context = SimpleNamespace(master="yarn")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/lake"}, sparkContext=context)
+    assert Outputs(session).location.startswith("/lake/milepost/")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
