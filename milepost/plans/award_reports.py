@@ -9,7 +9,7 @@ from milepost.functions.scores import top_band
 from milepost.operators import gains
 from milepost.operators.class_windows import STRAND
 from milepost.operators.continuity import start_term
-from milepost.operators.held_points import POINT, claims
+from milepost.operators.held_points import POINT, can_block_english, claims
 from milepost.operators.joins import join_on
 from milepost.plans.calculation import AwardCalculation
 from milepost.rules import (
@@ -32,7 +32,7 @@ def award_reconciliation(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Mark each calculated or submitted point of the term as agreed, unclaimed or unsupported."""
-    run = AwardCalculation.of_term(spark, source, run_term, policy)
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
     computed = run.awards.select(*POINT, "completion_date", F.lit(False).alias("submitted"))
     submitted = (
         claims(run.records.reported_points(CIP_CODES.values()))
@@ -63,7 +63,8 @@ def esol_anchor_impact(
 ) -> DataFrame:
     """Compare the English awards under the two places where a post-test range may open."""
     overall = replace(policy, esol_anchor=OVERALL_ANCHOR)
-    run = AwardCalculation.of_term(spark, source, run_term, overall, [ESOL])
+    run = AwardCalculation.of_enrolled(spark, source, run_term, overall, [ESOL])
+    run.share("windows", "score_days", "held_level_points")
 
     def dates(opening: str, name: str) -> DataFrame:
         awards = gains.level_awards(run.measure(post_from=opening), run.held_level_points)
@@ -89,7 +90,7 @@ def esol_start_rule_impact(
     """English students who count as new only because English has the stricter continuity rule.
 
     ``chained_start`` is their start term by the basic-education rule. ``lapsed_points`` counts the
-    English points claimed for them since then, which no longer block being claimed again.
+    English points claimed since then that would block a new award under that rule, and now do not.
     """
     run = AwardCalculation.of_term(spark, source, run_term, programs=[ESOL])
     this_term = F.lit(run_term)
@@ -98,7 +99,8 @@ def esol_start_rule_impact(
         start_term(this_term).alias("start_term"),
         start_term(this_term, rule_of=ABE).alias("chained_start"),
     ).where(F.col("chained_start") < F.col("start_term"))
-    claimed = claims(run.records.reported_points([CIP_CODES[ESOL]])).where(F.col("term") < run_term)
+    reported = run.records.reported_points([CIP_CODES[ESOL]])
+    claimed = claims(reported).where(can_block_english() & (F.col("term") < run_term))
     last_claims = claimed.groupBy("stdnt_id", "lcp").agg(F.max("term").alias("term"))
     since_start = F.col("term") >= F.col("chained_start")
     return (
@@ -115,7 +117,8 @@ def course_award_outcomes(
     policy: AwardPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Name the first hurdle at which each class of the term failed to earn a point, if any."""
-    run = AwardCalculation.of_term(spark, source, run_term, policy)
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
+    run.share("windows")
     measured, held = run.together(lambda: materialize(run.measure()), lambda: run.held_level_points)
     won = (
         gains.level_awards(measured, held)
@@ -151,7 +154,7 @@ def level_completion_rates(
 
     A student's entry band is that of their first class of the term, or -1 if it has none.
     """
-    run = AwardCalculation.of_term(spark, source, run_term, policy)
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
     measured, held = run.together(lambda: materialize(run.measure()), lambda: run.held_level_points)
     entry_band = F.coalesce(F.min_by("band", "seq"), F.lit(-1))
     students = measured.groupBy(*STRAND).agg(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from milepost.functions.scores import top_band
 from milepost.operators import scores
 from milepost.operators.class_windows import oldest_pretest
-from milepost.operators.joins import as_of_join
+from milepost.operators.joins import as_of_join, join_on
 from milepost.operators.scores import SCORED_TEST_TYPES, STUDENT_SKILL
-from milepost.plans.calculation import read_enrollments
+from milepost.operators.skills import ENGLISH_SKILLS, skill_scores
+from milepost.plans.calculation import AwardCalculation, read_enrollments
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, ESOL, READING, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
@@ -74,27 +75,35 @@ def retests_due(
 ) -> DataFrame:
     """The term's students who need a new test to register for their strand when the next begins.
 
-    Without a recent pretest their next class cannot earn a point. ``test_date`` is their latest
-    test by that day, and null if they have none. English students are placed on reading.
+    Without a recent pretest their next class cannot earn a point. An English pretest counts only in
+    the student's designated ``skill`` of the run term. A student without a designation can yet be
+    given either, so their ``skill`` is null and a test of either will do. ``test_date`` is the
+    latest such test by the next term's first day, and null if there is none.
     """
-    records = open_records(spark, source)
-    reopens = records.calendar.runnable(run_term).next_begin_date
+    run = AwardCalculation.of_enrolled(spark, source, run_term, policy)
+    reopens = run.records.calendar[run_term].next_begin_date
+    skill = F.when(F.col("strand") == ESOL, F.col("designation")).otherwise(F.col("strand"))
     students = (
-        read_enrollments(records, terms=[run_term])
-        .dropna(subset="strand")
-        .select("stdnt_id", "strand", _placement_skill(), F.lit(reopens).alias("reg_date"))
+        run.enrollments.where((F.col("term") == run_term) & F.col("strand").isNotNull())
+        .select("stdnt_id", "strand")
         .distinct()
+        .join(run.designations, "stdnt_id", "left")
+        .select("stdnt_id", "strand", skill.alias("skill"), F.lit(reopens).alias("reg_date"))
     )
+    strand = F.when(F.col("skill").isin(*ENGLISH_SKILLS), ESOL).otherwise(F.col("skill"))
     latest = (
-        scores.usable_scores(records.tests(SCORED_TEST_TYPES))
+        skill_scores(run.tests)
         .where(F.col("test_date") <= reopens)
-        .groupBy(*STUDENT_SKILL)
+        .groupBy("stdnt_id", strand.alias("strand"), F.col("skill").alias("tested"))
         .agg(F.max("test_date").alias("test_date"))
     )
+    counts = F.isnull("skill") | (F.col("skill") == F.col("tested"))
     return (
-        students.join(latest, STUDENT_SKILL, "left")
+        join_on(students, latest, ["stdnt_id", "strand"], counts, "left")
+        .groupBy(*students.columns)
+        .agg(F.max("test_date").alias("test_date"))
         .where(F.isnull("test_date") | (F.col("test_date") < oldest_pretest(policy)))
-        .select("stdnt_id", "strand", "test_date")
+        .select("stdnt_id", "strand", "skill", "test_date")
     )
 
 

@@ -13,6 +13,7 @@ WITH steps AS (
 SELECT stdnt_id, start_term, chained_start,
        (SELECT count(DISTINCT lcp) FROM claims
         WHERE claims.stdnt_id = chained.stdnt_id AND cip_cd = '1532010300'
+          AND submission_type <> 'LE'
           AND term >= chained_start AND term < start_term) AS lapsed_points
 FROM chained
 JOIN continuous_start_terms USING (stdnt_id)
