@@ -1,10 +1,14 @@
 """Results of Spark and of plain SQL, in forms that can be compared."""
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs import JOBS
 from milepost.plain_sql import statement
 from milepost.rules import DEFAULT_RUN_TERM
 from milepost.sources.schemas import SCHEMAS
@@ -28,6 +32,22 @@ def once(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
+def started_jobs(
+    request: pytest.FixtureRequest, spark: SparkSession, source_of: Callable[[str], str]
+) -> Iterator[dict[str, Future]]:
+    """Start the jobs that a module's selected tests ``name``, since one leaves most cores idle."""
+
+    def run(name: str, source: str) -> tuple[list[str], Counter]:
+        frame = JOBS[name](spark, source)
+        return frame.columns, rows(frame)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(run, name, source_of(name)) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def sql_result(
     source: str, name: str, run_term: str = DEFAULT_RUN_TERM
 ) -> tuple[list[str], Counter]:

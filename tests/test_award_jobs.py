@@ -79,7 +79,7 @@ def term_by_term(source, run_terms):
     return awards
 
 
-def test_a_backfill_equals_running_its_terms_in_turn(spark, messy, tmp_path):
+def test_a_backfill_equals_running_its_terms_in_turn(spark, messy, tmp_path, stop_before):
     outputs = Outputs(spark, tmp_path)
     all_terms = sorted(row[0] for row in sql_rows(messy, "calendar"))[:-1]
     everything = term_by_term(messy, all_terms)
@@ -87,13 +87,17 @@ def test_a_backfill_equals_running_its_terms_in_turn(spark, messy, tmp_path):
 
     redone = ["20163", "20171"]
     recent = term_by_term(messy, redone)
+    stop_before("awards_by_term", 2)
+    with pytest.raises(OSError, match="made-up stop"):
+        award_backfill(spark, messy, tmp_path, *redone)
+    assert rows(outputs.table("awards_by_term").read()) == once(*everything)
     assert rows(award_backfill(spark, messy, tmp_path, *redone)) == once(*recent)
     assert exported(outputs, "backfill_export") == as_lines(recent)
     untouched = [row for row in everything if row[-1] not in redone]
     assert rows(outputs.table("awards_by_term").read()) == once(*untouched, *recent)
 
 
-def test_merging_a_term_into_the_ledger_twice_changes_nothing(spark, tmp_path):
+def test_merging_a_term_into_the_ledger_twice_changes_nothing(spark, tmp_path, stop_before):
     college = College()
     college.direct_course("TRADE", "L9", "A")
     for student in ("new", "known"):
@@ -108,6 +112,9 @@ def test_merging_a_term_into_the_ledger_twice_changes_nothing(spark, tmp_path):
         ("known", cip, "A", "20151", "20171", 2, day),
         ("idle", cip, "A", "20152", "20152", 1, None),
     )
+    stop_before("award_ledger", 2)
+    with pytest.raises(OSError, match="made-up stop"):
+        award_ledger_merge(spark, source, outputs.location)
     for counts in ([1, 1, 1], [0, 0, 3]):
         assert rows(award_ledger_merge(spark, source, outputs.location)) == expected
         report = outputs.report("ledger_merge").latest()

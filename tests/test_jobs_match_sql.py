@@ -1,27 +1,15 @@
 """Every job that plain SQL restates must return exactly the columns and rows of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from milepost.jobs import JOBS
 from milepost.plain_sql import has_statement
-from tests.results import rows, sql_result
+from tests.results import sql_result, started_jobs
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, messy):
-    """Start all selected jobs in the background, since one alone leaves most cores idle."""
-
-    def run(name):
-        frame = JOBS[name](spark, messy)
-        return frame.columns, rows(frame)
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in names}
-    pool.shutdown(cancel_futures=True)
+    yield from started_jobs(request, spark, lambda name: messy)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
