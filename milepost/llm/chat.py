@@ -1,11 +1,12 @@
 r"""Chat training examples: one for each assistant turn, with all earlier turns as its context.
 
 A turn is written ``<|im_start|>role\ntext<|im_end|>\n``. Inside roles and texts a backslash is
-doubled and ``<|`` becomes ``<\|``, and a line feed in a role becomes ``\n``. So no content can forge
-a marker, and ``parse_turns`` gives back exactly what went in.
+doubled and ``<|`` becomes ``<\|``, and a line feed in a role becomes ``\n``. So no content can
+forge a marker, and ``parse_turns`` gives back exactly what went in.
 
 An example is as long as its conversation so far. It is therefore returned in parts of a bounded
-number of turns, and no row or task ever holds a whole long conversation. Most examples are one part.
+number of turns, and no row or task ever holds a whole long conversation. Most examples are one
+part.
 """
 
 import re
@@ -48,12 +49,12 @@ def expand_examples(
     An example is the ``text`` of the rows with one ``conv_id`` and ``n_turns``, in order of
     ``part``. Its last part has ``loss_start`` and ``loss_end``, the code points of the reply, which
     alone is trainable; elsewhere they are null. ``is_whole`` marks an example that holds its entire
-    conversation. With ``keep_unanswered``, a conversation that does not end in a reply gets one more
-    example, with nothing to train on, so that every turn is in the output.
+    conversation. With ``keep_unanswered``, a conversation that does not end in a reply gets one
+    more example, with nothing to train on, so that every turn is in the output.
 
     Turns are ordered by number, nulls last, then by role and a hash of the text. Repeated rows are
-    separate turns. A null role or text is empty, and rows without a ``conv_id`` are one conversation.
-    Other columns are ignored, and no rows give no examples.
+    separate turns. A null role or text is empty, and rows without a ``conv_id`` are one
+    conversation. Other columns are ignored, and no rows give no examples.
     """
     if turns_per_part < 1:
         raise InvalidRequest("a part holds at least one turn")

@@ -9,7 +9,7 @@ _SCAN_BLOCK = 128
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often, or in whatever loop, it is used."""
+    """``use(value)``, with the value computed once even if it is used inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 

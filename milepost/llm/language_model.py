@@ -237,7 +237,8 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         words, rare = tokens.words, np.flatnonzero(tokens.ranks == len(head))
         gains = network.log_probabilities(tokens.contexts, tokens.targets)
         gains -= np.log(network.priors.ravel()[tokens.targets])
-        head_sums = np.bincount(enumerate_runs(words.lengths)[0], log_counts[tokens.ranks], len(chunk))
+        owners, _ = enumerate_runs(words.lengths)
+        head_sums = np.bincount(owners, log_counts[tokens.ranks], len(chunk))
         rare_words = words.vocabulary.take(words.codes[rare])
         yield pa.record_batch(
             {

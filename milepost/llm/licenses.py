@@ -1,14 +1,15 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark SQL alone.
 
 Texts and templates are normalised alike: lower case, words of letters and digits, and one spelling
-of "licence". A licence may be a whole file, a header above other text or a single line, so the whole
-text, each paragraph and each line are compared.
+of "licence". A licence may be a whole file, a header above other text or a single line, so the
+whole text, each paragraph and each line are compared.
 
 A Dice coefficient is at most ``2 * min(k, t) / (s + t)``, for a passage of ``s`` bigrams of which
 ``k`` occur in any template and a template of ``t``. Only templates whose size leaves that bound at
 the threshold are intersected with the passage.
 """
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -26,10 +27,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Per input row: ``doc_id``, the best ``license`` with its ``dice``, and all ``licenses``.
 
-    ``templates`` are pairs of a licence's id and a wording. Each passage counts for the one template
-    that it resembles most, if by ``percent`` or more; ties go to the id that sorts first. A text
-    without a match, such as a null, empty or one-word one, has nulls and an empty list. Rows are
-    scanned one by one, without a shuffle, so repeated rows and null ids change nothing.
+    ``templates`` are pairs of a licence's id and a wording. Each passage counts for the one
+    template that it resembles most, if by ``percent`` or more; ties go to the id that sorts first.
+    A text without a match, such as a null, empty or one-word one, has nulls and an empty list. Rows
+    are scanned one by one, without a shuffle, so repeated rows and null ids change nothing.
     """
     if not templates or not 0 < percent <= 100:
         raise InvalidRequest("a scan needs a template, and a threshold from 1 to 100 percent")
@@ -68,12 +69,9 @@ def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> lis
 def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
     """The ``license`` that a passage resembles most, with ``rank`` as minus its Dice; or null."""
     vocabulary = sorted({bigram for template in catalogue for bigram in template.bigrams})
-    templates = F.array(
-        *(
-            F.struct(F.lit(name).alias("license"), F.split(F.lit(",".join(own)), ",").alias("bigrams"))
-            for name, own in catalogue
-        )
-    )
+    # Spark folds this into one constant while planning.
+    listed = json.dumps([template.asDict() for template in catalogue])
+    templates = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<string>>>")
 
     def reaches(overlap: Column, size: Column, template_size: Column) -> Column:
         return 200 * overlap >= percent * (size + template_size)
@@ -95,7 +93,8 @@ def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
 
         # The bound peaks for a template of the known bigrams alone, so most passages end here.
         any_may_match = (size > 0) & reaches(count(known), size, count(known))
-        return F.when(any_may_match, F.array_min(F.transform(F.filter(templates, may_match), match)))
+        matches = F.transform(F.filter(templates, may_match), match)
+        return F.when(any_may_match, F.array_min(matches))
 
     def among(bigrams: Column) -> Column:
         known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))

@@ -70,10 +70,8 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
     carried along, except that the two new ones replace any of their names. Ties in length go by
     document and piece; repeated rows and null ids each get a place. No pieces give no rows.
     """
-    row = F.struct("*").alias("row")
-    stored = store_step(
-        pieces.drop("sequence_id", "offset").select(F.monotonically_increasing_id().alias("key"), row)
-    )
+    keyed = F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")
+    stored = store_step(pieces.drop("sequence_id", "offset").select(*keyed))
     sizes = stored.select("key", "row.length", "row.doc_id", "row.piece")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(sizes.groupBy(fitting).count().collect())
@@ -101,12 +99,13 @@ def pack(pieces: DataFrame, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

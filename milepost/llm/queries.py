@@ -101,7 +101,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each document passes the quality rules; ``base_failed`` is too short or repetitive."""
+    """Whether each document passes the quality rules; ``base_failed``: short or repetitive."""
     too_repetitive = F.array_contains("failed_rules", "repeated_word_share")
     return quality.assess_quality(read_table(spark, source, "documents")).select(
         "doc_id",

@@ -45,7 +45,8 @@ class _Step:
 class Pass:
     """The network applied to a batch of windows; ``logits`` has one value for each.
 
-    ``present`` (step, window) marks real words. Every window has one, and padding gets no attention.
+    ``present`` (step, window) marks real words. Every window has one, and padding gets no
+    attention.
     """
 
     def __init__(self, weights: Weights, inputs: np.ndarray, present: np.ndarray):

@@ -7,8 +7,8 @@ Three patterns catch the common shapes, and what they find always stands:
 - ``hex``: 16 or more lower-case hexadecimal digits.
 
 Beyond those, every long run of key-like characters is a candidate. Unless the allow-list suppresses
-it, it is a secret if any window of it is as random as the limit of its character class asks. Windows
-find a key that a long, dull prefix would hide from the entropy of the whole string.
+it, it is a secret if any window of it is as random as the limit of its character class asks.
+Windows find a key that a long, dull prefix would hide from the entropy of the whole string.
 """
 
 import math
@@ -205,7 +205,8 @@ def _spans(text: Column, pattern: str, judge: Callable[[Column], Column]) -> Col
 
 def _masked(letters: Column, spans: Column, mask: str) -> Column:
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(letters, (start + 1).cast("int"), (end - start).cast("int")), "")
+        first, length = (start + 1).cast("int"), (end - start).cast("int")
+        return F.array_join(F.slice(letters, first, length), "")
 
     def joined(covered: Column) -> Column:
         def lead_up(span: Column, at: Column) -> Column:

@@ -80,7 +80,7 @@ class _Inputs:
         self._ngram_rows = _table_rows(eight_bytes[bounds[word] + place] & _NGRAM_MASKS[:, None])
 
     def ngrams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows (length, place) of these words' n-grams, and each word's count of places."""
+        """The table rows (length, place) of these words' n-grams, and the places per word."""
         counts = self._ngram_counts[codes]
         word, place = enumerate_runs(counts)
         return self._ngram_rows.take(self._ngram_bounds[codes][word] + place, 1), counts
@@ -256,7 +256,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
     )
     labelled = store_step(labelled)
     clean, toxic = (
-        labelled.where(F.col("toxic") == label).orderBy("text_hash").limit(training.sample_documents)
+        labelled.where(F.col("toxic") == label).sort("text_hash").limit(training.sample_documents)
         for label in (0, 1)
     )
     chosen = (
