@@ -30,9 +30,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` in line with the text."""
+    """Mask every secret, and bring any ``n_chars`` in line with the text."""
     redacted = secret_scan.redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
