@@ -12,7 +12,6 @@ the threshold are intersected with the passage.
 import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,18 +59,23 @@ def word_bigrams(text: Column) -> Column:
     return F.array_distinct(let(words, lambda bound: ngrams(bound, 2)))
 
 
+def _constant(rows: list[dict], fields: str) -> Column:
+    """An array of structs, which Spark folds into one literal while planning."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[Row]:
     """Each template's licence and bigrams, by the very expression that documents go through."""
-    table = spark.createDataFrame(pa.table(list(zip(*templates)), names=["license", "text"]))
+    listed = [{"license": license_id, "text": text} for license_id, text in templates]
+    table = spark.range(1).select(F.inline(_constant(listed, "license: string, text: string")))
     return table.select("license", word_bigrams(F.col("text")).alias("bigrams")).collect()
 
 
 def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
     """The ``license`` that a passage resembles most, with ``rank`` as minus its Dice; or null."""
     vocabulary = sorted({bigram for template in catalogue for bigram in template.bigrams})
-    # Spark folds this into one constant while planning.
-    listed = json.dumps([template.asDict() for template in catalogue])
-    templates = F.from_json(F.lit(listed), "array<struct<license: string, bigrams: array<string>>>")
+    listed = [template.asDict() for template in catalogue]
+    templates = _constant(listed, "license: string, bigrams: array<string>")
 
     def reaches(overlap: Column, size: Column, template_size: Column) -> Column:
         return 200 * overlap >= percent * (size + template_size)
