@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.functions.text import recode
 from milepost.operators.joins import join_on
 from milepost.operators.ordering import number_rows
 from milepost.rules import ABE, ESOL, OVERALL_ANCHOR, AwardPolicy
@@ -37,9 +38,8 @@ def class_windows(
     current = stranded.where(F.col("term").isin(*run_terms)).select(
         *STRAND, "program", F.col("term").alias("run_term"), *_CLASS_ORDER
     )
-    classes = number_rows(current, [*STRAND, "run_term"], _CLASS_ORDER).join(
-        calendar.lookup("next_begin_date", run_term="term"), "run_term"
-    )
+    classes = number_rows(current, [*STRAND, "run_term"], _CLASS_ORDER)
+    closes = recode(F.col("run_term"), {term: calendar[term].next_begin_date for term in run_terms})
 
     post_from = F.col("reg_date")
     anchors = {ESOL: policy.esol_anchor, ABE: policy.abe_anchor}
@@ -57,7 +57,7 @@ def class_windows(
         "reg_date",
         oldest_pretest(policy).alias("pre_from"),
         post_from.alias("post_from"),
-        F.coalesce("following", "next_begin_date").alias("post_to"),
+        F.coalesce("following", closes).alias("post_to"),
     )
 
 

@@ -189,7 +189,9 @@ class AwardCalculation:
 
     @computed_once
     def students(self) -> DataFrame:
-        """Those with a class in a run term."""
+        """At least those with a class in a run term."""
+        if not self.everyone:
+            return self.covered_students
         current = F.col("term").isin(*self.run_terms) & F.col("program").isin(*self.programs)
         return store(self.enrollments.where(current).select("stdnt_id").distinct())
 

@@ -72,11 +72,9 @@ def first_half(records: Records, outputs: Outputs, request: BuildRequest) -> Dat
     for name in (STUDENTS, SEATS, RECORDS, ERRORS):
         outputs.table(name).clear()
     classes = records.classes([request.term], active_only=True)
-    # Stored, so that Spark sees whether it can filter the log by them before aggregating it.
-    sections = store(classes.select("ref_num").distinct())
     seats = state_records.class_rows(
         classes,
-        records.registrations().join(sections, "ref_num", "left_semi"),
+        records.registrations(classes),
         records.lookup("course_versions"),
         records.calendar[request.term],
     )

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,7 @@ class Records(ABC):
         self.spark = spark
         self._names = dict(names or {})
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {table: Lock() for table in SCHEMAS}
         self._registrations: DataFrame | None = None
 
     @abstractmethod
@@ -71,8 +73,9 @@ class Records(ABC):
 
     def raw(self, table: str) -> DataFrame:
         """The table's rows exactly as stored. Raises ``SchemaMismatch`` if it does not fit."""
-        if table not in self._opened:
-            self._opened[table] = self._open(table)
+        with self._opening[table]:
+            if table not in self._opened:
+                self._opened[table] = self._open(table)
         return self._opened[table]
 
     def check(self, *tables: str) -> None:
@@ -97,11 +100,15 @@ class Records(ABC):
         """The registration log, optionally only some actions."""
         return staging.log(self.raw("class_log"), actions)
 
-    def registrations(self) -> DataFrame:
-        """The latest and earliest add of each student and section."""
-        if self._registrations is None:
-            return registration_dates(self.log([ADD])).drop("adds")
-        return self._registrations
+    def registrations(self, classes: DataFrame | None = None) -> DataFrame:
+        """The latest and earliest add per student and section, at least for these classes."""
+        if self._registrations is not None:
+            return self._registrations
+        dates = registration_dates(self.log([ADD])).drop("adds")
+        if classes is None:
+            return dates
+        # Stored, so that Spark sees whether it can filter the log by them before aggregating it.
+        return dates.join(store(classes.select("ref_num").distinct()), "ref_num", "left_semi")
 
     def keep_registrations(self) -> None:
         """Aggregate the log now and store the result, for a job in which several steps need it."""
