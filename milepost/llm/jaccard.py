@@ -30,6 +30,7 @@ from milepost.llm.words import LOWER_CASE, Words, shingle_hashes, text_chunks
 from milepost.operators.graphs import connected_components
 
 _LONGS = pa.list_(pa.int64())
+_SIGNATURE_LONGS = 4
 
 
 @dataclass(frozen=True)
@@ -175,7 +176,10 @@ class JaccardJoin:
             "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         )
         shared = store_step(held.groupBy("shingle").count().where("count > 1"))
-        schema = "node long, size long, shingles array<long>, matches long, centrality long"
+        schema = (
+            "node long, size long, shingles array<long>, matches long, centrality long, "
+            "signature array<long>"
+        )
         return store_step(
             held.join(shared, "shingle")
             .repartition("node")
@@ -192,11 +196,11 @@ class JaccardJoin:
         shared = F.size("shingles").cast("long")
         needed = F.expr(f"(size * {self._similarity.percent} + 99) div 100")
         prefix = F.slice("shingles", 1, (shared - needed + F.col("matches")).cast("int"))
-        carried = ["node", "size", "matches", "centrality"]
+        carried = ["node", "size", "matches", "centrality", "signature"]
         skipped = F.greatest(F.col("place") + 1 - F.col("matches"), F.lit(0))
         return self._sets.select(
             *carried, shared.alias("shared"), F.posexplode(prefix).alias("place", "shingle")
-        ).select(*carried, "shingle", (F.col("shared") - skipped).alias("reach"))
+        ).select(*carried, "shared", "shingle", (F.col("shared") - skipped).alias("reach"))
 
     def _candidates(self, matches: DataFrame, **pair: Column) -> DataFrame:
         """Each ``pair`` whose postings ``a`` and ``b`` match as often as both prefixes promise."""
@@ -258,7 +262,8 @@ class JaccardJoin:
             .where("stars > 1")
         )
         outside = (F.col("star") != F.col("largest")).alias("outside")
-        posting = F.struct("node", "size", "matches", "reach", "star", outside).alias("posting")
+        carried = ["node", "size", "matches", "reach", "shared", "signature", "star"]
+        posting = F.struct(*carried, outside).alias("posting")
         hopeful = store_step(
             postings.join(lists, "shingle")
             .where(self._similarity.is_reached(F.col("reach"), F.col("size"), F.col("least_size")))
@@ -270,7 +275,11 @@ class JaccardJoin:
         sought = hopeful.selectExpr(
             "shingle", "pmod(xxhash64(posting.node), tiles) AS tile", "posting AS b"
         )
-        matches = seeking.join(sought, ["shingle", "tile"]).where("NOT b.outside OR a.star < b.star")
+        matches = (
+            seeking.join(sought, ["shingle", "tile"])
+            .where("NOT b.outside OR a.star < b.star")
+            .where(self._similarity.is_reached(_most_overlap(), F.col("a.size"), F.col("b.size")))
+        )
         # Which of two classes seeks the other differs from shingle to shingle.
         ends = {"node": F.least("a.node", "b.node"), "partner": F.greatest("a.node", "b.node")}
         return self._verified(self._candidates(matches, **ends))
@@ -316,6 +325,18 @@ def cheapest_matches(counts: np.ndarray, needed: int, limit: int) -> int:
     return int(matches[np.argmin(postings + postings / matches * len(counts))])
 
 
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each range of hashes, set if an odd number of the shingles fall in it."""
+    bits = 64 * _SIGNATURE_LONGS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) % 2).view(np.int64)
+
+
+def _most_overlap() -> Column:
+    """Each bit in which the signatures of ``a`` and ``b`` differ is a shingle that one lacks."""
+    differing = (f"bit_count(a.signature[{n}] ^ b.signature[{n}])" for n in range(_SIGNATURE_LONGS))
+    return F.expr(f"(a.shared + b.shared - ({' + '.join(differing)})) div 2")
+
+
 def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     words = Words.split(texts, LOWER_CASE)
     hashes = words.hashes()
@@ -377,6 +398,7 @@ def _choose_prefixes(
                 "shingles": pa.array(ordered, _LONGS),
                 "matches": pa.array(matches, pa.int64()),
                 "centrality": pa.array(centralities, pa.int64()),
+                "signature": pa.array(map(_signature, ordered), _LONGS),
             }
         )
 
