@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
-from milepost.llm.documents import id_and_text, keyed_rows, row_key, store_step
+from milepost.llm.documents import broadcast_if_few, id_and_text, keyed_rows, row_key, store_step
 from milepost.llm.words import (
     LOWER_CASE_WITHOUT_PUNCTUATION,
     Words,
@@ -82,7 +82,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The input rows, with all their columns, in which no window of the benchmark occurs."""
     _, hits = _search(docs, benchmark, matching)
-    contaminated = store_step(hits.select("row_key"))
+    contaminated = broadcast_if_few(store_step(hits.select("row_key")))
     return keyed_rows(docs).join(contaminated, "row_key", "anti").select("row.*")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.sources.scratch import store
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -32,6 +33,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width keys, and broadcast it if that takes tens of megabytes.
+
+    This spares the texts that it is joined with a shuffle. More keys are left to a shuffle join.
+    """
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_KEYS else keys
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of the id as text leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
-from milepost.llm.documents import id_and_text, keyed_rows, row_key, store_step
+from milepost.llm.documents import broadcast_if_few, id_and_text, keyed_rows, row_key, store_step
 from milepost.llm.words import LOWER_CASE, Words, shingle_hashes, text_chunks
 from milepost.operators.graphs import connected_components
 
@@ -166,9 +166,10 @@ class JaccardJoin:
     @cached_property
     def _sets(self) -> DataFrame:
         """Per class that may link: the ``shingles`` that it shares, rarest first, and its prefix."""
-        texts = self._texts.join(self._linkable_classes().toDF("node", "row_key"), "row_key")
+        wanted = broadcast_if_few(self._linkable_classes().toDF("node", "row_key"))
         whole = store_step(
-            texts.select("node", "text")
+            self._texts.join(wanted, "row_key")
+            .select("node", "text")
             .dropDuplicates(["node"])
             .mapInArrow(partial(_list_sets, self._similarity), "node long, shingles array<long>")
         )
