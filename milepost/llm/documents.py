@@ -1,9 +1,16 @@
 """Reading, identifying and selecting documents, and storing the steps in between."""
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.sources.scratch import store
+from milepost.sources.scratch import fresh_folder
+
+Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_KEYS = 500_000
@@ -46,15 +53,28 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def store_step(frame: DataFrame) -> DataFrame:
+def store_step(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to the shared folder, and let Spark release the shuffles that produced it.
 
     Later steps read the written table, so executors need disk for one step's shuffles at a time.
     """
-    settings = frame.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    spark = frame.sparkSession
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Store]:
+    """A ``store_step`` whose tables go to a new folder, which is removed when the block ends."""
+    folder = fresh_folder(spark)
     try:
-        return store(frame)
+        yield partial(store_step, folder=folder)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)

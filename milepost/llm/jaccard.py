@@ -25,7 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
-from milepost.llm.documents import broadcast_if_few, id_and_text, keyed_rows, row_key, store_step
+from milepost.llm.documents import (
+    Store,
+    broadcast_if_few,
+    id_and_text,
+    keyed_rows,
+    passing_steps,
+    row_key,
+    store_step,
+)
+from milepost.llm.expressions import count
 from milepost.llm.words import LOWER_CASE, Words, shingle_hashes, text_chunks
 from milepost.operators.graphs import connected_components
 
@@ -60,7 +69,7 @@ class Similarity:
 
 
 class JaccardJoin:
-    """The links among one table of documents. Steps are stored on first use, then shared.
+    """The links among one table of documents, which is indexed when the join is made.
 
     A null or blank text has no shingles and links with nothing. Each input row is a document, so
     repeated rows link with each other, and different texts under one id do not. A null id names a
@@ -69,8 +78,20 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
         self._docs = docs
-        self._texts = id_and_text(docs).select(row_key(), "text")
         self._similarity = similarity
+        texts = id_and_text(docs).select(row_key(), "text")
+        with passing_steps(docs.sparkSession) as hold:
+            described = hold(self._describe(texts))
+            self._members = store_step(described.drop("probes"))
+            # A class is a distinct set that is not empty, with a number and its first document.
+            self._classes = store_step(
+                described.where("size > 0")
+                .groupBy("digest", "size")
+                .agg(F.min("row_key").alias("first"))
+                .withColumn("node", F.monotonically_increasing_id())
+            )
+            linkable = store_step(self._linkable_classes(described))
+        self._sets = self._ordered_sets(texts.join(broadcast_if_few(linkable), "row_key"))
 
     def membership(self) -> DataFrame:
         """Per document: ``n_shingles``, and ``class_id``, the smallest id among its copies."""
@@ -83,7 +104,7 @@ class JaccardJoin:
 
         A group of near copies has quadratically many links; ``components`` does not need them all.
         """
-        links = self._links_between(self._postings.withColumn("star", F.col("node")))
+        links = self._links_between(self._postings.withColumn("star", F.col("node")), store_step)
         names = self._classes.select("node", "first")
         return (
             links.join(names.toDF("node", "one"), "node")
@@ -102,50 +123,39 @@ class JaccardJoin:
         )
 
     def representatives(self) -> DataFrame:
-        """The input rows, with all their columns, that name a component: one row for each."""
-        dropped = self._name_members(self._component_firsts).where("row_key != first")
-        distinct = keyed_rows(self._docs).dropDuplicates(["row_key"])
-        return distinct.join(dropped.select("row_key").distinct(), "row_key", "anti").select("row.*")
+        """The distinct input rows, with all their columns, that name a component."""
+        others = self._name_members(self._component_firsts).where("row_key != first")
+        return (
+            keyed_rows(self._docs)
+            .dropDuplicates(["row_key"])
+            .join(others.select("row_key").distinct(), "row_key", "anti")
+            .select("row.*")
+        )
 
     def _name_members(self, names: DataFrame) -> DataFrame:
-        return (
-            self._members.drop("probes")
-            .join(names.select("digest", "first"), "digest", "left")
-            .select(
-                "row_key",
-                "row_key.doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("first", "row_key").alias("first"),
-            )
+        return self._members.join(names.select("digest", "first"), "digest", "left").select(
+            "row_key",
+            "row_key.doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("first", "row_key").alias("first"),
         )
 
-    @cached_property
-    def _members(self) -> DataFrame:
+    def _describe(self, texts: DataFrame) -> DataFrame:
         """Per document: its set's ``size`` and 128-bit ``digest``, and some shingles as probes."""
-        key = self._texts.schema["row_key"].dataType.simpleString()
+        key = texts.schema["row_key"].dataType.simpleString()
         schema = f"row_key {key}, size long, owner long, rest long, probes array<long>"
-        described = self._texts.mapInArrow(partial(_describe_sets, self._similarity), schema)
+        described = texts.mapInArrow(partial(_describe_sets, self._similarity), schema)
         digest = F.struct("owner", "rest").alias("digest")
-        return store_step(described.select("row_key", "size", digest, "probes"))
-
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """Per distinct set that is not empty: a ``node`` number and its ``first`` document."""
-        return store_step(
-            self._members.where("size > 0")
-            .groupBy("digest", "size")
-            .agg(F.min("row_key").alias("first"))
-            .withColumn("node", F.monotonically_increasing_id())
-        )
+        return described.select("row_key", "size", digest, "probes")
 
-    def _linkable_classes(self) -> DataFrame:
+    def _linkable_classes(self, described: DataFrame) -> DataFrame:
         """The classes that are not proven to have a whole prefix of shingles to themselves.
 
         Probes are all shingles in one range of hashes, so a probe that one class alone holds occurs
         in no other. Counting only these can miss a class that stands alone, but never a link.
         """
         own = (
-            self._members.select("digest.owner", F.explode("probes").alias("shingle"))
+            described.select("digest.owner", F.explode("probes").alias("shingle"))
             .groupBy("shingle")
             .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
             .where("owner = last_owner")
@@ -161,40 +171,35 @@ class JaccardJoin:
             .where(F.col("classes") == 1)
             .where((F.col("size") - F.col("own")) * 100 < F.col("size") * self._similarity.percent)
         )
-        return store_step(classes.join(alone, "owner", "anti").select("node", "first"))
-
-    @cached_property
-    def _sets(self) -> DataFrame:
-        """Per class that may link: the ``shingles`` that it shares, rarest first, and its prefix."""
-        wanted = broadcast_if_few(self._linkable_classes().toDF("node", "row_key"))
-        whole = store_step(
-            self._texts.join(wanted, "row_key")
-            .select("node", "text")
-            .dropDuplicates(["node"])
-            .mapInArrow(partial(_list_sets, self._similarity), "node long, shingles array<long>")
-        )
-        held = whole.select(
-            "node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-        )
-        shared = store_step(held.groupBy("shingle").count().where("count > 1"))
-        schema = (
-            "node long, size long, shingles array<long>, matches long, centrality long, "
-            "signature array<long>"
-        )
-        return store_step(
-            held.join(shared, "shingle")
-            .repartition("node")
-            .groupBy("node", "size")
-            .agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
-            .where(F.size("shared").cast("long") * 100 >= F.col("size") * self._similarity.percent)
-            .mapInArrow(partial(_choose_prefixes, self._similarity), schema)
-        )
+        return classes.join(alone, "owner", "anti").select("node", F.col("first").alias("row_key"))
+
+    def _ordered_sets(self, texts: DataFrame) -> DataFrame:
+        """Per class that may link: the ``shingles`` it shares, rarest first, and its prefix."""
+        with passing_steps(texts.sparkSession) as hold:
+            listing = partial(_list_sets, self._similarity), "node long, shingles array<long>"
+            whole = hold(texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(*listing))
+            held = whole.select(
+                "node", count("shingles").alias("size"), F.explode("shingles").alias("shingle")
+            )
+            shared = hold(held.groupBy("shingle").count().where("count > 1"))
+            schema = (
+                "node long, size long, shingles array<long>, matches long, centrality long, "
+                "signature array<long>"
+            )
+            return store_step(
+                held.join(shared, "shingle")
+                .repartition("node")
+                .groupBy("node", "size")
+                .agg(F.collect_list(F.struct("shingle", "count")).alias("shared"))
+                .where(count("shared") * 100 >= F.col("size") * self._similarity.percent)
+                .mapInArrow(partial(_choose_prefixes, self._similarity), schema)
+            )
 
     @property
     def _postings(self) -> DataFrame:
         """A row per prefix shingle. If it is among a pair's first matches, ``reach`` bounds their
         overlap, which is the length filter and the positional filter in one."""
-        shared = F.size("shingles").cast("long")
+        shared = count("shingles")
         needed = F.expr(f"(size * {self._similarity.percent} + 99) div 100")
         prefix = F.slice("shingles", 1, (shared - needed + F.col("matches")).cast("int"))
         carried = ["node", "size", "matches", "centrality", "signature"]
@@ -223,18 +228,18 @@ class JaccardJoin:
             candidates.select("node", "partner")
             .join(sets, "node")
             .join(sets.toDF("partner", "other_size", "others"), "partner")
-            .withColumn("overlap", F.size(F.array_intersect("shingles", "others")).cast("long"))
+            .withColumn("overlap", count(F.array_intersect("shingles", "others")))
             .where(self._similarity.is_reached(overlap, size, other_size))
-            .select("node", "partner", (overlap / (size + other_size - overlap)).alias("similarity"))
+            .selectExpr("node", "partner", "overlap / (size + other_size - overlap) AS similarity")
         )
 
-    def _stars(self) -> DataFrame:
+    def _stars(self, hold: Store) -> DataFrame:
         """Link each class to the most central class in its prefix's postings, if they are similar.
 
         This costs one verification a class, and gathers most of a group of near copies in a star.
         """
         posting = F.struct("centrality", "node", "size", "matches", "reach")
-        centres = store_step(self._postings.groupBy("shingle").agg(F.max(posting).alias("b")))
+        centres = hold(self._postings.groupBy("shingle").agg(F.max(posting).alias("b")))
         matches = self._postings.select("shingle", posting.alias("a")).join(centres, "shingle")
         centre = F.struct("b.centrality", "b.node")
         best = (
@@ -242,15 +247,15 @@ class JaccardJoin:
             .groupBy("node")
             .agg(F.max("centre")["node"].alias("partner"))
         )
-        return store_step(self._verified(best).select("node", F.col("partner").alias("star")))
+        return hold(self._verified(best).select("node", F.col("partner").alias("star")))
 
-    def _links_between(self, postings: DataFrame) -> DataFrame:
+    def _links_between(self, postings: DataFrame, hold: Store) -> DataFrame:
         """All links between classes of different ``star``.
 
         Under each shingle only the postings outside its largest star look for partners, so pairs
         within that star are never formed. A long list is cut into tiles for different tasks.
         """
-        lists = store_step(
+        lists = hold(
             postings.groupBy("shingle", "star")
             .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("shingle")
@@ -265,7 +270,7 @@ class JaccardJoin:
         outside = (F.col("star") != F.col("largest")).alias("outside")
         carried = ["node", "size", "matches", "reach", "shared", "signature", "star"]
         posting = F.struct(*carried, outside).alias("posting")
-        hopeful = store_step(
+        hopeful = hold(
             postings.join(lists, "shingle")
             .where(self._similarity.is_reached(F.col("reach"), F.col("size"), F.col("least_size")))
             .select("shingle", "tiles", posting)
@@ -288,30 +293,30 @@ class JaccardJoin:
     @cached_property
     def _component_firsts(self) -> DataFrame:
         """For the ``digest`` of each class, the ``first`` document of its component."""
-        stars = self._stars()
-
-        def with_star(frame: DataFrame, node: str, name: str) -> DataFrame:
-            joined = frame.join(stars.toDF(node, name), node, "left")
-            return joined.withColumn(name, F.coalesce(name, node))
+        with passing_steps(self._docs.sparkSession) as hold:
+            stars = self._stars(hold)
+            links = self._links_between(hold(_with_star(self._postings, stars)), hold)
+            across = _with_star(_with_star(links, stars, "node", "a"), stars, "partner", "b")
+            nested = stars.join(stars.select(F.col("star").alias("node")).distinct(), "node")
+            merged = connected_components(hold(across.select("a", "b").union(nested).distinct()))
+
+            lone_star = F.when(F.isnull("component"), F.col("star")).alias("star")
+            grouped = hold(
+                _with_star(self._classes, stars)
+                .join(hold(merged).toDF("star", "component"), "star", "left")
+                .select("digest", "first", F.struct("component", lone_star).alias("group"))
+            )
+            # Spark splits a join on a giant group only if neither side comes from an aggregate.
+            firsts = hold(grouped.groupBy("group").agg(F.min("first").alias("first")))
+            return store_step(grouped.drop("first").join(firsts, "group").select("digest", "first"))
 
-        links = self._links_between(store_step(with_star(self._postings, "node", "star")))
-        across = with_star(with_star(links, "node", "a"), "partner", "b").select("a", "b")
-        nested = stars.join(stars.select(F.col("star").alias("node")).distinct(), "node")
-        merged = connected_components(store_step(across.union(nested).distinct()))
 
-        grouped = store_step(
-            with_star(self._classes, "node", "star")
-            .join(store_step(merged).toDF("star", "component"), "star", "left")
-            .select(
-                "digest",
-                "first",
-                F.struct(
-                    "component", F.when(F.isnull("component"), F.col("star")).alias("star")
-                ).alias("group"),
-            )
-        )
-        firsts = store_step(grouped.groupBy("group").agg(F.min("first").alias("first")))
-        return store_step(grouped.drop("first").join(firsts, "group").select("digest", "first"))
+def _with_star(
+    frame: DataFrame, stars: DataFrame, node: str = "node", name: str = "star"
+) -> DataFrame:
+    """Add the centre of each node's star. A node that joined none is its own."""
+    joined = frame.join(stars.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
 def cheapest_matches(counts: np.ndarray, needed: int, limit: int) -> int:
