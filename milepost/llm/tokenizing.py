@@ -1,8 +1,6 @@
 """Turning texts into token ids on the executors."""
 
 import os
-from array import array
-from itertools import islice
 from os import PathLike
 
 import numpy as np
@@ -10,12 +8,13 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from milepost.llm.words import UNCHANGED, Words, flat_bytes
+from milepost.llm.words import UNCHANGED, Words, binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 600_000
-_STRINGS_PER_CALL = 2_048
+_WORDS_PER_CALL = 256
+_WORD_MARK = "~"
 _SPACING_PROBE = " It's 12  34,\tand\n\n(then) - é ́x\r\n's\x0b字\x0cend. "
 
 
@@ -65,7 +64,7 @@ def _encode_words(
     distinct = words.vocabulary.to_numpy(zero_copy_only=False)
     encoded = np.fromiter(map(known.get, distinct), object, len(distinct))
     new = np.flatnonzero([ids is None for ids in encoded])
-    encoded[new] = np.array(_encode_each(tokenizer, _decoded(distinct[new])), object)
+    encoded[new] = np.array(_encode_joined(tokenizer, _decoded(distinct[new])), object)
     known.update(zip(distinct[new], encoded[new]))
     if len(known) > _REMEMBERED_WORDS:
         # Frequent words are met early, so the latest entries are the ones to forget.
@@ -79,11 +78,25 @@ def _decoded(values: list[bytes] | np.ndarray) -> list[str]:
     return [value.decode(errors="replace") for value in values]
 
 
+def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """Each word's ids. A call costs as much as a word, so many go in one, with a mark between."""
+    mark, encoded = np.frombuffer(_encode_each(tokenizer, [_WORD_MARK])[0], ID_TYPE), []
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        ids = np.frombuffer(_encode_each(tokenizer, [f" {_WORD_MARK} ".join(some)])[0], ID_TYPE)
+        marks = np.flatnonzero(np.isin(ids, mark))
+        if len(marks) == len(some) - 1:
+            bounds = np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]])
+            joined = binary_array(np.delete(ids, marks), bounds)
+            encoded.extend(joined.to_numpy(zero_copy_only=False))
+        else:
+            # One of these words holds the mark itself.
+            encoded += _encode_each(tokenizer, some)
+    return encoded
+
+
 def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> list[bytes]:
     # Spark gives a task one core, so the tokenizer must not start a thread for each of the host's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoded, rest = [], iter(strings)
-    while some := list(islice(rest, _STRINGS_PER_CALL)):
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        encoded += [array("I", encoding.ids).tobytes() for encoding in encodings]
-    return encoded
+    encodings = (tokenizer.encode_batch_fast([each], add_special_tokens=False) for each in strings)
+    return [np.array(encoding.ids, ID_TYPE).tobytes() for (encoding,) in encodings]
