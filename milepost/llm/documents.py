@@ -13,7 +13,7 @@ from milepost.sources.scratch import fresh_folder
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_MAX_BROADCAST_KEYS = 500_000
+_MAX_BROADCAST_KEYS = 250_000
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
