@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.errors import InvalidRequest
 from milepost.operators import importing
 from milepost.operators.importing import POINT_COLUMNS, REFUSED
 from milepost.operators.ordering import number_rows
@@ -48,7 +49,7 @@ def award_file_resends(
     known = register.read()
 
     offered = checked_lines(spark, source, delimited).drop("line_text", "file_path")
-    _keep_new(_as_next_delivery(offered, known) if delimited else offered, lines)
+    _keep_new(offered, lines, from_fixed_path=delimited)
     unregistered = lines.read().join(known, "file_id", "left_anti")
     if (new := store(_summaries(unregistered))).isEmpty():
         return known.select(*_SHOWN)
@@ -64,26 +65,29 @@ def award_file_resends(
     return register.replace(_with_changes(deliveries, known, lines.read())).select(*_SHOWN)
 
 
-def _as_next_delivery(offered: DataFrame, known: DataFrame) -> DataFrame:
+def _keep_new(offered: DataFrame, lines: Table, from_fixed_path: bool) -> None:
+    lines.create_if_missing(offered.schema)
+    kept = store(lines.read().select("file_id").distinct())
+    if from_fixed_path:
+        offered = _as_next_delivery(offered, kept)
+    if not (new := offered.join(kept, "file_id", "left_anti")).isEmpty():
+        lines.append(new)
+
+
+def _as_next_delivery(offered: DataFrame, kept: DataFrame) -> DataFrame:
     """The file's lines under an id of its contents and delivery number, unless it is unchanged.
 
     The number makes earlier contents that are sent once more a delivery of their own.
     """
-    count = F.lit(known.count()).cast("long")
-    as_last = F.xxhash64("file_id", count) == F.col("known_id")
-    changed = offered.join(known.select(F.col("file_id").alias("known_id")), as_last, "left_anti")
-    return changed.withColumns(
+    if offered.select("file_id").distinct().count() > 1:
+        raise InvalidRequest("deliveries are read from the path of one file")
+    count = F.lit(kept.count()).cast("long")
+    as_last = F.xxhash64("file_id", count) == F.col("kept_id")
+    return offered.join(kept.toDF("kept_id"), as_last, "left_anti").withColumns(
         {"file_id": F.xxhash64("file_id", count + 1), "received_at": F.current_timestamp()}
     )
 
 
-def _keep_new(offered: DataFrame, lines: Table) -> None:
-    lines.create_if_missing(offered.schema)
-    kept = store(lines.read().select("file_id").distinct())
-    if not (new := offered.join(kept, "file_id", "left_anti")).isEmpty():
-        lines.append(new)
-
-
 def _summaries(lines: DataFrame) -> DataFrame:
     refused = F.bool_or(importing.is_bad())
     loadable = F.count_if(F.col("verdict") == importing.OK)
