@@ -8,6 +8,7 @@ small matrix products instead of one over the whole vocabulary (Baltescu and Blu
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import isqrt
 
 import numpy as np
@@ -19,7 +20,7 @@ from milepost.llm.words import bounds_of, enumerate_runs, runs
 _GROUP = 32
 _NOISE = 8
 _GROUPS_PER_STEP = 64
-_TOKENS_PER_PRODUCT = 2_048
+_TOKENS_PER_PRODUCT = 768
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,9 @@ class LogBilinear:
 
     def _tables(self) -> list[np.ndarray]:
         """Views of the input vectors, word output vectors, class vectors and position matrices."""
-        return np.split(self.rows, np.cumsum([self.priors.size, self.priors.size, len(self.priors)]))
+        words, classes = self.priors.size, len(self.priors)
+        ends = 0, words, 2 * words, 2 * words + classes, len(self.rows)
+        return [self.rows[start:end] for start, end in pairwise(ends)]
 
     def _predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         inputs, _, _, positions = self._tables()
@@ -154,7 +157,9 @@ def _contrast(
 
 def _move(table: np.ndarray, rows: np.ndarray, pulls: np.ndarray, rate: float) -> None:
     """Add pulls to rows, damped for a row that a step holds often so that it cannot overshoot."""
-    rows, width = rows.ravel(), table.shape[1]
+    rows = rows.ravel()
     rates = (rate / (1 + rate * np.bincount(rows)[rows])).astype(np.float32)
-    cells = rows[:, None] * width + np.arange(width)
-    np.add.at(table.reshape(-1), cells.ravel(), (pulls.reshape(-1, width) * rates[:, None]).ravel())
+    moves = pulls.reshape(len(rows), -1) * rates[:, None]
+    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    # Numpy scatters quickly only in one dimension, and not with the dtype of an unpickled array.
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), moves.ravel().view(np.float32))
