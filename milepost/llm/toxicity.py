@@ -72,18 +72,17 @@ class _Inputs:
         self.word_rows = _table_rows(self.words.vocabulary_hashes())
         # Zeros follow each word, so that an n-gram which overruns it takes nothing of the next.
         marked = pc.binary_join_element_wise(b" ", self.words.vocabulary, b" \0\0\0\0\0\0", b"")
-        data, bounds = flat_bytes(marked)
-        self._ngram_counts = np.maximum(np.diff(bounds) - 9, 1)
-        self._ngram_bounds = bounds_of(self._ngram_counts)
-        word, place = enumerate_runs(self._ngram_counts)
-        eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
-        self._ngram_rows = _table_rows(eight_bytes[bounds[word] + place] & _NGRAM_MASKS[:, None])
-
-    def ngrams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The table rows (length, place) of these words' n-grams, and the places per word."""
-        counts = self._ngram_counts[codes]
+        data, self._starts = flat_bytes(marked)
+        self._eight_bytes = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+        # The shortest n-gram fits this often between the two spaces.
+        self._places = np.maximum(pc.binary_length(self.words.vocabulary).to_numpy() - 1, 1)
+
+    def ngrams(self, codes: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """For each length, the table rows of these words' n-grams; and the places per word."""
+        counts = self._places[codes]
         word, place = enumerate_runs(counts)
-        return self._ngram_rows.take(self._ngram_bounds[codes][word] + place, 1), counts
+        ahead = self._eight_bytes[self._starts[codes][word] + place]
+        return [_table_rows(ahead & mask) for mask in _NGRAM_MASKS], counts
 
     def windows(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word codes (step, window) that cover these texts, -1 past an end, and each one's text."""
@@ -199,6 +198,8 @@ def fit_toxicity(
         return model
 
     inputs = _Inputs(texts)
+    # Splitting the whole sample takes several times its size, which Arrow would hold on to.
+    pa.default_memory_pool().release_unused()
     model.embeddings[:, 0] = _evidence(inputs, toxic)
     optimiser = Adam(weights)
     draws = [(toxic, training.toxic_per_step), (~toxic, training.clean_per_step)]
@@ -270,16 +271,17 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 def _without_repeats(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
     """The texts and labels, less near copies, whose ordinary words would pass for evidence."""
-    texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1
-    words = Words.split(texts, LOWER_CASE_WITHOUT_PUNCTUATION)
-    hashes, seen, fresh = words.hashes(), {True: set(), False: set()}, []
-    for label, (start, end) in zip(toxic.tolist(), pairwise(words.bounds)):
-        shingles = shingle_hashes(hashes[start:end], np.clip(end - start, 1, 5))
-        sketch = set(np.sort(shingles)[:_SKETCH_SHINGLES].tolist())
-        fresh.append(2 * len(sketch & seen[label]) < len(sketch))
-        seen[label] |= sketch
-    kept = np.flatnonzero(fresh)
-    return texts.take(kept), toxic[kept]
+    seen, fresh = {0: set(), 1: set()}, []
+    for chunk in text_chunks(sample.to_batches()):
+        words = Words.split(chunk["text"], LOWER_CASE_WITHOUT_PUNCTUATION)
+        hashes = words.hashes()
+        for label, (start, end) in zip(chunk["toxic"].to_pylist(), pairwise(words.bounds)):
+            shingles = shingle_hashes(hashes[start:end], np.clip(end - start, 1, 5))
+            sketch = set(np.sort(shingles)[:_SKETCH_SHINGLES].tolist())
+            fresh.append(2 * len(sketch & seen[label]) < len(sketch))
+            seen[label] |= sketch
+    kept = sample.take(np.flatnonzero(fresh))
+    return kept["text"].combine_chunks(), kept["toxic"].to_numpy() == 1
 
 
 def _evidence(inputs: _Inputs, toxic: np.ndarray) -> np.ndarray:
