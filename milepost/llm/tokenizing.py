@@ -1,10 +1,12 @@
 """Turning texts into token ids on the executors."""
 
 import os
+import re
 from os import PathLike
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -12,10 +14,11 @@ from milepost.llm.words import UNCHANGED, Words, binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+# About 70 MB in each Python worker.
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
-_WORD_MARK = "~"
-_SPACING_PROBE = " It's 12  34,\tand\n\n(then) - é ́x\r\n's\x0b字\x0cend. "
+_WORD_MARK = b" ~ "
+_SPACING_PROBE = " It's 12  34,\tand,\n\n(then) - é ́x\r\n's\x0b字\x0ce.g. end... ".encode()
 
 
 def default_tokenizer() -> str:
@@ -26,7 +29,7 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """A ``tokenizers`` file, read where the job is submitted and usable inside tasks.
 
-    A tokenizer that drops white space and never merges across it gives a text the ids of its words
+    A tokenizer that drops white space and splits off punctuation gives a text the ids of its words
     in turn. Each worker then encodes a word once and remembers it, which is several times faster.
     Whether spacing matters is found by a probe; if it does, texts are encoded whole.
     """
@@ -35,8 +38,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(os.fspath(path))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = _encode_each(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self.by_word = whole == b"".join(words)
+        self.by_word = _ignores_spacing(tokenizer)
         self.end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
@@ -45,58 +47,81 @@ class TextEncoder:
         """The ids of all texts, each followed by the end id, and the bounds between texts."""
         # A worker keeps a broadcast value from task to task, and so whatever is added to it.
         worker = self._shared.value
-        if "tokenizer" not in worker:
-            worker.update(tokenizer=Tokenizer.from_str(worker["definition"]), known={})
+        if "memory" not in worker:
+            worker["memory"] = _WordMemory(Tokenizer.from_str(worker["definition"]))
         if self.by_word:
-            data, bounds = _encode_words(worker["tokenizer"], worker["known"], texts)
+            data, bounds = worker["memory"].encode(texts)
         else:
-            strings = _decoded(texts.cast(pa.binary()).fill_null(b"").to_pylist())
-            data, bounds = flat_bytes(pa.array(_encode_each(worker["tokenizer"], strings)))
+            data, bounds = flat_bytes(_encode_each(worker["memory"].tokenizer, texts))
         bounds = bounds // ID_TYPE.itemsize
         ids = np.insert(data.view(ID_TYPE), bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
 
 
-def _encode_words(
-    tokenizer: Tokenizer, known: dict[bytes, bytes], texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    words = Words.split(texts, UNCHANGED)
-    distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-    encoded = np.fromiter(map(known.get, distinct), object, len(distinct))
-    new = np.flatnonzero([ids is None for ids in encoded])
-    encoded[new] = np.array(_encode_joined(tokenizer, _decoded(distinct[new])), object)
-    known.update(zip(distinct[new], encoded[new]))
-    if len(known) > _REMEMBERED_WORDS:
+class _WordMemory:
+    """Encodes texts word by word, and asks the tokenizer only about words that it has not met."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self._mark = _ids(tokenizer, _WORD_MARK)
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all ids, and the bounds between texts."""
+        words = Words.split(_with_stops_apart(texts), UNCHANGED)
+        data, word_bounds = flat_bytes(self._look_up(words.vocabulary).take(words.codes))
+        return data, word_bounds[words.bounds]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], distinct)
+        met, recalled = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(distinct)), met)
+        words, calls = distinct.take(new), range(0, len(new), _WORDS_PER_CALL)
+        learnt = [self._ask(words.slice(first, _WORDS_PER_CALL)) for first in calls]
+
         # Frequent words are met early, so the latest entries are the ones to forget.
-        for _ in range(len(known) - _REMEMBERED_WORDS * 3 // 4):
-            known.popitem()
-    data, word_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.codes))
-    return data, word_bounds[words.bounds]
-
-
-def _decoded(values: list[bytes] | np.ndarray) -> list[str]:
-    return [value.decode(errors="replace") for value in values]
-
-
-def _encode_joined(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """Each word's ids. A call costs as much as a word, so many go in one, with a mark between."""
-    mark, encoded = np.frombuffer(_encode_each(tokenizer, [_WORD_MARK])[0], ID_TYPE), []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        ids = np.frombuffer(_encode_each(tokenizer, [f" {_WORD_MARK} ".join(some)])[0], ID_TYPE)
-        marks = np.flatnonzero(np.isin(ids, mark))
-        if len(marks) == len(some) - 1:
-            bounds = np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]])
-            joined = binary_array(np.delete(ids, marks), bounds)
-            encoded.extend(joined.to_numpy(zero_copy_only=False))
-        else:
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known = self._known.slice(0, _REMEMBERED_WORDS * 3 // 4)
+        entries = pa.table({"word": words, "ids": pa.chunked_array(learnt, pa.binary())})
+        self._known = pa.concat_tables([self._known, entries.combine_chunks()])
+        ids = pa.chunked_array([*recalled.chunks, *learnt], pa.binary()).combine_chunks()
+        return ids.take(np.argsort(np.append(met, new)))
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word, so many go in one, with a mark between them."""
+        ids = _ids(self.tokenizer, _WORD_MARK.join(words.to_numpy(zero_copy_only=False)))
+        marks = np.flatnonzero(ids == self._mark[0]) if len(self._mark) == 1 else np.arange(0)
+        if len(marks) != len(words) - 1:
             # One of these words holds the mark itself.
-            encoded += _encode_each(tokenizer, some)
-    return encoded
+            return _encode_each(self.tokenizer, words)
+        bounds = np.concatenate([[0], marks - np.arange(len(marks)), [len(ids) - len(marks)]])
+        return binary_array(np.delete(ids, marks), bounds)
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, so that the word is a known one."""
+    data, bounds = flat_bytes(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    return binary_array(np.insert(data, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+
+
+def _ignores_spacing(tokenizer: Tokenizer) -> bool:
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if any(re.search(r"[\s.,]", content) for content in added):
+        return False
+    by_word, _ = _WordMemory(tokenizer).encode(pa.array([_SPACING_PROBE]))
+    return np.array_equal(by_word.view(ID_TYPE), _ids(tokenizer, _SPACING_PROBE))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    each = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return pa.array([_ids(tokenizer, text).tobytes() for text in each], pa.binary())
 
 
-def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> list[bytes]:
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     # Spark gives a task one core, so the tokenizer must not start a thread for each of the host's.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encodings = (tokenizer.encode_batch_fast([each], add_special_tokens=False) for each in strings)
-    return [np.array(encoding.ids, ID_TYPE).tobytes() for (encoding,) in encodings]
+    decoded = text.decode(errors="replace")
+    (encoding,) = tokenizer.encode_batch_fast([decoded], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE)
