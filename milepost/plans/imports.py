@@ -26,11 +26,11 @@ logger = logging.getLogger(__name__)
 PENDING, APPLIED = "pending", "applied"
 
 
-def checked_lines(spark: SparkSession, source: Source, delimited: bool) -> DataFrame:
-    """The source's lines, each with its verdict and fields."""
+def checked_lines(spark: SparkSession, origin: Source, delimited: bool) -> DataFrame:
+    """The origin's lines, each with its verdict and fields."""
     if delimited:
-        return importing.check_lines(read_point_files(spark, source))
-    return importing.check_lines(open_records(spark, source).raw("import_lines"))
+        return importing.check_lines(read_point_files(spark, origin))
+    return importing.check_lines(open_records(spark, origin).raw("import_lines"))
 
 
 def import_line_check(
