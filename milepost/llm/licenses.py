@@ -2,7 +2,9 @@
 
 Texts and templates are normalised alike: lower case, words of letters and digits, and one spelling
 of "licence". A licence may be a whole file, a header above other text or a single line, so the
-whole text, each paragraph and each line are compared.
+whole text, each paragraph and each line are compared. So is each stretch of consecutive lines that
+take at least half their bigrams from the templates, which finds a licence of several paragraphs
+anywhere in a longer text.
 
 A Dice coefficient is at most ``2 * min(k, t) / (s + t)``, for a passage of ``s`` bigrams of which
 ``k`` occur in any template and a template of ``t``. Only templates whose size leaves that bound at
@@ -11,6 +13,7 @@ the threshold are intersected with the passage.
 
 import json
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -43,9 +46,8 @@ def scan_licenses(
             F.sort_array(F.array_distinct(matches.license)).alias("licenses"),
         )
 
-    text = F.coalesce("text", F.lit(""))
-    paragraphs = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n")))
-    passages = F.concat(paragraphs, F.split(text, "\n"))
+    vocabulary = sorted({bigram for template in catalogue for bigram in template.bigrams})
+    passages = _passages(F.coalesce("text", F.lit("")), vocabulary)
     found = F.transform(passages, lambda passage: _best_match(passage, catalogue, percent))
     matches = F.filter(found, lambda match: match.isNotNull())
     return id_and_text(docs).select("doc_id", F.inline(F.array(let(matches, summary))))
@@ -71,37 +73,49 @@ def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> lis
     return table.select("license", word_bigrams(F.col("text")).alias("bigrams")).collect()
 
 
+def _passages(text: Column, vocabulary: list[str]) -> Column:
+    """For each passage of the text: its ``size`` in bigrams, and those ``known`` from templates."""
+
+    def profile(bigrams: Column) -> Column:
+        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
+        return F.struct(count(bigrams).alias("size"), known.alias("known"))
+
+    def profiles(passages: Column) -> Column:
+        return F.transform(passages, lambda passage: let(word_bigrams(passage), profile))
+
+    def line_or_break(line: Column, own: Column) -> Column:
+        return F.when(2 * count(own.known) >= own.size, line).otherwise("\n")
+
+    def with_longer(lines: Column, of_lines: Column) -> Column:
+        stretches = F.split(F.array_join(F.zip_with(lines, of_lines, line_or_break), " "), "\n")
+        longer = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), stretches)
+        return F.concat(of_lines, profiles(F.array_except(longer, lines)))
+
+    return let(F.split(text, "\n"), lambda lines: let(profiles(lines), partial(with_longer, lines)))
+
+
 def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
     """The ``license`` that a passage resembles most, with ``rank`` as minus its Dice; or null."""
-    vocabulary = sorted({bigram for template in catalogue for bigram in template.bigrams})
     listed = [template.asDict() for template in catalogue]
     templates = _constant(listed, "license: string, bigrams: array<string>")
+    size, known = passage.size, passage.known
 
-    def reaches(overlap: Column, size: Column, template_size: Column) -> Column:
+    def reaches(overlap: Column, template_size: Column) -> Column:
         return 200 * overlap >= percent * (size + template_size)
 
-    def compare(size: Column, known: Column) -> Column:
-        def may_match(template: Column) -> Column:
-            own = count(template.bigrams)
-            return reaches(F.least(count(known), own), size, own)
+    def may_match(template: Column) -> Column:
+        own = count(template.bigrams)
+        return reaches(F.least(count(known), own), own)
 
-        def match(template: Column) -> Column:
-            own = count(template.bigrams)
+    def match(template: Column) -> Column:
+        own = count(template.bigrams)
 
-            def scored(overlap: Column) -> Column:
-                rank = (-2 * overlap / (size + own)).alias("rank")
-                named = F.struct(rank, template.license.alias("license"))
-                return F.when(reaches(overlap, size, own), named)
+        def scored(overlap: Column) -> Column:
+            rank = (-2 * overlap / (size + own)).alias("rank")
+            return F.when(reaches(overlap, own), F.struct(rank, template.license.alias("license")))
 
-            return let(count(F.array_intersect(known, template.bigrams)), scored)
-
-        # The bound peaks for a template of the known bigrams alone, so most passages end here.
-        any_may_match = (size > 0) & reaches(count(known), size, count(known))
-        matches = F.transform(F.filter(templates, may_match), match)
-        return F.when(any_may_match, F.array_min(matches))
-
-    def among(bigrams: Column) -> Column:
-        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return let(known, lambda bound: compare(count(bigrams), bound))
+        return let(count(F.array_intersect(known, template.bigrams)), scored)
 
-    return let(word_bigrams(passage), among)
+    # The bound peaks for a template of the known bigrams alone, so most passages end here.
+    any_may_match = (size > 0) & reaches(count(known), count(known))
+    return F.when(any_may_match, F.array_min(F.transform(F.filter(templates, may_match), match)))

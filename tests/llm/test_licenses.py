@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import groupby
 
 import pytest
 
@@ -18,9 +19,16 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+def stretches(lines):
+    known = set().union(*(bigrams(wording) for _, wording in TEMPLATES))
+    runs = groupby(lines, lambda line: 2 * len(bigrams(line) & known) >= len(bigrams(line)))
+    return [" ".join(run) for familiar, run in runs if familiar]
+
+
 def compare_all(text, percent):
     templates, matches = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
-    for own in map(bigrams, [text, *re.split(r"\n[ \t\r]*\n", text), *text.split("\n")]):
+    lines = text.split("\n")
+    for own in map(bigrams, [text, *re.split(r"\n[ \t\r]*\n", text), *lines, *stretches(lines)]):
         reached = [
             (-2 * len(own & other) / (len(own) + len(other)), name)
             for name, other in templates
@@ -65,6 +73,20 @@ def test_files_headers_and_lines_are_named(spark):
     assert rows(found, "doc_id", "licenses") == once(*enumerate(cases.values()))
 
 
+def test_licences_of_several_paragraphs_are_found_inside_longer_texts(spark):
+    filler = "\n".join(prose(RNG, 20) for _ in range(100))
+    mit = TEXTS["MIT"].replace(":\n", ":\n\n").replace(".\n", ".\n\n")
+    comment = "\r\n *\r\n".join(f" * {line}" for line in TEXTS["Apache-2.0"].splitlines())
+    cases = {
+        f"{filler}\nCopyright 2020 Nobody\n{mit}{filler}": ("MIT",),
+        f"/*{comment}\r\n */\r\n{filler}": ("Apache-2.0",),
+        f"{mit}{filler}\n{comment}": ("Apache-2.0", "MIT"),
+        f"\n{filler}\n".join(TEXTS["MIT"].splitlines()): (),
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases))))
+    assert rows(found, "doc_id", "licenses") == once(*enumerate(cases.values()))
+
+
 def test_own_templates_ties_and_no_documents(spark):
     templates = [("b", "use it freely"), ("a", "Use it, freely."), ("c", "word")]
     found = scan_licenses(documents(spark, [(1, "use it freely"), (2, "word")]), templates)
