@@ -22,6 +22,9 @@ _NOISE = 8
 _GROUPS_PER_STEP = 64
 _TOKENS_PER_PRODUCT = 768
 
+# Steps are damped beyond this mean squared pull, or very repetitive text could make them diverge.
+_RUNAWAY_PULL = 4
+
 
 @dataclass(frozen=True)
 class LogBilinear:
@@ -85,6 +88,7 @@ class LogBilinear:
             pull += _contrast(predicted, real, words, wanted, word_noise[step], rate)
             pull = pull.reshape(at.size, -1)
             pull[:, -1] = 0
+            pull /= max(1, np.vdot(pull, pull) / at.size / _RUNAWAY_PULL)
             _move(inputs, before, pull @ positions.T, rate)
             positions += rate / at.size * (stacked.T @ pull)
 

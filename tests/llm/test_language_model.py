@@ -96,6 +96,23 @@ def test_an_untrained_network_is_the_unigram_model():
     assert np.exp(found) == pytest.approx(unigram)
 
 
+@pytest.mark.parametrize("spread", [0.1, 1.5, 30])
+def test_probabilities_are_normalised_however_large_the_weights(spread):
+    network = LogBilinear.untrained(np.full(25, 0.04), context_words=2, dimensions=4, seed=0)
+    network.rows[:] = np.random.default_rng(0).normal(0, spread, network.rows.shape)
+    found = network.log_probabilities(np.ones((25, 2), int), np.arange(25))
+    assert np.isfinite(found).all()
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("dimensions", [7, 8])
+def test_a_short_cycle_of_words_is_learnt_without_diverging(dimensions):
+    network = LogBilinear.untrained(np.full(4, 0.25), 1, dimensions, seed=0)
+    before = np.arange(200_000) % 4
+    network.train(before[:, None], (before + 1) % 4, 0.3, np.random.default_rng(0))
+    assert np.exp(network.log_probabilities(before[:4, None], before[1:5])).min() > 0.5
+
+
 def test_a_model_of_no_texts_and_scores_of_no_texts(spark):
     nothing = documents(spark, [])
     model = fit_language_model(nothing)
