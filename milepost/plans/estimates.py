@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.errors import InvalidRequest
 from milepost.operators.totals import counts_with_totals
 from milepost.plans.score_reports import daily_skill_scores
 from milepost.rules import ADULT_EDUCATION_ICS
@@ -21,6 +22,12 @@ _OVERLAP_PRECISION = 15
 _PERCENTILE_ACCURACY = 1_000
 _PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
+# With this many counters for each key that can be heavy, a count errs by a third of a heavy share.
+_TRACKED_PER_HEAVY_KEY = 8
+_MAX_TRACKED = 1_000_000
+# Sketches are merged in two steps, so that the last task gets no more than this many.
+_SKETCH_MERGERS = 512
+
 # The keys that are watched for hot values: a name for each, its table and its column.
 _WATCHED_KEYS = (
     ("log_student", "class_log", "stdnt_id"),
@@ -79,17 +86,27 @@ def approx_score_percentiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, source: Source, one_in: int = 1_000) -> DataFrame:
     """The students and courses that hold at least one in ``one_in`` rows of their table.
 
-    The counts are exact. Tasks count their own rows before anything is shuffled, so the very keys
-    that are looked for cost one row per task, and no single task has to merge summaries.
+    Each table is scanned once. A task keeps a frequent-items sketch whose size follows from
+    ``one_in`` alone, and only sketches are shuffled. A count is never too low, and is too high by
+    less than half the share asked for, so no heavy key is missed.
     """
-    records = open_records(spark, source)
+    if not 1 <= one_in <= _MAX_TRACKED // _TRACKED_PER_HEAVY_KEY:
+        raise InvalidRequest(f"one_in must be from 1 to {_MAX_TRACKED // _TRACKED_PER_HEAVY_KEY}")
+    records, tracked = open_records(spark, source), _TRACKED_PER_HEAVY_KEY * one_in
 
     def heavy(name: str, table: str, column: str) -> DataFrame:
-        rows = records.raw(table)
+        sketch = F.expr(f"approx_top_k_accumulate(key, {tracked})")
+        merged = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+        frequent = F.expr(f"approx_top_k_estimate(sketch, {tracked})")
+        merger = F.spark_partition_id() % _SKETCH_MERGERS
         return (
-            rows.groupBy(F.lit(name).alias("source"), F.rtrim(column).alias("key_value"))
-            .agg(F.count("*").alias("est_rows"))
-            .withColumn("total_rows", rows.select(F.count("*")).scalar())
+            records.raw(table)
+            .select(merger.alias("merger"), F.rtrim(column).alias("key"))
+            .groupBy("merger")
+            .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+            .groupBy(F.lit(name).alias("source"))
+            .agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
+            .select("source", F.inline(frequent).alias("key_value", "est_rows"), "total_rows")
             .where(F.col("est_rows") * one_in >= F.col("total_rows"))
         )
 

@@ -100,6 +100,29 @@ def test_heavy_keys_are_those_with_a_thousandth_of_their_table(spark, messy):
     assert rows(estimates.approx_heavy_keys(spark, messy)) == once(*expected)
 
 
+def test_heavy_keys_stand_out_among_more_keys_than_a_sketch_holds(spark, messy):
+    records, number = open_records(spark, messy), F.col("id")
+    student = (
+        F.when(number % 3 == 0, "hot ")
+        .when(number % 300 == 1, None)
+        .when(number % 600 == 2, "spread")
+        .when(number % 2400 == 4, "light")
+        .when(number < 911, "early")
+        .otherwise(number.cast("string"))
+    )
+    log = spark.range(600_000, numPartitions=7).select(student.alias("stdnt_id"))
+    frames = {name: records.raw(name).limit(0) for name in ("subtests", "class_enrollments")}
+    frames["class_log"] = records.raw("class_log").limit(0).unionByName(log, True)
+    exact = dict(log.groupBy(F.rtrim("stdnt_id")).count().where("count > 1").collect())
+
+    found = estimates.approx_heavy_keys(spark, FrameRecords(spark, frames)).collect()
+    assert exact["early"] == 600
+    assert Counter(row.key_value for row in found) == Counter(["hot", None, "spread", "early"])
+    for row in found:
+        assert (row.source, row.total_rows) == ("log_student", 600_000)
+        assert 0 <= row.est_rows - exact[row.key_value] < 300
+
+
 def test_the_odds_of_a_band_are_the_mean_odds_of_its_moves(spark, messy):
     days = sorted(sql_rows(messy, "daily_skill_scores"))
     moves, odds = defaultdict(list), {}
