@@ -64,7 +64,7 @@ class LogBilinear:
             member_priors = self.priors[group] / class_priors[group]
             for first in range(start, end, _TOKENS_PER_PRODUCT):
                 at = order[first : min(first + _TOKENS_PER_PRODUCT, end)]
-                _, predicted = self._predict(contexts[at])
+                _, predicted = self._predict(contexts.take(at, 0))
                 of_class = _log_softmax(predicted, classes, class_priors, target_classes[at])
                 of_word = _log_softmax(predicted, members, member_priors, targets[at] % size)
                 found[at] = of_class + of_word
@@ -81,7 +81,8 @@ class LogBilinear:
         for first in range(0, len(groups), _GROUPS_PER_STEP):
             step = slice(first, first + _GROUPS_PER_STEP)
             at = groups[step]
-            real, before, wanted = (at >= 0).astype(np.float32), contexts[at.ravel()], targets[at]
+            real, before = (at >= 0).astype(np.float32), contexts.take(at.ravel(), 0)
+            wanted = targets.take(at)
             stacked, predicted = self._predict(before)
             predicted = predicted.reshape(*at.shape, -1)
             pull = _contrast(predicted, real, classes, wanted // size, class_noise[step], rate)
@@ -126,6 +127,11 @@ def _log_softmax(
     return own - np.log(priors.astype(np.float32) @ np.exp(logits, out=logits))
 
 
+def _scaled(vectors: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each vector times its own factor; for short vectors this is faster than broadcasting."""
+    return np.einsum("...d,...->...d", vectors, factors)
+
+
 def _grouped_by_class(classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """The places of all tokens in random rows of one class each, filled up with -1."""
     shuffled = random.permutation(len(classes))
@@ -152,18 +158,20 @@ def _contrast(
     """
     odds = np.float32(-np.log(_NOISE))
     true, false = outputs.take(wanted, 0), outputs.take(noise, 0)
-    towards = (real * (1 - sigmoid(np.einsum("gtd,gtd->gt", predicted, true) + odds)))[..., None]
-    away = real[..., None] * sigmoid(predicted @ false.mT + odds)
-    pulls = np.concatenate([towards * predicted, -(away.mT @ predicted)], 1)
+    towards = real * (1 - sigmoid(np.einsum("gtd,gtd->gt", predicted, true) + odds))
+    away = _scaled(sigmoid(predicted @ np.ascontiguousarray(false.mT) + odds), real)
+    pulls = np.concatenate([_scaled(predicted, towards), -(away.mT @ predicted)], 1)
     _move(outputs, np.concatenate([wanted, noise], 1), pulls, rate)
-    return towards * true - away @ false
+    return _scaled(true, towards) - away @ false
 
 
 def _move(table: np.ndarray, rows: np.ndarray, pulls: np.ndarray, rate: float) -> None:
     """Add pulls to rows, damped for a row that a step holds often so that it cannot overshoot."""
     rows = rows.ravel()
     rates = (rate / (1 + rate * np.bincount(rows)[rows])).astype(np.float32)
-    moves = pulls.reshape(len(rows), -1) * rates[:, None]
-    cells = rows[:, None] * table.shape[1] + np.arange(table.shape[1])
+    moves = _scaled(pulls.reshape(len(rows), -1), rates)
     # Numpy scatters quickly only in one dimension, and not with the dtype of an unpickled array.
-    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), moves.ravel().view(np.float32))
+    # Two neighbouring coordinates add as one complex number, which halves the scattering.
+    cell = np.float32 if table.shape[1] % 2 else np.complex64
+    for column, values in zip(table.view(cell).T, moves.view(cell).T):
+        np.add.at(column, rows, values)
