@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future
+from contextvars import copy_context
 from functools import cached_property
 from threading import Lock
 from typing import Any
@@ -11,13 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions in threads that share the caller's job group, and return their results.
+    """Run the actions in threads that share the caller's job group and scratch scope.
 
-    All of them have ended by the time this returns, or raises the first failure.
+    All of them have ended by the time this returns their results, or raises the first failure.
     """
     outcomes = [Future() for _ in actions]
     threads = [
-        InheritableThread(_settle, args=pair, session=spark) for pair in zip(actions, outcomes)
+        InheritableThread(copy_context().run, args=(_settle, *pair), session=spark)
+        for pair in zip(actions, outcomes)
     ]
     for thread in threads:
         thread.start()

@@ -10,6 +10,7 @@ from milepost.plans.calculation import AwardCalculation
 from milepost.rules import ABE, DEFAULT_POLICY, DEFAULT_RUN_TERM, ESOL, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
+from milepost.sources.scratch import releases_scratch
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ EXPORT_HEADER = {
 }
 
 
+@releases_scratch
 def term_awards_export(
     spark: SparkSession,
     source: Source,
@@ -46,6 +48,7 @@ def term_awards_export(
     return stored
 
 
+@releases_scratch
 def award_backfill(
     spark: SparkSession,
     source: Source,

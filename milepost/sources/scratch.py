@@ -1,15 +1,30 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive executors.
 
+What is stored inside a ``scratch_scope`` lives only as long as that scope. What is stored outside
+of one stays, because a frame that was handed to the caller may still read it.
+"""
+
+import logging
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.errors import StorageError
 
+logger = logging.getLogger(__name__)
+
 _SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost open scope has made.
+_made: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process, without executors of its own."""
@@ -30,14 +45,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses, and that no scope releases."""
     return f"{shared_folder(spark)}/milepost-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame now, once, into a reliable checkpoint."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    checkpointed = frame.checkpoint()
+    _made.get([]).append(checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return checkpointed
 
 
 def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -47,5 +64,45 @@ def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or frame.sparkSession
     path = fresh_folder(spark)
+    _made.get([]).append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, however the block ends, the folders that ``store`` and ``materialize`` made in it.
+
+    Those are the only folders that are ever removed: jobs that run side by side each release their
+    own, and an inner scope leaves those of the outer one alone. A frame that reads them is of no
+    use afterwards, so write or collect it inside the block.
+    """
+    folders: list[str] = []
+    outer = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        _release(spark, folders)
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a scope of its own. What it returns must be read from its outputs."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **options)
+
+    return scoped
+
+
+def _release(spark: SparkSession, folders: list[str]) -> None:
+    as_path, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    for folder in folders:
+        try:
+            own = as_path(folder)
+            own.getFileSystem(settings).delete(own, True)
+        except Py4JError as error:
+            # The job's work is done, or it has a failure of its own to report.
+            logger.warning("could not release %s: %s", folder, error)

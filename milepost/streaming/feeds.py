@@ -18,7 +18,7 @@ from milepost.sources.files import FileSystem
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import FolderRecords, Source, open_records
 from milepost.sources.schemas import SCHEMAS
-from milepost.sources.scratch import store
+from milepost.sources.scratch import scratch_scope, store
 from milepost.sources.tables import KeyedTable, Table
 
 DEFAULT_BATCHES = 3
@@ -94,13 +94,17 @@ class Feed:
         apply: Callable[[DataFrame, int], object],
         last_written: Table | KeyedTable,
     ) -> None:
-        """Hand each batch to ``apply``, unless the table that it writes last already holds it."""
+        """Hand each batch to ``apply``, unless the table that it writes last already holds it.
+
+        What a batch puts in scratch space is released when the batch ends.
+        """
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             if last_written.has_batch(batch_id):
                 _discard(batch)
             else:
-                apply(batch, batch_id)
+                with scratch_scope(self.spark):
+                    apply(batch, batch_id)
 
         (
             stream.writeStream.outputMode("update")

@@ -7,10 +7,11 @@ from milepost.rules import DEFAULT_POLICY, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.sources.scratch import store
+from milepost.sources.scratch import releases_scratch, store
 from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed, first_deliveries
 
 
+@releases_scratch
 def stream_direct_awards(
     spark: SparkSession,
     source: Source,
@@ -33,6 +34,7 @@ def stream_direct_awards(
     return feed.append(awards.withColumnRenamed("run_term", "term"), "awards")
 
 
+@releases_scratch
 def stream_award_file_ingest(
     spark: SparkSession,
     source: Source,

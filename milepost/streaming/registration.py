@@ -13,7 +13,7 @@ from milepost.rules import ADD, DROP, ROSTER_ACTIONS, WITHDRAW
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, releases_scratch
 from milepost.sources.tables import KeyedTable
 from milepost.streaming.feeds import (
     DEFAULT_BATCH_MB,
@@ -29,6 +29,7 @@ _SESSION_COUNTS = ("entries", "adds", "drops")
 _ENTRIES_PER_TILE = 1_000
 
 
+@releases_scratch
 def stream_registration_dates(
     spark: SparkSession,
     source: Source,
@@ -43,6 +44,7 @@ def stream_registration_dates(
     return feed.upsert(dates, "registration_dates", *SEAT)
 
 
+@releases_scratch
 def stream_roster_state(
     spark: SparkSession,
     source: Source,
@@ -99,6 +101,7 @@ def _apply_moves(rosters: DataFrame, moves: DataFrame) -> DataFrame:
     return sections.agg(*totals, F.max("last_date").alias("last_date"))
 
 
+@releases_scratch
 def stream_daily_log_counts(
     spark: SparkSession,
     source: Source,
@@ -151,6 +154,7 @@ def _each_day(first: str, last: str, margin: int = 0) -> Column:
     return F.explode(F.sequence(*(utc_day(F.timestamp_micros(end)) for end in ends))).alias("day")
 
 
+@releases_scratch
 def stream_registration_sessions(
     spark: SparkSession,
     source: Source,
@@ -226,6 +230,7 @@ def _session_changes(stored: DataFrame, pieces: DataFrame, pause: int) -> DataFr
     )
 
 
+@releases_scratch
 def stream_quick_drops(
     spark: SparkSession,
     source: Source,

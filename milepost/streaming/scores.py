@@ -13,10 +13,11 @@ from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.sources.scratch import store
+from milepost.sources.scratch import releases_scratch, store
 from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed, hash_bucket
 
 
+@releases_scratch
 def stream_latest_scores(
     spark: SparkSession,
     source: Source,
@@ -41,6 +42,7 @@ def stream_latest_scores(
     return feed.upsert(current, "latest_scores", *STUDENT_SKILL)
 
 
+@releases_scratch
 def stream_level_awards(
     spark: SparkSession,
     source: Source,
