@@ -18,6 +18,7 @@ from milepost.session import build_session
 from milepost.sources.database import Split, load_table
 from milepost.sources.outputs import Outputs
 from milepost.sources.records import open_records
+from milepost.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +35,8 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: object) ->
     flag = f"--{name.replace('_', '-')}"
     if name == "direct_programs":
         parser.add_argument(flag, nargs="+", type=_pair, default=default, metavar="TYPE=CIP")
+    elif name == "target_names":
+        parser.add_argument(flag, nargs="+", type=_pair, default=(), metavar="TABLE=NAME")
     elif isinstance(default, bool):
         parser.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
@@ -75,7 +78,10 @@ def build_parser() -> argparse.ArgumentParser:
             type=_pair,
             default=(),
             metavar="TABLE=COLUMN[:PARTS[:LOW:HIGH]]",
-            help="how to divide database tables for reading",
+            help="how to divide tables into key ranges",
+        )
+        command.add_argument(
+            "--cuts-from", metavar="SNAPSHOT", help="cut database tables as this snapshot did"
         )
         command.add_argument("--output", required=True, help="the folder to write to")
         command.add_argument(
@@ -93,14 +99,17 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job, and store what it returns as the table ``results/<job>`` under the output."""
     job, given = JOBS[arguments.job], {**vars(arguments), **_FIXED}
     splits = {table: Split.parse(text) for table, text in arguments.splits}
+    given["target_names"] = dict(given.get("target_names", ()))
     if not given.get("delimited"):
-        given["source"] = open_records(spark, arguments.source, dict(arguments.names), splits)
+        names, cuts_from = dict(arguments.names), arguments.cuts_from
+        given["source"] = open_records(spark, arguments.source, names, splits, cuts_from)
     accepted = inspect.signature(job).parameters
     if "policy" in accepted:
         given["policy"] = AwardPolicy(*(given[setting.name] for setting in fields(AwardPolicy)))
-    result = job(spark, **{name: value for name, value in given.items() if name in accepted})
     table = Outputs(spark, arguments.output).table(f"results/{arguments.job}")
-    stored = table.replace(result)
+    with scratch_scope(spark):
+        result = job(spark, **{name: value for name, value in given.items() if name in accepted})
+        stored = table.replace(result)
     logger.info("the result of %s is in %s", arguments.job, *table.current_folders())
     if arguments.load_into:
         load_table(stored, *arguments.load_into)

@@ -16,6 +16,7 @@ from milepost.plans import (
     imports,
     loads,
     networks,
+    publishing,
     resends,
     score_reports,
     snapshots,
@@ -31,6 +32,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     awards,
     term_build,
+    publishing,
     award_steps,
     imports,
     resends,

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.errors import LoadRefused
 from milepost.functions.text import recode
-from milepost.rules import ABE, AHS, CIP_CODES, ESOL
+from milepost.rules import ABE, AHS, CIP_CODES
 
 # The fields of a point file, in order: column, heading, greatest width, verdict when wider.
 FILE_FIELDS = (
@@ -24,7 +25,8 @@ _PROGRAM_CODE, _OTHER_PROGRAM_CODE = {AHS: "7517", ABE: "8555"}, "8500"
 _POINT_TYPE, _OTHER_POINT_TYPE = {AHS: "LS", ABE: "LA"}, "LE"
 _NOT_AN_APPRENTICE = "Z"
 
-HEADER, OK, MALFORMED, NOT_READ = "header", "ok", "malformed", "not_read"
+HEADER, OK, MALFORMED = "header", "ok", "malformed"
+NOT_READ, BAD_LINE_END = "not_read", "bad_line_end"
 EMPTY, REFUSED, ACCEPTED = "empty", "refused", "accepted"
 
 SENT_POINT = ["stdnt_id", "cip_cd", "comp_point_id"]
@@ -52,7 +54,7 @@ def _student_id() -> Column:
     return F.when(sent.startswith(_ID_PREFIX), F.right(sent, F.lit(_ID_WIDTH))).otherwise(sent)
 
 
-def width_verdict() -> Column:
+def _width_verdict() -> Column:
     """On a row with the four fields: the verdict of the first that is too wide, else ``OK``."""
     stored = {name: F.col(name) for name in FIELD_NAMES} | {"student_id": _student_id()}
     faults = (
@@ -61,12 +63,17 @@ def width_verdict() -> Column:
     return F.coalesce(*faults, F.lit(OK))
 
 
+def check_widths(fields: DataFrame) -> DataFrame:
+    """Like ``check_lines``, for rows that already are the four fields of a point file."""
+    return fields.toDF(*FIELD_NAMES).withColumn("verdict", _width_verdict())
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``verdict`` and its four unquoted fields, which are null if it is malformed.
 
     A field is either free of commas and quotes, or wholly quoted with inner quotes doubled.
-    Nothing is trimmed. Line 1 is the header, whatever it holds, and line 0 stands for a whole file
-    that could not be read.
+    Nothing is trimmed. Line 1 is the header, whatever it holds. Where lines come from files, any
+    ``fault`` that reading them found is the verdict.
     """
     parts = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_NEXT_FIELD))
     uses_whole_line = F.array_join("parts", ",") == F.col("line_text")
@@ -74,18 +81,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
         name: F.when(F.col("well_formed"), _unquoted(F.get("parts", at)))
         for at, name in enumerate(FIELD_NAMES)
     }
-    verdict = (
-        F.when(F.col("line_no") == 0, NOT_READ)
-        .when(F.col("line_no") == 1, HEADER)
-        .when(~F.col("well_formed"), MALFORMED)
+    verdict = F.coalesce(
+        *_present(lines, "fault"),
+        F.when(F.col("line_no") == 1, HEADER).when(~F.col("well_formed"), MALFORMED),
+        _width_verdict(),
     )
     return (
         # As a generator, the parse is not repeated in each filter that Spark pushes down.
         lines.withColumn("parts", F.explode(F.array(parts)))
         .withColumn("well_formed", (F.size("parts") == len(FIELD_NAMES)) & uses_whole_line)
         .withColumns(fields)
-        .withColumn("verdict", verdict.otherwise(width_verdict()))
-        .drop("parts", "well_formed")
+        .withColumn("verdict", verdict)
+        .drop("parts", "well_formed", "fault")
     )
 
 
@@ -137,7 +144,7 @@ def point_rows(checked: DataFrame) -> DataFrame:
     # Only the point type looks past a suffix such as ABE-MA.
     family = F.when(kind.startswith(ABE), ABE).otherwise(kind)
     return checked.where(F.col("verdict") == OK).select(
-        *_present(checked, "file_id", "line_no", "received_at"),
+        *_present(checked, "file_id", "line_no", "received_at", "program"),
         _student_id().alias("stdnt_id"),
         recode(family, _POINT_TYPE, _OTHER_POINT_TYPE).alias("comp_point_ty"),
         recode(kind, _CIP, _OTHER_CIP).alias("cip_cd"),
@@ -148,17 +155,25 @@ def point_rows(checked: DataFrame) -> DataFrame:
     )
 
 
+def all_point_rows(checked: DataFrame) -> DataFrame:
+    """``point_rows`` of lines that load together; raises ``LoadRefused`` if any of them is bad."""
+    shown = _present(checked, "file_path", "line_no", "student_id", "comp_point_id")
+    if bad := checked.where(is_bad()).select(*shown, "verdict").orderBy(*shown).first():
+        raise LoadRefused(", ".join(f"{name} {value!r}" for name, value in bad.asDict().items()))
+    return point_rows(checked)
+
+
+def point_type(program: str | None) -> str:
+    """The point type that the import gives a programme's points."""
+    return _POINT_TYPE.get(program, _OTHER_POINT_TYPE)
+
+
 def point_type_of(cip_cd: Column) -> Column:
     """The point type that the import gives the points of a programme's CIP."""
-    by_cip = {CIP_CODES[program]: point_type for program, point_type in _POINT_TYPE.items()}
+    by_cip = {CIP_CODES[program]: kind for program, kind in _POINT_TYPE.items()}
     return recode(cip_cd, by_cip, _OTHER_POINT_TYPE)
 
 
-def program_of_point(point_type: Column) -> Column:
-    """The programme of an imported point. The import files all but two programmes as English."""
-    return recode(point_type, {kind: program for program, kind in _POINT_TYPE.items()}, ESOL)
-
-
 def file_layout(awards: DataFrame) -> DataFrame:
     """Awards under the headings of a point file."""
     headings = [heading for _, heading, *_ in FILE_FIELDS]

@@ -8,16 +8,16 @@ type are what the college's tables can support; they are not the state's publish
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import date_from_text
 from milepost.functions.terms import is_term, next_term, state_code
 from milepost.functions.text import recode
 from milepost.operators.enrollments import SEAT, entry_levels, stage_of
-from milepost.operators.importing import program_of_point
 from milepost.operators.joins import effective_join, in_effect
-from milepost.rules import ACTIVE, ADULT_EDUCATION_ICS, CIP_CODES, NO_POINT, RecordType
+from milepost.operators.skills import scored
+from milepost.rules import CIP_CODES, RecordType
 from milepost.sources.calendar import Calendar, Term
 
 STUDENT_TERM = ["stdnt_id", "term"]
@@ -30,12 +30,18 @@ _DETAILS = {
     "residency": "string",
     "crs_id": "string",
     "ref_num": "string",
+    "class_id": "string",
     "ics_num": "string",
+    "developmental": "boolean",
+    "educator_preparation": "boolean",
     "level": "string",
     "grade": "string",
     "program": "string",
     "cip_cd": "string",
     "lcp": "string",
+    "test_type": "string",
+    "subtest": "string",
+    "score": "decimal(8,3)",
     "method": "string",
     "hours": "decimal(15,1)",
     "cert_cd": "string",
@@ -48,9 +54,20 @@ _DETAILS = {
     "to_date": "date",
 }
 
-# The valid codes of a profile; any other is reported as unknown.
-_PROFILE_CODES = {"sex": ("F", "M"), "residency": ("I", "O", "A")}
-_UNKNOWN = "X"
+# The columns that a listing shows as each record type's code, detail and quantity.
+_LISTED = {
+    RecordType.STUDENT: ("sex", "residency", None),
+    RecordType.TEST_SCORE: ("test_type", "subtest", "score"),
+    RecordType.ACCELERATION: ("crs_id", "method", "hours"),
+    RecordType.PROGRAM: ("ics_num", None, "classes"),
+    RecordType.POINT: ("cip_cd", "lcp", "entries"),
+    RecordType.EXAM: ("cert_cd", "result", "entries"),
+    RecordType.FINANCIAL_AID: ("fund_cd", "term", "amount"),
+    RecordType.FUNDED_CERTIFICATION: ("cert_cd", "result", "entries"),
+}
+
+# How the instruction categories of developmental education and of educator preparation begin.
+_DEVELOPMENTAL_ICS, _EDUCATOR_PREPARATION_ICS = "131", "150"
 _PASSED, _FUNDED = "P", "Y"
 
 NO_LEVEL = "X"
@@ -75,15 +92,15 @@ def as_records(rows: Mapping[RecordType, DataFrame]) -> DataFrame:
     )
 
 
-def term_list(classes: DataFrame) -> DataFrame:
-    """One row: the classes' well-formed ``terms`` in order. Their form allows under 27,000."""
-    present = classes.select("term").distinct().where(is_term(F.col("term")))
+def term_list(rows: DataFrame) -> DataFrame:
+    """One row: the rows' well-formed ``terms`` in order. Their form allows under 27,000."""
+    present = rows.select("term").distinct().where(is_term(F.col("term")))
     return present.agg(F.sort_array(F.collect_list("term")).alias("terms"))
 
 
-def term_parameters(classes: DataFrame, calendar: Calendar) -> DataFrame:
-    """The well-formed terms of the classes in order, with their codes and any calendar dates."""
-    numbered = term_list(classes).select(F.posexplode("terms").alias("index", "term"))
+def term_parameters(rows: DataFrame, calendar: Calendar) -> DataFrame:
+    """The well-formed terms of the rows in order, with their codes and any calendar dates."""
+    numbered = term_list(rows).select(F.posexplode("terms").alias("index", "term"))
     coded = numbered.select(
         "term",
         (F.col("index") + 1).alias("term_no"),
@@ -123,35 +140,37 @@ def class_rows(
 
 def _summarize(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*STUDENT_TERM, *keys).agg(
-        F.count("*").alias("classes"),
+        F.count("ref_num").alias("classes"),
         F.min("from_date").alias("from_date"),
         F.max("to_date").alias("to_date"),
     )
 
 
-def core_students(class_records: DataFrame) -> DataFrame:
-    """The students with a class record, with their number of classes and span of days."""
-    return _summarize(class_records)
+def student_list(records: DataFrame) -> DataFrame:
+    """The students with a class, acceleration or point record, with their classes and days."""
+    return _summarize(of_type(records, RecordType.CLASS, RecordType.ACCELERATION, RecordType.POINT))
 
 
 def program_rows(class_records: DataFrame) -> DataFrame:
-    """The classes of each student per kind of study, with that programme's CIP."""
-    staged = class_records.withColumn("program", stage_of(F.col("ics_num")))
-    return _summarize(staged, "program").withColumn("cip_cd", recode(F.col("program"), CIP_CODES))
+    """The classes of each student per instruction category, with its programme and that CIP."""
+    return (
+        _summarize(class_records, "ics_num")
+        .withColumn("program", stage_of(F.col("ics_num")))
+        .withColumn("cip_cd", recode(F.col("program"), CIP_CODES))
+    )
 
 
 def acceleration_rows(credits: DataFrame, term: Term) -> DataFrame:
     """The net hours per course and method, posted from the term's first day up to the next term.
 
-    Hours that cancel out give no record. A posting without a valid date belongs to no term.
+    Hours that cancel out are reported as none. A posting without a valid date belongs to no term.
     """
     posted = date_from_text("posted_dt")
     return (
         credits.where((posted >= term.begin_date) & (posted < term.next_begin_date))
         .distinct()
         .groupBy("stdnt_id", F.lit(term.term).alias("term"), "crs_id", "method")
-        .agg(F.sum("hours").alias("hours"), F.count("*").alias("entries"))
-        .where(F.col("hours") != 0)
+        .agg(F.zeroifnull(F.sum("hours")).alias("hours"), F.count("*").alias("entries"))
     )
 
 
@@ -162,55 +181,56 @@ def exam_rows(certifications: DataFrame, term: Term) -> DataFrame:
 
 
 def funded_certification_rows(certifications: DataFrame, term: Term) -> DataFrame:
-    """The certificates whose first funded pass falls in the term; each is funded only once."""
+    """``exam_rows`` of the sittings that were passed and are funded."""
     funded_pass = (F.col("result") == _PASSED) & (F.col("funded") == _FUNDED)
-    return (
-        certifications.where(funded_pass & (F.col("cert_cd") != "") & is_term(F.col("term")))
-        .groupBy("stdnt_id", "cert_cd", "result")
-        .agg(F.min("term").alias("term"))
-        .where(F.col("term") == term.term)
-    )
+    return exam_rows(certifications.where(funded_pass), term)
 
 
 def aid_rows(financial_aid: DataFrame) -> DataFrame:
-    """The net aid per fund, for every well-formed term. Payments that cancel out give no record."""
+    """The net aid per fund for every well-formed term, even where it is nothing or negative."""
     return (
         financial_aid.where(is_term(F.col("term")))
         .distinct()
         .groupBy(*STUDENT_TERM, "fund_cd")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("entries"))
-        .where(F.col("amount") != 0)
+        .agg(F.zeroifnull(F.sum("amount")).alias("amount"), F.count("*").alias("entries"))
     )
 
 
-def point_rows(class_records: DataFrame, points: DataFrame, term: Term) -> DataFrame:
-    """The term's distinct recalculated points, dated its last day, under their programme's CIP.
+def point_rows(points: DataFrame, term: Term) -> DataFrame:
+    """The term's distinct recalculated points, without padding and dated the term's last day.
 
-    By default a blank point is "none", and so is that of a student's programme without any.
+    The import files English, L9 and LE points under one CIP. Points that still have their
+    ``program`` go under that programme's own instead.
     """
-    sent = F.trim("comp_point_id")
-    earned = (
-        points.where(F.col("trm_yr_rptd") == term.term)
+    cip_cd = recode(F.col("program"), CIP_CODES) if "program" in points.columns else F.col("cip_cd")
+    programs = {cip: program for program, cip in CIP_CODES.items()}
+    return (
+        points.where(F.rtrim("trm_yr_rptd") == term.term)
         .groupBy(
-            "stdnt_id",
-            program_of_point(F.col("comp_point_ty")).alias("program"),
-            F.when(sent != "", sent).otherwise(NO_POINT).alias("lcp"),
+            F.rtrim("stdnt_id").alias("stdnt_id"),
+            cip_cd.alias("cip_cd"),
+            F.rtrim("comp_point_id").alias("lcp"),
         )
         .agg(F.count("*").alias("entries"))
+        .withColumns(
+            {
+                "program": recode(F.col("cip_cd"), programs),
+                "term": F.lit(term.term),
+                "to_date": F.lit(term.end_date),
+            }
+        )
     )
-    without = (
-        class_records.where(F.col("ics_num").isin(*ADULT_EDUCATION_ICS))
-        .select("stdnt_id", stage_of(F.col("ics_num")).alias("program"))
-        .distinct()
-        .join(earned, ["stdnt_id", "program"], "left_anti")
-        .withColumn("lcp", F.lit(NO_POINT))
-    )
-    return earned.unionByName(without, allowMissingColumns=True).withColumns(
-        {
-            "cip_cd": recode(F.col("program"), CIP_CODES),
-            "term": F.lit(term.term),
-            "to_date": F.lit(term.end_date),
-        }
+
+
+def score_rows(tests: DataFrame, students: DataFrame, term: Term) -> DataFrame:
+    """Per listed student, test and subtest: the best score of the last day before the next term."""
+    return (
+        scored(tests)
+        .where(F.col("test_date") < term.next_begin_date)
+        .groupBy("stdnt_id", "test_type", "subtest")
+        .agg(F.max(F.struct(F.col("test_date").alias("to_date"), "score")).alias("latest"))
+        .select("stdnt_id", "test_type", "subtest", "latest.*")
+        .join(students.select(*STUDENT_TERM), "stdnt_id")
     )
 
 
@@ -225,51 +245,17 @@ def with_entry_levels(class_records: DataFrame, point_catalog: DataFrame, term:
     return class_records.drop("level").join(levels, "crs_id", "left").fillna({"level": NO_LEVEL})
 
 
-def entry_level_rows(class_records: DataFrame) -> DataFrame:
-    """Each student's lowest entry level, among class records that have been given theirs."""
-    return class_records.groupBy(*STUDENT_TERM).agg(F.min("level").alias("level"))
-
-
-def term_history(classes: DataFrame) -> DataFrame:
-    """Per student and well-formed term of any class row: the active sections and student type.
-
-    A student is new in their first term with an active class, continuing straight after such a
-    term, and returning after a pause.
-    """
-    enrolled, previous = F.col("classes") > 0, F.col("previous")
-    by_term = Window.partitionBy("stdnt_id").orderBy("term")
-    earlier = by_term.rowsBetween(Window.unboundedPreceding, -1)
-    student_type = (
-        F.when(~enrolled, NOT_ENROLLED)
-        .when(previous.isNull(), NEW)
-        .when(next_term(previous) == F.col("term"), CONTINUING)
-        .otherwise(RETURNING)
-    )
-    active_section = F.when(F.col("trnsctn_ty") == ACTIVE, F.col("ref_num"))
-    return (
-        classes.where(is_term(F.col("term")))
-        .groupBy(*STUDENT_TERM)
-        .agg(F.count_distinct(active_section).alias("classes"))
-        .withColumn("previous", F.max(F.when(enrolled, F.col("term"))).over(earlier))
-        .select(*STUDENT_TERM, "classes", student_type.alias("student_type"))
-    )
-
-
-def student_rows(student_terms: DataFrame, profiles: DataFrame, calendar: Calendar) -> DataFrame:
-    """A student record for each student and term, spanning the term; all terms in one pass.
+def student_rows(student_terms: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add to each student and term the birth date, sex and residency that held in it, if known.
 
-    It shows the profile of the latest term up to its own, and of those the one entered last.
+    They come from the profile of the latest term up to that one, and of those the one entered last.
     Profiles are first reduced to one per term, which bounds a student's list of them.
     """
-    codes = (
-        F.when(F.col(name).isin(*valid), F.col(name)).alias(name)
-        for name, valid in _PROFILE_CODES.items()
-    )
-    version = F.struct("eff_trm", date_from_text("birth_dt").alias("birth_date"), *codes)
+    born = date_from_text("birth_dt").alias("birth_date")
     versions = (
         profiles.where(is_term(F.col("eff_trm")))
         .groupBy("stdnt_id", "eff_trm")
-        .agg(F.max_by(version, "profile_id").alias("version"))
+        .agg(F.max_by(F.struct("eff_trm", born, "sex", "residency"), "profile_id").alias("version"))
         .groupBy("stdnt_id")
         .agg(F.collect_list("version").alias("versions"))
     )
@@ -277,19 +263,83 @@ def student_rows(student_terms: DataFrame, profiles: DataFrame, calendar: Calend
     return (
         student_terms.join(versions, "stdnt_id", "left")
         .withColumn("profile", current)
-        .select(*STUDENT_TERM, "profile.*")
-        .fillna(_UNKNOWN, list(_PROFILE_CODES))
-        .join(calendar.lookup("term", from_date="begin_date", to_date="end_date"), "term", "left")
+        .select(*student_terms.columns, "profile.birth_date", "profile.sex", "profile.residency")
+    )
+
+
+def aided_students(aid: DataFrame, active_classes: DataFrame) -> DataFrame:
+    """Per student and term of ``aid_rows``: its ``entries`` and ``amount``, and the ``classes``."""
+    seats = active_classes.select(*STUDENT_TERM, "crs_id", "ref_num").distinct()
+    return (
+        aid.select(*STUDENT_TERM, "amount")
+        .unionByName(seats, allowMissingColumns=True)
+        .groupBy(*STUDENT_TERM)
+        .agg(
+            F.count("ref_num").alias("classes"),
+            F.count("amount").alias("entries"),
+            F.sum("amount").cast(_DETAILS["amount"]).alias("amount"),
+        )
+        .where(F.col("entries") > 0)
     )
 
 
-def with_history(records: DataFrame, history: DataFrame) -> DataFrame:
-    """From ``term_history``, set every record's student type and a student record's classes."""
-    is_student = F.col("record_type") == RecordType.STUDENT.value
+def with_student_types(records: DataFrame, active_classes: DataFrame) -> DataFrame:
+    """Set each record's student type, as of the record's term.
+
+    A student is new in their first term with an active class, continuing straight after such a
+    term, and returning after a pause. The form of a term bounds a student's set of them.
+    """
+    history = (
+        active_classes.where(is_term(F.col("term")))
+        .groupBy("stdnt_id")
+        .agg(F.collect_set("term").alias("terms"))
+    )
+    term = F.col("term")
+    previous = F.array_max(F.filter("terms", lambda each: each < term))
+    student_type = (
+        F.when(~F.nvl(F.array_contains("terms", term), F.lit(False)), NOT_ENROLLED)
+        .when(F.isnull("previous"), NEW)
+        .when(next_term(F.col("previous")) == term, CONTINUING)
+        .otherwise(RETURNING)
+    )
     return (
-        records.drop("student_type")
-        .join(history.withColumnRenamed("classes", "sections"), STUDENT_TERM, "left")
-        .fillna({"student_type": NOT_ENROLLED, "sections": 0})
-        .withColumn("classes", F.when(is_student, F.col("sections")).otherwise(F.col("classes")))
+        records.join(history, "stdnt_id", "left")
+        .withColumn("previous", previous)
+        .withColumn("student_type", student_type)
         .select(records.columns)
     )
+
+
+def with_class_updates(records: DataFrame) -> DataFrame:
+    """Give each class an id that no other term's has, and mark two kinds of instruction."""
+    category = F.col("ics_num")
+    return records.withColumns(
+        {
+            "class_id": F.concat("term", F.lit("-"), "crs_id", F.lit("-"), "ref_num"),
+            "developmental": category.startswith(_DEVELOPMENTAL_ICS),
+            "educator_preparation": category.startswith(_EDUCATOR_PREPARATION_ICS),
+        }
+    )
+
+
+def of_type(records: DataFrame, *record_types: RecordType) -> DataFrame:
+    """The records of these types."""
+    return records.where(F.col("record_type").isin(*(kind.value for kind in record_types)))
+
+
+def listing(records: DataFrame) -> DataFrame:
+    """All but the class records in brief: each one's ``code``, ``detail`` and ``quantity``."""
+
+    def shown(place: int, name: str, kind: str) -> Column:
+        sources = {number.value: columns[place] for number, columns in _LISTED.items()}
+        values = {number: F.col(source).cast(kind) for number, source in sources.items() if source}
+        return recode(F.col("record_type"), values).alias(name)
+
+    return of_type(records, *_LISTED).select(
+        "record_type",
+        "stdnt_id",
+        shown(0, "code", "string"),
+        shown(1, "detail", "string"),
+        shown(2, "quantity", "decimal(18,3)"),
+        "student_type",
+    )

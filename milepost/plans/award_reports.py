@@ -64,7 +64,7 @@ def esol_anchor_impact(
     """Compare the English awards under the two places where a post-test range may open."""
     overall = replace(policy, esol_anchor=OVERALL_ANCHOR)
     run = AwardCalculation.of_enrolled(spark, source, run_term, overall, [ESOL])
-    run.share("windows", "score_days", "held_level_points")
+    run.share("windows", "held_level_points")
 
     def dates(opening: str, name: str) -> DataFrame:
         awards = gains.level_awards(run.measure(post_from=opening), run.held_level_points)

@@ -11,6 +11,7 @@ from milepost.plans.calculation import AwardCalculation, read_enrollments
 from milepost.rules import ABE, ADD, DEFAULT_POLICY, DEFAULT_RUN_TERM, ESOL, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
+from milepost.sources.scratch import releases_scratch
 
 _ENROLLMENT = ["stdnt_id", "crs_id", "term", "ref_num", "reg_date", "last_att_date"]
 _CLASS = ["stdnt_id", "strand", "seq"]
@@ -21,6 +22,20 @@ def registration_dates(spark: SparkSession, source: Source) -> DataFrame:
     return enrollments.registration_dates(open_records(spark, source).log([ADD]))
 
 
+def term_registration_dates(
+    spark: SparkSession, source: Source, run_term: str = DEFAULT_RUN_TERM
+) -> DataFrame:
+    """``registration_dates`` of all terms, for this term's adult-education students.
+
+    These are the dates that the term's awards rest on. The log is narrowed to those students at its
+    scan, so the work follows their number and not the college's history.
+    """
+    run = AwardCalculation.of_enrolled(spark, source, run_term)
+    students = run.covered_students
+    dates = enrollments.registration_dates(students.narrow(run.records.log([ADD])))
+    return dates.join(students.keys, "stdnt_id", "left_semi")
+
+
 def class_course_versions(spark: SparkSession, source: Source) -> DataFrame:
     """Every active class with each version of its course that was in effect in its term."""
     records = open_records(spark, source)
@@ -48,6 +63,7 @@ def prior_class_history(
     return continuity.prior_history(read_enrollments(run.records), run.reported_terms, run_term)
 
 
+@releases_scratch
 def continuous_start_terms(
     spark: SparkSession, source: Source, output: Location = None, run_term: str = DEFAULT_RUN_TERM
 ) -> DataFrame:
@@ -77,6 +93,7 @@ def esol_entry_tests(
     )
 
 
+@releases_scratch
 def skill_designations(
     spark: SparkSession,
     source: Source,

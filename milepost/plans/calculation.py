@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from milepost.operators import completions, continuity, gains, held_points, high_school, skills
 from milepost.operators.class_windows import class_windows
-from milepost.operators.enrollments import abe_placements, esol_placements, program_enrollments
+from milepost.operators.enrollments import (
+    abe_placements,
+    esol_placements,
+    program_enrollments,
+    registration_dates,
+)
+from milepost.operators.key_filters import KeyFilter
 from milepost.parallel import computed_once, concurrently
 from milepost.rules import (
     ABE,
+    ADD,
     ADULT_EDUCATION_ICS,
     AHS,
     CIP_CODES,
@@ -22,8 +29,10 @@ from milepost.rules import (
     SUBJECT_TEST,
     AwardPolicy,
 )
+from milepost.sources import staging
+from milepost.sources.layouts import Share
 from milepost.sources.records import Records, Source, open_records
-from milepost.sources.scratch import materialize, store
+from milepost.sources.scratch import materialize
 
 LEVEL_PROGRAMS = (ESOL, ABE)
 AWARD_COLUMNS = ["stdnt_id", "program", "cip_cd", "lcp", "completion_date", "run_term"]
@@ -32,24 +41,43 @@ _TEST_TYPES = {ESOL: ENGLISH_TEST, ABE: SUBJECT_TEST}
 _PLACEMENTS = {ESOL: ("point_catalog", esol_placements), ABE: ("course_subjects", abe_placements)}
 
 
-def _of_students(frame: DataFrame, students: DataFrame | None) -> DataFrame:
-    # Spark moves this join below an aggregate only where it can broadcast the students.
-    return frame if students is None else frame.join(students, "stdnt_id", "left_semi")
+def _narrowed(frame: DataFrame, keys: KeyFilter | None) -> DataFrame:
+    return keys.narrow(frame) if keys else frame
+
+
+def with_registrations(
+    records: Records,
+    classes: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: KeyFilter | None = None,
+) -> DataFrame:
+    """``join`` classes with the latest and earliest add of each student and section.
+
+    With the classes' students or sections as ``keys``, the rest of the log is dropped at its scan.
+    """
+
+    def of_share(share: Share) -> DataFrame:
+        adds = _narrowed(staging.log(share.rows, [ADD]), keys)
+        return join(share.own(classes), registration_dates(adds).drop("adds"))
+
+    return records.per_share("class_log", of_share)
 
 
 def read_enrollments(
-    records: Records, programs: Sequence[str] = LEVEL_PROGRAMS, students: DataFrame | None = None
+    records: Records, programs: Sequence[str] = LEVEL_PROGRAMS, students: KeyFilter | None = None
 ) -> DataFrame:
     """The programmes' enrolments, by default of all students, from one scan of each large table."""
     readers = dict(_PLACEMENTS[program] for program in programs)
     records.check("class_enrollments", "class_log", "course_versions", *readers)
     placements = (read(records.lookup(table)) for table, read in readers.items())
-    return program_enrollments(
-        _of_students(records.classes(active_only=True), students),
-        _of_students(records.registrations(), students),
-        records.lookup("course_versions"),
-        reduce(DataFrame.unionByName, placements),
+    enroll = partial(
+        program_enrollments,
+        course_versions=records.lookup("course_versions"),
+        placements=reduce(DataFrame.unionByName, placements),
     )
+    classes = records.classes(active_only=True)
+    covered = students.keep(classes) if students else classes
+    return with_registrations(records, covered, enroll, students)
 
 
 class AwardCalculation:
@@ -118,14 +146,19 @@ class AwardCalculation:
     # Enrolment and continuity
 
     @computed_once
-    def covered_students(self) -> DataFrame | None:
+    def earlier_terms(self) -> list[str]:
+        """The terms whose state reports some run term can see."""
+        return [term for term in self.records.calendar.terms if term < self.run_terms[-1]]
+
+    @computed_once
+    def covered_students(self) -> KeyFilter | None:
         """Those with an adult-education seat in a run term, or None for everyone."""
         if self.everyone:
             return None
         courses = self.records.lookup("course_versions")
         adult = courses.where(F.col("ics_num").isin(*ADULT_EDUCATION_ICS)).select("crs_id")
         seats = self.records.classes(self.run_terms, active_only=True)
-        return store(seats.join(adult, "crs_id", "left_semi").select("stdnt_id").distinct())
+        return KeyFilter(seats.join(adult, "crs_id", "left_semi").select("stdnt_id"))
 
     @computed_once
     def enrollments(self) -> DataFrame:
@@ -135,9 +168,8 @@ class AwardCalculation:
 
     @computed_once
     def reported_terms(self) -> DataFrame:
-        reports = self.records.reported_classes(ADULT_EDUCATION_ICS)
-        earlier = continuity.reported_terms(reports.where(F.col("term") < self.run_terms[-1]))
-        return _of_students(earlier, self.covered_students)
+        reports = self.records.reported_classes(ADULT_EDUCATION_ICS, self.earlier_terms)
+        return continuity.reported_terms(_narrowed(reports, self.covered_students))
 
     @computed_once
     def standings(self) -> DataFrame:
@@ -152,9 +184,13 @@ class AwardCalculation:
 
     # English and basic education
 
+    @computed_once
+    def test_types(self) -> list[str]:
+        return [_TEST_TYPES[program] for program in self.programs]
+
     @computed_once
     def tests(self) -> DataFrame:
-        return self.records.tests([_TEST_TYPES[program] for program in self.programs])
+        return self.records.tests(self.test_types)
 
     @computed_once
     def search_dates(self) -> DataFrame:
@@ -164,8 +200,11 @@ class AwardCalculation:
 
     @computed_once
     def entry_tests(self) -> DataFrame:
-        english_tests = self.records.tests([ENGLISH_TEST])
-        return skills.entry_tests(self.search_dates, english_tests)
+        def of_share(share: Share) -> DataFrame:
+            english_tests = staging.tests(share.rows, [ENGLISH_TEST])
+            return skills.entry_tests(share.own(self.search_dates), english_tests)
+
+        return self.records.per_share("subtests", of_share)
 
     @computed_once
     def designations(self) -> DataFrame:
@@ -178,7 +217,8 @@ class AwardCalculation:
 
     @computed_once
     def held_level_points(self) -> DataFrame:
-        reports = self.records.reported_points([CIP_CODES[program] for program in self.programs])
+        cip_codes = [CIP_CODES[program] for program in self.programs]
+        reports = self.records.reported_points(cip_codes, self.earlier_terms)
         return held_points.held_level_points(reports, self.standings, self.run_terms)
 
     @computed_once
@@ -188,24 +228,12 @@ class AwardCalculation:
         return class_windows(enrolled, calendar, self.run_terms, self.policy)
 
     @computed_once
-    def students(self) -> DataFrame:
+    def students(self) -> KeyFilter:
         """At least those with a class in a run term."""
         if not self.everyone:
             return self.covered_students
         current = F.col("term").isin(*self.run_terms) & F.col("program").isin(*self.programs)
-        return store(self.enrollments.where(current).select("stdnt_id").distinct())
-
-    def _score_days(self, scores: DataFrame) -> DataFrame:
-        # Summing first bounds a hot student.
-        return _of_students(gains.score_days(scores), self.students)
-
-    @computed_once
-    def score_days(self) -> DataFrame:
-        return self._score_days(skills.skill_scores(self.tests))
-
-    @computed_once
-    def distinct_score_days(self) -> DataFrame:
-        return self._score_days(skills.skill_scores(self.tests).distinct())
+        return KeyFilter(self.enrollments.where(current).select("stdnt_id"))
 
     def measure(self, exact_counts: bool = False, post_from: str = "post_from") -> DataFrame:
         """Measure the distinct ranges of the windows against the students' scores.
@@ -214,13 +242,21 @@ class AwardCalculation:
             exact_counts: Remove repeated scores, which costs a shuffle and changes no award.
             post_from: The column of the windows at which post-test ranges open.
         """
-        windows, designations, days = self.together(
+        windows, designations, students = self.together(
             lambda: self.windows,
             lambda: self.designations if ESOL in self.programs else None,
-            lambda: self.distinct_score_days if exact_counts else self.score_days,
+            lambda: self.students,
         )
-        ranges = gains.distinct_ranges(windows.withColumn("post_from", F.col(post_from)))
-        return gains.measure_ranges(gains.with_skill(ranges, designations), days)
+        distinct = gains.distinct_ranges(windows.withColumn("post_from", F.col(post_from)))
+        ranges = gains.with_skill(distinct, designations)
+
+        def of_share(share: Share) -> DataFrame:
+            tests = students.narrow(staging.tests(share.rows, self.test_types))
+            scores = skills.skill_scores(tests)
+            days = gains.score_days(scores.distinct() if exact_counts else scores)
+            return gains.measure_ranges(share.beside(ranges), days)
+
+        return self.records.per_share("subtests", of_share)
 
     @computed_once
     def measured_classes(self) -> DataFrame:
@@ -257,7 +293,7 @@ class AwardCalculation:
 
     @computed_once
     def held_high_school_points(self) -> DataFrame:
-        reports = self.records.reported_points([CIP_CODES[AHS]])
+        reports = self.records.reported_points([CIP_CODES[AHS]], self.earlier_terms)
         return held_points.held_high_school_points(reports, self.run_terms)
 
     @computed_once
@@ -270,7 +306,7 @@ class AwardCalculation:
     def direct_awards(self) -> DataFrame:
         catalog, programs = self.records.lookup("point_catalog"), self.policy.direct_programs
         points = completions.direct_points(self.passed_classes, catalog, programs).distinct()
-        earlier = self.records.reported_points().where(F.col("term") < self.run_terms[-1])
+        earlier = self.records.reported_points(terms=self.earlier_terms)
         return completions.not_reported_before(points, completions.first_reports(earlier))
 
     @computed_once

@@ -2,7 +2,7 @@
 
 The jobs read the source's ``import_lines`` table. With ``delimited``, the source is instead a
 folder of the files themselves: code page 1252, CRLF line ends, a header and four text fields. A
-file is then known by its path and contents, so a changed or repaired one counts as new.
+file with other line ends is refused.
 """
 
 import logging
@@ -16,21 +16,27 @@ from milepost.operators.held_points import claims
 from milepost.operators.importing import FIELD_NAMES, POINT_COLUMNS, REFUSED, SENT_POINT
 from milepost.rules import CIP_CODES
 from milepost.sources.outputs import Location, Outputs
-from milepost.sources.point_files import read_point_files
+from milepost.sources.point_files import as_versions, read_point_files
 from milepost.sources.records import Source, open_records
-from milepost.sources.scratch import materialize
-from milepost.sources.tables import KeyedTable
+from milepost.sources.scratch import materialize, releases_scratch
+from milepost.sources.tables import KeyedTable, Table
 
 logger = logging.getLogger(__name__)
 
 PENDING, APPLIED = "pending", "applied"
 
 
-def checked_lines(spark: SparkSession, origin: Source, delimited: bool) -> DataFrame:
-    """The origin's lines, each with its verdict and fields."""
-    if delimited:
-        return importing.check_lines(read_point_files(spark, origin))
-    return importing.check_lines(open_records(spark, origin).raw("import_lines"))
+def checked_lines(
+    spark: SparkSession, origin: Source, delimited: bool, history: Table | None = None
+) -> DataFrame:
+    """The origin's lines, each with its verdict and fields.
+
+    With a ``history``, each version of a delimited file has an id of its own.
+    """
+    if not delimited:
+        return importing.check_lines(open_records(spark, origin).raw("import_lines"))
+    lines = read_point_files(spark, origin)
+    return importing.check_lines(as_versions(lines, history) if history else lines)
 
 
 def import_line_check(
@@ -42,6 +48,7 @@ def import_line_check(
     return checked.select("file_id", "line_no", "verdict", *FIELD_NAMES)
 
 
+@releases_scratch
 def award_file_import(
     spark: SparkSession, source: Source, output: Location = None, delimited: bool = False
 ) -> DataFrame:
@@ -85,6 +92,7 @@ def refused_file_losses(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@releases_scratch
 def award_file_upsert(
     spark: SparkSession,
     source: Source,
@@ -96,14 +104,16 @@ def award_file_upsert(
 
     ``file_register`` records each file as refused, pending or applied. A file's batch is fixed
     when it is registered and the table remembers its last batch, so a restart at any moment
-    applies no file twice.
+    applies no file twice. A delimited file is new whenever its contents differ from those last
+    seen at its path, which ``file_versions`` lists.
     """
     if batches < 1:
         raise InvalidRequest("files are applied in at least one batch")
     outputs = Outputs(spark, output)
     register = outputs.keyed_table("file_register", "file_id")
     points = outputs.keyed_table("sent_points", *SENT_POINT)
-    checked = materialize(checked_lines(spark, source, delimited).drop("line_text"))
+    lines = checked_lines(spark, source, delimited, outputs.table("file_versions"))
+    checked = materialize(lines.drop("line_text"))
     rows = importing.point_rows(checked).withColumn("times_sent", F.lit(1))
     points.create_if_missing(importing.latest_sent(rows).schema)
 

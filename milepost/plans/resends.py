@@ -11,7 +11,7 @@ from milepost.plans.imports import checked_lines
 from milepost.sources.database import load_table
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source
-from milepost.sources.scratch import store
+from milepost.sources.scratch import releases_scratch, store
 from milepost.sources.tables import Table
 
 CHANGED, UNCHANGED = "changed", "unchanged"
@@ -22,8 +22,13 @@ _REGISTER = (
     "file_id bigint, delivery_no int, status string, target_rows bigint, added bigint,"
     " withdrawn bigint, kept bigint, received_at timestamp, compared_with bigint"
 )
+_ARRIVALS = "file_id bigint, received_at timestamp, status string, target_rows bigint, shelf bigint"
 
+# The deliveries that one run takes in are spread over at most this many partitions.
+_SHELVES_PER_RUN = 16
 
+
+@releases_scratch
 def award_file_resends(
     spark: SparkSession,
     source: Source,
@@ -41,51 +46,46 @@ def award_file_resends(
 
     The register ``deliveries`` counts the distinct points added, withdrawn and kept since the last
     delivery that was not refused. It is written last, so a stopped run is finished by the next, and
-    a run without a new delivery writes nothing.
+    a run without a new delivery writes nothing. Of earlier deliveries, a run opens only those that
+    it compares.
     """
     outputs = Outputs(spark, output)
-    register, lines = outputs.table("deliveries"), outputs.table("delivered_lines")
+    register, arrivals = outputs.table("deliveries"), outputs.table("arrivals")
+    points = outputs.table("delivered_points")
     register.create_if_missing(_REGISTER)
-    known = register.read()
+    arrivals.create_if_missing(_ARRIVALS)
 
-    offered = checked_lines(spark, source, delimited).drop("line_text", "file_path")
-    _keep_new(offered, lines, from_fixed_path=delimited)
-    unregistered = lines.read().join(known, "file_id", "left_anti")
-    if (new := store(_summaries(unregistered))).isEmpty():
+    offered = checked_lines(spark, source, delimited, outputs.table("delivery_versions"))
+    if delimited and offered.select("file_id").distinct().count() > 1:
+        raise InvalidRequest("deliveries are read from the path of one file")
+    _take_in(offered.drop("line_text", "file_path"), points, arrivals)
+    known, arrived = register.read(), arrivals.read()
+    if arrived.count() == known.count():
         return known.select(*_SHOWN)
 
-    deliveries = store(_in_order(known.select(new.columns).union(new)))
+    deliveries = store(_in_order(arrived))
     latest = deliveries.orderBy(F.desc("delivery_no")).first()
     loaded = (F.col("file_id") == latest.file_id) & F.lit(latest.status != REFUSED)
-    rows = importing.point_rows(lines.read().where(loaded)).select(*POINT_COLUMNS)
+    rows = points.read([str(latest.shelf)]).where(loaded).select(*POINT_COLUMNS)
     if target_url:
         load_table(rows, target_url, target_table)
     else:
         outputs.table(target_table).replace(rows)
-    return register.replace(_with_changes(deliveries, known, lines.read())).select(*_SHOWN)
-
+    return register.replace(_with_changes(deliveries, known, points)).select(*_SHOWN)
 
-def _keep_new(offered: DataFrame, lines: Table, from_fixed_path: bool) -> None:
-    lines.create_if_missing(offered.schema)
-    kept = store(lines.read().select("file_id").distinct())
-    if from_fixed_path:
-        offered = _as_next_delivery(offered, kept)
-    if not (new := offered.join(kept, "file_id", "left_anti")).isEmpty():
-        lines.append(new)
 
+def _take_in(offered: DataFrame, points: Table, arrivals: Table) -> None:
+    """Store the points of the deliveries that have not arrived before, then note where they lie.
 
-def _as_next_delivery(offered: DataFrame, kept: DataFrame) -> DataFrame:
-    """The file's lines under an id of its contents and delivery number, unless it is unchanged.
-
-    The number makes earlier contents that are sent once more a delivery of their own.
+    Each write has shelves of its own, so one that a stopped run never noted is simply not read.
     """
-    if offered.select("file_id").distinct().count() > 1:
-        raise InvalidRequest("deliveries are read from the path of one file")
-    count = F.lit(kept.count()).cast("long")
-    as_last = F.xxhash64("file_id", count) == F.col("kept_id")
-    return offered.join(kept.toDF("kept_id"), as_last, "left_anti").withColumns(
-        {"file_id": F.xxhash64("file_id", count + 1), "received_at": F.current_timestamp()}
-    )
+    if (new := store(offered.join(arrivals.read(), "file_id", "left_anti"))).isEmpty():
+        return
+    first_shelf = points.head().version * _SHELVES_PER_RUN
+    shelf = (first_shelf + F.pmod(F.xxhash64("file_id"), _SHELVES_PER_RUN)).alias("shelf")
+    shelved = importing.point_rows(new).select("file_id", *POINT_COLUMNS, shelf)
+    points.append(shelved, partition_by="shelf")
+    arrivals.append(_summaries(new).select("*", shelf))
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def _in_order(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _with_changes(deliveries: DataFrame, known: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_changes(deliveries: DataFrame, known: DataFrame, points: Table) -> DataFrame:
     """The new register. Only pairs of deliveries that it has not compared before are compared."""
     pair = F.struct("file_id", "compared_with").alias("pair")
     loadable = F.col("status") != REFUSED
@@ -122,9 +122,10 @@ def _with_changes(deliveries: DataFrame, known: DataFrame, lines: DataFrame) ->
         .join(done, "pair", "left_anti")
         .select("pair", F.explode(F.array("pair.file_id", "pair.compared_with")).alias("file_id"))
     )
+    shelves = deliveries.join(sides, "file_id", "left_semi").select("shelf").distinct().collect()
     is_later, now, before = F.col("file_id") == F.col("pair.file_id"), F.col("now"), F.col("before")
     compared = (
-        importing.point_rows(lines)
+        points.read({str(shelf) for (shelf,) in shelves})
         .select("file_id", *POINT_COLUMNS)
         .distinct()
         .join(sides, "file_id")

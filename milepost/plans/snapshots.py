@@ -1,56 +1,219 @@
-"""Copying the calculation's source tables into a snapshot that jobs can be rerun from."""
+"""Copying the calculation's source tables into a snapshot, and keeping that up to date.
 
+Each copied table is divided into key ranges, whose checksums are stored with it. They prove the
+copy, and they tell a later run which parts of which tables have changed since.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from functools import partial, reduce
+from itertools import zip_longest
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from milepost.errors import LoadRefused
+from milepost.errors import InvalidRequest, LoadRefused, StorageError
+from milepost.operators.differences import affected_students, row_changes
 from milepost.parallel import concurrently
+from milepost.plans.awards import term_awards_export
+from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
+from milepost.sources.layouts import write_arranged
+from milepost.sources.manifests import Manifest
 from milepost.sources.outputs import Location, Outputs
-from milepost.sources.records import FolderRecords, Records, Source, open_records
-
-SNAPSHOT_TABLES = (
-    "class_enrollments",
-    "class_log",
-    "subtests",
-    "reported_classes",
-    "reported_points",
-    "term_xwalk",
-    "course_versions",
-    "point_catalog",
-    "course_subjects",
-    "code_values",
-)
-_TOTALS = "control_totals"
-
-
-def source_snapshot(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
+from milepost.sources.ranges import Checksum, KeyRanges
+from milepost.sources.records import DatabaseRecords, Records, SnapshotRecords, Source, open_records
+from milepost.sources.scratch import releases_scratch, store
+from milepost.sources.tables import TableSet
+
+# The tables of a snapshot, each with its student column if it has one.
+SNAPSHOT_TABLES = {
+    "class_enrollments": "stdnt_id",
+    "class_log": "stdnt_id",
+    "subtests": "student_id",
+    "reported_classes": "de1021",
+    "reported_points": "de1021",
+    "term_xwalk": None,
+    "course_versions": None,
+    "point_catalog": None,
+    "course_subjects": None,
+    "code_values": None,
+}
+TOTALS, CHANGES, AFFECTED = "control_totals", "changes", "changes/students"
+
+_AFFECTED_COLUMNS = "table_name string, stdnt_id string, added bigint, removed bigint, kept bigint"
+
+
+@releases_scratch
+def source_snapshot(
+    spark: SparkSession, source: Source, output: Location = None, buckets: int = 0
+) -> DataFrame:
     """Copy the ten source tables unchanged into ``snapshot``, and return its control totals.
 
     The totals give each column's rows, nulls, distinct values and characters, padding included.
-    Tables and totals are published in one commit, and only if every table has its declared columns
-    and as many rows as the source counts; otherwise the previous snapshot stays. Any award job
-    takes ``<output>/snapshot`` as its source.
+    Tables and totals are published in one commit, and only if every table has its declared columns,
+    and the rows and checksum that a second look at the source finds; otherwise the previous
+    snapshot stays. A database is cut into the ranges of the previous snapshot.
+
+    Any award job takes ``<output>/snapshot`` as its source. With ``buckets``, the tables are
+    arranged for those jobs: seats and reports by term, and log and tests in that many buckets.
     """
-    records = open_records(spark, source)
+    if buckets < 0:
+        raise InvalidRequest("the number of buckets cannot be negative")
+    snapshot = Outputs(spark, output).table_set("snapshot")
+    records = open_records(spark, source, cuts_from=snapshot.path)
     records.check(*SNAPSHOT_TABLES)
 
     def write(folder: str) -> None:
-        copy = FolderRecords(spark, folder)
-        totals = concurrently(spark, *(partial(_copy, t, records, copy) for t in SNAPSHOT_TABLES))
-        reduce(DataFrame.union, totals).write.parquet(copy.path(_TOTALS))
+        def copied_totals(table: str) -> DataFrame:
+            copy = _copy(table, records, folder, buckets)
+            _verify(table, copy, records, *KeyRanges().checksums(records.whole(table)))
+            return _totals(table, copy)
+
+        totals = _per_table(spark, copied_totals, SNAPSHOT_TABLES).values()
+        reduce(DataFrame.union, totals).write.parquet(TableSet.path_in(folder, TOTALS))
+
+    return spark.read.parquet(TableSet.path_in(snapshot.publish(write), TOTALS))
+
+
+@releases_scratch
+def source_change_capture(
+    spark: SparkSession, source: Source, output: Location = None, snapshot: Location = None
+) -> DataFrame:
+    """Bring a snapshot up to date with the source, and list the students whose rows changed.
+
+    The snapshot is ``<output>/snapshot`` unless another is named. A change to any value is found,
+    even where no count or timestamp shows it. Per table and student with a change, the result has
+    the rows ``added``, ``removed`` and ``kept``; an edited row is removed and added, and a table
+    without students has one row with a null student.
+
+    An unchanged table costs one scan of the source and is not copied. Of a changed one, only the
+    key ranges whose checksums differ are compared. The new tables and totals are published in one
+    commit, whose folder also holds ``changes/<table>.parquet``, the added and removed rows of each
+    table. A run that fails, or that finds no change, leaves the snapshot as it was.
+    """
+    stored = TableSet(spark, str(snapshot or Outputs(spark, output).path("snapshot")))
+    if not (paths := stored.paths()):
+        raise StorageError(f"there is no snapshot at {stored.path}; take one first")
+    old, records = SnapshotRecords(spark, paths), open_records(spark, source, cuts_from=stored.path)
+
+    def checksums(table: str) -> list[Checksum]:
+        return old.manifest(table).ranges.checksums(records.whole(table))
+
+    found = _per_table(spark, checksums, SNAPSHOT_TABLES)
+    changed = {table: now for table, now in found.items() if now != old.manifest(table).checksums}
+    reader = spark.read.schema(_AFFECTED_COLUMNS)
+    if not changed:
+        return reader.parquet()
+
+    def write(folder: str) -> None:
+        def update(table: str) -> tuple[DataFrame, DataFrame] | None:
+            if table in changed:
+                return _update(table, old, records, changed[table], folder)
+            _write_changes(table, old, old, [], folder)
+            return None
+
+        updates = _per_table(spark, update, SNAPSHOT_TABLES)
+        totals, students = zip(*(updates[table] for table in changed))
+        unchanged = spark.read.parquet(paths[TOTALS]).where(~F.col("table_name").isin(*changed))
+        summaries = {TOTALS: [unchanged, *totals], AFFECTED: students}
+
+        def summarize(name: str) -> None:
+            reduce(DataFrame.union, summaries[name]).write.parquet(TableSet.path_in(folder, name))
+
+        _per_table(spark, summarize, summaries)
+
+    return reader.parquet(TableSet.path_in(stored.publish(write), AFFECTED))
+
+
+def snapshot_term_awards(
+    spark: SparkSession,
+    source: Source,
+    output: Location = None,
+    run_term: str = DEFAULT_RUN_TERM,
+    policy: AwardPolicy = DEFAULT_POLICY,
+    buckets: int = 0,
+) -> DataFrame:
+    """Run ``term_awards_export`` from an arranged snapshot, which is first taken or updated.
+
+    This is the way to run a term again and again while the source is in use: every run sees one
+    proven state of each table, and shuffles neither the log nor the tests. A new snapshot has
+    ``buckets`` buckets, by default one for each shuffle partition.
+    """
+    outputs = Outputs(spark, output)
+    snapshot = outputs.table_set("snapshot")
+    if snapshot.exists():
+        source_change_capture(spark, source, outputs.location)
+    else:
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        source_snapshot(spark, source, outputs.location, buckets)
+    return term_awards_export(spark, snapshot.path, outputs.location, run_term, policy)
+
+
+def _per_table(
+    spark: SparkSession, step: Callable[[str], Any], tables: Iterable[str]
+) -> Mapping[str, Any]:
+    return dict(zip(tables, concurrently(spark, *(partial(step, table) for table in tables))))
+
+
+def _copy(table: str, source: Records, folder: str, buckets: int) -> SnapshotRecords:
+    """Copy one table into the folder with its manifest, and return records that hold just it."""
+    spark, path = source.spark, TableSet.path_in(folder, table)
+    rows, split = source.stored(table), source.split(table)
+    from_database, crowded = isinstance(source, DatabaseRecords), []
+    if buckets:
+        # Arranging reads its rows more than once, and a database should be asked only once.
+        crowded = write_arranged(table, store(rows) if from_database else rows, path, buckets)
+    else:
+        rows.write.parquet(path)
+    manifest = Manifest(rows.schema, buckets, crowded, split if from_database else None)
+
+    copied = SnapshotRecords(spark, {table: path}, {table: manifest}).whole(table)
+    ranges = KeyRanges.of(copied, split)
+    checksums = ranges.checksums(copied)
+    if from_database and split and split.largest_part is None:
+        measured = replace(split, largest_part=max(each.rows for each in checksums))
+        manifest = replace(manifest, database_split=measured)
+    replace(manifest, ranges=ranges, checksums=checksums).write(spark, path)
+    return SnapshotRecords(spark, {table: path})
+
+
+def _verify(table: str, copy: SnapshotRecords, source: Records, expected: Checksum) -> None:
+    """Parts of a table are read at different moments, so a change meanwhile refuses the copy."""
+    copied = Checksum.total(copy.manifest(table).checksums)
+    if copied.rows != (counted := source.count(table)):
+        raise LoadRefused(f"{copied.rows} rows of {table} were copied, the source has {counted}")
+    if copied != expected:
+        raise LoadRefused(f"rows of {table} changed while the table was being copied")
+
+
+def _update(
+    table: str, old: SnapshotRecords, source: Records, found: list[Checksum], folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Copy a changed table and write its changes; return its totals and its affected students."""
+    before = old.manifest(table)
+    new = _copy(table, source, folder, before.buckets)
+    _verify(table, new, source, Checksum.total(found))
+    pairs = enumerate(zip_longest(found, before.checksums))
+    differing = [number for number, (now, then) in pairs if now != then]
+    changes = _write_changes(table, old, new, differing, folder)
+    student = F.rtrim(SNAPSHOT_TABLES[table] or F.lit(None))
+    students = affected_students(changes, new.raw(table), student)
+    return _totals(table, new), students.select(F.lit(table).alias("table_name"), "*")
+
 
-    published = Outputs(spark, output).folder("snapshot").publish(write)
-    return FolderRecords(spark, published).stored(_TOTALS)
+def _write_changes(
+    table: str, old: SnapshotRecords, new: SnapshotRecords, ranges: list[int], folder: str
+) -> DataFrame:
+    compared = old.manifest(table).ranges.within(ranges)
+    changes = row_changes(old.whole(table).where(compared), new.whole(table).where(compared))
+    path = TableSet.path_in(folder, f"{CHANGES}/{table}")
+    changes.write.parquet(path)
+    return old.spark.read.schema(changes.schema).parquet(path)
 
 
-def _copy(table: str, source: Records, copy: FolderRecords) -> DataFrame:
-    """Copy one table, check its row count, and return the plan of the copy's totals."""
-    source.stored(table).write.parquet(copy.path(table))
-    if (copied := copy.count(table)) != (counted := source.count(table)):
-        raise LoadRefused(f"{copied} rows of {table} were copied, but the source has {counted}")
+def _totals(table: str, copy: Records) -> DataFrame:
     rows = copy.stored(table)
     totals = rows.agg(F.array(*map(_column_totals, rows.schema)).alias("columns"))
     return totals.select(F.lit(table).alias("table_name"), F.inline("columns"))

@@ -1,11 +1,13 @@
 """Building the term's state records, in two halves with the point import between them.
 
 The build lives under ``state_build/``: the term's ``seats``, the core ``students`` list, the
-``records`` of all types, and the ``errors``: what the edit rules find, and the seats left out.
+``records`` in a Parquet folder for each type, and the ``errors``: what the edit rules find, and the
+seats left out.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +15,20 @@ from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.operators import state_records
+from milepost.operators.key_filters import KeyFilter
 from milepost.operators.state_edits import edit_errors, late_seat_errors
-from milepost.operators.state_records import STUDENT_TERM
+from milepost.operators.state_records import STUDENT_TERM, of_type
+from milepost.parallel import concurrently
+from milepost.plans.calculation import with_registrations
 from milepost.plans.imports import award_file_import
 from milepost.rules import DEFAULT_RUN_TERM, RecordType
 from milepost.sources import staging
+from milepost.sources.calendar import Term
+from milepost.sources.layouts import Share
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Records, Source, open_records
-from milepost.sources.scratch import store
+from milepost.sources.scratch import materialize, releases_scratch
+from milepost.sources.tables import TableSet
 
 BEGINNING_OF_TERM, END_OF_TERM = "B", "E"
 TERM_MODE, HISTORY_MODE = "35", "8"
@@ -30,6 +38,8 @@ AREAS = {BEGINNING_OF_TERM: "state_areas/BOT", END_OF_TERM: "state_areas/EOT"}
 
 SEATS, STUDENTS = "state_build/seats", "state_build/students"
 RECORDS, ERRORS = "state_build/records", "state_build/errors"
+# The tables of the build over all terms.
+BY_TERM, AID_RECORDS, STUDENT_RECORDS = "state_build_by_term", "aid_records", "student_records"
 
 # The record types in build order: those of every build, of each run, and of each mode.
 _OPENING_TYPES = (6, 4)
@@ -72,43 +82,85 @@ def first_half(records: Records, outputs: Outputs, request: BuildRequest) -> Dat
     for name in (STUDENTS, SEATS, RECORDS, ERRORS):
         outputs.table(name).clear()
     classes = records.classes([request.term], active_only=True)
-    seats = state_records.class_rows(
-        classes,
-        records.registrations(classes),
-        records.lookup("course_versions"),
-        records.calendar[request.term],
+    as_seats = partial(
+        state_records.class_rows,
+        course_versions=records.lookup("course_versions"),
+        term=records.calendar[request.term],
     )
+    seats = with_registrations(records, classes, as_seats, KeyFilter(classes.select("ref_num")))
     if request.run_kind == BEGINNING_OF_TERM:
         seats = seats.drop("grade", "to_date")
     timely = outputs.table(SEATS).replace(seats).where(~F.col("is_late"))
     stored = outputs.table(RECORDS).replace(state_records.as_records({RecordType.CLASS: timely}))
-    students = state_records.core_students(stored).withColumn("run_kind", F.lit(request.run_kind))
-    outputs.table(STUDENTS).replace(students)
+    _list_students(stored, outputs, request)
     return stored
 
 
+def _list_students(built: DataFrame, outputs: Outputs, request: BuildRequest) -> DataFrame:
+    students = state_records.student_list(built).withColumn("run_kind", F.lit(request.run_kind))
+    return outputs.table(STUDENTS).replace(students)
+
+
 def second_half(
     records: Records, outputs: Outputs, request: BuildRequest, points: DataFrame
 ) -> DataFrame:
     """Complete the first half's build with the recalculated points, and return all its records.
 
-    The remaining record types, their defaults and the updates are one commit. Mode 35 gives a
-    student record to everyone with another record, and is copied to its run's area. Mode 8 gives
-    one to each student and term with financial aid. The errors are written last.
+    Students who have acceleration hours or points but no class join the student list. Mode 35
+    gives each listed student a student record and their latest scores, and is copied to its run's
+    area. Mode 8 gives a student record to each student and term with financial aid. The records
+    and their updates are one commit, and the errors are written last.
     """
-    calendar, lookup = records.calendar, records.lookup
+    spark, calendar = records.spark, records.calendar
     term = calendar[request.term]
-    classes = _of_type(outputs.table(RECORDS).read(), RecordType.CLASS)
-    classes = state_records.with_entry_levels(classes, lookup("point_catalog"), term)
+    classes = of_type(outputs.table(RECORDS).read(), RecordType.CLASS)
+    others = materialize(_term_records(records, request, classes, points))
+    known, students = concurrently(
+        spark,
+        lambda: KeyFilter(others.select("stdnt_id")),
+        lambda: _list_students(others, outputs, request),
+    )
+
+    active = known.narrow(records.classes(active_only=True))
+    if request.mode == TERM_MODE:
+        scores = _score_records(records, known, students, term)
+        others = state_records.with_class_updates(others).union(scores)
+    else:
+        students = state_records.aided_students(of_type(others, RecordType.FINANCIAL_AID), active)
+    profiles = state_records.student_rows(students, records.lookup("student_profiles"))
+    built = others.union(state_records.as_records({RecordType.STUDENT: profiles}))
+    typed = state_records.with_student_types(built, active)
+    stored = outputs.table(RECORDS).replace(typed, "record_type")
+
+    def copy_to_area() -> None:
+        if request.mode == TERM_MODE:
+            outputs.table(AREAS[request.run_kind]).replace(stored)
+
+    submitted = stored.withColumn("state_term", F.col("state_code").cast("string")).withColumn(
+        "submission_type", F.lit(request.run_kind)
+    )
+    edited = (of_type(submitted, kind) for kind in (RecordType.CLASS, RecordType.POINT))
+    late = late_seat_errors(outputs.table(SEATS).read(), term.state_term)
+    found = edit_errors(*edited, calendar).unionByName(late)
+    errors, _ = concurrently(spark, lambda: materialize(found), copy_to_area)
+    outputs.table(ERRORS).replace(errors)
+    return stored
 
+
+def _term_records(
+    records: Records, request: BuildRequest, classes: DataFrame, points: DataFrame
+) -> DataFrame:
+    """The records of the request's types that do not depend on the student list."""
+    lookup, term = records.lookup, records.calendar[request.term]
     builders: dict[RecordType, Callable[[], DataFrame]] = {
-        RecordType.ENTRY_LEVEL: lambda: state_records.entry_level_rows(classes),
         RecordType.ACCELERATION: lambda: state_records.acceleration_rows(
             lookup("acceleration_credits"), term
         ),
         RecordType.PROGRAM: lambda: state_records.program_rows(classes),
-        RecordType.POINT: lambda: state_records.point_rows(classes, points, term),
-        RecordType.CLASS: lambda: classes,
+        RecordType.POINT: lambda: state_records.point_rows(points, term),
+        RecordType.CLASS: lambda: state_records.with_entry_levels(
+            classes, lookup("point_catalog"), term
+        ),
         RecordType.EXAM: lambda: state_records.exam_rows(lookup("certifications"), term),
         RecordType.FINANCIAL_AID: lambda: state_records.aid_rows(lookup("financial_aid")),
         RecordType.FUNDED_CERTIFICATION: lambda: state_records.funded_certification_rows(
@@ -116,40 +168,21 @@ def second_half(
         ),
     }
     kinds = [kind for kind in build_order(request.run_kind, request.mode) if kind in builders]
-    others = store(state_records.as_records({kind: builders[kind]() for kind in kinds}))
-    listed = others if request.mode == TERM_MODE else _of_type(others, RecordType.FINANCIAL_AID)
-    built = others.union(_student_records(records, listed))
-    stored = outputs.table(RECORDS).replace(_updated(built, records, others), "record_type")
-
-    submitted = stored.withColumn("state_term", F.col("state_code").cast("string")).withColumn(
-        "submission_type", F.lit(request.run_kind)
-    )
-    edited = (_of_type(submitted, kind) for kind in (RecordType.CLASS, RecordType.POINT))
-    late = late_seat_errors(outputs.table(SEATS).read(), term.state_term)
-    if request.mode == TERM_MODE:
-        outputs.table(AREAS[request.run_kind]).replace(stored)
-    outputs.table(ERRORS).replace(edit_errors(*edited, calendar).unionByName(late))
-    return stored
+    rows = concurrently(records.spark, *(builders[kind] for kind in kinds))
+    return state_records.as_records(dict(zip(kinds, rows)))
 
 
-def _student_records(records: Records, listed: DataFrame) -> DataFrame:
-    student_terms, profiles = listed.select(*STUDENT_TERM), records.lookup("student_profiles")
-    rows = state_records.student_rows(student_terms.distinct(), profiles, records.calendar)
-    return state_records.as_records({RecordType.STUDENT: rows})
-
-
-def _updated(built: DataFrame, records: Records, listed: DataFrame) -> DataFrame:
-    """The built records with their student types, from the histories of the listed students."""
-    students = store(listed.select("stdnt_id").distinct())
-    seats = records.classes().select(*STUDENT_TERM, "ref_num", "trnsctn_ty").distinct()
-    history = state_records.term_history(seats.join(students, "stdnt_id", "left_semi"))
-    return state_records.with_history(built, history)
-
+def _score_records(
+    records: Records, known: KeyFilter, students: DataFrame, term: Term
+) -> DataFrame:
+    def of_share(share: Share) -> DataFrame:
+        return state_records.score_rows(known.narrow(staging.tests(share.rows)), students, term)
 
-def _of_type(records: DataFrame, record_type: RecordType) -> DataFrame:
-    return records.where(F.col("record_type") == record_type.value)
+    scores = records.per_share("subtests", of_share)
+    return state_records.as_records({RecordType.TEST_SCORE: scores})
 
 
+@releases_scratch
 def state_build_first_half(
     spark: SparkSession,
     source: Source,
@@ -164,6 +197,7 @@ def state_build_first_half(
     return first_half(records, Outputs(spark, output), request)
 
 
+@releases_scratch
 def state_build_second_half(
     spark: SparkSession,
     source: Source,
@@ -172,9 +206,10 @@ def state_build_second_half(
     run_kind: str = END_OF_TERM,
     mode: str = TERM_MODE,
 ) -> DataFrame:
-    """Finish the state build with the points of the source's point files, and return its records.
+    """Finish the state build with the points of the source's point files, and list its records.
 
-    If the output holds no first half of this term and run, that is built first.
+    The list has the code, detail and quantity of every record but those of classes. If the output
+    holds no first half of this term and run, that is built first.
     """
     records, outputs = open_records(spark, source), Outputs(spark, output)
     request = BuildRequest.of(records, term, run_kind, mode)
@@ -183,15 +218,35 @@ def state_build_second_half(
     if not students.exists() or students.read().where(same_build).isEmpty():
         first_half(records, outputs, request)
     points = award_file_import(spark, records, outputs.location)
-    return second_half(records, outputs, request, points)
+    return state_records.listing(second_half(records, outputs, request, points))
 
 
+@releases_scratch
 def state_build_per_term(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
-    """Publish ``student_records_by_term``: a student record for each student and term with aid."""
+    """Build a student record for each student and term with financial aid, all terms in one pass.
+
+    Each has its term's number, code and dates, the profile that held then, and the student's
+    classes and aid. ``state_build_by_term`` gets these and the aid records in one commit.
+    """
     records = open_records(spark, source)
-    aided = store(state_records.aid_rows(records.lookup("financial_aid")).select(*STUDENT_TERM))
-    table = Outputs(spark, output).table("student_records_by_term")
-    return table.replace(_updated(_student_records(records, aided), records, aided))
+
+    def write(folder: str) -> None:
+        aid_path = TableSet.path_in(folder, AID_RECORDS)
+        paid = state_records.aid_rows(records.lookup("financial_aid")).drop("entries")
+        paid.write.parquet(aid_path)
+        aid = spark.read.schema(paid.schema).parquet(aid_path)
+        active = KeyFilter(aid.select(*STUDENT_TERM)).narrow(records.classes(active_only=True))
+        aided = state_records.aided_students(aid, active)
+        students = state_records.student_rows(aided, records.lookup("student_profiles"))
+        students.join(state_records.term_parameters(aid, records.calendar), "term").select(
+            *("term", "stdnt_id", "term_no", "state_code", "begin_date", "next_begin_date"),
+            *("birth_date", "sex", "residency", "classes"),
+            F.col("entries").alias("aid_records"),
+            F.col("amount").alias("aid_amount"),
+        ).write.parquet(TableSet.path_in(folder, STUDENT_RECORDS))
+
+    published = Outputs(spark, output).table_set(BY_TERM).publish(write)
+    return spark.read.parquet(TableSet.path_in(published, STUDENT_RECORDS))
 
 
 def state_error_capture(spark: SparkSession, source: Source, output: Location = None) -> DataFrame:
@@ -218,7 +273,7 @@ def state_build_schedule(
     run_kinds: Sequence[str] = tuple(_RUN_TYPES),
     modes: Sequence[str] = tuple(_MODE_TYPES),
 ) -> DataFrame:
-    """The steps of a build under each run and mode. Mode 8 ends with one step per term found."""
+    """The steps of a build under each run and mode. Mode 8 ends with one per term with aid."""
 
     def steps(record_type: RecordType, mode: str) -> Column:
         repeats = mode == HISTORY_MODE and record_type == RecordType.STUDENT
@@ -236,7 +291,7 @@ def state_build_schedule(
         for mode in (padded.rstrip(" ") for padded in modes)
     )
     return (
-        state_records.term_list(open_records(spark, source).classes())
+        state_records.term_list(open_records(spark, source).lookup("financial_aid"))
         .select(F.inline(F.array(*builds)))
         .select("run_kind", "build_mode", F.posexplode("steps").alias("index", "step"))
         .select("run_kind", "build_mode", (F.col("index") + 1).alias("step_no"), "step.*")

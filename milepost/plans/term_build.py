@@ -1,7 +1,7 @@
 """The end-to-end term run: the awards are calculated and loaded inside the state build."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 
@@ -14,12 +14,15 @@ from milepost.operators import importing
 from milepost.plans import state_build
 from milepost.plans.awards import publish_designations, publish_start_terms
 from milepost.plans.calculation import AwardCalculation
+from milepost.plans.publishing import Publication
 from milepost.plans.state_build import END_OF_TERM, TERM_MODE, BuildRequest
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.point_files import LINE_END, read_handover
 from milepost.sources.records import Records, Source, open_records
+from milepost.sources.scratch import releases_scratch
 from milepost.sources.tables import Table
+from milepost.sources.targets import Target, open_target
 
 logger = logging.getLogger(__name__)
 
@@ -29,6 +32,7 @@ SecondHalf = Callable[[Records, Outputs, BuildRequest, DataFrame], object]
 _TARGET_SCHEMA = StructType([StructField(name, StringType()) for name in importing.POINT_COLUMNS])
 
 
+@releases_scratch
 def term_build_run(
     spark: SparkSession,
     source: Source,
@@ -40,11 +44,15 @@ def term_build_run(
     first_half: FirstHalf = state_build.first_half,
     second_half: SecondHalf = state_build.second_half,
     raise_if_refused: bool = False,
+    publish_to: Location | Target = None,
+    target_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the whole term and return ``recalculated_points`` as it then stands.
 
     The target is emptied, the first build half runs, the awards are handed over as a point file
     and loaded, and the second half runs. ``start_terms`` and ``designations`` are replaced as well.
+    With ``publish_to``, a folder or ``jdbc:`` URL, the loaded points and those two are also
+    published there together, as by ``term_results_publish``.
 
     The ``term_build`` report names the stage reached and whether it failed. A failed stage stops
     the later ones; since every stage replaces its outputs, the remedy is to run again. An award too
@@ -53,17 +61,21 @@ def term_build_run(
     """
     records, outputs = open_records(spark, source), Outputs(spark, output)
     request = BuildRequest.of(records, term, run_kind, mode)
+    publication = publish_to and Publication(open_target(spark, publish_to), target_names)
+    run = AwardCalculation(records, [request.term], policy)
     target = outputs.table("recalculated_points")
     try:
         with _stage("empty_target", outputs, request):
             target.clear(_TARGET_SCHEMA)
         with _stage("first_half", outputs, request):
-            records.keep_registrations()
             first_half(records, outputs, request)
         with _stage("calculate", outputs, request):
-            folder = _calculate(AwardCalculation(records, [request.term], policy), outputs)
+            folder = _calculate(run, outputs)
         with _stage("import", outputs, request):
             points = _load(read_handover(spark, folder), target)
+        if publication:
+            with _stage("publish", outputs, request):
+                publication.publish(run, points)
         with _stage("second_half", outputs, request):
             second_half(records, outputs, request, points)
     except LoadRefused:
@@ -84,10 +96,11 @@ def _calculate(run: AwardCalculation, outputs: Outputs) -> str:
 
 
 def _load(handed_over: DataFrame, target: Table) -> DataFrame:
-    checked = handed_over.withColumn("verdict", importing.width_verdict())
-    if bad := checked.where(F.col("verdict") != importing.OK).first():
-        raise LoadRefused(f"{bad.verdict}: point {bad.comp_point_id!r} of {bad.student_id!r}")
-    return target.replace(importing.point_rows(checked))
+    """Load the points, and return them with their ``program``, which the target cannot hold."""
+    checked = importing.check_widths(handed_over).withColumn("program", F.col("type_text"))
+    points = importing.all_point_rows(checked)
+    target.replace(points.select(importing.POINT_COLUMNS))
+    return points
 
 
 @contextmanager

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import utc_midnight
 from milepost.operators import gains
 from milepost.operators.held_points import POINT, claims
+from milepost.operators.key_filters import KeyFilter
 from milepost.operators.refresh import WITHDRAWN, LevelBasis, award_changes
 from milepost.plans.calculation import AwardCalculation
 from milepost.rules import CIP_CODES, DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source
-from milepost.sources.scratch import materialize, store
+from milepost.sources.scratch import materialize, releases_scratch, store
 from milepost.sources.tables import KeyedTable
 
 
+@releases_scratch
 def award_ledger_merge(
     spark: SparkSession,
     source: Source,
@@ -120,6 +122,6 @@ def refresh_students(
     return changes
 
 
-def _tests_of(students: DataFrame, tests: DataFrame) -> DataFrame:
-    # Copies compress so well that Spark would not see them as skew, so they go before the join.
-    return materialize(tests.distinct().join(students, "stdnt_id", "left_semi"))
+def _tests_of(students: KeyFilter, tests: DataFrame) -> DataFrame:
+    # Copies compress so well that Spark would not see them as skew, so they go before any join.
+    return materialize(students.narrow(tests).distinct())

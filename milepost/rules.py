@@ -76,7 +76,7 @@ class RecordType(IntEnum):
     """The state's record type numbers, named for what this library puts in each."""
 
     STUDENT = 1
-    ENTRY_LEVEL = 2
+    TEST_SCORE = 2
     ACCELERATION = 3
     PROGRAM = 4
     POINT = 5

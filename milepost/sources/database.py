@@ -1,34 +1,47 @@
-"""Reading database tables in parallel parts, and loading a table in one transaction."""
+"""Reading database tables in parallel parts, and loading several tables in one transaction."""
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
+from decimal import Decimal
 from itertools import pairwise
 from typing import Any, Self
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from milepost.errors import InvalidRequest, StorageError
+from milepost.sources.scratch import scratch_scope, store
+from milepost.sources.tables import check_unique
 
 _DEFAULT_PARTS = 32
 _LOAD_OPTIONS = {"batchsize": "10000", "numPartitions": "16"}
+_PART, _ATTEMPT = "load_part", "load_attempt"
+# A plain COUNT is a 32-bit number in some databases.
+_WIDE_COUNT = "SUM(CAST(1 AS DECIMAL(19)))"
 # Values that read the same as a literal in every SQL dialect.
-_PLAIN_VALUE = re.compile(r"[A-Za-z0-9 _:.-]+")
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9 _:.-]{1,64}")
 
 
 @dataclass(frozen=True)
 class Split:
     """How a table is divided for reading: into ranges of a column of any ordered type.
 
-    The ranges end at the given ``cuts``, in the database's order. Without any, the database is
-    asked for those that give about ``parts`` equal shares. The outer ranges are open and the first
-    takes the nulls, so every row is in exactly one part.
+    The ranges end at the given ``cuts``, in the database's order. With ``None``, the database is
+    asked for those that give about ``parts`` equal shares, which makes it sort the table. The outer
+    ranges are open and the first takes the nulls, so every row is in exactly one part. A snapshot
+    notes the rows of the ``largest_part`` when cuts are first used, to tell when they are outgrown.
     """
 
     column: str
     parts: int = _DEFAULT_PARTS
-    cuts: tuple[int | str, ...] = ()
+    cuts: Sequence[int | str] | None = None
+    largest_part: int | None = None
 
     @classmethod
     def parse(cls, text: str) -> Self:
@@ -41,7 +54,27 @@ class Split:
             return cls(match[1], parts)
         low, high = int(match[3]), int(match[4])
         cuts = {low + (high - low) * part // parts for part in range(1, parts)}
-        return cls(match[1], parts, tuple(sorted(cuts)))
+        return cls(match[1], parts, sorted(cuts))
+
+
+def usable_cuts(values: Iterable[object]) -> list[int | str]:
+    """The distinct values that can serve as cuts, in their order, as whole numbers or text."""
+    present = (value for value in values if value is not None)
+    cuts = (int(value) if isinstance(value, int | Decimal) else str(value) for value in present)
+    return list(dict.fromkeys(cut for cut in cuts if _PLAIN_VALUE.fullmatch(str(cut))))
+
+
+def with_cuts(
+    spark: SparkSession, url: str, table: str, options: Mapping[str, str], split: Split
+) -> Split:
+    """The split with its own cuts or, if it has none yet, with even ones from the database."""
+    if split.cuts is not None:
+        return split
+    column = split.column
+    tiles = f"SELECT {column}, NTILE({split.parts}) OVER (ORDER BY {column}) AS tile FROM {table}"
+    firsts = f"(SELECT tile, MIN({column}) AS cut FROM ({tiles}) tiles GROUP BY tile) cuts"
+    later = sorted(read_table(spark, url, firsts, options).collect())[1:]
+    return replace(split, cuts=usable_cuts(cut for _, cut in later))
 
 
 def read_table(
@@ -51,26 +84,13 @@ def read_table(
     options: Mapping[str, str],
     split: Split | None = None,
 ) -> DataFrame:
-    """A table, view or subquery, with one task and connection for each part of the split."""
-    predicates = None
-    if split and (cuts := split.cuts or _even_cuts(spark, url, table, options, split)):
-        predicates = _range_predicates(split.column, cuts)
+    """A table, view or subquery, with one task and connection for each part between the cuts."""
+    predicates = _range_predicates(split.column, split.cuts) if split and split.cuts else None
     return spark.read.jdbc(url, table, predicates=predicates, properties=dict(options))
 
 
-def _even_cuts(
-    spark: SparkSession, url: str, table: str, options: Mapping[str, str], split: Split
-) -> list[object]:
-    column = split.column
-    tiles = f"SELECT {column}, NTILE({split.parts}) OVER (ORDER BY {column}) AS tile FROM {table}"
-    firsts = f"(SELECT tile, MIN({column}) AS cut FROM ({tiles}) tiles GROUP BY tile) cuts"
-    _, *later = sorted(read_table(spark, url, firsts, options).collect()) or [None]
-    usable = (cut for _, cut in later if cut is not None and _PLAIN_VALUE.fullmatch(str(cut)))
-    return list(dict.fromkeys(usable))
-
-
 def _range_predicates(column: str, cuts: Sequence[object]) -> list[str]:
-    edges = [_literal(cut) for cut in cuts]
+    edges = [literal(cut) for cut in cuts]
     return [
         f"{column} < {edges[0]} OR {column} IS NULL",
         *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges)),
@@ -78,10 +98,43 @@ def _range_predicates(column: str, cuts: Sequence[object]) -> list[str]:
     ]
 
 
-def _literal(value: object) -> str:
+def literal(value: object) -> str:
+    """A whole number or a text as standard SQL writes it."""
     return str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
 
 
+def count_rows(spark: SparkSession, url: str, table: str, options: Mapping[str, str]) -> int:
+    """The number of rows, as counted by the database itself."""
+    counting = f"(SELECT {_WIDE_COUNT} AS n FROM {table}) counted"
+    return int(read_table(spark, url, counting, options).first()[0] or 0)
+
+
+@dataclass(frozen=True)
+class Load:
+    """Rows for one table, and which of its present rows they replace.
+
+    Attributes:
+        replacing: For some columns, the values of the rows that give way. Without any column all
+            rows do, and with ``None`` no row does.
+        unique_by: Columns in which no two of the new rows may agree.
+    """
+
+    rows: DataFrame
+    replacing: Mapping[str, Collection[str]] | None = field(default_factory=dict)
+    unique_by: Sequence[str] = ()
+
+    @property
+    def condition(self) -> str:
+        """The SQL condition under which a present row gives way."""
+        if self.replacing is None or not all(self.replacing.values()):
+            return "1 = 0"
+        tests = (
+            f"{column} IN ({', '.join(map(literal, values))})"
+            for column, values in self.replacing.items()
+        )
+        return " AND ".join(tests) or "1 = 1"
+
+
 def load_table(
     frame: DataFrame,
     url: str,
@@ -89,33 +142,77 @@ def load_table(
     append: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> None:
-    """Replace the rows of an existing table, or add to them, all at once or not at all.
+    """Replace the rows of one existing table, or add to them, by ``load_tables``."""
+    load_tables(frame.sparkSession, url, {table: Load(frame, None if append else {})}, options)
+
 
-    Executors fill a staging table of this call's own in parallel. One transaction then moves the
-    rows over, so the target keeps its keys and constraints and is never seen partly loaded. The
-    staged rows are counted first, because a task that is run again may insert its rows twice. The
-    frame is thus computed twice; pass a stored one.
+def load_tables(
+    spark: SparkSession,
+    url: str,
+    loads: Mapping[str, Load],
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Load existing tables all at once or not at all; a repeated key raises ``DuplicateKey``.
+
+    Executors fill a staging table of this call's own for each, over ``numPartitions`` connections.
+    One transaction then moves all rows over, so the targets keep their keys and constraints and
+    are never seen partly loaded. The staging tables are dropped however the call ends.
+
+    A task may be run again after it has inserted some or all of its rows, and a lost one may still
+    insert them late. So each staged row names its part and the task attempt that wrote it, and of
+    each part only one complete attempt is moved.
     """
-    spark, given = frame.sparkSession, dict(options or {})
-    staging = f"{table}_{uuid.uuid4().hex[:8]}"
-    steps = [f"INSERT INTO {table} ({', '.join(frame.columns)}) SELECT * FROM {staging}"]
-    if not append:
-        steps.insert(0, f"DELETE FROM {table}")
-    frame.limit(0).write.jdbc(url, staging, "errorifexists", given)
-    try:
-        frame.write.jdbc(url, staging, "append", _LOAD_OPTIONS | given)
-        if (staged := count_rows(spark, url, staging, given)) != (offered := frame.count()):
-            raise StorageError(f"{staged} rows were staged for {table}, not {offered}")
+    given, steps = dict(options or {}), []
+    parts = int((_LOAD_OPTIONS | given)["numPartitions"])
+    with scratch_scope(spark), ExitStack() as made:
+        dealt = {table: _dealt(load.rows, parts) for table, load in loads.items()}
+        for table, load in loads.items():
+            check_unique(dealt[table], load.unique_by, table)
+        for table, load in loads.items():
+            staging, tagged = f"{table}_{uuid.uuid4().hex[:8]}", _by_attempt(dealt[table], parts)
+            tagged.limit(0).write.jdbc(url, staging, "errorifexists", given)
+            made.callback(_in_one_transaction, spark, url, given, [f"DROP TABLE {staging}"])
+            tagged.write.jdbc(url, staging, "append", _LOAD_OPTIONS | given)
+            staged = _complete_attempts(dealt[table], url, staging, given)
+            steps.append(f"DELETE FROM {table} WHERE {load.condition}")
+            steps.append(f"INSERT INTO {table} ({', '.join(load.rows.columns)}) {staged}")
         _in_one_transaction(spark, url, given, steps)
-    finally:
-        _in_one_transaction(spark, url, given, [f"DROP TABLE {staging}"])
 
 
-def count_rows(spark: SparkSession, url: str, table: str, options: Mapping[str, str]) -> int:
-    """The number of rows, as counted by the database itself."""
-    # A plain COUNT is a 32-bit number in some databases.
-    counting = f"(SELECT SUM(CAST(1 AS DECIMAL(19))) AS n FROM {table}) counted"
-    return int(read_table(spark, url, counting, options).first()[0] or 0)
+def _dealt(rows: DataFrame, parts: int) -> DataFrame:
+    """The rows dealt into even parts. They are stored, so every attempt at a part gets the same."""
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).cast("int")
+    return store(rows.withColumn(_PART, part))
+
+
+def _by_attempt(dealt: DataFrame, parts: int) -> DataFrame:
+    """Each part in one task, with the number of the task attempt on every row."""
+
+    # Being nested, this is sent to the executors, which need not have the library installed.
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = TaskContext.get().taskAttemptId()
+        for batch in batches:
+            yield batch.append_column(_ATTEMPT, pa.repeat(attempt, len(batch)))
+
+    schema = StructType([*dealt.schema, StructField(_ATTEMPT, LongType())])
+    return dealt.repartitionById(parts, _PART).mapInArrow(tag, schema)
+
+
+def _complete_attempts(dealt: DataFrame, url: str, staging: str, options: Mapping[str, str]) -> str:
+    """A query for the staged rows of one complete attempt at each part."""
+    spark = dealt.sparkSession
+    # Spark made the staging table with quoted names, which some databases do not fold.
+    quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+    *columns, part, attempt = map(quoted, [*dealt.columns, _ATTEMPT])
+    tags = f"{part}, {attempt}"
+    counting = f"(SELECT {tags}, {_WIDE_COUNT} AS n FROM {staging} GROUP BY {tags}) attempts"
+    offered = dict(dealt.groupBy(_PART).count().collect())
+    staged = (map(int, row) for row in read_table(spark, url, counting, options).collect())
+    complete = {number: by for number, by, count in staged if count == offered[number]}
+    if missing := offered.keys() - complete.keys():
+        raise StorageError(f"no attempt staged all rows of parts {sorted(missing)} in {staging}")
+    chosen = " OR ".join(f"({part} = {n} AND {attempt} = {by})" for n, by in complete.items())
+    return f"SELECT {', '.join(columns)} FROM {staging} WHERE {chosen or '1 = 0'}"
 
 
 def _in_one_transaction(

@@ -42,6 +42,16 @@ class FileSystem:
         """The sorted names in the folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._glob(folder, pattern)]
 
+    def partition_columns(self, folder: str) -> Iterator[str]:
+        """The columns in the nested ``column=value`` folders of a table, outermost first."""
+        while name := self.last_name(folder, "*=*"):
+            yield name.partition("=")[0]
+            folder = f"{folder}/{name}"
+
+    def qualified(self, path: str) -> str:
+        """The full address that Spark takes a path to mean, with its scheme and any host."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def last_name(self, folder: str, pattern: str) -> str | None:
         """The greatest of ``names``, without fetching the others."""
         found = self._glob(folder, pattern)

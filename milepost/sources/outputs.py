@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 
 from milepost.sources.reports import Report
 from milepost.sources.scratch import fresh_folder, is_local
-from milepost.sources.tables import CsvExport, KeyedTable, Table, VersionedFolder
+from milepost.sources.tables import CsvExport, KeyedTable, Table, TableSet, VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +45,10 @@ class Outputs:
         """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))
 
+    def table_set(self, name: str) -> TableSet:
+        """Several tables that change together."""
+        return TableSet(self.spark, self.path(name))
+
     def keyed_table(self, name: str, *key: str, partition: Column | None = None) -> KeyedTable:
         """A table that is merged into by these key columns."""
         return KeyedTable(self.spark, self.path(name), key, partition)

@@ -4,14 +4,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.importing import FIELD_NAMES
+from milepost.operators.importing import BAD_LINE_END, FIELD_NAMES, NOT_READ
 from milepost.operators.ordering import number_rows
 from milepost.sources.files import FileSystem
 from milepost.sources.scratch import materialize, store
+from milepost.sources.tables import Table
 
 LINE_END = "\r\n"
 
+# A file with other line ends reads as a single line. A longer one is not taken into memory.
+_MAX_LINE_BYTES = 16 * 2**20
+_MAX_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
+# The line reader skips a byte order mark of this length.
+_MARK_BYTES = 3
+
 _LISTING = pa.schema({"uri": pa.string(), "size": pa.int64(), "changed_ms": pa.int64()})
+_VERSIONS = "file_path string, version int, content_id bigint, received_at timestamp"
 # The markers and checksums that Hadoop writes beside data.
 _BOOKKEEPING = r"/(_SUCCESS|\.[^/]*\.crc)\z"
 
@@ -28,41 +36,93 @@ def _from_code_page_1252(line: Column) -> Column:
 
 
 def read_point_files(spark: SparkSession, location: str) -> DataFrame:
-    """The CRLF lines of a file, folder or glob, shaped like ``import_lines`` plus ``file_path``.
+    """The CRLF lines of a file, folder or glob, like ``import_lines`` with a path and a ``fault``.
 
     A file's id is a hash of its path and its numbered lines, and it counts as received when it was
     last changed. Large files are split over tasks; their lines are numbered by split, then by place
-    in the split. An empty file is a header alone. Spark cannot read a file whose name starts with
-    ``_`` or ``.``, or one in a subfolder; each is given a line 0, so that it is reported.
+    in the split. An empty file is a header alone.
+
+    No byte is lost unnoticed. A line with a bare CR or LF, other than inside the quotes of a data
+    line, has the fault ``bad_line_end``. A file whose lines do not add up to its size gets a line 0
+    with the fault ``not_read``: it has 16 MB without a CRLF, or Spark passes it over because it
+    lies in a subfolder or its name starts with ``_`` or ``.``.
     """
-    text = spark.read.text(str(location), lineSep=LINE_END)
-    lines = text.select(
+    reader = spark.read.option(_MAX_LINE_SETTING, _MAX_LINE_BYTES)
+    lines = reader.text(str(location), lineSep=LINE_END).select(
         _plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         _from_code_page_1252(F.col("value")).alias("line_text"),
     )
     numbered = materialize(
         number_rows(lines, ["file_path"], ["split", "place"]).select(
-            "file_path", F.col("position").alias("line_no"), "received_at", "line_text"
+            "file_path", F.col("position").alias("line_no"), "line_text"
         )
     )
-    digest = F.bit_xor(F.xxhash64("line_no", "line_text"))
-    read = store(numbered.groupBy("file_path").agg(digest.alias("digest")))
-    unread = _listing(spark, str(location)).join(read, "file_path", "left_anti").select(
-        "file_path",
-        (F.col("size") == 0).cast("long").alias("line_no"),
-        "received_at",
-        F.lit("").alias("line_text"),
-        F.col("size").alias("digest"),
+    files = store(_accounted_files(_listing(spark, str(location)), numbered))
+    stand_ins = files.where(F.col("unread") | F.isnull("digest")).select(
+        "file_path", (~F.col("unread")).cast("long"), F.lit("")
     )
     return (
-        numbered.join(read, "file_path")
-        .unionByName(unread)
-        .withColumn("file_id", F.xxhash64("file_path", "digest"))
-        .select("file_id", "line_no", "received_at", "line_text", "file_path")
+        numbered.union(stand_ins)
+        .join(files, "file_path")
+        .select("file_id", "line_no", "received_at", "line_text", "file_path", _fault())
+    )
+
+
+def _accounted_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each listed file with its id, and whether some of its bytes are in none of its lines."""
+    read = lines.groupBy("file_path").agg(
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"),
+        F.sum(F.length("line_text") + len(LINE_END)).alias("bytes"),
+    )
+    unread = F.col("size") > F.zeroifnull(F.col("bytes") + _MARK_BYTES)
+    file_id = F.xxhash64("file_path", F.zeroifnull("digest"), F.when(unread, F.col("size")))
+    return listing.join(read, "file_path", "left").withColumns(
+        {"unread": unread, "file_id": file_id}
+    )
+
+
+def _fault() -> Column:
+    line_no, text = F.col("line_no"), F.col("line_text")
+    unquoted = F.when(line_no == 1, text).otherwise(F.regexp_replace(text, '"[^"]*+"', ""))
+    fault = F.when(line_no == 0, NOT_READ).when(unquoted.rlike(r"[\r\n]"), BAD_LINE_END)
+    return fault.alias("fault")
+
+
+def as_versions(lines: DataFrame, history: Table) -> DataFrame:
+    """Give the lines of ``read_point_files`` the id and time of their version of their path.
+
+    Contents that differ from the path's latest version are a new one, which is added to
+    ``history``, even if an earlier version had them too. A version always counts as received after
+    the one before it, so a file that is restored with its old date still has the last word.
+    """
+    history.create_if_missing(_VERSIONS)
+    known = history.read()
+    latest = known.groupBy("file_path").agg(
+        F.max(F.struct("version", "content_id", "received_at")).alias("last")
+    )
+    last, content_id = F.col("last"), F.col("file_id")
+    just_after = F.timestamp_micros(F.unix_micros(last.received_at) + 1)
+    following = F.struct(
+        (F.zeroifnull(last.version) + 1).alias("version"),
+        content_id.alias("content_id"),
+        F.greatest("received_at", just_after).alias("received_at"),
+    )
+    is_new = ~content_id.eqNullSafe(last.content_id)
+    current = store(
+        lines.where(F.col("line_no") <= 1)
+        .select("file_path", "file_id", "received_at")
+        .distinct()
+        .join(latest, "file_path", "left")
+        .withColumn("current", F.when(is_new, following).otherwise(last))
+        .select("file_path", "current.*", is_new.alias("is_new"))
     )
+    if not (new := current.where("is_new")).isEmpty():
+        history.append(new.select(known.columns))
+    later_id = F.when(F.col("version") > 1, F.xxhash64("content_id", "version"))
+    named = current.withColumn("file_id", F.coalesce(later_id, "content_id"))
+    return lines.drop("file_id", "received_at").join(named, "file_path").select(lines.columns)
 
 
 def _listing(spark: SparkSession, location: str) -> DataFrame:

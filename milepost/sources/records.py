@@ -1,30 +1,30 @@
-"""The college's records, read from a folder of Parquet tables or from a database."""
+"""The college's records, read from a folder of Parquet tables, a snapshot or a database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from os import PathLike
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.errors import InvalidRequest, SchemaMismatch
 from milepost.functions.text import unpadded
-from milepost.operators.enrollments import registration_dates
 from milepost.parallel import computed_once, concurrently
-from milepost.rules import ADD
 from milepost.session import SKEW_SETTINGS, set_defaults
 from milepost.sources import database, staging
 from milepost.sources.calendar import Calendar
 from milepost.sources.database import Split
 from milepost.sources.files import FileSystem
-from milepost.sources.schemas import SCHEMAS, check_schema
-from milepost.sources.scratch import store
+from milepost.sources.layouts import SECTION_KEY, STUDENT_KEY, TERM_KEY, Share, read_arranged
+from milepost.sources.manifests import Manifest
+from milepost.sources.schemas import SCHEMAS, as_declared
 from milepost.sources.staging import Values
-from milepost.sources.tables import VersionedFolder
+from milepost.sources.tables import TableSet
 
-# The column by which each large table is divided when it is read from a database.
+# The column by which each large table is divided: for reading a database, and for checksums.
 DEFAULT_SPLITS = {
     "class_enrollments": Split("ref_num"),
     "class_log": Split("log_id"),
@@ -44,16 +44,22 @@ class Records(ABC):
 
     Args:
         names: What the store calls a table, where that is not the table's own name.
+        splits: How to divide tables into key ranges, where not by ``DEFAULT_SPLITS``.
     """
 
-    def __init__(self, spark: SparkSession, names: Mapping[str, str] | None = None):
-        if unknown := set(names or ()) - set(SCHEMAS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        names: Mapping[str, str] | None = None,
+        splits: Mapping[str, Split] | None = None,
+    ):
+        if unknown := {*(names or ()), *(splits or ())} - set(SCHEMAS):
             raise InvalidRequest(f"no source table is called {', '.join(sorted(unknown))}")
         self.spark = spark
         self._names = dict(names or {})
-        self._opened: dict[str, DataFrame] = {}
+        self._splits = {**DEFAULT_SPLITS, **(splits or {})}
+        self._opened: dict[str, list[Share]] = {}
         self._opening = {table: Lock() for table in SCHEMAS}
-        self._registrations: DataFrame | None = None
 
     @abstractmethod
     def stored(self, table: str) -> DataFrame:
@@ -63,25 +69,46 @@ class Records(ABC):
         """The number of rows in the store."""
         return self.stored(table).count()
 
-    def _open(self, table: str) -> DataFrame:
-        """Check the stored table against its declared schema, and return it with that schema."""
+    def split(self, table: str) -> Split | None:
+        """How the table is divided into key ranges; a lookup table is not."""
+        return self._splits.get(table)
+
+    def _open(self, table: str) -> list[Share]:
+        """The stored rows in the schema that ``as_declared`` gives them."""
         stored = self.stored(table)
-        check_schema(table, stored.schema)
-        return stored.select(
-            *(F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table])
-        )
+        fields = as_declared(table, stored.schema)
+        typed = (F.col(f"`{each.name}`").cast(each.dataType).alias(each.name) for each in fields)
+        return [Share(stored.select(*typed))]
 
-    def raw(self, table: str) -> DataFrame:
-        """The table's rows exactly as stored. Raises ``SchemaMismatch`` if it does not fit."""
+    def shares(self, table: str) -> list[Share]:
+        """The table in the parts in which it is stored, with any key columns of its layout."""
         with self._opening[table]:
             if table not in self._opened:
                 self._opened[table] = self._open(table)
         return self._opened[table]
 
+    def per_share(self, table: str, step: Callable[[Share], DataFrame]) -> DataFrame:
+        """Apply a step that treats each student by themselves to each share; return the union.
+
+        Spark can then use the buckets of a share that has them.
+        """
+        return reduce(DataFrame.unionByName, map(step, self.shares(table)))
+
+    def _keyed(self, table: str) -> DataFrame:
+        return self.per_share(table, lambda share: share.rows)
+
+    def whole(self, table: str) -> DataFrame:
+        """Like ``raw``, followed by any further columns that the source has."""
+        return self._keyed(table).drop(STUDENT_KEY, SECTION_KEY, TERM_KEY)
+
+    def raw(self, table: str) -> DataFrame:
+        """The table's rows exactly as stored. Raises ``SchemaMismatch`` if it does not fit."""
+        return self._keyed(table).select(SCHEMAS[table].names)
+
     def check(self, *tables: str) -> None:
         """Open the tables now, side by side, so that a misfit stops a job before any heavy work."""
         unopened = (table for table in tables if table not in self._opened)
-        concurrently(self.spark, *(partial(self.raw, table) for table in unopened))
+        concurrently(self.spark, *(partial(self.shares, table) for table in unopened))
 
     def lookup(self, table: str) -> DataFrame:
         """A lookup table, without its padding."""
@@ -94,39 +121,28 @@ class Records(ABC):
 
     def classes(self, terms: Values = None, active_only: bool = False) -> DataFrame:
         """The seats, optionally only those of some terms or the active ones."""
-        return staging.classes(self.raw("class_enrollments"), terms, active_only)
+        return staging.classes(self._keyed("class_enrollments"), terms, active_only)
 
     def log(self, actions: Values = None) -> DataFrame:
         """The registration log, optionally only some actions."""
-        return staging.log(self.raw("class_log"), actions)
-
-    def registrations(self, classes: DataFrame | None = None) -> DataFrame:
-        """The latest and earliest add per student and section, at least for these classes."""
-        if self._registrations is not None:
-            return self._registrations
-        dates = registration_dates(self.log([ADD])).drop("adds")
-        if classes is None:
-            return dates
-        # Stored, so that Spark sees whether it can filter the log by them before aggregating it.
-        return dates.join(store(classes.select("ref_num").distinct()), "ref_num", "left_semi")
-
-    def keep_registrations(self) -> None:
-        """Aggregate the log now and store the result, for a job in which several steps need it."""
-        self._registrations = store(self.registrations())
+        return staging.log(self._keyed("class_log"), actions)
 
     def tests(self, test_types: Values = None) -> DataFrame:
         """The test scores, optionally only those of some test types."""
-        return staging.tests(self.raw("subtests"), test_types)
+        return staging.tests(self._keyed("subtests"), test_types)
 
     def reported_classes(self, categories: Values = None, terms: Values = None) -> DataFrame:
         """Classes reported under a known state term code, with that term's calendar fields."""
-        codes = terms and [self.calendar[term].state_term for term in terms]
-        raw = self.raw("reported_classes")
-        return self._dated(staging.reported_classes(raw, categories, codes))
+        raw = self._keyed("reported_classes")
+        return self._dated(staging.reported_classes(raw, categories, self._codes(terms)))
 
-    def reported_points(self, cip_codes: Values = None) -> DataFrame:
+    def reported_points(self, cip_codes: Values = None, terms: Values = None) -> DataFrame:
         """Points reported under a known state term code, with that term's calendar fields."""
-        return self._dated(staging.reported_points(self.raw("reported_points"), cip_codes))
+        raw = self._keyed("reported_points")
+        return self._dated(staging.reported_points(raw, cip_codes, self._codes(terms)))
+
+    def _codes(self, terms: Values) -> Values:
+        return terms and [self.calendar[term].state_term for term in terms]
 
     def _dated(self, reports: DataFrame) -> DataFrame:
         fields = ("term", "term_no", "state_year", "reporting_year", "next_term", "carries_to")
@@ -134,32 +150,83 @@ class Records(ABC):
 
 
 class FolderRecords(Records):
-    """Tables stored as ``<folder>/<table>.parquet``, each one file or a folder of files."""
+    """Tables stored as ``<folder>/<table>.parquet``, each one file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None):
-        super().__init__(spark, names)
+    A folder may be partitioned by its own columns, as in ``eff_trm=20171``. A job then opens only
+    the partitions of the terms that it needs.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Mapping[str, str] | None = None,
+        splits: Mapping[str, Split] | None = None,
+    ):
+        super().__init__(spark, names, splits)
         self.folder = folder.rstrip("/")
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{self._names.get(table, table)}.parquet"
 
     def stored(self, table: str) -> DataFrame:
-        if not FileSystem(self.spark, self.folder).exists(self.path(table)):
+        return self.spark.read.schema(self._schema(table)).parquet(self.path(table))
+
+    def _open(self, table: str) -> list[Share]:
+        declared = as_declared(table, self._schema(table))
+        return [Share(self.spark.read.schema(declared).parquet(self.path(table)))]
+
+    def _schema(self, table: str) -> StructType:
+        """The stored schema. Folder names have no type, so a partition column has its declared."""
+        files, path = FileSystem(self.spark, self.folder), self.path(table)
+        if not files.exists(path):
             raise SchemaMismatch(f"{table} is missing from {self.folder}")
-        return self.spark.read.parquet(self.path(table))
+        partitions = {name.lower() for name in files.partition_columns(path)}
+        declared = {field.name: field for field in SCHEMAS[table] if field.name in partitions}
+        found = self.spark.read.parquet(path).schema
+        return StructType([declared.get(field.name.lower(), field) for field in found])
+
+
+class SnapshotRecords(Records):
+    """The tables of one version of a snapshot, each in the layout that its manifest describes."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Mapping[str, str],
+        manifests: Mapping[str, Manifest] | None = None,
+    ):
+        super().__init__(spark)
+        self._paths = paths
+        self._manifests = dict(manifests or {})
+
+    def manifest(self, table: str) -> Manifest:
+        if table not in self._paths:
+            raise SchemaMismatch(f"{table} is missing from the snapshot")
+        if table not in self._manifests:
+            self._manifests[table] = Manifest.read(self.spark, self._paths[table])
+        return self._manifests[table]
+
+    def stored(self, table: str) -> DataFrame:
+        schema = self.manifest(table).schema
+        parts = (share.rows for share in self._read(table, schema))
+        return reduce(DataFrame.union, parts).select(*(f"`{name}`" for name in schema.names))
+
+    def _open(self, table: str) -> list[Share]:
+        return self._read(table, as_declared(table, self.manifest(table).schema))
 
-    def _open(self, table: str) -> DataFrame:
-        # With a declared schema alone, Spark would fill a missing column with nulls.
-        check_schema(table, self.stored(table).schema)
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+    def _read(self, table: str, schema: StructType) -> list[Share]:
+        manifest, path = self.manifest(table), self._paths[table]
+        if not manifest.buckets:
+            return [Share(self.spark.read.schema(schema).parquet(path))]
+        return read_arranged(self.spark, table, path, schema, manifest.buckets, manifest.crowded)
 
 
 class DatabaseRecords(Records):
-    """Tables or views of a database, read over JDBC.
+    """Tables or views of a database, read over JDBC with one connection for each key range.
 
     Args:
         options: Spark JDBC options for every table, such as ``user``.
-        splits: How to divide tables for reading in parallel, where not by ``DEFAULT_SPLITS``.
     """
 
     def __init__(
@@ -170,21 +237,33 @@ class DatabaseRecords(Records):
         splits: Mapping[str, Split] | None = None,
         options: Mapping[str, str] | None = None,
     ):
-        super().__init__(spark, names)
+        super().__init__(spark, names, splits)
         self._url = url
-        self._splits = {**DEFAULT_SPLITS, **(splits or {})}
         self._options = {"fetchsize": "10000", **(options or {})}
-        self._divided: dict[str, DataFrame] = {}
+
+    def reuse_cuts(self, snapshot: str | PathLike) -> None:
+        """Divide tables as a snapshot of this database did, which spares the database a sort each.
+
+        Cuts are not taken over if others were given or asked for, or if they are outgrown.
+        """
+        paths = TableSet(self.spark, str(snapshot)).paths()
+        for table in paths.keys() & self._splits.keys():
+            manifest, wanted = Manifest.read(self.spark, paths[table]), self._splits[table]
+            self._splits[table] = manifest.reusable_split(wanted) or wanted
+
+    def split(self, table: str) -> Split | None:
+        if table in self._splits:
+            self._splits[table] = database.with_cuts(*self._place(table), self._splits[table])
+        return super().split(table)
 
     def stored(self, table: str) -> DataFrame:
-        if table not in self._divided:
-            place = self.spark, self._url, self._names.get(table, table), self._options
-            self._divided[table] = database.read_table(*place, self._splits.get(table))
-        return self._divided[table]
+        return database.read_table(*self._place(table), self.split(table))
 
     def count(self, table: str) -> int:
-        name = self._names.get(table, table)
-        return database.count_rows(self.spark, self._url, name, self._options)
+        return database.count_rows(*self._place(table))
+
+    def _place(self, table: str) -> tuple[SparkSession, str, str, Mapping[str, str]]:
+        return self.spark, self._url, self._names.get(table, table), self._options
 
 
 class FrameRecords(Records):
@@ -206,16 +285,23 @@ def open_records(
     source: Source,
     names: Mapping[str, str] | None = None,
     splits: Mapping[str, Split] | None = None,
+    cuts_from: str | PathLike | None = None,
 ) -> Records:
     """Open a folder, a snapshot or a ``jdbc:`` URL; records that are already open pass through.
 
-    ``names`` are the source's own names for tables. ``splits`` divide database tables; files are
-    divided by Spark. The session is told to split hot join keys, unless it has chosen otherwise.
+    ``names`` are the source's own names for tables, and ``splits`` divide them into key ranges. A
+    database is cut as in the snapshot ``cuts_from``, if there is one. The session is told to split
+    hot join keys, unless it has chosen otherwise.
     """
     set_defaults(spark, SKEW_SETTINGS)
     if isinstance(source, Records):
-        return source
-    if str(source).startswith("jdbc:"):
-        return DatabaseRecords(spark, str(source), names, splits)
-    (folder,) = VersionedFolder(spark, str(source)).current_folders() or [str(source)]
-    return FolderRecords(spark, folder, names)
+        records = source
+    elif str(source).startswith("jdbc:"):
+        records = DatabaseRecords(spark, str(source), names, splits)
+    elif paths := TableSet(spark, str(source)).paths():
+        records = SnapshotRecords(spark, paths)
+    else:
+        records = FolderRecords(spark, str(source), names, splits)
+    if cuts_from and isinstance(records, DatabaseRecords):
+        records.reuse_cuts(cuts_from)
+    return records

@@ -24,12 +24,13 @@ SCORE = DecimalType(8, 3)
 TIMESTAMP = TimestampType()
 
 
-def _columns(**types: DataType) -> StructType:
+def columns(**types: DataType) -> StructType:
+    """A schema of these nullable columns."""
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 SCHEMAS = {
-    "class_enrollments": _columns(
+    "class_enrollments": columns(
         stdnt_id=TEXT,
         crs_id=TEXT,
         eff_trm=TEXT,
@@ -39,7 +40,7 @@ SCHEMAS = {
         grade=TEXT,
         trnsctn_ty=TEXT,
     ),
-    "class_log": _columns(
+    "class_log": columns(
         log_id=BIGINT,
         ref_num=TEXT,
         stdnt_id=TEXT,
@@ -47,7 +48,7 @@ SCHEMAS = {
         log_action=TEXT,
         logged_at=TIMESTAMP,
     ),
-    "subtests": _columns(
+    "subtests": columns(
         student_id=TEXT,
         tst_ty=TEXT,
         tst_frm=TEXT,
@@ -56,16 +57,16 @@ SCHEMAS = {
         subtest=TEXT,
         entered_at=TIMESTAMP,
     ),
-    "reported_classes": _columns(de1021=TEXT, de1028=TEXT, de3001=TEXT, de3022=TEXT),
-    "reported_points": _columns(
+    "reported_classes": columns(de1021=TEXT, de1028=TEXT, de3001=TEXT, de3022=TEXT),
+    "reported_points": columns(
         de1021=TEXT, de1028=TEXT, de2101=TEXT, de2105=TEXT, submission_type=TEXT
     ),
-    "import_lines": _columns(file_id=BIGINT, line_no=BIGINT, received_at=TIMESTAMP, line_text=TEXT),
-    "term_xwalk": _columns(
+    "import_lines": columns(file_id=BIGINT, line_no=BIGINT, received_at=TIMESTAMP, line_text=TEXT),
+    "term_xwalk": columns(
         term=TEXT, state_term=TEXT, state_year=TEXT, sess_beg_dt=TEXT, sess_end_dt=TEXT
     ),
-    "course_versions": _columns(crs_id=TEXT, eff_trm=TEXT, end_trm=TEXT, ics_num=TEXT),
-    "point_catalog": _columns(
+    "course_versions": columns(crs_id=TEXT, eff_trm=TEXT, end_trm=TEXT, ics_num=TEXT),
+    "point_catalog": columns(
         crs_id=TEXT,
         comp_point_ty=TEXT,
         comp_point_id=TEXT,
@@ -75,18 +76,18 @@ SCHEMAS = {
         end_trm=TEXT,
         initial_functioning_level=TEXT,
     ),
-    "course_subjects": _columns(crs_id=TEXT, subject=TEXT, init_func_level=TEXT),
-    "code_values": _columns(
+    "course_subjects": columns(crs_id=TEXT, subject=TEXT, init_func_level=TEXT),
+    "code_values": columns(
         isn=BIGINT, table_name=TEXT, code=TEXT, cnxarraycolumn=TEXT, field_value=TEXT
     ),
-    "form_ranges": _columns(form=TEXT, subtest=TEXT, lower_range=INT, upper_range=INT),
-    "student_profiles": _columns(
+    "form_ranges": columns(form=TEXT, subtest=TEXT, lower_range=INT, upper_range=INT),
+    "student_profiles": columns(
         profile_id=BIGINT, stdnt_id=TEXT, eff_trm=TEXT, birth_dt=TEXT, sex=TEXT, residency=TEXT
     ),
-    "financial_aid": _columns(
+    "financial_aid": columns(
         aid_id=BIGINT, stdnt_id=TEXT, term=TEXT, fund_cd=TEXT, amount=DecimalType(9, 2)
     ),
-    "acceleration_credits": _columns(
+    "acceleration_credits": columns(
         credit_id=BIGINT,
         stdnt_id=TEXT,
         crs_id=TEXT,
@@ -94,7 +95,7 @@ SCHEMAS = {
         hours=DecimalType(5, 1),
         posted_dt=TEXT,
     ),
-    "certifications": _columns(
+    "certifications": columns(
         exam_id=BIGINT, stdnt_id=TEXT, term=TEXT, cert_cd=TEXT, result=TEXT, funded=TEXT
     ),
 }
@@ -107,8 +108,11 @@ def _same_family(one: DataType, other: DataType) -> bool:
     return any(isinstance(one, family) and isinstance(other, family) for family in _FAMILIES)
 
 
-def check_schema(table: str, stored: StructType) -> None:
-    """Raise ``SchemaMismatch`` naming every declared column that is missing or of another type."""
+def as_declared(table: str, stored: StructType) -> StructType:
+    """The table's declared columns, then any others that are stored, all named in lower case.
+
+    Raises ``SchemaMismatch`` naming every declared column that is missing or of another type.
+    """
     found = {field.name.lower(): field.dataType for field in stored}
     faults = []
     for field in SCHEMAS[table]:
@@ -119,3 +123,5 @@ def check_schema(table: str, stored: StructType) -> None:
             faults.append(f"{field.name} is {actual}, not {declared}")
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")
+    further = {name: kind for name, kind in found.items() if name not in SCHEMAS[table].names}
+    return StructType([*SCHEMAS[table], *columns(**further)])

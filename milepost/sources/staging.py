@@ -1,17 +1,19 @@
 """Raw source rows turned into unpadded, typed rows with one vocabulary.
 
 Each function works row by row, on a batch or a streaming frame. Filters are applied before the
-padding is dropped, so that they reach the scan.
+padding is dropped, so that they reach the scan. Where rows come with the key columns of an arranged
+snapshot, those are used, so that Spark can skip partitions and rely on buckets.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import date_from_number, date_from_text
 from milepost.functions.text import padded_in
 from milepost.rules import ACTIVE
+from milepost.sources.layouts import OTHER_TERMS, SECTION_KEY, STUDENT_KEY, TERM_KEY
 
 Values = Collection[str] | None
 
@@ -23,8 +25,19 @@ def _keep(raw: DataFrame, **wanted: Values) -> DataFrame:
     return raw
 
 
+def _partitions(raw: DataFrame, terms: Values) -> DataFrame:
+    if terms is None or TERM_KEY not in raw.columns:
+        return raw
+    return raw.where(F.col(TERM_KEY).isin(*terms, OTHER_TERMS))
+
+
+def _unpadded(raw: DataFrame, column: str, key: str) -> Column:
+    return F.col(key) if key in raw.columns else F.rtrim(column)
+
+
 def classes(raw: DataFrame, terms: Values = None, active_only: bool = False) -> DataFrame:
     """Rows of ``class_enrollments``; an invalid date becomes null."""
+    raw = _partitions(raw, terms)
     return _keep(raw, eff_trm=terms, trnsctn_ty=[ACTIVE] if active_only else None).select(
         F.rtrim("stdnt_id").alias("stdnt_id"),
         F.rtrim("crs_id").alias("crs_id"),
@@ -41,8 +54,8 @@ def log(raw: DataFrame, actions: Values = None) -> DataFrame:
     """Rows of ``class_log``; ``log_day`` is null where the date is invalid."""
     return _keep(raw, log_action=actions).select(
         "log_id",
-        F.rtrim("stdnt_id").alias("stdnt_id"),
-        F.rtrim("ref_num").alias("ref_num"),
+        _unpadded(raw, "stdnt_id", STUDENT_KEY).alias("stdnt_id"),
+        _unpadded(raw, "ref_num", SECTION_KEY).alias("ref_num"),
         F.rtrim("log_action").alias("action"),
         date_from_number("log_date").alias("log_day"),
         "logged_at",
@@ -52,7 +65,7 @@ def log(raw: DataFrame, actions: Values = None) -> DataFrame:
 def tests(raw: DataFrame, test_types: Values = None) -> DataFrame:
     """Rows of ``subtests``; ``test_date`` is null where the date is invalid."""
     return _keep(raw, tst_ty=test_types).select(
-        F.rtrim("student_id").alias("stdnt_id"),
+        _unpadded(raw, "student_id", STUDENT_KEY).alias("stdnt_id"),
         F.rtrim("tst_ty").alias("test_type"),
         F.rtrim("tst_frm").alias("form"),
         F.rtrim("subtest").alias("subtest"),
@@ -66,7 +79,7 @@ def reported_classes(
     raw: DataFrame, categories: Values = None, state_terms: Values = None
 ) -> DataFrame:
     """Rows of ``reported_classes``, with names for the state's element numbers."""
-    return _keep(raw, de3001=categories, de1028=state_terms).select(
+    return _keep(_partitions(raw, state_terms), de3001=categories, de1028=state_terms).select(
         F.rtrim("de1021").alias("stdnt_id"),
         F.rtrim("de1028").alias("state_term"),
         F.rtrim("de3001").alias("ics_num"),
@@ -74,9 +87,11 @@ def reported_classes(
     )
 
 
-def reported_points(raw: DataFrame, cip_codes: Values = None) -> DataFrame:
+def reported_points(
+    raw: DataFrame, cip_codes: Values = None, state_terms: Values = None
+) -> DataFrame:
     """Rows of ``reported_points``, with names for the state's element numbers."""
-    return _keep(raw, de2101=cip_codes).select(
+    return _keep(_partitions(raw, state_terms), de2101=cip_codes, de1028=state_terms).select(
         F.rtrim("de1021").alias("stdnt_id"),
         F.rtrim("de1028").alias("state_term"),
         F.rtrim("de2101").alias("cip_cd"),

@@ -30,6 +30,12 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def check_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
+    """Raise ``DuplicateKey`` if two of the rows offered to a table agree in the key, if any."""
+    if key and (repeated := rows.groupBy(*key).count().where("count > 1").drop("count").first()):
+        raise DuplicateKey(f"{table} was offered {repeated.asDict()} more than once")
+
+
 @dataclass(frozen=True)
 class Commit:
     """One state of a table: its folders, its columns and the last batch that it has taken in."""
@@ -65,13 +71,16 @@ class VersionedFolder:
         return [f"{self.path}/{folder}" for folder in self.head().folders]
 
     def publish(self, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill a new folder, make that the whole contents, and return its path."""
+        """Let ``write`` fill a new folder, commit it, and return its path."""
         head = self.head()
         folder = self._new_folder(head)
         write(f"{self.path}/{folder}")
-        self._commit(head, [folder])
+        self._commit(head, self._contents(folder, head))
         return f"{self.path}/{folder}"
 
+    def _contents(self, folder: str, head: Commit) -> list[str]:
+        return [folder]
+
     def _new_folder(self, head: Commit) -> str:
         return f"data/{head.version + 1:010d}-{uuid.uuid4().hex[:12]}"
 
@@ -87,6 +96,37 @@ class VersionedFolder:
         self._commits.add(commit.version, asdict(commit))
 
 
+class TableSet(VersionedFolder):
+    """Several Parquet tables that change together.
+
+    A published folder holds new versions of some tables, and the others stay where they are.
+    """
+
+    _SUFFIX = ".parquet"
+
+    @classmethod
+    def path_in(cls, folder: str, table: str) -> str:
+        """Where a table belongs in a folder that is being published."""
+        return f"{folder}/{table}{cls._SUFFIX}"
+
+    def paths(self) -> dict[str, str]:
+        """The path of each table as of one commit; none before the first."""
+        homes = self._homes(self.head().folders)
+        return {table: self.path_in(f"{self.path}/{home}", table) for table, home in homes.items()}
+
+    def _contents(self, folder: str, head: Commit) -> list[str]:
+        in_use = set(self._homes([folder, *head.folders]).values())
+        return [folder, *(older for older in head.folders if older in in_use)]
+
+    def _homes(self, newest_first: list[str]) -> dict[str, str]:
+        files = FileSystem(self.spark, self.path)
+        return {
+            name.removesuffix(self._SUFFIX): folder
+            for folder in reversed(newest_first)
+            for name in files.names(f"{self.path}/{folder}", f"*{self._SUFFIX}")
+        }
+
+
 class Table(VersionedFolder):
     """A Parquet table that is replaced, replaced by partition, or appended to."""
 
@@ -162,9 +202,7 @@ class Table(VersionedFolder):
             frame.write.options(**options).parquet(target)
             folders = [folder]
         if unique_by:
-            keys = self._scan(folders, frame.schema).groupBy(*unique_by).count()
-            if repeated := keys.where(F.col("count") > 1).drop("count").first():
-                raise DuplicateKey(f"{self.path} was offered {repeated.asDict()} more than once")
+            check_unique(self._scan(folders, frame.schema), unique_by, self.path)
         return folders
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
