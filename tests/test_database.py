@@ -1,33 +1,21 @@
-"""Database reads, loads and snapshots. No database runs here: stand-ins take the SQL instead."""
+"""Database reads and loads. No database runs here: stand-ins take the SQL instead."""
 
-import re
-from functools import reduce
-from types import SimpleNamespace
-
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
-
-from milepost.cli import main
-from milepost.errors import InvalidRequest, LoadRefused, SchemaMismatch, StorageError
-from milepost.plans.awards import direct_awards
-from milepost.plans.snapshots import SNAPSHOT_TABLES, source_snapshot
-from milepost.sources import database
-from milepost.sources.database import Split, load_table
-from milepost.sources.outputs import Outputs
-from milepost.sources.records import FolderRecords, open_records
-from milepost.sources.schemas import SCHEMAS
+from pyspark.sql import functions as F
+
+from milepost.errors import DuplicateKey, InvalidRequest, StorageError
+from milepost.sources.database import Load, Split, load_table, load_tables
+from milepost.sources.records import open_records
 from tests.college import NOON, College
-from tests.results import once, rows
+from tests.jdbc import URL, Ledger, Registrar
+from tests.results import rows
 
-# The address is made up; nothing connects to it.
-URL = "jdbc:example"
+THREE_CONNECTIONS = {"numPartitions": "3"}
 
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     college = College()
-    college.direct_course("TRADE", "L9", "A")
     college.passes("ann", "TRADE")
     for log_id, student, day in [*[(7, "ann ", None)] * 2, (-9, "o'é😀", 0), (999, "", 5)]:
         college.add("class_log", log_id, "1", student, day, None, NOON)
@@ -35,30 +23,24 @@ def source(tmp_path_factory):
 
 
 @pytest.fixture
-def parts_read(spark, source, monkeypatch):
-    """Let Spark's own SQL answer JDBC reads, and note the number of parts of each."""
-    parts = {}
+def ledger(spark, monkeypatch):
+    ledger = Ledger(spark, monkeypatch)
+    ledger.sql("CREATE TABLE points AS FROM (VALUES (-1, 'old'), (-2, 'o''k')) AS t(id, kind)")
+    ledger.sql("CREATE TABLE totals AS SELECT -1 AS id")
+    return ledger
 
-    def jdbc(reader, url, table, predicates, properties):
-        parts[table] = len(predicates or [None])
-        reads = (spark.sql(f"SELECT * FROM {table} WHERE {each}") for each in predicates or [True])
-        return reduce(DataFrame.union, reads)
 
-    views = {**{table: table for table in SCHEMAS}, "registrar_log": "class_log"}
-    for view, table in views.items():
-        spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet").createTempView(view)
-    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
-    yield parts
-    for view in views:
-        spark.catalog.dropTempView(view)
+def ids(ledger, table):
+    return [value for (value,) in ledger.sql(f"SELECT id FROM {table} ORDER BY id")]
 
 
 @pytest.mark.parametrize("split", ["log_id:4:0:10", "log_date:3:9:1", "log_date:3", "stdnt_id:9"])
-def test_every_row_is_in_exactly_one_part(spark, source, parts_read, split):
+def test_every_row_is_in_exactly_one_part(spark, source, monkeypatch, split):
+    registrar = Registrar(spark, monkeypatch).serve(source)
     names, splits = {"class_log": "registrar_log"}, {"class_log": Split.parse(split)}
     records = open_records(spark, URL, names, splits)
     assert rows(records.raw("class_log")) == rows(open_records(spark, source).raw("class_log"))
-    assert parts_read["registrar_log"] > 1
+    assert registrar.parts_read["registrar_log"] > 1
 
 
 def test_unknown_tables_and_malformed_splits_are_refused(spark):
@@ -68,89 +50,38 @@ def test_unknown_tables_and_malformed_splits_are_refused(spark):
         Split.parse("log_id:0")
 
 
-def test_a_snapshot_is_an_unchanged_copy_that_jobs_can_read(spark, source, parts_read, tmp_path):
-    totals = source_snapshot(spark, source, tmp_path)
-    assert totals.count() == sum(len(SCHEMAS[table]) for table in SNAPSHOT_TABLES)
-    assert rows(totals) >= once(
-        ("class_log", "stdnt_id", 5, 0, 4, 15),
-        ("class_log", "log_date", 5, 2, 3, None),
-        ("class_log", "log_action", 5, 4, 1, 1),
-        ("subtests", "tst_frm", 0, 0, 0, 0),
-    )
-    assert rows(direct_awards(spark, tmp_path / "snapshot"), "stdnt_id") == once(("ann",))
-
-    options = ["--names", "class_log=registrar_log", "--splits", "class_log=log_id:4:0:8"]
-    assert main(["source_snapshot", "--source", URL, "--output", str(tmp_path), *options]) == 0
-    assert parts_read["registrar_log"] == 4
-    assert rows(Outputs(spark, tmp_path).table("results/source_snapshot").read()) == rows(totals)
-
-
-def test_a_refused_snapshot_leaves_the_previous_one(spark, source, tmp_path):
-    class Growing(FolderRecords):
-        def count(self, table):
-            return super().count(table) + (table == "class_log")
-
-    snapshot = Outputs(spark, tmp_path).folder("snapshot")
-    previous = snapshot.publish(lambda folder: None)
-    with pytest.raises(LoadRefused, match="5 rows of class_log"):
-        source_snapshot(spark, Growing(spark, source), tmp_path)
-    with pytest.raises(SchemaMismatch, match="subtests is missing"):
-        source_snapshot(spark, FolderRecords(spark, source, {"subtests": "absent"}), tmp_path)
-    narrow = College().write(tmp_path / "narrow")
-    codes = pq.read_table(f"{narrow}/code_values.parquet")
-    pq.write_table(codes.drop_columns("isn"), f"{narrow}/code_values.parquet")
-    with pytest.raises(SchemaMismatch, match="isn is missing"):
-        source_snapshot(spark, narrow, tmp_path)
-    assert snapshot.current_folders() == [previous]
-
-
-class Ledger:
-    """A stand-in database that counts staged rows and lists what each transaction did."""
-
-    def __init__(self, monkeypatch, failing="", repeats=1):
-        self.transactions, self._staged, self._failing, self._repeats = [], 0, failing, repeats
-        monkeypatch.setattr(DataFrameWriter, "jdbc", lambda writer, *_: self._stage(writer))
-        monkeypatch.setattr(database, "count_rows", lambda *_: self._staged)
-        monkeypatch.setattr(database, "_connect", self._connect)
-
-    def _stage(self, writer):
-        self._staged += self._repeats * writer._df.count()
-
-    def _connect(self, *_):
-        steps = []
-        self.transactions.append(steps)
-
-        def execute(statement):
-            steps.append(re.sub(r"points_\w+", "staging", " ".join(statement.split()[:3])))
-            if steps[-1] == self._failing:
-                raise OSError("made-up failure")
-
-        return SimpleNamespace(
-            setAutoCommit=steps.append,
-            createStatement=lambda: SimpleNamespace(executeUpdate=execute),
-            commit=lambda: steps.append("commit"),
-            rollback=lambda: steps.append("rollback"),
-            close=lambda: None,
-        )
-
-
-DROP_STAGING = [False, "DROP TABLE staging", "commit"]
-
-
-def test_a_load_moves_its_staged_rows_in_one_transaction(spark, monkeypatch):
-    ledger = Ledger(monkeypatch)
-    load_table(spark.range(5), URL, "points")
-    moving = [False, "DELETE FROM points", "INSERT INTO points"]
-    assert ledger.transactions == [[*moving, "commit"], DROP_STAGING]
-
-    ledger = Ledger(monkeypatch, failing="INSERT INTO points")
-    with pytest.raises(OSError, match="made-up failure"):
-        load_table(spark.range(5), URL, "points")
-    assert ledger.transactions == [[*moving, "rollback"], DROP_STAGING]
+def test_tasks_that_run_again_after_inserting_load_every_row_once(spark, ledger):
+    ledger.attempts = [0.5, 1, 1, 0.9]
+    with_copies = spark.range(60).select((F.col("id") % 30).alias("id"))
+    load_table(with_copies, URL, "points", append=True, options=THREE_CONNECTIONS)
+    assert ids(ledger, "points") == sorted([-2, -1, *range(30), *range(30)])
+    assert ledger.tables() == ["points", "totals"]
+
+
+def test_partial_attempts_never_add_up_to_a_load(spark, ledger):
+    ledger.attempts = [0.5, 0.5]
+    with pytest.raises(StorageError, match="no attempt staged all rows"):
+        load_table(spark.range(60), URL, "points", options=THREE_CONNECTIONS)
+    assert (ids(ledger, "points"), ledger.tables()) == ([-2, -1], ["points", "totals"])
 
 
-def test_rows_staged_twice_never_reach_the_target(spark, monkeypatch):
-    ledger = Ledger(monkeypatch, repeats=2)
-    with pytest.raises(StorageError, match="10 rows were staged"):
-        load_table(spark.range(5), URL, "points", append=True)
-    assert ledger.transactions == [DROP_STAGING]
+def test_several_tables_change_in_one_transaction_or_not_at_all(spark, ledger):
+    def load(totals):
+        points = Load(spark.range(2).withColumn("kind", F.lit("o'k")), {"kind": ["o'k"]})
+        loads = {"points": points, "totals": Load(totals, unique_by=["id"])}
+        load_tables(spark, URL, loads, THREE_CONNECTIONS)
+
+    def contents():
+        return ids(ledger, "points"), ids(ledger, "totals")
+
+    before, seen = contents(), []
+    with pytest.raises(DuplicateKey, match="totals"):
+        load(spark.range(1).union(spark.range(1)))
+    ledger.failing = "INSERT INTO totals"
+    with pytest.raises(OSError, match="made-up failure"):
+        load(spark.range(1))
+    assert (contents(), ledger.tables()) == (before, ["points", "totals"])
+
+    ledger.failing, ledger.before_commit = None, lambda: seen.append(contents())
+    load(spark.range(0))
+    assert (seen[0], contents()) == (before, ([-1, 0, 1], []))

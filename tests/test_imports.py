@@ -1,5 +1,6 @@
 """Point files and source extracts: reading, refusing, setting aside and applying again."""
 
+import os
 from datetime import timedelta
 
 import pytest
@@ -12,8 +13,10 @@ from milepost.plans.imports import (
 )
 from milepost.plans.loads import class_table_load, source_validation
 from milepost.plans.resends import award_file_resends
+from milepost.sources import point_files
 from milepost.sources.outputs import Outputs
 from milepost.sources.point_files import read_point_files
+from milepost.sources.tables import Table
 from tests.college import HEADER, NOON, College
 from tests.results import once, rows
 
@@ -79,6 +82,51 @@ def test_changed_and_repaired_files_are_applied_and_unchanged_ones_are_not(spark
     assert run() == once(("S1", "20171", 2), ("S2", "20161", 1), ("S3", "20161", 1))
 
 
+def test_files_with_other_line_ends_are_refused_and_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(point_files, "_MAX_LINE_BYTES", 500)
+    line = "S1,AHS,A,2017"
+    contents = {
+        "lf": f"{HEADER}\n{line}\n".encode(),
+        "cr": f"{HEADER}\r{line}\r".encode(),
+        "lf_header_alone": f"{HEADER}\n".encode(),
+        "lf_at_the_end": f"{HEADER}\r\n{line}\r\n{line}\n".encode(),
+        "wide_characters": f"{HEADER}\r\n{line}\r\n".encode("utf-16"),
+        "long_lf": f"{line}\n".encode() * 100,
+        "long_lf_inside": f"{HEADER}\r\n{(line + chr(10)) * 100}\r\n{line}\r\n".encode(),
+        "unterminated": f"{HEADER}\r\nS2,AHS,A,20171".encode(),
+        "marked": f"{HEADER}\r\nS3,AHS,A,20171\r\n".encode("utf-8-sig"),
+        "quoted_break": f'{HEADER}\r\nS4,"two\nlines",A,20171\r\n'.encode(),
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    loaded = award_file_import(spark, tmp_path / "in", tmp_path, delimited=True)
+    assert rows(loaded, "stdnt_id") == once(("S2",), ("S3",), ("S4",))
+    refused = Outputs(spark, tmp_path).table("refused_files").read().collect()
+    assert {
+        row.file_path.rpartition("/")[2]: (row.first_bad_line, row.first_verdict) for row in refused
+    } == {
+        **dict.fromkeys(("lf", "cr", "lf_header_alone", "wide_characters"), (1, "bad_line_end")),
+        "lf_at_the_end": (3, "bad_line_end"),
+        **dict.fromkeys(("long_lf", "long_lf_inside"), (0, "not_read")),
+    }
+
+
+def test_a_file_put_back_to_earlier_contents_wins_even_with_its_old_date(spark, tmp_path):
+    def send(term, dated):
+        write_file(tmp_path / "in/p.csv", f"S1,AHS,A,{term}")
+        os.utime(tmp_path / "in/p.csv", (dated, dated))
+        table = award_file_upsert(spark, tmp_path / "in", tmp_path, delimited=True, batches=1)
+        return rows(table, "trm_yr_rptd", "times_sent")
+
+    send("20171", 1000)
+    send("20172", 2000)
+    assert send("20171", 1000) == send("20171", 3000) == once(("20171", 3))
+    history = Outputs(spark, tmp_path).table("file_versions").read()
+    assert rows(history, "version") == once((1,), (2,), (3,))
+    assert len(rows(history, "content_id")) == 2
+
+
 def test_a_lost_point_is_one_that_its_own_programme_got_no_other_way(spark, tmp_path):
     college = College()
     lost, no_points = ["S1,ABE-MA,A,20171", "S2,AHS,B,20171"], ["S1,AHS,Z,20171", "S1,AHS,,20171"]
@@ -116,11 +164,12 @@ def test_deliveries_are_compared_in_order_of_arrival_however_they_are_batched(
     assert rows(target.read(), "comp_point_id") == {("C",): 2}
 
 
-def test_new_contents_at_the_fixed_path_are_a_new_delivery(spark, tmp_path):
+def test_new_contents_at_the_fixed_path_are_a_new_delivery(spark, tmp_path, monkeypatch):
     path, target = tmp_path / "in/points.csv", Outputs(spark, tmp_path).table("resent_points")
 
-    def send(*lines):
+    def send(*lines, line_end=b"\r\n"):
         write_file(path, *lines)
+        path.write_bytes(path.read_bytes().replace(b"\r\n", line_end))
         register = award_file_resends(spark, path, tmp_path, delimited=True).sort("delivery_no")
         return [row.status for row in register.collect()], target.read().count()
 
@@ -129,7 +178,18 @@ def test_new_contents_at_the_fixed_path_are_a_new_delivery(spark, tmp_path):
     assert send("S1,AHS,A,20171") == (["changed"], 1)
     assert target.head().version == version
     assert send("broken") == (["changed", "refused"], 0)
-    assert send("S1,AHS,A,20171") == (["changed", "refused", "unchanged"], 1)
+    assert send("S1,AHS,A,20171", line_end=b"\n") == (["changed", "refused", "refused"], 0)
+
+    opened, read = set(), Table.read
+
+    def watched(table, partitions=None):
+        if table.path.endswith("delivered_points"):
+            opened.update(partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", watched)
+    assert send("S1,AHS,A,20171") == (["changed", "refused", "refused", "unchanged"], 1)
+    assert len(opened) == 2
 
 
 def test_bad_lines_are_set_aside_with_their_raw_text(spark, tmp_path):

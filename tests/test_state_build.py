@@ -32,6 +32,9 @@ def small_college():
     college.add("class_enrollments", CAL, "ENG1", "20171", "78", "", "", "", "D")
     college.point_file(1, f"{BEN},AHS,A,20171", f"{CAL},ABE-MA,B,20171", f"{ANN},AHS,A,20163")
     college.point_file(2, f"{BEN},ESOL,C,20171", f"{BEN},L9,C,20171")
+    for day, score in ((20160801, 9), (20170108, 2), (20170108, 3), (20170109, 8)):
+        college.sits(ANN, "MA", day, score)
+    college.sits("unlisted", "MA", 20160801, 5)
     college.rows["student_profiles"] += [
         (1, ANN, "20161", "19900101", "F", "O"),
         (4, ANN, "20161", "19900102", "F", "A"),
@@ -54,6 +57,7 @@ def small_college():
         (3, BEN, "20171", "DESK", "P", "N"),
         (4, ANN, "20163", "CARE", "P", "Y"),
         (5, ANN, "20171", "CARE", "P", "Y"),
+        (6, "unlisted", "20171", None, None, "Y"),
     ]
     college.rows["financial_aid"] += [
         *[(1, ANN, "20163", "CARE", Decimal(100))] * 2,
@@ -86,50 +90,64 @@ def test_an_end_of_term_build_then_a_beginning_of_term_build(spark, source, tmp_
         (BEN, 216, "12101", "P", BEGIN, date(2016, 11, 30)),
     )
 
-    built = state_build.state_build_second_half(spark, source, tmp_path)
-    assert of_type(built, 1, "stdnt_id", "student_type", "from_date", "to_date") == once(
-        (ANN, "continuing", BEGIN, END),
-        (BEN, "returning", BEGIN, END),
-        (CAL, "not_enrolled", BEGIN, END),
+    listed = state_build.state_build_second_half(spark, source, tmp_path)
+    brief = ("stdnt_id", "code", "detail", "quantity")
+    assert of_type(listed, 1, *brief, "student_type") == once(
+        (ANN, "F", "I", None, "continuing"),
+        (BEN, "m", "I", None, "returning"),
+        (CAL, None, None, None, "not_enrolled"),
     )
-    assert of_type(built, 1, "stdnt_id", "birth_date", "sex", "residency") == once(
-        (ANN, date(1990, 1, 2), "F", "I"), (BEN, None, "X", "I"), (CAL, None, "X", "X")
+    assert of_type(listed, 2, *brief) == once((ANN, "TABE", "MA", 3))
+    assert of_type(listed, 3, *brief) == once((ANN, "ART", "EXAM", 2), (BEN, "ART", "WORK", 0))
+    assert of_type(listed, 4, *brief) == once((ANN, "13204", None, 1), (BEN, "12101", None, 1))
+    assert of_type(listed, 5, *brief) == once(
+        (BEN, "1532010301", "C", 2), (BEN, "1532010202", "A", 1), (CAL, "1532010301", "B", 1)
     )
-    assert of_type(built, 2, "stdnt_id", "level") == once((ANN, "C"), (BEN, "X"))
-    assert of_type(built, 3, "stdnt_id", "method", "hours", "entries") == once((ANN, "EXAM", 2, 2))
-    assert of_type(built, 4, "stdnt_id", "program", "cip_cd") == once(
-        (ANN, "ESOL", "1532010300"), (BEN, "OTHER", None)
+    assert of_type(listed, 7, *brief[1:]) == once(
+        ("WELD", "F", 1), ("WELD", "P", 1), ("DESK", "P", 1), ("CARE", "P", 1), (None, None, 1)
     )
-    assert of_type(built, 5, "stdnt_id", "cip_cd", "lcp") == once(
-        (ANN, "1532010300", "Z"),
-        (BEN, "1532010300", "C"),
-        (BEN, "1532010202", "A"),
-        (CAL, "1532010200", "B"),
-    )
-    assert of_type(built, 7, "cert_cd", "result", "entries") == once(
-        ("WELD", "F", 1), ("WELD", "P", 1), ("DESK", "P", 1), ("CARE", "P", 1)
+    assert of_type(listed, 9, *brief) == once((BEN, "WELD", "P", 1), (ANN, "CARE", "P", 1))
+
+    built = outputs.table(state_build.RECORDS).read()
+    assert of_type(built, 1, "birth_date") == once((date(1990, 1, 2),), (None,), (None,))
+    assert of_type(built, 4, "program", "cip_cd") == once(("ESOL", "1532010300"), ("OTHER", None))
+    assert of_type(built, 6, "level", "class_id", "developmental") == once(
+        ("C", "20171-ENG1-00000003", False), ("X", "20171-TRADE-77", False)
     )
-    assert of_type(built, 9, "stdnt_id", "cert_cd", "lcp") == once((BEN, "WELD", None))
+    students = outputs.table(state_build.STUDENTS).read()
+    assert rows(students, "stdnt_id", "classes") == once((ANN, 1), (BEN, 1), (CAL, 0))
     errors = outputs.table(state_build.ERRORS).read()
     assert rows(errors, "stdnt_id", "rule_name", "records") == once(
         (ANN, "added_after_term", 1), (BEN, "duplicate_point", 2), (CAL, "point_without_class", 1)
     )
 
-    history = state_build.state_build_second_half(spark, source, tmp_path, run_kind="B", mode="8 ")
-    assert rows(history, "record_type") == {(6,): 2, (4,): 2, (8,): 4, (1,): 3}
-    assert of_type(history, 8, "stdnt_id", "amount") == once((ANN, 70), (ANN, 5), *[(BEN, 20)] * 2)
+    state_build.state_build_second_half(spark, source, tmp_path, run_kind="B", mode="8 ")
+    history = outputs.table(state_build.RECORDS).read()
+    assert rows(history, "record_type") == {(6,): 2, (4,): 2, (8,): 5, (1,): 4}
+    assert of_type(history, 8, "amount") == once((70,), (5,), (20,), (20,), (0,))
     assert of_type(history, 6, "grade") == {(None,): 2}
     assert rows(outputs.table(state_build.AREAS["E"]).read()) == rows(built)
     assert not outputs.table(state_build.AREAS["B"]).exists()
 
 
-def test_student_records_are_built_for_every_term_with_aid(spark, source):
-    built = state_build.state_build_per_term(spark, source)
-    assert rows(built, "stdnt_id", "state_code", "student_type", "classes", "residency") == once(
-        (ANN, 116, "new", 1, "A"),
-        (BEN, 215, "not_enrolled", 0, "X"),
-        (BEN, 216, "returning", 1, "I"),
+def test_student_records_are_built_for_every_term_with_aid(spark, source, tmp_path):
+    built = state_build.state_build_per_term(spark, source, tmp_path)
+    shown = ("stdnt_id", "term_no", "state_code", "residency", "classes", "aid_records")
+    assert rows(built, *shown, "aid_amount") == once(
+        (BEN, 1, 215, None, 0, 1, 20),
+        (ANN, 2, 116, "A", 1, 2, 75),
+        (BEN, 3, 216, "I", 1, 1, 20),
+        (CAL, 3, 216, None, 0, 1, 0),
     )
+    tables = Outputs(spark, tmp_path).table_set(state_build.BY_TERM).paths()
+    aid = spark.read.parquet(tables[state_build.AID_RECORDS])
+    assert rows(aid) >= once((ANN, "20163", "CARE", 70), (CAL, "20171", "CARE", 0))
+
+
+def test_a_term_run_files_each_point_under_its_own_programme(spark, source, tmp_path):
+    term_build_run(spark, source, tmp_path)
+    built = Outputs(spark, tmp_path).table(state_build.RECORDS).read()
+    assert of_type(built, 5, "stdnt_id", "program", "cip_cd") == once((BEN, "L9", "1533010200"))
 
 
 def test_term_parameters_and_the_schedule(spark, source):
@@ -141,7 +159,7 @@ def test_term_parameters_and_the_schedule(spark, source):
     steps = defaultdict(list)
     for row in state_build.state_build_schedule(spark, source).sort("step_no").collect():
         steps[row.run_kind, row.build_mode].append((row.record_type, row.term))
-    per_term = [(1, "20151"), (1, "20163"), (1, "20171")]
+    per_term = [(1, "20161"), (1, "20163"), (1, "20171")]
     assert steps == {
         ("B", "35"): [(kind, "20171") for kind in (6, 4, 1, 2)],
         ("E", "35"): [(kind, "20171") for kind in (6, 4, 9, 7, 3, 5, 1, 2)],
