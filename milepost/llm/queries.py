@@ -1,4 +1,6 @@
-"""Each operator applied with production settings to a folder of tables, as a per-row report."""
+"""Each operator with production settings, as a per-row report on a frame or a folder of tables."""
+
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,14 @@ from milepost.llm import (
     language_model,
     licenses,
     packing,
+    periodic_runs,
     quality,
     secret_scan,
     token_records,
     toxicity,
 )
+from milepost.llm.conversation_repair import ConversationRepair
+from milepost.llm.curriculum import Curriculum
 from milepost.llm.documents import in_fold, read_table
 from milepost.llm.expressions import count
 from milepost.llm.jaccard import JaccardJoin, Similarity
@@ -127,6 +132,53 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def curriculum_usage(spark: SparkSession, source: str) -> DataFrame:
+    """What a mix as large as the corpus takes of each document, in at most three epochs.
+
+    The sources weigh 1, 2 and 3 in turn over the whole of training. All start out alike, and drift
+    apart in straight lines.
+    """
+    weight = F.col("source_no") % 3 + 1
+    schedule = F.array(F.lit(2), 2 * weight - 2)
+    return Curriculum(read_table(spark, source, "documents"), schedule).usage()
+
+
+def repair_report(conversations: DataFrame, expected: DataFrame) -> DataFrame:
+    """For each ``expected`` conv_id: its faults, its cheapest repair and a digest of the result.
+
+    A conversation without rows has zeros, an empty audit and the digest of the empty string.
+    """
+    repair = ConversationRepair(conversations)
+    found = expected.select("conv_id").distinct()
+    for part in (repair.report(), repair.digests()):
+        same = F.col("conv_id").eqNullSafe(F.col("repaired"))
+        found = found.join(part.withColumnRenamed("conv_id", "repaired"), same, "left")
+        found = found.drop("repaired")
+    counts = dict.fromkeys(found.columns[1:], 0)
+    return found.fillna(counts | {"audit": "", "repaired_sha256": sha256().hexdigest()})
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs of twelve words, the longest, and digests of what is left."""
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    return (
+        periodic_runs.find_runs(docs)
+        .withColumn("longest", longest)
+        .select(
+            "doc_id",
+            count("runs").alias("n_runs"),
+            "longest.*",
+            F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
