@@ -7,9 +7,10 @@ probability is that of its class times its own within the class. Exact normalisa
 small matrix products instead of one over the whole vocabulary (Baltescu and Blunsom, 2015).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import isqrt
+from typing import Self
 
 import numpy as np
 
@@ -24,6 +25,8 @@ _TOKENS_PER_PRODUCT = 768
 
 # Steps are damped beyond this mean squared pull, or very repetitive text could make them diverge.
 _RUNAWAY_PULL = 4
+# However often a step holds a row, the row moves by at most this share of its mean pull.
+_LONGEST_MOVE = 0.5
 
 
 @dataclass(frozen=True)
@@ -93,6 +96,18 @@ class LogBilinear:
             _move(inputs, before, pull @ positions.T, rate)
             positions += rate / at.size * (stacked.T @ pull)
 
+    def combine(self, mean: Self, copies: int, tokens: float, rate: float) -> Self:
+        """This network after ``copies`` of it shared some ``tokens`` and reached this ``mean``.
+
+        The mean is right for a frequent symbol, which every copy has settled. Of a rare one each
+        copy saw little, and their small steps have to be added up. In between, the sum is damped
+        much as that of a symbol's occurrences within one step is.
+        """
+        seen = rate * tokens * np.tile(self.priors.ravel(), 2)
+        stretch = np.ones((len(self.rows), 1), np.float32)
+        stretch[: len(seen), 0] = (seen + copies) / (seen + 1)
+        return replace(self, rows=self.rows + stretch * (mean.rows - self.rows))
+
     def _tables(self) -> list[np.ndarray]:
         """Views of the input vectors, word output vectors, class vectors and position matrices."""
         words, classes = self.priors.size, len(self.priors)
@@ -168,7 +183,7 @@ def _contrast(
 def _move(table: np.ndarray, rows: np.ndarray, pulls: np.ndarray, rate: float) -> None:
     """Add pulls to rows, damped for a row that a step holds often so that it cannot overshoot."""
     rows = rows.ravel()
-    rates = (rate / (1 + rate * np.bincount(rows)[rows])).astype(np.float32)
+    rates = (rate / (1 + rate / _LONGEST_MOVE * np.bincount(rows)[rows])).astype(np.float32)
     moves = _scaled(pulls.reshape(len(rows), -1), rates)
     # Numpy scatters quickly only in one dimension, and not with the dtype of an unpickled array.
     # Two neighbouring coordinates add as one complex number, which halves the scattering.

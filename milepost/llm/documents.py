@@ -1,7 +1,7 @@
 """Reading, identifying and selecting documents, and storing the steps in between."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from milepost.sources.scratch import fresh_folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_BROADCAST_KEYS = 250_000
@@ -53,7 +53,9 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def store_step(frame: DataFrame, folder: str | None = None) -> DataFrame:
+def store_step(
+    frame: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Write a step to the shared folder, and let Spark release the shuffles that produced it.
 
     Later steps read the written table, so executors need disk for one step's shuffles at a time.
@@ -63,7 +65,7 @@ def store_step(frame: DataFrame, folder: str | None = None) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=list(partition_by) or None)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)

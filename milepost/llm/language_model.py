@@ -1,15 +1,20 @@
 """Scoring texts with a log-bilinear language model that is trained on a whole corpus.
 
-Tokens are the words of a text (split at ASCII white space, A-Z lower-cased) and then an end. The
-network predicts the end, the most frequent words, and one symbol for all others. That symbol's
-probability is shared out by exact add-one counts, in which all unseen words are one more word, so
-the probabilities after any context sum to one.
+Tokens are the words of a text (split at ASCII white space, A-Z lower-cased) and then an end. Every
+token reaches the network, as context and as target. The most frequent words are symbols of their
+own. Each other word belongs to one of thousands of *spelling classes*, by a hash of how it begins
+and ends. The network predicts that class, whose probability is shared out by exact add-one counts,
+with its unseen words as one more word. So the probabilities after any context sum to one.
 
 The counts stay in Spark. Tasks get a bounded head of frequent words, and the rare rest is joined.
-Every training text is learnt from once: the corpus is dealt into a few slices, each task trains a
-copy of the network on its part of a slice, and the copies are averaged before the next slice.
+
+Every training text is learnt from once. A hash of each row deals the corpus into groups, whose
+number follows from its tokens alone, so the model does not depend on how the input is partitioned.
+The groups are taken in a few waves: each trains a copy of the network, and the copies' changes are
+combined before the next wave.
 """
 
+import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -19,11 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.bilinear import LogBilinear
-from milepost.llm.documents import id_and_text, store_step
+from milepost.llm.documents import id_and_text, passing_steps, store_step
 from milepost.llm.words import (
     LOWER_CASE,
     Words,
@@ -31,52 +36,89 @@ from milepost.llm.words import (
     enumerate_runs,
     flat_bytes,
     list_array,
+    scramble,
     text_chunks,
 )
 
-END, OTHER, FIRST_WORD = 0, 1, 2
+END, FIRST_WORD = 0, 1
 
-_LONGEST_HEAD_WORD = 64
-_AVERAGED_BLOCKS = 512
+# So many bytes at either end of a word decide its spelling class.
+_SPELLING_BYTES = 2
+_WORDS_PER_CLASS = 16
+# A longer word is counted under its two ends and a digest, so that all keys have a bounded size.
+_LONGEST_PLAIN_WORD = 64
+_COMBINED_BLOCKS = 512
 
 
 @dataclass(frozen=True)
 class Training:
     """The network's shape and schedule.
 
-    It has vectors for the ``network_words`` most frequent words. The counts of ``head_words`` are
-    broadcast, which saves shuffling their tokens. The copies are averaged ``slices`` times.
+    It has vectors for the ``network_words`` most frequent words, and for up to ``spelling_classes``
+    classes of all others. The counts of ``head_words`` are broadcast, which saves shuffling their
+    tokens. Groups of about ``group_tokens`` are trained in up to ``waves`` waves, at a falling
+    rate. Beyond ``widest_wave`` groups a wave, the groups grow instead.
     """
 
-    network_words: int = 16_382
+    network_words: int = 16_383
+    spelling_classes: int = 8_192
     head_words: int = 2**17
     context_words: int = 3
     dimensions: int = 16
     learning_rate: float = 0.1
-    slices: int = 2
+    group_tokens: int = 2**20
+    waves: int = 8
+    widest_wave: int = 2**15
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Symbols:
+    """How words become the network's symbols: the end, the frequent ``words``, then ``classes``.
+
+    ``head`` holds the most frequent words and their counts, by falling count.
+    """
+
+    head: pa.Table
+    words: int
+    classes: int
+
+    def ranks(self, words: pa.Array) -> np.ndarray:
+        """Each word's place in the head, or the head's length if it is rare."""
+        return pc.index_in(words, self.head["word"]).fill_null(len(self.head)).to_numpy()
+
+    def of(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """The symbol of each word, given its rank."""
+        data, bounds = flat_bytes(words)
+        first, last, spelling = bounds[:-1], bounds[1:] - 1, np.zeros(len(words), np.uint64)
+        opening = (np.minimum(first + n, last) for n in range(_SPELLING_BYTES))
+        closing = (np.maximum(last - n, first) for n in range(_SPELLING_BYTES))
+        padded = np.append(data, np.uint8(0))
+        for places in (*opening, *closing):
+            spelling = spelling << np.uint64(8) | padded[places]
+        classes = (scramble(spelling) % np.uint64(self.classes)).astype(np.intp)
+        symbols = FIRST_WORD + np.where(ranks < self.words, ranks, self.words + classes)
+        return np.where(last < first, END, symbols)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Exact ``counts`` (``word``, ``count``), their ``head`` by falling count, and the network.
+    """Exact ``counts`` (``word``, ``count``), the symbols made from them, and the network.
 
     ``tokens`` and ``distinct_tokens`` include the ``ends``.
     """
 
     counts: DataFrame
-    head: pa.Table
+    symbols: Symbols
     ends: int
     tokens: int
     distinct_tokens: int
-    network_words: int
     network: LogBilinear
 
     def broadcast(self) -> Broadcast:
         """What tasks need of the model: a few megabytes, bounded by the training settings."""
-        return self.counts.sparkSession.sparkContext.broadcast(
-            (self.head, self.network_words, vars(self.network))
-        )
+        context = self.counts.sparkSession.sparkContext
+        return context.broadcast((vars(self.symbols), vars(self.network)))
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -96,34 +138,24 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     totals = counts.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count("*"))
     ends, tokens, distinct = (value or 0 for value in totals.first())
 
-    # At most 16 times the head's size can be this frequent, which bounds the input of the sort.
-    head_words = max(training.head_words, training.network_words)
-    head = (
-        counts.where(F.col("count") >= tokens / (16 * head_words))
-        .where(F.length("word").between(1, _LONGEST_HEAD_WORD))
-        .orderBy(F.desc("count"), "word")
-        .limit(head_words)
-        .toArrow()
-    )
-    own = head["count"].to_numpy()[: training.network_words] + 1
-    others = max(tokens + distinct + 1 - (ends + 1) - own.sum(), 1)
-    masses = np.concatenate([[ends + 1, others], own])
+    head = _most_frequent(counts.where(~is_end), max(training.head_words, training.network_words))
+    words = min(len(head), training.network_words)
+    classes = min((distinct - words) // _WORDS_PER_CLASS + 1, training.spelling_classes)
+    symbols = Symbols(head, words, classes)
+    masses = _masses(counts, symbols)
     network = LogBilinear.untrained(
         masses / masses.sum(), training.context_words, training.dimensions, training.seed
     )
-
-    model = LanguageModel(counts, head, ends, tokens, distinct, len(own), network)
-    for number in range(training.slices):
-        part = texts.where(F.pmod(F.xxhash64("doc_id", "text"), training.slices) == number)
-        model = replace(model, network=_train_and_average(part.select("text"), model, training))
-    return model
+    model = LanguageModel(counts, symbols, ends, tokens, distinct, network)
+    return _trained(model, texts, training) if tokens else model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per input row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of the text.
 
     ``base_score`` is by the add-one unigram model, and ``score`` by the network. ``n_known`` counts
-    the tokens that were seen in training. A null or blank text is scored as an end alone.
+    the tokens that were seen in training. A null or blank text is scored as an end alone, and no
+    rows give no rows. A text is scored whole, which takes about 200 bytes of memory a word.
     """
     scored = store_step(
         id_and_text(docs)
@@ -142,28 +174,41 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             F.sum(F.log10(F.col("count") + 1)).alias("tail_sum"),
         )
     )
-    n_tokens = F.col("n_words") + 1
+    n_tokens, seen_mass = F.col("n_words") + 1, model.tokens + model.distinct_tokens
     numerators = F.col("head_sum") + F.zeroifnull("tail_sum") + math.log10(model.ends + 1)
-    base = numerators - n_tokens * math.log10(model.tokens + model.distinct_tokens + 1)
+    without_context = numerators - n_tokens * math.log10(seen_mass + model.symbols.classes)
     return scored.join(tails, "key", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
         (F.col("n_words") - F.zeroifnull("unseen") + int(model.ends > 0)).alias("n_known"),
-        base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (numerators - n_tokens * math.log10(seen_mass + 1)).alias("base_score"),
+        (without_context + F.col("gain")).alias("score"),
     )
 
 
+def _split(texts: pa.Array) -> Words:
+    words = Words.split(texts, LOWER_CASE)
+    is_long = pc.greater(pc.binary_length(words.vocabulary), _LONGEST_PLAIN_WORD)
+    # With its space, such a key is no word itself.
+    keys = [
+        b"%s %s%s" % (word[:8], hashlib.sha256(word).digest(), word[-8:])
+        for word in words.vocabulary.filter(is_long).to_pylist()
+    ]
+    if not keys:
+        return words
+    keyed = pc.replace_with_mask(words.vocabulary, is_long, pa.array(keys))
+    return replace(words, vocabulary=keyed)
+
+
 class _Tokens:
     """A chunk of texts as the network's symbols, each with the symbols before it in its text."""
 
-    def __init__(self, texts: pa.Array, head: pa.Table, network_words: int, context_words: int):
-        self.words = words = Words.split(texts, LOWER_CASE)
-        # A word's rank in the head, or the head's length if it is rare.
-        ranks = pc.index_in(words.vocabulary, head["word"]).fill_null(len(head)).to_numpy()
+    def __init__(self, texts: pa.Array, symbols: Symbols, context_words: int):
+        self.words = words = _split(texts)
+        ranks = symbols.ranks(words.vocabulary)
         self.ranks = ranks[words.codes]
-        symbols = np.where(self.ranks < network_words, self.ranks + FIRST_WORD, OTHER)
-        self.targets = np.insert(symbols.astype(np.intp), words.bounds[1:], END)
+        own = symbols.of(words.vocabulary, ranks)[words.codes]
+        self.targets = np.insert(own, words.bounds[1:], END)
         self.owners, place = enumerate_runs(words.lengths + 1)
         earlier = [
             np.where(place >= back, np.roll(self.targets, back), END)
@@ -174,17 +219,72 @@ class _Tokens:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = Words.split(chunk["text"], LOWER_CASE)
+        words = _split(chunk["text"])
         counts = np.bincount(words.codes, minlength=len(words.vocabulary))
         yield pa.record_batch({"word": words.vocabulary, "count": counts}).filter(counts > 0)
         yield pa.record_batch({"word": [b""], "count": [len(chunk)]})
 
 
-def _train_and_average(texts: DataFrame, model: LanguageModel, training: Training) -> LogBilinear:
+def _most_frequent(counts: DataFrame, wanted: int) -> pa.Table:
+    """The count of the last wanted word is found first, so that the sort is given few others.
+
+    A corpus of n tokens has fewer than the square root of 2n different counts.
+    """
+    more_frequent = F.sum("words").over(Window.orderBy(F.desc("count"))) - F.col("words")
+    levels = counts.groupBy("count").agg(F.count("*").alias("words"))
+    reached = levels.withColumn("before", more_frequent).where(F.col("before") < wanted)
+    (least,) = reached.agg(F.min("count")).first()
+    frequent = counts.where(F.col("count") >= (least or 0))
+    return frequent.orderBy(F.desc("count"), "word").limit(wanted).toArrow()
+
+
+def _masses(counts: DataFrame, symbols: Symbols) -> np.ndarray:
+    """The add-one counts of each symbol's words, a class's unseen word included."""
+    shared = counts.sparkSession.sparkContext.broadcast(vars(symbols))
+    parts = counts.mapInArrow(partial(_sum_masses, shared), "symbol long, mass double")
+    summed = parts.groupBy("symbol").agg(F.sum("mass").alias("mass")).toArrow()
+    masses = np.repeat([0.0, 1.0], [FIRST_WORD + symbols.words, symbols.classes])
+    masses[summed["symbol"].to_numpy()] += summed["mass"].to_numpy()
+    return np.maximum(masses, 1)
+
+
+def _sum_masses(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    symbols = Symbols(**shared.value)
+    symbols = replace(symbols, head=symbols.head[: symbols.words])
+    masses = np.zeros(FIRST_WORD + symbols.words + symbols.classes)
+    for batch in batches:
+        own = symbols.of(batch["word"], symbols.ranks(batch["word"]))
+        masses += np.bincount(own, batch["count"].to_numpy() + 1, len(masses))
+    yield pa.record_batch({"symbol": np.arange(len(masses)), "mass": masses}).filter(masses > 0)
+
+
+def _trained(model: LanguageModel, texts: DataFrame, training: Training) -> LanguageModel:
+    groups = math.ceil(model.tokens / training.group_tokens)
+    waves = min(groups, training.waves)
+    width = min(math.ceil(groups / waves), training.widest_wave)
+    draw = F.xxhash64("doc_id", "text").alias("draw")
+    with passing_steps(texts.sparkSession) as hold:
+        dealt = texts.select(draw, "text").withColumn("wave", F.pmod("draw", waves))
+        stored = hold(dealt, partition_by=["wave"])
+        for wave in range(waves):
+            grouped = (
+                stored.where(F.col("wave") == wave)
+                .repartitionById(width, F.pmod(F.shiftright("draw", 32), width).cast("int"))
+                .sortWithinPartitions("draw")
+            )
+            rate = training.learning_rate * (1 - wave / waves)
+            mean = _train_wave(grouped, model, replace(training, learning_rate=rate), wave)
+            combined = model.network.combine(mean, width, model.tokens / waves, rate)
+            model = replace(model, network=combined)
+    return model
+
+
+def _train_wave(
+    texts: DataFrame, model: LanguageModel, training: Training, wave: int
+) -> LogBilinear:
     """The copies are summed block by block on the executors; only their mean is collected."""
-    copies = texts.mapInArrow(
-        partial(_train_copy, model.broadcast(), training), "block long, tokens long, values binary"
-    )
+    task = partial(_train_copy, model.broadcast(), training, wave)
+    copies = texts.select("text").mapInArrow(task, "block long, tokens long, values binary")
     means = copies.repartition("block").mapInArrow(_average, "block long, values binary").toArrow()
     if not len(means):
         return model.network
@@ -193,22 +293,23 @@ def _train_and_average(texts: DataFrame, model: LanguageModel, training: Trainin
 
 
 def _train_copy(
-    shared: Broadcast, training: Training, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, training: Training, wave: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    head, network_words, fields = shared.value
-    network = replace(LogBilinear(**fields), rows=fields["rows"].copy())
-    random = np.random.default_rng([training.seed, TaskContext.get().partitionId()])
+    symbols, network = Symbols(**shared.value[0]), LogBilinear(**shared.value[1])
+    network = replace(network, rows=network.rows.copy())
+    symbols = replace(symbols, head=symbols.head[: symbols.words])
+    random = np.random.default_rng([training.seed, wave, TaskContext.get().partitionId()])
     seen = 0
     for chunk in text_chunks(batches):
-        tokens = _Tokens(chunk["text"], head, network_words, network.context_words)
+        tokens = _Tokens(chunk["text"], symbols, network.context_words)
         network.train(tokens.contexts, tokens.targets, training.learning_rate, random)
         seen += len(tokens.targets)
     if seen:
-        bounds = np.linspace(0, network.rows.size, _AVERAGED_BLOCKS + 1).astype(np.int64)
+        bounds = np.linspace(0, network.rows.size, _COMBINED_BLOCKS + 1).astype(np.int64)
         yield pa.record_batch(
             {
-                "block": np.arange(_AVERAGED_BLOCKS),
-                "tokens": np.full(_AVERAGED_BLOCKS, seen),
+                "block": np.arange(_COMBINED_BLOCKS),
+                "tokens": np.full(_COMBINED_BLOCKS, seen),
                 "values": binary_array(network.rows.ravel(), bounds),
             }
         )
@@ -229,12 +330,11 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its head words' log counts, its other words, and what context adds to its score."""
-    head, network_words, fields = shared.value
-    network = LogBilinear(**fields)
-    log_counts = np.append(np.log10(head["count"].to_numpy() + 1), 0)
+    symbols, network = Symbols(**shared.value[0]), LogBilinear(**shared.value[1])
+    log_counts = np.append(np.log10(symbols.head["count"].to_numpy() + 1), 0)
     for chunk in text_chunks(batches):
-        tokens = _Tokens(chunk["text"], head, network_words, network.context_words)
-        words, rare = tokens.words, np.flatnonzero(tokens.ranks == len(head))
+        tokens = _Tokens(chunk["text"], symbols, network.context_words)
+        words, rare = tokens.words, np.flatnonzero(tokens.ranks == len(symbols.head))
         gains = network.log_probabilities(tokens.contexts, tokens.targets)
         gains -= np.log(network.priors.ravel()[tokens.targets])
         owners, _ = enumerate_runs(words.lengths)

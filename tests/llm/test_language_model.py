@@ -5,21 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from milepost.llm.bilinear import LogBilinear
-from milepost.llm.language_model import (
-    END,
-    FIRST_WORD,
-    OTHER,
-    Training,
-    fit_language_model,
-    score_texts,
-)
+from milepost.llm.language_model import END, FIRST_WORD, Training, fit_language_model, score_texts
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.results import once, rows
 
-SMALL = Training(network_words=30, head_words=40, learning_rate=0.3)
+SMALL = Training(network_words=30, head_words=40, learning_rate=0.3, group_tokens=80_000, waves=2)
 
 
 def tokens(text):
@@ -36,6 +30,8 @@ def counting(rng, length):
 
 RNG = random.Random(8)
 TRAINING = [*((n, counting(RNG, 300)) for n in range(1500)), *ODD_ROWS]
+LONG_WORD = "long" * 50
+TRAINING += [(n, f"{LONG_WORD} qu{n}ly " * 5) for n in range(2000, 2600)]
 
 
 @pytest.fixture(scope="module")
@@ -46,18 +42,28 @@ def model(spark):
 def test_scores_equal_a_token_by_token_computation(spark, model):
     counts = Counter(token for _, text in TRAINING for token in tokens(text))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))
-    head = model.head["word"].to_pylist()[: SMALL.network_words]
-    symbols = {b"": END} | {word: rank for rank, word in enumerate(head, FIRST_WORD)}
-    other_mass = 1 + sum(count + 1 for word, count in counts.items() if word not in symbols)
+    head = sorted(counts.keys() - {b""}, key=lambda word: (-counts[word], word))
+    frequent = {word: rank for rank, word in enumerate([b"", *head[: SMALL.network_words]])}
+    assert LONG_WORD.encode() in frequent
+
+    def symbol_of(token):
+        spelling_class = model.symbols.of(pa.array([token]), np.array([len(counts)]))[0]
+        return frequent.get(token, spelling_class)
+
+    masses = Counter()
+    for word in counts.keys() - frequent.keys():
+        masses[symbol_of(word)] += counts[word] + 1
 
     texts = [*ODD_ROWS, (1, counting(RNG, 50) + " never-seen"), (2, prose(RNG, 300, 400))]
+    texts.append((3, f"{LONG_WORD} qu2001ly {LONG_WORD}long"))
     expected = []
     for doc_id, text in texts:
         own, context, score = tokens(text), [END] * SMALL.context_words, 0.0
         for token in own:
-            symbol = symbols.get(token, OTHER)
+            symbol = symbol_of(token)
             score += model.network.log_probabilities(np.array([context]), np.array([symbol]))[0]
-            score += math.log((counts[token] + 1) / other_mass) if symbol == OTHER else 0
+            if token not in frequent:
+                score += math.log((counts[token] + 1) / (masses[symbol] + 1))
             context = [symbol, *context[:-1]]
         base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in own)
         known = sum(token in counts for token in own)
@@ -73,7 +79,7 @@ def test_scores_equal_a_token_by_token_computation(spark, model):
 
 
 def test_probabilities_after_any_context_sum_to_one(model):
-    everything = np.arange(FIRST_WORD + model.network_words)
+    everything = np.arange(FIRST_WORD + model.symbols.words + model.symbols.classes)
     for context in np.random.default_rng(0).integers(len(everything), size=(20, 3)):
         contexts = np.tile(context, (len(everything), 1))
         total = np.exp(model.network.log_probabilities(contexts, everything)).sum()
@@ -89,6 +95,18 @@ def test_held_out_text_is_likelier_in_order_than_shuffled(spark, model):
     assert jumbled.score < fluent.base_score < 2 * fluent.score
 
 
+def test_equally_rare_words_are_told_apart_by_their_context(spark, model):
+    texts = [f"{LONG_WORD} {word} " * 5 for word in ("qu-unseen-ly", "ba-unseen-ba")]
+    fitting, other = sorted(score_texts(documents(spark, [*enumerate(texts)]), model).collect())
+    assert fitting.base_score == other.base_score
+    assert fitting.score > other.score + 1
+
+
+def test_the_model_is_the_same_however_the_corpus_is_partitioned(spark, model):
+    scattered = fit_language_model(documents(spark, TRAINING).repartition(64), SMALL)
+    assert scattered.network.rows == pytest.approx(model.network.rows, abs=1e-4)
+
+
 def test_an_untrained_network_is_the_unigram_model():
     unigram = np.array([0.4, 0.3, 0.15, 0.1, 0.05])
     network = LogBilinear.untrained(unigram, context_words=2, dimensions=4, seed=0)
