@@ -6,14 +6,15 @@ Three patterns catch the common shapes, and what they find always stands:
 - ``access``: an access key id, ``AKIA`` and 14 or more capitals and digits;
 - ``hex``: 16 or more lower-case hexadecimal digits.
 
-Beyond those, every long run of key-like characters is a candidate. Unless the allow-list suppresses
-it, it is a secret if any window of it is as random as the limit of its character class asks.
+Beyond those, every long run of key-like characters is a candidate. It is a secret if any window of
+it that the allow-list does not suppress is as random as the limit of its character class asks.
 Windows find a key that a long, dull prefix would hide from the entropy of the whole string.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_PLAIN_NUMBER = "^[0-9]++(?:e[0-9]{0,3})?$"
+_WINDOWS_PER_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -46,8 +49,9 @@ class CharacterClass:
 class EntropyRules:
     """A candidate belongs to the first class that holds all its characters.
 
-    The limits lie about a standard deviation below the mean of a random window of their class. The
-    ``allowed`` regular expressions suppress any candidate in which one of them is found.
+    The limits lie about a standard deviation below the mean of a random window of their class. Each
+    of the ``allowed`` regular expressions in turn cuts its matches out of a candidate, which
+    suppresses the windows that overlap them and no others.
     """
 
     window: int = 20
@@ -58,24 +62,26 @@ class EntropyRules:
         CharacterClass("base64", "0-9A-Za-z+/_-", 3.8),
     )
     allowed: tuple[str, ...] = (
-        # Numbers, UUIDs, placeholders and spelled-out alphabets.
+        # Numbers and UUIDs.
         r"^[0-9+/_-]+$",
-        r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
-        r"(?i:example|sample|placeholder|dummy|changeme|redacted|x{6})",
-        r"(?i:abcdefgh)|01234567",
+        r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}",
         # Words, names and paths: letters in a natural case, and numbers that end their part.
         r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[A-Za-z]?[0-9]*+(?:[+/_-]|$))++$",
+        # Placeholders and spelled-out alphabets.
+        r"(?i:example|sample|placeholder|dummy|changeme|redacted|x{6})",
+        r"(?i:abcdefgh)|01234567",
     )
 
     def __post_init__(self):
-        if self.window < 2 or not self.classes:
-            raise InvalidRequest("entropy needs a window of two characters, and a character class")
+        if not 2 <= self.window < 128 or not self.classes:
+            raise InvalidRequest("entropy needs a window of 2 to 127, and a character class")
 
 
 def find_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
     """Per input row: ``doc_id`` and its ``spans``. A null or empty text has none.
 
-    Rows are scanned one by one, without a shuffle, so repeated rows and null ids change nothing.
+    Rows are scanned one by one, without a shuffle, so repeated rows and null ids change nothing,
+    and no rows give no rows. A text is scanned whole, in a few times its size of memory.
     """
     return id_and_text(docs).select("doc_id", secret_spans(F.col("text"), rules).alias("spans"))
 
@@ -85,7 +91,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All input rows and columns, with each stretch of overlapping spans replaced by ``mask``.
 
-    A null text stays null.
+    A long number, such as the digits of a fraction, is left alone unless it is assigned as a
+    secret. A null text stays null.
     """
     text = F.col("text").cast("string")
 
@@ -93,13 +100,16 @@ def redact_secrets(
         masked = let(F.split(text, ""), lambda letters: _masked(letters, spans, mask))
         return F.when(F.size(spans) == 0, text).otherwise(masked)
 
-    return docs.withColumn("text", let(secret_spans(text, rules), redacted))
+    return docs.withColumn("text", let(secret_spans(text, rules, numbers=False), redacted))
 
 
-def secret_spans(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
+def secret_spans(
+    text: Column, rules: EntropyRules = EntropyRules(), numbers: bool = True
+) -> Column:
     """An array of ``kind``, ``start`` and ``end``: code points from 0, the end not included.
 
     Spans are sorted by start, then in the order of ``PATTERN_KINDS``, then ``entropy_<class>``.
+    Without ``numbers``, a ``hex`` run that reads as a decimal number is no span.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -107,11 +117,14 @@ def secret_spans(text: Column, rules: EntropyRules = EntropyRules()) -> Column:
         value = F.regexp_extract(match, _ASSIGNMENT, 2)
         return _finding(F.when(F.length(value) >= _SHORTEST_ASSIGNED, "assign"), match, value)
 
+    def hexadecimal(match: Column) -> Column:
+        return _finding(F.when(~match.rlike(_PLAIN_NUMBER) | numbers, "hex"), match, match)
+
     candidate = f"{_KEY_CHARACTER}{{{rules.window},}}"
     per_kind = [
         _spans(text, _ASSIGNMENT, assigned),
         _spans(text, _ACCESS_KEY, lambda match: _finding(F.lit("access"), match, match)),
-        _spans(text, _HEX_RUN, lambda match: _finding(F.lit("hex"), match, match)),
+        _spans(text, _HEX_RUN, hexadecimal),
         _spans(text, candidate, lambda match: _finding(_random_kind(match, rules), match, match)),
     ]
     # The sort is stable, so spans with one start keep the order of their kinds.
@@ -122,45 +135,59 @@ def peak_entropy(candidate: Column, window: int) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of an ASCII string.
 
     With counts ``c``, a window's entropy is ``log2(window) - sum(c * log2(c)) / window``. Sliding
-    it on lowers one count and raises another, and the sum follows from just those two.
+    it on lowers one count and raises another, and the sum follows from just those two. The counts
+    are the bytes of one short binary value. The first window grows out of one full of NULs.
     """
     terms = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
-    term = F.array(*map(F.lit, terms))
+    rise = F.array(*(F.lit(higher - lower) for lower, higher in pairwise(terms)))
 
     def state(counts: Column, total: Column, least: Column) -> Column:
-        fields = F.struct(counts, total, least)
-        return fields.cast("struct<counts: array<int>, total: double, least: double>")
-
-    def counted(before: Column, code: Column, change: int) -> Column:
-        old = before.counts[code]
-        counts = F.concat(
-            F.slice(before.counts, 1, code),
-            F.array(old + change),
-            F.slice(before.counts, code + 2, 128),
-        )
-        return state(counts, before.total - term[old] + term[old + change], before.least)
+        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
-    def over(codes: Column) -> Column:
+    def over(places: Column) -> Column:
         def slide(before: Column, at: Column) -> Column:
-            def noted(now: Column) -> Column:
-                full = F.when(at >= window - 1, now.total)
-                return state(now.counts, now.total, F.least(now.least, full))
+            ends, counts = (places[at], places[at + window]), before.counts
+            leaving, entering = [F.ascii(F.substring(counts, n, 1).cast("string")) for n in ends]
+            for end, count in zip(ends, (leaving - 1, entering + 1)):
+                counts = F.overlay(counts, F.char(count).cast("binary"), end, 1)
+            least = F.least(before.least, F.when(at >= window, before.total))
+            moved = state(counts, before.total - rise[leaving - 1] + rise[entering], least)
+            return F.when(ends[0] != ends[1], moved).otherwise(before.withField("least", least))
+
+        nuls = F.lit(bytes([window]).ljust(128, b"\0"))
+        steps = F.sequence(F.lit(0), F.size(places) - window - 1)
+        first = state(nuls, F.lit(terms[-1]), F.lit(terms[-1]))
+        least = F.aggregate(steps, first, slide, lambda last: F.least(last.least, last.total))
+        return math.log2(window) - least / window
 
-            shrunk = F.when(at < window, before).otherwise(counted(before, codes[at - window], -1))
-            return let(let(shrunk, lambda rest: counted(rest, codes[at], 1)), noted)
+    own = F.transform(F.split(candidate, ""), lambda letter: F.ascii(letter) + 1)
+    padded = F.concat(F.array_repeat(F.lit(1), window), own)
+    return F.when(F.length(candidate) >= window, let(padded, over))
 
-        empty = state(F.array_repeat(F.lit(0), 128), F.lit(0.0), F.lit(None))
-        least = F.aggregate(F.transform(codes, lambda _, at: at), empty, slide).least
-        return math.log2(window) - least / window
 
-    return let(F.transform(F.split(candidate, ""), lambda letter: F.ascii(letter)), over)
+def _has_random_window(piece: Column, window: int, bits: Column) -> Column:
+    """Stretches of windows are taken in turn, and none after the first that has a random one."""
+
+    def search(data: Column) -> Column:
+        def is_random(start: Column) -> Column:
+            stretch = F.substring(data, start, _WINDOWS_PER_STRETCH + window - 1).cast("string")
+            return peak_entropy(stretch, window) >= bits
+
+        last_start = F.length(data) - window + 1
+        return F.exists(F.sequence(F.lit(1), last_start, F.lit(_WINDOWS_PER_STRETCH)), is_random)
+
+    return F.when(F.octet_length(piece) >= window, let(piece.cast("binary"), search))
 
 
 def _random_kind(candidate: Column, rules: EntropyRules) -> Column:
     """``entropy_<class>`` if the candidate is a secret, else null."""
+    pieces = F.array(candidate)
+    for pattern in rules.allowed:
+        pieces = _cut_out(pieces, pattern)
 
     def judged(own: Column) -> Column:
-        return F.when(peak_entropy(candidate, rules.window) >= own.bits, own.kind)
+        found = F.exists(pieces, lambda piece: _has_random_window(piece, rules.window, own.bits))
+        return F.when(found, own.kind)
 
     classes = (
         F.when(
@@ -169,10 +196,11 @@ def _random_kind(candidate: Column, rules: EntropyRules) -> Column:
         )
         for each in rules.classes
     )
-    is_allowed = F.lit(False)
-    for pattern in rules.allowed:
-        is_allowed |= candidate.rlike(pattern)
-    return F.when(~is_allowed, let(F.coalesce(*classes), judged))
+    return let(F.coalesce(*classes), judged)
+
+
+def _cut_out(pieces: Column, pattern: str) -> Column:
+    return F.flatten(F.transform(pieces, lambda piece: F.split(piece, pattern)))
 
 
 def _finding(kind: Column, match: Column, secret: Column) -> Column:

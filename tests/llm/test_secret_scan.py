@@ -42,7 +42,7 @@ def entropy(window):
 
 def jumbles(count):
     bits = ["token", "API_key", "PassWd", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
-    bits += ["AKIA", "QZ7X5W9", "token=", "deadbeef", "01928374", "x", RANDOM_KEY]
+    bits += ["AKIA", "QZ7X5W9", "token=", "deadbeef", "01928374", "x", "Sample", RANDOM_KEY]
     return ["".join(RNG.choices(bits, k=RNG.randrange(60))) for _ in range(count)]
 
 
@@ -67,10 +67,34 @@ def test_sliding_entropy_equals_that_of_each_window_afresh(spark):
         assert peak == pytest.approx(expected, abs=1e-9)
 
 
+def entropy_spans(text, rules=EntropyRules()):
+    for match in re.finditer(r"[A-Za-z0-9+/_-]{20,}", text):
+        own = next(c for c in rules.classes if re.fullmatch(f"[{c.characters}]+", match[0]))
+        rest = [match[0]]
+        for pattern in rules.allowed:
+            allowed = re.compile(pattern.replace(r"\p{XDigit}", "[0-9a-fA-F]"))
+            rest = [part for piece in rest for part in allowed.sub(" ", piece).split()]
+        windows = (piece[at : at + 20] for piece in rest for at in range(len(piece) - 19))
+        if any(entropy(window) >= own.bits for window in windows):
+            yield f"entropy_{own.name}", *match.span()
+
+
+def test_entropy_spans_equal_python(spark):
+    late = ["z1" * (at // 2) + "z" * (at % 2) + RANDOM_KEY[:15] for at in range(250, 290)]
+    listed = list(enumerate([*jumbles(300), *late]))
+    found = find_secrets(documents(spark, listed)).select("doc_id", F.inline("spans"))
+    expected = [(doc_id, *span) for doc_id, text in listed for span in entropy_spans(text)]
+    assert len(expected) > 300
+    assert rows(found.where(F.col("kind").startswith("entropy"))) == once(*expected)
+
+
 def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
     secrets = {
         RANDOM_KEY: "entropy_base64",
         "z1" * 200 + RANDOM_KEY: "entropy_base64",
+        f"io/samples/{RANDOM_KEY}": "entropy_base64",
+        f"resampler/{RANDOM_KEY}": "entropy_base64",
+        "".join(RNG.choices("GHJKLMNPQRSTVWXYZghjklmnpqrstvwyz", k=10**6)): "entropy_base64",
         HEX_KEY.upper(): "entropy_hex",
         RANDOM_KEY.upper(): "entropy_base32",
         RANDOM_KEY.lower(): "entropy_base36",
@@ -79,7 +103,7 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
         "123e4567-e89b-42d3-a456-9c6614f74b0d",
         "QuickBrownFoxJumpsOverTheLazyDog",
         "usr/lib/python3/dist-packages/x86_64",
-        f"{RANDOM_KEY}EXAMPLE",
+        f"{RANDOM_KEY[:19]}EXAMPLE",
         string.ascii_uppercase + string.digits,
     ]
     dull = ["a1B2" * 10, RANDOM_KEY[:19]]
@@ -91,14 +115,17 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
     assert unsuppressed.count() >= len(secrets) + len(allowed) - 1
 
 
-def test_redaction_masks_exactly_the_spans(spark):
-    docs = documents(spark, list(enumerate([*jumbles(200), f"{HEX_KEY} é " * 500])))
+def test_redaction_masks_exactly_the_spans_that_are_not_plain_numbers(spark):
+    numbers = "pi is 3.14159265358979323846, and password=1234567890123456"
+    docs = documents(spark, list(enumerate([numbers, *jumbles(200), f"{HEX_KEY} é " * 500])))
     spans = dict(find_secrets(docs).collect())
     expected = []
     for doc_id, text in docs.select("doc_id", "text").collect():
-        hidden = {at for span in spans[doc_id] for at in range(span.start, span.end)}
+        masked = (s for s in spans[doc_id] if s.kind != "hex" or not text[slice(*s[1:])].isdigit())
+        hidden = {at for span in masked for at in range(span.start, span.end)}
         marked = "".join("\0" if at in hidden else letter for at, letter in enumerate(text))
         expected.append((doc_id, re.sub("\0+", "[SECRET]", marked)))
+    assert expected[0] == (0, "pi is 3.14159265358979323846, and password=[SECRET]")
     assert rows(redact_secrets(docs), "doc_id", "text") == once(*expected)
 
 
