@@ -1,7 +1,11 @@
 """The wording of common licences, under their SPDX identifiers."""
 
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+
 # What a one-line notice calls each licence.
 _NAMES = {
+    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
@@ -10,6 +14,14 @@ _NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
     "CC-BY-ND-4.0": [
         "CC BY-ND 4.0",
         "a Creative Commons Attribution-NoDerivatives 4.0 International License",
@@ -19,9 +31,11 @@ _NAMES = {
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
     "CC0-1.0": ["CC0 1.0 Universal"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
     "ISC": ["the ISC License"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
@@ -31,6 +45,11 @@ _NOTICES = (
     "Released under {}.",
     "Distributed under {}.",
     "This work is licensed under {}.",
+    # These leave room for any short subject.
+    "is licensed under {}.",
+    "is released under {}.",
+    "is distributed under {}.",
+    "is available under {}.",
 )
 
 _BSD = """
@@ -55,9 +74,9 @@ _BSD_THIRD_CLAUSE = """\
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission."""
 
-_GPL_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version {} of the
+_GNU_HEADER = """
+This {} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{} Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version.
 """
 
@@ -74,8 +93,11 @@ License.
 """,
     "BSD-2-Clause": _BSD.format(""),
     "BSD-3-Clause": _BSD.format(_BSD_THIRD_CLAUSE),
-    "GPL-2.0": _GPL_HEADER.format(2),
-    "GPL-3.0": _GPL_HEADER.format(3),
+    "AGPL-3.0": _GNU_HEADER.format("program", "Affero General", 3),
+    "GPL-2.0": _GNU_HEADER.format("program", "General", 2),
+    "GPL-3.0": _GNU_HEADER.format("program", "General", 3),
+    "LGPL-2.1": _GNU_HEADER.format("library", "Lesser General", 2.1),
+    "LGPL-3.0": _GNU_HEADER.format("library", "Lesser General", 3),
     "ISC": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
@@ -108,8 +130,19 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """,
 }
 
+
+def read_templates(folder: Traversable) -> list[tuple[str, str]]:
+    """The templates in a folder of ``<licence id>.txt`` files."""
+    listed = (file for file in folder.iterdir() if file.name.endswith(".txt"))
+    return sorted((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in listed)
+
+
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *TEXTS.items(),
+    ("LGPL-2.1", _GNU_HEADER.format("program", "Lesser General", 2.1)),
+    ("LGPL-3.0", _GNU_HEADER.format("program", "Lesser General", 3)),
+    # The long licences, word for word as their stewards publish them.
+    *read_templates(files(__package__) / "license_texts"),
     *(
         (license_id, notice.format(name))
         for license_id, names in _NAMES.items()

@@ -1,17 +1,19 @@
 """Recognising licences by the Dice coefficient of word bigrams, in Spark SQL alone.
 
 Texts and templates are normalised alike: lower case, words of letters and digits, and one spelling
-of "licence". A licence may be a whole file, a header above other text or a single line, so the
-whole text, each paragraph and each line are compared. So is each stretch of consecutive lines that
-take at least half their bigrams from the templates, which finds a licence of several paragraphs
-anywhere in a longer text.
+of "licence". A licence may be a whole file, a header above other text or a single sentence, so the
+whole text and each paragraph, line and sentence of a line are compared. So is each stretch of
+consecutive lines that take at least half their bigrams from the templates, which finds a licence of
+several paragraphs anywhere in a longer text.
 
 A Dice coefficient is at most ``2 * min(k, t) / (s + t)``, for a passage of ``s`` bigrams of which
 ``k`` occur in any template and a template of ``t``. Only templates whose size leaves that bound at
-the threshold are intersected with the passage.
+the threshold are intersected with the passage. ``k`` is counted through a table of hashes, which
+can only overstate it.
 """
 
 import json
+import zlib
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,6 +25,8 @@ from milepost.llm.documents import id_and_text
 from milepost.llm.expressions import count, let, ngrams
 from milepost.llm.license_templates import TEMPLATES
 
+_SLOTS_PER_BIGRAM = 16
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, percent: int = 80
@@ -31,23 +35,27 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence's id and a wording. Each passage counts for the one
     template that it resembles most, if by ``percent`` or more; ties go to the id that sorts first.
+    The best licence is the one that matches the most bigrams, so a full text outranks a notice.
+
     A text without a match, such as a null, empty or one-word one, has nulls and an empty list. Rows
-    are scanned one by one, without a shuffle, so repeated rows and null ids change nothing.
+    are scanned one by one, without a shuffle, so repeated rows and null ids change nothing, and no
+    rows give no rows. A text is scanned whole, which takes about 300 bytes of memory a word.
     """
     if not templates or not 0 < percent <= 100:
         raise InvalidRequest("a scan needs a template, and a threshold from 1 to 100 percent")
     catalogue = _catalogue(docs.sparkSession, templates)
 
     def summary(matches: Column) -> Column:
-        best = F.array_min(matches)
+        by_size = F.transform(matches, lambda match: F.struct(-match.overlap, match.alias("match")))
+        best = F.array_min(by_size).match
         return F.struct(
             best.license.alias("license"),
             (-best.rank).alias("dice"),
             F.sort_array(F.array_distinct(matches.license)).alias("licenses"),
         )
 
-    vocabulary = sorted({bigram for template in catalogue for bigram in template.bigrams})
-    passages = _passages(F.coalesce("text", F.lit("")), vocabulary)
+    vocabulary = {bigram for template in catalogue for bigram in template.bigrams}
+    passages = _passages(F.coalesce("text", F.lit("")), hash_table(vocabulary), percent)
     found = F.transform(passages, lambda passage: _best_match(passage, catalogue, percent))
     matches = F.filter(found, lambda match: match.isNotNull())
     return id_and_text(docs).select("doc_id", F.inline(F.array(let(matches, summary))))
@@ -61,6 +69,14 @@ def word_bigrams(text: Column) -> Column:
     return F.array_distinct(let(words, lambda bound: ngrams(bound, 2)))
 
 
+def hash_table(bigrams: set[str]) -> bytes:
+    """A byte for each remainder of a CRC-32, which is 1 if one of the bigrams leaves it."""
+    table = bytearray(_SLOTS_PER_BIGRAM * len(bigrams) + 1)
+    for bigram in bigrams:
+        table[zlib.crc32(bigram.encode()) % len(table)] = 1
+    return bytes(table)
+
+
 def _constant(rows: list[dict], fields: str) -> Column:
     """An array of structs, which Spark folds into one literal while planning."""
     return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
@@ -73,12 +89,15 @@ def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> lis
     return table.select("license", word_bigrams(F.col("text")).alias("bigrams")).collect()
 
 
-def _passages(text: Column, vocabulary: list[str]) -> Column:
+def _passages(text: Column, table: bytes, percent: int) -> Column:
     """For each passage of the text: its ``size`` in bigrams, and those ``known`` from templates."""
 
+    def is_known(bigram: Column) -> Column:
+        slot = (F.crc32(bigram) % len(table)).cast("int")
+        return F.substring(F.lit(table), slot + 1, 1) == b"\x01"
+
     def profile(bigrams: Column) -> Column:
-        known = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-        return F.struct(count(bigrams).alias("size"), known.alias("known"))
+        return F.struct(count(bigrams).alias("size"), F.filter(bigrams, is_known).alias("known"))
 
     def profiles(passages: Column) -> Column:
         return F.transform(passages, lambda passage: let(word_bigrams(passage), profile))
@@ -86,12 +105,19 @@ def _passages(text: Column, vocabulary: list[str]) -> Column:
     def line_or_break(line: Column, own: Column) -> Column:
         return F.when(2 * count(own.known) >= own.size, line).otherwise("\n")
 
-    def with_longer(lines: Column, of_lines: Column) -> Column:
+    def with_others(lines: Column, of_lines: Column) -> Column:
         stretches = F.split(F.array_join(F.zip_with(lines, of_lines, line_or_break), " "), "\n")
-        longer = F.concat(F.array(text), F.split(text, r"\n[ \t\r]*\n"), stretches)
-        return F.concat(of_lines, profiles(F.array_except(longer, lines)))
+        paragraphs, sentences = F.split(text, r"\n[ \t\r]*\n"), F.split(text, r"[.!?] |\n")
+        others = F.concat(F.array(text), paragraphs, sentences, stretches)
+        # The whole text has at most the known bigrams of all lines and one for each line break,
+        # and at least the unknown ones of any line. Mostly that spares splitting it again.
+        known = count(F.flatten(of_lines.known)) + F.size(lines)
+        unknown = F.array_max(F.transform(of_lines, lambda own: own.size - count(own.known)))
+        hopeless = F.when(200 * known < percent * (2 * known + unknown), text)
+        unsettled = F.array_except(others, F.array_append(lines, hopeless))
+        return F.concat(of_lines, profiles(unsettled))
 
-    return let(F.split(text, "\n"), lambda lines: let(profiles(lines), partial(with_longer, lines)))
+    return let(F.split(text, "\n"), lambda lines: let(profiles(lines), partial(with_others, lines)))
 
 
 def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
@@ -112,7 +138,8 @@ def _best_match(passage: Column, catalogue: list[Row], percent: int) -> Column:
 
         def scored(overlap: Column) -> Column:
             rank = (-2 * overlap / (size + own)).alias("rank")
-            return F.when(reaches(overlap, own), F.struct(rank, template.license.alias("license")))
+            found = F.struct(rank, template.license.alias("license"), overlap.alias("overlap"))
+            return F.when(reaches(overlap, own), found)
 
         return let(count(F.array_intersect(known, template.bigrams)), scored)
 

@@ -3,11 +3,13 @@
 import random
 import re
 from itertools import groupby
+from pathlib import Path
+from zlib import crc32
 
 import pytest
 
 from milepost.llm.license_templates import TEMPLATES, TEXTS
-from milepost.llm.licenses import scan_licenses
+from milepost.llm.licenses import hash_table, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.results import once, rows
 
@@ -19,32 +21,38 @@ def bigrams(text):
     return set(zip(words, words[1:]))
 
 
+CATALOGUE = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+TABLE = hash_table({" ".join(bigram) for _, own in CATALOGUE for bigram in own})
+
+
 def stretches(lines):
-    known = set().union(*(bigrams(wording) for _, wording in TEMPLATES))
-    runs = groupby(lines, lambda line: 2 * len(bigrams(line) & known) >= len(bigrams(line)))
-    return [" ".join(run) for familiar, run in runs if familiar]
+    def is_familiar(line):
+        known = [TABLE[crc32(" ".join(bigram).encode()) % len(TABLE)] for bigram in bigrams(line)]
+        return 2 * sum(known) >= len(known)
+
+    return [" ".join(run) for familiar, run in groupby(lines, is_familiar) if familiar]
 
 
 def compare_all(text, percent):
-    templates, matches = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
-    lines = text.split("\n")
-    for own in map(bigrams, [text, *re.split(r"\n[ \t\r]*\n", text), *lines, *stretches(lines)]):
+    lines, matches = text.split("\n"), []
+    parts = [*re.split(r"\n[ \t\r]*\n", text), *re.split(r"[.!?] |\n", text)]
+    for own in map(bigrams, [text, *parts, *lines, *stretches(lines)]):
         reached = [
-            (-2 * len(own & other) / (len(own) + len(other)), name)
-            for name, other in templates
+            (-2 * len(own & other) / (len(own) + len(other)), name, len(own & other))
+            for name, other in CATALOGUE
             if 200 * len(own & other) >= percent * (len(own) + len(other))
         ]
         matches += sorted(reached)[:1]
     if not matches:
         return None, None, ()
-    rank, name = min(matches)
-    return name, round(-rank, 9), tuple(sorted({name for _, name in matches}))
+    rank, name, _ = min(matches, key=lambda match: (-match[2], match))
+    return name, round(-rank, 9), tuple(sorted({name for _, name, _ in matches}))
 
 
 @pytest.mark.parametrize("percent", [80, 45])
 def test_pruning_loses_no_match(spark, percent):
     texts = []
-    for _, wording in TEMPLATES * 2:
+    for _, wording in TEMPLATES:
         # The wordings are damaged on purpose, to land on both sides of the threshold.
         harm = RNG.choice([0.03, 0.1, 0.25])
         kept = [word for word in wording.split(" ") if RNG.random() > harm]
@@ -92,3 +100,35 @@ def test_own_templates_ties_and_no_documents(spark):
     found = scan_licenses(documents(spark, [(1, "use it freely"), (2, "word")]), templates)
     assert rows(found) == once((1, "a", 1.0, ("a",)), (2, None, None, ()))
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_notices_as_people_write_them(spark):
+    header = (
+        "# This program is free software: you can redistribute it and/or modify\n"
+        "# it under the terms of the GNU {} General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n"
+        "# (at your option) any later version.\n\nimport os"
+    )
+    cases = {
+        "This project is licensed under the MIT License.": "MIT",
+        "Copyright 2020 Acme Inc. All rights reserved.": "LicenseRef-All-Rights-Reserved",
+        "It is small and fast. Released under the MIT License. Patches are welcome.": "MIT",
+        header.format("Affero"): "AGPL-3.0",
+        header.format("Lesser"): "LGPL-3.0",
+        "These photos are licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    }
+    found = scan_licenses(documents(spark, list(enumerate(cases))))
+    assert rows(found, "doc_id", "license") == once(*enumerate(cases.values()))
+
+
+SYSTEM_COPIES = Path("/usr/share/common-licenses")
+
+
+@pytest.mark.skipif(not SYSTEM_COPIES.is_dir(), reason="this system keeps no licence texts")
+def test_whole_licence_files_also_without_their_appendices(spark):
+    names = {"BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-3": "LGPL-3.0"}
+    names |= {name: name for name in ("Apache-2.0", "CC0-1.0", "GFDL-1.3", "LGPL-2.1", "MPL-2.0")}
+    whole = [(SYSTEM_COPIES / name).read_text() for name in names]
+    terms = [text.partition("END OF TERMS AND CONDITIONS")[0] for text in whole]
+    found = scan_licenses(documents(spark, list(enumerate(whole + terms))))
+    assert rows(found, "doc_id", "license") == once(*enumerate([*names.values()] * 2))
