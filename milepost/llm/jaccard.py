@@ -9,6 +9,10 @@ prefix means more postings to join, but fewer candidates to verify (Wang, Li and
 3. The rest are ordered by exact shingle frequency, rarest first, and choose their prefixes.
 4. Prefixes are joined, and pairs with enough matches are verified on their whole sets.
 
+Texts filled in from one template have no rare shingles, so their prefixes meet nearly all others.
+Such *crowded* lists are replaced, where that is less work, by signatures of whole parts of the
+sets, which match only where many shingles do at once (Arasu, Ganti and Kaushik, 2006).
+
 Shingles are compared by 64-bit hash: two documents of 10,000 words miscount one shingle with a
 chance below 1e-11.
 """
@@ -35,11 +39,13 @@ from milepost.llm.documents import (
     store_step,
 )
 from milepost.llm.expressions import count
-from milepost.llm.words import LOWER_CASE, Words, shingle_hashes, text_chunks
+from milepost.llm.words import LOWER_CASE, Words, scramble, shingle_hashes, text_chunks
 from milepost.operators.graphs import connected_components
 
 _LONGS = pa.list_(pa.int64())
 _SIGNATURE_LONGS = 4
+_CELLS_PER_PART = 4
+_CARRIED = ["node", "size", "shared", "signature", "star"]
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,8 @@ class Similarity:
     Words are split at ASCII white space, with A-Z lower-cased. A text of fewer than
     ``shingle_words`` words is one shingle. The other settings change the work, never the result:
     ``max_matches`` is the most prefix matches that a document may ask for, and a shingle's postings
-    are joined in tiles of about ``tile_postings``.
+    are joined in tiles of about ``tile_postings``. They are crowded if more than half as many look
+    for partners.
     """
 
     shingle_words: int = 5
@@ -73,7 +80,8 @@ class JaccardJoin:
 
     A null or blank text has no shingles and links with nothing. Each input row is a document, so
     repeated rows link with each other, and different texts under one id do not. A null id names a
-    component only if no member has an id. An empty table gives empty results.
+    component only if no member has an id. An empty table gives empty results. A text is one row
+    throughout, which takes about 100 bytes of memory a word.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
@@ -124,13 +132,19 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """The distinct input rows, with all their columns, that name a component."""
-        others = self._name_members(self._component_firsts).where("row_key != first")
-        return (
-            keyed_rows(self._docs)
-            .dropDuplicates(["row_key"])
-            .join(others.select("row_key").distinct(), "row_key", "anti")
-            .select("row.*")
+        # Only the texts of rows that stay and are repeated have to be shuffled to find their twins.
+        special = store_step(
+            self._name_members(self._component_firsts)
+            .groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays"))
+            .count()
+            .where("NOT stays OR count > 1")
         )
+        rows, repeated = keyed_rows(self._docs), special.where("stays")
+        kept = rows.join(broadcast_if_few(special.select("row_key")), "row_key", "anti")
+        if not repeated.isEmpty():
+            twins = rows.join(broadcast_if_few(repeated.select("row_key")), "row_key", "semi")
+            kept = kept.union(twins.dropDuplicates(["row_key"]))
+        return kept.select("row.*")
 
     def _name_members(self, names: DataFrame) -> DataFrame:
         return self._members.join(names.select("digest", "first"), "digest", "left").select(
@@ -252,6 +266,22 @@ class JaccardJoin:
     def _links_between(self, postings: DataFrame, hold: Store) -> DataFrame:
         """All links between classes of different ``star``.
 
+        A pair that meets in a crowded list has two crowded classes, whose parts then match too. Any
+        other pair has all its matches in the other lists.
+        """
+        hopeful = self._hopeful(postings, hold)
+        is_crowded = 2 * F.col("seekers") > self._similarity.tile_postings
+        crowded = hopeful.where(is_crowded)
+        if work := _comparisons(crowded):
+            parts = self._hopeful(hold(self._part_postings(crowded)), hold)
+            if _comparisons(parts) < work:
+                both = self._matched(hopeful.where(~is_crowded)).union(self._matched(parts))
+                return self._verified(both.select("node", "partner").distinct())
+        return self._verified(self._matched(hopeful))
+
+    def _hopeful(self, postings: DataFrame, hold: Store) -> DataFrame:
+        """The postings that may find a partner, with the ``seekers`` and ``tiles`` of their list.
+
         Under each shingle only the postings outside its largest star look for partners, so pairs
         within that star are never formed. A long list is cut into tiles for different tasks.
         """
@@ -260,35 +290,56 @@ class JaccardJoin:
             .agg(F.count("*").alias("count"), F.min("size").alias("size"))
             .groupBy("shingle")
             .agg(
-                F.count("*").alias("stars"),
+                (F.sum("count") - F.max("count")).alias("seekers"),
                 F.max_by("star", "count").alias("largest"),
                 F.min("size").alias("least_size"),
                 F.ceil(F.sum("count") / self._similarity.tile_postings).alias("tiles"),
             )
-            .where("stars > 1")
+            .where("seekers > 0")
         )
         outside = (F.col("star") != F.col("largest")).alias("outside")
-        carried = ["node", "size", "matches", "reach", "shared", "signature", "star"]
-        posting = F.struct(*carried, outside).alias("posting")
-        hopeful = hold(
+        posting = F.struct(*_CARRIED, "matches", "reach", outside).alias("posting")
+        return hold(
             postings.join(lists, "shingle")
             .where(self._similarity.is_reached(F.col("reach"), F.col("size"), F.col("least_size")))
-            .select("shingle", "tiles", posting)
+            .select("shingle", "seekers", "tiles", posting)
+        )
+
+    def _part_postings(self, crowded: DataFrame) -> DataFrame:
+        """For each class with a crowded posting, its part signatures in the place of shingles."""
+        sign = partial(part_signatures, percent=self._similarity.percent)
+
+        def sign_all(sets: pa.Array, sizes: pa.Array) -> pa.Array:
+            shingles = (each.values.to_numpy() for each in sets)
+            return pa.array(map(sign, shingles, sizes.to_pylist()), _LONGS)
+
+        signed = F.explode(F.arrow_udf(sign_all, "array<long>")("shingles", "size"))
+        return (
+            crowded.groupBy("posting.node", "posting.star", "posting.shared")
+            .agg(F.max("posting.reach").alias("reach"))
+            .join(self._sets, "node")
+            .repartition(_tasks(crowded), "node")
+            .select(*_CARRIED, F.lit(1).alias("matches"), "reach", signed.alias("shingle"))
         )
+
+    def _matched(self, hopeful: DataFrame) -> DataFrame:
+        """The candidate pairs among hopeful postings."""
         seeking = hopeful.where("posting.outside").selectExpr(
             "shingle", "explode(sequence(0, tiles - 1)) AS tile", "posting AS a"
         )
         sought = hopeful.selectExpr(
             "shingle", "pmod(xxhash64(posting.node), tiles) AS tile", "posting AS b"
         )
+        key = ["shingle", "tile"]
+        seeking, sought = (side.repartition(_tasks(side), *key) for side in (seeking, sought))
         matches = (
-            seeking.join(sought, ["shingle", "tile"])
+            seeking.join(sought, key)
             .where("NOT b.outside OR a.star < b.star")
             .where(self._similarity.is_reached(_most_overlap(), F.col("a.size"), F.col("b.size")))
         )
         # Which of two classes seeks the other differs from shingle to shingle.
         ends = {"node": F.least("a.node", "b.node"), "partner": F.greatest("a.node", "b.node")}
-        return self._verified(self._candidates(matches, **ends))
+        return self._candidates(matches, **ends)
 
     @cached_property
     def _component_firsts(self) -> DataFrame:
@@ -319,6 +370,37 @@ def _with_star(
     return joined.withColumn(name, F.coalesce(name, node))
 
 
+def _tasks(frame: DataFrame) -> int:
+    """A fixed number of tasks, where Spark would size them by their input and not their work."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _comparisons(hopeful: DataFrame) -> float:
+    return hopeful.agg(F.zeroifnull(F.sum(F.col("seekers").cast("double")))).first()[0]
+
+
+def part_signatures(shingles: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """Hashes of parts of a set, of which two sets with this similarity have one in common.
+
+    Linked sets differ in at most ``d`` shingles. Hashing all shingles into ``d // 2 + 1`` parts
+    leaves one part with at most one difference. That lies in one of the part's cells, so the part
+    without that cell is equal. ``d`` is taken from a level of sizes; a partner is on the same level
+    or the next, so each set is signed for its own level and the one below.
+    """
+    limits = [1, 100 // percent + 1]
+    while limits[-1] <= size:
+        limits.append(limits[-1] * 100 // percent + 1)
+    mixed, signatures = scramble(shingles.view(np.uint64)), []
+    for limit in limits[-2:]:
+        parts = limit * (100 - percent) // percent // 2 + 1
+        cells = np.zeros(parts * _CELLS_PER_PART, np.uint64)
+        np.add.at(cells, shingles % len(cells), mixed)
+        wholes = cells.reshape(parts, -1).sum(1).repeat(_CELLS_PER_PART)
+        names = scramble(np.arange(len(cells), dtype=np.uint64) + np.uint64(limit << 32))
+        signatures.append(wholes - cells + names)
+    return np.concatenate(signatures).view(np.int64)
+
+
 def cheapest_matches(counts: np.ndarray, needed: int, limit: int) -> int:
     """The number of prefix matches at which joining and verifying are estimated to cost least.
 

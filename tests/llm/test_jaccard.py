@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from milepost.errors import InvalidRequest
-from milepost.llm.jaccard import JaccardJoin, Similarity, cheapest_matches
+from milepost.llm import jaccard
+from milepost.llm.jaccard import JaccardJoin, Similarity, cheapest_matches, part_signatures
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose, words
 from tests.results import once, rows
 
@@ -115,3 +116,33 @@ def test_no_documents_and_impossible_settings(spark):
     assert join.components().isEmpty() and join.representatives().isEmpty()
     with pytest.raises(InvalidRequest):
         Similarity(percent=0)
+
+
+@pytest.mark.parametrize("percent", [30, 80, 90, 100])
+def test_sets_at_the_threshold_share_a_part_signature(percent):
+    rng = np.random.default_rng(percent)
+    for size in range(1, 400):
+        union = rng.integers(-(2**63), 2**63, size)
+        differing = size * (100 - percent) // 100
+        for lacking in (0, differing // 2):
+            pair = union[lacking:], union[: size - differing + lacking]
+            assert len(np.intersect1d(*(part_signatures(s, len(s), percent) for s in pair)))
+
+
+def test_texts_from_one_template_are_linked_with_few_comparisons(spark, monkeypatch):
+    rng, compared, count = random.Random(3), [], jaccard._comparisons
+    monkeypatch.setattr(jaccard, "_comparisons", lambda of: compared.append(count(of)) or count(of))
+    choices = [rng.getrandbits(40) for _ in range(500)]
+    for flips in (1, 2, 3, 3, 4) * 20:
+        choices.append(rng.choice(choices) ^ sum(1 << at for at in rng.sample(range(40), flips)))
+    texts = [
+        " ".join(f"w{at}" + "x" * (at % 5 == 2 and bits >> at // 5 & 1) for at in range(200))
+        for bits in choices
+    ]
+    similarity = Similarity(3, 90, tile_postings=64)
+    _, links, _ = all_pairs(texts, similarity)
+    found = JaccardJoin(documents(spark, list(enumerate(texts))), similarity).pairs()
+    assert len(links) >= 70
+    assert rows(found) == once(*((*pair, value) for pair, value in links.items()))
+    by_prefixes, by_parts = compared
+    assert by_parts < by_prefixes / 40
