@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from os import PathLike
-from os.path import abspath
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +28,7 @@ from milepost.llm import framing
 from milepost.llm.documents import id_and_text
 from milepost.llm.tokenizing import ID_TYPE, TextEncoder
 from milepost.llm.words import binary_array, bounds_of, cut_by_size, runs, text_chunks
+from milepost.sources.files import FileSystem
 
 _INDEX = (
     "doc_id long, shard long, file string, offset long, n_tokens long, id_bytes long, "
@@ -42,6 +42,7 @@ def write_records(docs: DataFrame, location: str, tokenizer: str | PathLike, end
     A null or empty text gives a record of the end id alone. Every input row gets a record: null ids
     come last, and rows of one id are ordered by a hash of their text. An empty table gives an empty
     index. There is one shard per shuffle partition. A location that has an index is refused.
+    A text is encoded whole, so a task needs some tens of times the longest one in memory.
     """
     encoder = TextEncoder(docs.sparkSession, tokenizer, end_id)
     # The input partition as last sort key lets even a mass of identical rows span many shards.
@@ -50,7 +51,8 @@ def write_records(docs: DataFrame, location: str, tokenizer: str | PathLike, end
         .withColumn("origin", F.spark_partition_id())
         .orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
     )
-    index = ordered.mapInArrow(partial(_write_shard, encoder, _shard_folder(location)), _INDEX)
+    folder = _shard_folder(docs.sparkSession, location)
+    index = ordered.mapInArrow(partial(_write_shard, encoder, folder), _INDEX)
     index.write.parquet(f"{location}/index")
 
 
@@ -86,14 +88,14 @@ def read_records(spark: SparkSession, location: str, shuffle_seed: int | None =
     return (
         index.repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_fetch, _shard_folder(location)), schema)
+        .mapInArrow(partial(_fetch, _shard_folder(spark, location)), schema)
     )
 
 
-def _shard_folder(location: str) -> str:
-    """The folder of shards as ``pyarrow.fs`` spells it."""
-    location = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:(//)?", "", str(location)))
-    return f"{location if '://' in location else abspath(location)}/shards"
+def _shard_folder(spark: SparkSession, location: str) -> str:
+    """The folder of shards, on the index's file system, as ``pyarrow.fs`` spells it."""
+    address = FileSystem(spark, str(location)).qualified(f"{location}/shards")
+    return re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:(//)?", "", address))
 
 
 def _write_shard(

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
-from milepost.llm import framing
+from milepost.llm import framing, token_records
 from milepost.llm.token_records import read_index, read_records, write_records
 from milepost.llm.tokenizing import default_tokenizer
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -117,3 +117,15 @@ def test_wide_ids_stray_shards_and_damage(spark, tmp_path):
 def test_no_documents_give_no_records(spark, tmp_path):
     write_records(documents(spark, []), str(tmp_path), default_tokenizer(), end_id=2)
     assert read_records(spark, str(tmp_path)).collect() == []
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    default = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.cluster.link./scratch", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        for path in ("/scratch/x", "viewfs:/scratch/x"):
+            assert token_records._shard_folder(spark, path) == "viewfs://cluster/scratch/x/shards"
+    finally:
+        settings.set("fs.defaultFS", default)
