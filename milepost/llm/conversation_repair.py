@@ -75,7 +75,7 @@ class ConversationRepair:
     """
 
     def __init__(
-        self, conversations: DataFrame, costs: EditCosts = EditCosts(), turns_per_page: int = 32
+        self, conversations: DataFrame, costs: EditCosts = EditCosts(), turns_per_page: int = 16
     ):
         if turns_per_page < 2:
             raise InvalidRequest("a page holds at least two turns")

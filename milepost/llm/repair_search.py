@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 from milepost.errors import InvalidRequest
 
-START, AFTER_SYSTEM, AFTER_USER, AFTER_REPLY, DONE = STATES = range(5)
+START, AFTER_SYSTEM, AFTER_USER, AFTER_REPLY, DONE = range(5)
 KEEP, REROLE, DELETE, INSERT, END = "K", "R", "D", "I", "."
 SOUND, TRUNCATED, UNUSABLE = "+", "~", "-"
 
@@ -92,11 +92,13 @@ def _search(steps: Sequence[Step], bounds: list[int], entry: int, goal: int) ->
     """
     incumbent: tuple[float, str] = inf, ""
     best_prefixes: dict[tuple[int, int], tuple[int, str]] = {}
+    # No move leads back to a state from before the first user turn.
+    furthest = goal if goal < AFTER_USER else DONE
     stack = [(bounds[0], "", 0, 0, entry)]
     while stack:
         estimate, audit, cost, at, state = stack.pop()
         dominated = (cost, audit) >= best_prefixes.get((at, state), (inf, ""))
-        if dominated or (estimate, audit) >= incumbent:
+        if dominated or state > furthest or (estimate, audit) >= incumbent:
             continue
         best_prefixes[at, state] = cost, audit
         if at == len(steps):
