@@ -43,6 +43,10 @@ def digest_examples(examples: DataFrame) -> DataFrame:
         F.when(F.col("is_whole"), F.col("text")).alias("turns"),
         F.substr("text", start + 1, F.col("loss_end") - start).alias("trained"),
     )
+    # Parts that only repeat a history are summed before the shuffle, as there are very many.
+    is_hashed = F.col("turns").isNotNull() | F.col("trained").isNotNull()
+    repeated = parts.where(~is_hashed).groupBy("conv_id").agg(F.sum("chars").alias("chars"))
+    parts = parts.where(is_hashed).unionByName(repeated, allowMissingColumns=True)
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "n_turns", "part")
     return ordered.mapInArrow(_digest_all, from_arrow_schema(_DIGESTS))
 

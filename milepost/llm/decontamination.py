@@ -63,9 +63,27 @@ def find_contamination(
     ``item_ids`` the items that those windows come from; both are sorted and distinct. The benchmark
     has ``item_id`` and ``text``. Null texts have no words, and an item without words matches
     nothing. An item with a null id hits words but is not listed. Repeated items count once, and
-    repeated documents each get their row. With an empty benchmark nothing is hit.
+    repeated documents each get their row. With an empty benchmark nothing is hit, and no documents
+    give no rows. A text is scanned whole, which takes about 100 bytes of memory a word.
     """
-    scanned, hits = _search(docs, benchmark, matching)
+    item_windows = store_step(_item_windows(benchmark, matching))
+    scanned, occurrences = _search(docs, item_windows, matching)
+    items = (
+        occurrences.select("row_key", "words")
+        .distinct()
+        .join(item_windows.select("words", "item_id"), "words")
+    )
+    covered = F.transform("spans", lambda span: F.sequence(span.start, span.start + span.n - 1))
+    hits = (
+        occurrences.unionByName(items, allowMissingColumns=True)
+        .groupBy("row_key")
+        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
+        .select(
+            "row_key",
+            F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
+            F.sort_array("item_ids").alias("item_ids"),
+        )
+    )
     return (
         scanned.where(F.isnull("shingle"))
         .join(store_step(hits), "row_key", "left")
@@ -81,17 +99,16 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The input rows, with all their columns, in which no window of the benchmark occurs."""
-    _, hits = _search(docs, benchmark, matching)
-    contaminated = broadcast_if_few(store_step(hits.select("row_key")))
+    _, occurrences = _search(docs, _item_windows(benchmark, matching), matching)
+    contaminated = broadcast_if_few(store_step(occurrences.select("row_key").distinct()))
     return keyed_rows(docs).join(contaminated, "row_key", "anti").select("row.*")
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching
+    docs: DataFrame, item_windows: DataFrame, matching: Matching
 ) -> tuple[DataFrame, DataFrame]:
-    """The scanned documents, and the hit words and items of those that have any."""
+    """The scanned documents, and the ``words`` and ``span`` of each occurrence of a window."""
     texts = id_and_text(docs).select(row_key(), "text")
-    item_windows = store_step(_item_windows(benchmark, matching))
     windows = store_step(item_windows.drop("item_id").distinct())
     prefixes = store_step(_prefixes(windows, texts, matching))
 
@@ -107,20 +124,12 @@ def _search(
     start, length = F.col("position") - F.col("place"), F.size("words")
     aligned = F.slice("context", (start - F.col("context_start") + 1).cast("int"), length)
     fits = (start >= F.col("context_start")) & (start + length <= F.col("n_words"))
-    hits = (
+    occurrences = (
         scanned.join(prefixes, "shingle")
         .where(F.when(fits, _shingles_in_place(aligned) >= F.col("needed")))
         .select("row_key", "words", F.struct(start.alias("start"), length.alias("n")).alias("span"))
-        .join(item_windows.select("words", "item_id"), "words")
-        .groupBy("row_key")
-        .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
-    )
-    covered = F.transform("spans", lambda span: F.sequence(span.start, span.start + span.n - 1))
-    return scanned, hits.select(
-        "row_key",
-        F.sort_array(F.array_distinct(F.flatten(covered))).alias("hit_words"),
-        F.sort_array("item_ids").alias("item_ids"),
     )
+    return scanned, occurrences
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
