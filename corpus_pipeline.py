@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that are left and the folder of source tables. All but the
-last return documents with the columns they came with.
+last return documents with the columns they came with, whatever those are called. Every stage reads
+whole texts of any length, carries a null id along, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +16,35 @@ from milepost.llm.tokenizing import default_tokenizer
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a network fitted to the source's labelled documents finds toxic."""
+    """Drop what a network fitted to the source's labelled documents finds toxic.
+
+    A null or empty text stays, and so does each of several equal rows that is not toxic.
+    """
     return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    A repeated row stays once. Null and empty texts link with nothing, so they stay. Of linked texts
+    under one id, the one with the smaller hash stays.
+    """
     return JaccardJoin(docs).representatives()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten consecutive words of a benchmark item."""
+    """Drop the documents that repeat ten consecutive words of a benchmark item.
+
+    A null or empty text stays. Equal rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring any ``n_chars`` in line with the text."""
+    """Mask every secret, and bring any ``n_chars`` in line with the text.
+
+    No row is dropped. A null text stays null, and its ``n_chars`` becomes null.
+    """
     redacted = secret_scan.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -38,7 +52,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its token ids and its place in a sequence."""
+    """Every piece of every document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece, the end id. Equal rows are each packed.
+    """
     return packing.pack(packing.cut_into_pieces(docs, default_tokenizer(), PACKING_END_ID))
 
 

@@ -85,7 +85,8 @@ def assess_quality(
     """Per input row: ``doc_id``, the counts behind ``MEASURES``, ``failed_rules`` and ``kept``.
 
     A null or blank text has all counts 0, and so fails only a lower limit on words. Rows are judged
-    one by one, without a shuffle, so repeated rows and null ids change nothing.
+    one by one, without a shuffle, so repeated rows and null ids change nothing, and no rows give
+    no rows. A text is judged whole, which takes about 300 bytes of memory a word.
     """
 
     def verdict(counts: Column) -> Column:

@@ -213,7 +213,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per input row: ``doc_id`` and a ``score`` from 0 to 1. A null or wordless text scores 0."""
+    """Per input row: ``doc_id`` and a ``score`` from 0 to 1. A null or wordless text scores 0.
+
+    Repeated rows each get their row, and no rows give no rows. Every window of a text is scored.
+    """
     task = partial(_score, _shared(docs, model))
     return id_and_text(docs).mapInArrow(task, "doc_id long, score double")
 

@@ -14,7 +14,7 @@ import corpus_pipeline
 from milepost.llm import queries
 from milepost.llm.documents import read_table, store_step
 from milepost.llm.tokenizing import default_tokenizer
-from tests.llm.corpus import prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, prose
 from tests.results import rows
 
 
@@ -40,10 +40,14 @@ def test_each_stage_acts_on_its_own_planted_case(spark, sample, tmp_path):
         -6: f"{prose(rng, 80)} {item}",
         -5: "log in with password=hunter2hunter2 today",
         -4: None,
+        -3: prose(rng, 60_000),
     }
     docs = pq.read_table(f"{sample}/documents.parquet")
     extra = [{"doc_id": doc_id, "text": text} for doc_id, text in planted.items()]
+    extra += [{"doc_id": doc_id, "text": text} for doc_id, text in ODD_ROWS if doc_id != -5]
     docs = pa.concat_tables([docs, pa.Table.from_pylist(extra, docs.schema)])
+    for name in CLASHING:
+        docs = docs.append_column(name, docs["doc_id"])
     source = write_source(tmp_path, sample, docs)
 
     kept, dropped = read_table(spark, source, "documents"), []
@@ -53,7 +57,7 @@ def test_each_stage_acts_on_its_own_planted_case(spark, sample, tmp_path):
         assert kept.dtypes == before.dtypes
         gone = rows(before, "doc_id") - rows(kept, "doc_id")
         assert len(gone) < 0.2 * len(docs)
-        dropped.append([doc_id for (doc_id,) in gone if doc_id < 0])
+        dropped.append([doc_id for (doc_id,) in gone if doc_id and doc_id < -3])
     assert dropped == [[-8], [-7], [-6], []]
     redacted = kept.where("doc_id = -5").first()
     assert (redacted.text, redacted.n_chars) == ("log in with password=[SECRET] today", 35)
@@ -61,8 +65,11 @@ def test_each_stage_acts_on_its_own_planted_case(spark, sample, tmp_path):
     tokenizer, packed = Tokenizer.from_file(default_tokenizer()), Counter()
     for row in pack(spark, kept, source).collect():
         packed[row.doc_id] += len(row.ids) // 4
-    texts = kept.select("doc_id", "text").collect()
-    assert packed == {doc_id: len(tokenizer.encode(text or "")) + 1 for doc_id, text in texts}
+    for doc_id, text in kept.select("doc_id", "text").collect():
+        packed[doc_id] -= len(tokenizer.encode(text or "")) + 1
+    assert set(packed.values()) == {0}
+    assert rows(kept.where("doc_id IN (9001, 9002, 9003)"), "doc_id").total() == 3
+    assert max(rows(kept, "doc_id", "text").values()) == 1
 
 
 def test_the_pipeline_runs_through_on_no_documents(spark, sample, tmp_path):
@@ -79,6 +86,20 @@ def test_record_digests_are_those_of_the_tokenizer(spark, sample):
     assert rows(queries.token_record_digests(spark, sample)) == expected
 
 
+def test_packed_pieces_are_those_of_the_tokenizer_and_leave_no_gaps(spark, sample):
+    tokenizer, expected, filled = Tokenizer.from_file(default_tokenizer()), Counter(), Counter()
+    for doc in pq.read_table(f"{sample}/documents.parquet").to_pylist():
+        ids = [*tokenizer.encode(doc["text"] or "", add_special_tokens=False).ids, 1]
+        for number, start in enumerate(range(0, len(ids), 4096)):
+            piece = ids[start : start + 4096]
+            expected[doc["doc_id"], number, start, len(piece), checksum(piece)] += 1
+    pieces = queries.packed_pieces(spark, sample).sort("offset").collect()
+    assert Counter((p.doc_id, p.piece, p.start, p.length, p.ids_crc32) for p in pieces) == expected
+    for piece in pieces:
+        assert piece.offset == filled[piece.sequence_id] <= 4096 - piece.length
+        filled[piece.sequence_id] += piece.length
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, sample):
     labels = read_table(spark, sample, "labels")
     found = queries.toxicity_scores(spark, sample).join(labels, "doc_id").collect()

@@ -7,7 +7,14 @@ from collections import Counter
 import pytest
 
 from milepost.errors import InvalidRequest
-from milepost.llm.quality import DEFAULT_RULES, Rule, assess_quality, drop_low_quality
+from milepost.llm.quality import (
+    DEFAULT_RULES,
+    MEASURES,
+    STOP_WORDS,
+    Rule,
+    assess_quality,
+    drop_low_quality,
+)
 from tests.llm.corpus import ODD_ROWS, documents, prose, words
 from tests.results import once, rows
 
@@ -40,6 +47,27 @@ def test_counts_equal_plain_python(spark):
     assert found == once(*((doc_id, *counts(text or "")) for doc_id, text in listed))
 
 
+def test_the_further_counts_and_the_verdict_equal_plain_python(spark):
+    edges = ["", "", "", "- ", " • ", "É", "...", "… ", " The", "\n", " #"]
+    lengths = [(RNG.randrange(40, 90), RNG.randrange(2, 30)) for _ in range(200)]
+    texts = [good(*shape, *RNG.choices(edges, k=2)) for shape in lengths]
+    found = assess_quality(documents(spark, list(enumerate(texts)))).collect()
+    for row in found:
+        text = texts[row.doc_id]
+        lines = [line.strip() for line in text.split("\n") if line.strip()]
+        expected = dict(zip(BASE_COUNTS, counts(text))) | {
+            "n_stop_words": sum(word[0].lower() + word[1:] in STOP_WORDS for word in text.split()),
+            "n_capitals": sum(map(str.isupper, text)),
+            "n_lines": len(lines),
+            "n_bullet_lines": sum(line[0] in "-*•" for line in lines),
+            "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in lines),
+        }
+        assert expected.items() <= row.asDict().items()
+        measured = {name: expected[a] / expected.get(b, 1) for name, (a, b) in MEASURES.items()}
+        assert row.kept == all(r.low <= measured[r.measure] <= r.high for r in DEFAULT_RULES)
+    assert 20 < sum(row.kept for row in found) < 180
+
+
 def test_each_default_rule_alone_rejects_a_text(spark):
     cases = {
         "words": good(49),

@@ -56,6 +56,38 @@ def test_gradients_equal_finite_differences():
             assert gradient[at] == pytest.approx(slope, abs=1e-5)
 
 
+def plain_score(model, text):
+    """The network written out word by word and window by window."""
+    inputs, weights = toxicity._Inputs(pa.array([text])), model.weights
+    vectors = list(model._vectors(inputs, inputs.words.codes))
+    padding, logits = vectors.pop(), []
+
+    def states(window, direction):
+        into, back, bias = (weights[n][direction] for n in ("input", "recurrent", "gate_bias"))
+        state = np.zeros(back.shape[1])
+        for vector in window:
+            driven, recalled = np.split(into @ vector + bias[:, 0], 3), np.split(back @ state, 3)
+            reset, update = (1 / (1 + np.exp(-driven[n] - recalled[n])) for n in (0, 1))
+            state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
+            yield state
+
+    for start in range(0, len(vectors), toxicity.WINDOW_STRIDE):
+        own = vectors[start : start + toxicity.WINDOW_WORDS]
+        window = own + [padding] * (toxicity.WINDOW_WORDS - len(own))
+        both = np.hstack([list(states(window, 0)), list(states(window[::-1], 1))[::-1]])[: len(own)]
+        attention = np.exp(both @ weights["attention"])
+        logits.append(attention / attention.sum() @ both @ weights["output"])
+        if start + toxicity.WINDOW_WORDS >= len(vectors):
+            return 1 / (1 + np.exp(-max(logits) - weights["output_bias"][0]))
+    return 0
+
+
+def test_scores_equal_those_of_a_plain_network(model):
+    texts = [*(prose(RNG, length) for length in range(70)), *map(insulting, range(1, 70, 4))]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.scores(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_held_out_texts_with_unseen_forms_of_the_insults(spark, model):
     texts = [insulting(150, ["ling", "ed"]) if n % 2 else prose(RNG, 150) for n in range(300)]
     scores = score_toxicity(documents(spark, list(enumerate(texts))), model).collect()
