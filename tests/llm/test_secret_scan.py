@@ -107,7 +107,8 @@ def test_entropy_adds_random_strings_unless_they_are_allowed(spark):
         string.ascii_uppercase + string.digits,
     ]
     dull = ["a1B2" * 10, RANDOM_KEY[:19]]
-    docs = documents(spark, list(enumerate(f"😀 {text}." for text in [*secrets, *allowed, *dull])))
+    texts = [f"😀 {text}." for text in [*secrets, *allowed, *dull]]
+    docs = documents(spark, list(enumerate(texts)))
     found = find_secrets(docs).select("doc_id", F.inline("spans"))
     expected = ((n, kind, 2, 2 + len(text)) for n, (text, kind) in enumerate(secrets.items()))
     assert rows(found) == once(*expected)
