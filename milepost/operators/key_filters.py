@@ -43,6 +43,8 @@ class KeyFilter:
         return self.narrow(frame).join(self.keys, self.keys.columns, "left_semi")
 
     def _place(self) -> tuple[Column, Column]:
-        hashed = f"xxhash64({', '.join(self.keys.columns)})"
+        # Equal numbers of different widths hash differently.
+        typed = (f"try_cast({name} AS {kind})" for name, kind in self.keys.dtypes)
+        hashed = f"xxhash64({', '.join(typed)})"
         bits = (f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _BIT_SHIFTS)
         return F.expr(f"({hashed} & {2**32 - 1}) % {self._words}"), F.expr(" | ".join(bits))

@@ -73,9 +73,9 @@ def store(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Release, however the block ends, the folders that ``store`` and ``materialize`` made in it.
 
-    Those are the only folders that are ever removed: jobs that run side by side each release their
-    own, and an inner scope leaves those of the outer one alone. A frame that reads them is of no
-    use afterwards, so write or collect it inside the block.
+    Nothing else is removed: jobs that run side by side each release their own, and an inner scope
+    leaves those of the outer one alone. A frame that reads them is of no use afterwards, so write
+    or collect it inside the block.
     """
     folders: list[str] = []
     outer = _made.set(folders)
@@ -97,6 +97,17 @@ def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, stem: str) -> Iterator[str]:
+    """A new path that begins with ``stem``. What the block wrote there is released if it fails."""
+    folder = f"{stem}{uuid.uuid4().hex[:12]}"
+    try:
+        yield folder
+    except Exception:
+        _release(spark, [folder])
+        raise
+
+
 def _release(spark: SparkSession, folders: list[str]) -> None:
     as_path, settings = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
     for folder in folders:

@@ -2,9 +2,9 @@
 
 Every write goes to a new folder under ``data/``. It counts only once a small numbered file under
 ``commits/`` names that folder, so readers see a table before or after a write, never between, and
-a stopped job leaves nothing that a rerun must clean up. Nothing is deleted here: folders that the
-newest commit does not name can be expired by the storage's own retention. A table has one writer
-at a time.
+a stopped job leaves nothing that a rerun must clean up. Nothing that was committed is ever deleted:
+folders that the newest commit does not name can be expired by the storage's own retention. A table
+has one writer at a time.
 """
 
 import uuid
@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from milepost.errors import DuplicateKey, StorageError
 from milepost.sources.files import FileSystem
 from milepost.sources.reports import Journal
+from milepost.sources.scratch import draft_folder
 
 
 def _parsed(schema: StructType | str) -> StructType:
@@ -73,16 +74,16 @@ class VersionedFolder:
     def publish(self, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder, commit it, and return its path."""
         head = self.head()
-        folder = self._new_folder(head)
-        write(f"{self.path}/{folder}")
-        self._commit(head, self._contents(folder, head))
-        return f"{self.path}/{folder}"
+        with draft_folder(self.spark, f"{self.path}/{self._stem(head)}") as draft:
+            write(draft)
+        self._commit(head, self._contents(draft.removeprefix(f"{self.path}/"), head))
+        return draft
 
     def _contents(self, folder: str, head: Commit) -> list[str]:
         return [folder]
 
-    def _new_folder(self, head: Commit) -> str:
-        return f"data/{head.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _stem(self, head: Commit) -> str:
+        return f"data/{head.version + 1:010d}-"
 
     def _commit(
         self,
@@ -190,7 +191,7 @@ class Table(VersionedFolder):
         unique_by: Sequence[str] = (),
         rows_per_file: int = 0,
     ) -> list[str]:
-        folder = self._new_folder(head)
+        folder = self._stem(head) + uuid.uuid4().hex[:12]
         target = f"{self.path}/{folder}"
         if partition_by:
             # Rebalancing gives each partition few files, yet spreads a large one over many tasks.

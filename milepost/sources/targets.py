@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from milepost.parallel import concurrently
 from milepost.sources import database
-from milepost.sources.database import Load
+from milepost.sources.database import Load, Split
 from milepost.sources.tables import TableSet, check_unique
 
 
@@ -43,14 +43,26 @@ class FolderTarget:
 
 
 class DatabaseTarget:
-    """Existing tables of a database, with Spark JDBC ``options`` such as ``user``."""
-
-    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
-        self._spark, self._url, self._options = spark, url, dict(options or {})
+    """Existing tables of a database.
+
+    Args:
+        options: Spark JDBC options, such as ``user``.
+        split: How the tables are divided for reading them back.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        options: Mapping[str, str] | None = None,
+        split: Split = Split("stdnt_id"),
+    ):
+        self._spark, self._url, self._options, self._split = spark, url, dict(options or {}), split
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The table's rows in these columns."""
-        stored = database.read_table(self._spark, self._url, table, self._options)
+        place = self._spark, self._url, table, self._options
+        stored = database.read_table(*place, database.with_cuts(*place, self._split))
         return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in schema))
 
     def publish(self, loads: Mapping[str, Load]) -> None:

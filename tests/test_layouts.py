@@ -54,6 +54,7 @@ def test_a_filter_passes_every_key_and_few_other_rows(spark):
         assert wanted.exceptAll(keys.narrow(numbers)).isEmpty()
         assert keys.narrow(numbers).count() <= most
         assert keys.keep(numbers).count() == 9_999
+    assert KeyFilter(wanted).keep(numbers.select(F.col("key").cast("int"))).count() == 9_999
     assert KeyFilter(wanted.limit(0)).narrow(numbers).isEmpty()
 
 

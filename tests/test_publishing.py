@@ -63,6 +63,7 @@ def test_a_stop_or_a_repeated_key_changes_no_table_of_a_folder(spark, tmp_path,
     target.publish({"a": Load(one), "b": Load(one)})
     with pytest.raises(DuplicateKey):
         target.publish({"a": Load(two), "b": Load(one.union(one), unique_by=["id"])})
+    assert len(list(tmp_path.glob("target/data/*"))) == 1
     stop_before("target", 2)
     with pytest.raises(OSError, match="made-up stop"):
         target.publish({"a": Load(two), "b": Load(two)})
