@@ -6,6 +6,7 @@ which scale the score is on.
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,16 @@ def band_containing(skill: str, score: str) -> Column:
     return _on_scale(skill, find)
 
 
+def stand_in_score(score: str) -> Column:
+    """One of a few dozen scores that compares with every band's bounds as this positive one does."""
+    bounds = sorted({Decimal(bound) for band in (*ENGLISH_BANDS, *SUBJECT_BANDS) for bound in band})
+    cases = (
+        f"WHEN {score} < {upper} THEN {(lower + upper) / 2} WHEN {score} = {upper} THEN {upper}"
+        for lower, upper in pairwise(bounds)
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE {bounds[-1] + 1} END")
+
+
 def band_tops(skill: str) -> Column:
     """The top score of each band, as an array."""
     return _on_scale(skill, lambda bands: f"array({', '.join(f'{top}D' for _, top in bands)})")

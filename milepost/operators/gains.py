@@ -8,7 +8,7 @@ rows that one student sends to one task are thus bounded by the days of the cale
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.scores import band_containing, band_reached
+from milepost.functions.scores import band_containing, band_reached, top_band
 from milepost.functions.text import recode
 from milepost.operators.held_points import POINT, new_only
 from milepost.operators.joins import join_on
@@ -126,20 +126,25 @@ def has_gain() -> Column:
 
 def level_gains(measured: DataFrame) -> DataFrame:
     """Expand each measured row that passed its gate into one point per band completed."""
+    gained = measured.where(F.col("passed") & has_gain())
+    return _points_up_to(gained, band_reached("strand", "score"))
+
+
+def points_at_stake(ranges: DataFrame) -> DataFrame:
+    """Expand each range into every point that it could earn, whatever the tests."""
+    below_top = ranges.where(F.col("band").between(0, top_band("strand") - 1))
+    return _points_up_to(below_top, top_band("strand"))
+
+
+def _points_up_to(rows: DataFrame, reached: Column) -> DataFrame:
     strand = F.col("strand")
-    last_completed = band_reached("strand", "score") - 1
     points = recode(strand, {name: F.lit(list(lcps)) for name, lcps in LEVEL_POINTS.items()})
-    program = F.when(strand == ESOL, ESOL).otherwise(ABE)
-    return (
-        measured.where(F.col("passed") & has_gain())
-        .withColumn("gained_band", F.explode(F.sequence("band", last_completed)))
-        .withColumns(
-            {
-                "program": program,
-                "cip_cd": F.when(strand == ESOL, CIP_CODES[ESOL]).otherwise(CIP_CODES[ABE]),
-                "lcp": F.get(points, "gained_band"),
-            }
-        )
+    return rows.withColumn("gained_band", F.explode(F.sequence("band", reached - 1))).withColumns(
+        {
+            "program": F.when(strand == ESOL, ESOL).otherwise(ABE),
+            "cip_cd": F.when(strand == ESOL, CIP_CODES[ESOL]).otherwise(CIP_CODES[ABE]),
+            "lcp": F.get(points, "gained_band"),
+        }
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _MAX_LOOKUP_ROWS = 50_000
 _MAX_LOOKUP_BYTES = 16 * 2**20
+_SALTS = 16
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = _MAX_LOOKUP_ROWS) -> DataFrame:
@@ -21,6 +22,21 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = _MAX_LOOKUP_ROWS) -> D
     return F.broadcast(lookup.sparkSession.createDataFrame(rows).coalesce(1))
 
 
+def spread_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], max_rows: int = _MAX_LOOKUP_ROWS
+) -> DataFrame:
+    """An inner join that splits hot keys itself, since Spark does not in a stream with state.
+
+    A small lookup is broadcast. A large one is repeated under a few salts, and the facts are dealt
+    among those by all of their columns.
+    """
+    if (small := broadcast_if_small(lookup, max_rows)) is not lookup:
+        return facts.join(small, list(keys))
+    dealt = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), _SALTS))
+    repeated = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
+    return dealt.join(repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
 ) -> DataFrame:

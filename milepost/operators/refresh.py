@@ -3,14 +3,19 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.scores import stand_in_score
 from milepost.operators import gains, skills
 from milepost.operators.held_points import POINT
+from milepost.operators.joins import spread_join
+from milepost.rules import ENGLISH_TEST
 
 WITHDRAWN = "withdrawn"
 
+_AWARD = ["stdnt_id", "program", "cip_cd", "lcp"]
+
 
 @dataclass(frozen=True)
 class LevelBasis:
@@ -30,12 +35,58 @@ class LevelBasis:
     def awards(self, tests: DataFrame) -> DataFrame:
         """The awards that follow from exactly these tests, designations included."""
         entry = skills.entry_tests(self.search_dates, tests)
-        ranges = gains.with_skill(self.ranges, skills.designations(entry, self.policy_term))
-        measured = gains.measure_ranges(ranges, gains.score_days(skills.skill_scores(tests)))
-        return gains.level_awards(measured, self.held).select(
-            "stdnt_id", "program", "cip_cd", "lcp", "completion_date"
+        return self._awards(entry, skills.skill_scores(tests))
+
+    def evidence(self, tests: DataFrame) -> DataFrame:
+        """One row for each tested student of the term, with all that their awards take from tests.
+
+        That is their two entry tests, and the ``marks``: the distinct stand-in scores per skill and
+        day within their ranges. The calendar bounds a row, however many tests a student has. It is
+        a plain aggregate, so the tests may be a stream.
+        """
+        day = F.col("test_date")
+        is_entry = (F.col("test_type") == ENGLISH_TEST) & (day <= F.col("search_date"))
+
+        def marks(skill: Column) -> Column:
+            mark = F.struct(skill.alias("skill"), day, F.col("stand_in").alias("score"))
+            counts = skill.isNotNull() & day.between(F.col("first_day"), F.col("last_day"))
+            return F.collect_set(F.when(counts, mark))
+
+        return (
+            spread_join(skills.scored(tests), self._horizons(), ["stdnt_id"])
+            .withColumn("stand_in", stand_in_score("score"))
+            .groupBy("stdnt_id")
+            .agg(
+                *skills.latest_per_skill(is_entry),
+                F.concat(*map(marks, skills.tested_skills())).alias("marks"),
+            )
         )
 
+    def verdicts(self, evidence: DataFrame) -> DataFrame:
+        """Every point at stake for these students; one that is not earned has no date."""
+        own = self.of_students(evidence.select("stdnt_id"))
+        entered = evidence.drop("marks").where(F.coalesce("reading", "listening").isNotNull())
+        earned = own._awards(
+            entered.join(self.search_dates, "stdnt_id"),
+            evidence.select("stdnt_id", F.inline("marks")),
+        )
+        at_stake = gains.points_at_stake(own.ranges).select(_AWARD)
+        points = earned.unionByName(at_stake, allowMissingColumns=True).groupBy(_AWARD)
+        return points.agg(F.min("completion_date").alias("completion_date"))
+
+    def _horizons(self) -> DataFrame:
+        """Per student: any search date, and the first and last day that one of their ranges holds."""
+        days = self.ranges.groupBy("stdnt_id").agg(
+            F.min(F.least("pre_from", "post_from")).alias("first_day"),
+            F.max(F.greatest("reg_date", "post_to")).alias("last_day"),
+        )
+        return days.join(self.search_dates.select("stdnt_id", "search_date"), "stdnt_id", "left")
+
+    def _awards(self, entry: DataFrame, scores: DataFrame) -> DataFrame:
+        ranges = gains.with_skill(self.ranges, skills.designations(entry, self.policy_term))
+        measured = gains.measure_ranges(ranges, gains.score_days(scores))
+        return gains.level_awards(measured, self.held).select(*_AWARD, "completion_date")
+
 
 def award_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The points that were added, withdrawn or redated, with their old and new dates."""

@@ -1,6 +1,6 @@
 """The skill on which each English student is measured, and the tests that count for a skill."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.scores import english_skill
@@ -37,20 +37,24 @@ def entry_tests(search_dates: DataFrame, tests: DataFrame) -> DataFrame:
         .agg(F.max("score").alias("score"))
     )
     in_time = F.col("test_date") <= F.col("search_date")
-    form = ascii_upper("form")
-    test = F.struct(form.alias("form"), "score", "test_date")
-    preference = F.struct(-F.unix_date("test_date"), -F.col("score"), form.isNull(), form)
-    best = (
-        F.min_by(test, F.when(english_skill(F.col("form")) == skill, preference)).alias(name)
-        for skill, name in ENGLISH_SKILLS.items()
-    )
     return (
         join_on(sittings, search_dates, ["stdnt_id"], in_time)
         .groupBy("stdnt_id", "run_term", "start_term")
-        .agg(*best)
+        .agg(*latest_per_skill())
     )
 
 
+def latest_per_skill(eligible: Column | bool = True) -> list[Column]:
+    """Aggregates that pick the ``reading`` and ``listening`` test among the eligible ones."""
+    form, own = ascii_upper("form"), english_skill(F.col("form"))
+    test = F.struct(form.alias("form"), "score", "test_date")
+    preference = F.struct(-F.unix_date("test_date"), -F.col("score"), form.isNull(), form)
+    return [
+        F.min_by(test, F.when((own == skill) & eligible, preference)).alias(name)
+        for skill, name in ENGLISH_SKILLS.items()
+    ]
+
+
 def designations(entry: DataFrame, policy_term: str) -> DataFrame:
     """Designate the weaker skill of ``entry_tests``; a missing score counts as zero.
 
@@ -73,19 +77,24 @@ def designations(entry: DataFrame, policy_term: str) -> DataFrame:
     )
 
 
-def skill_scores(tests: DataFrame) -> DataFrame:
-    """Each scored test under every skill that it can count for; repeats are kept.
+def tested_skills() -> list[Column]:
+    """The skills that a test can count for, each of which is null where it does not.
 
     An English form counts for each skill whose letter it holds, so for none, one or both.
     """
     kind, subtest = F.col("test_type"), F.col("subtest")
-    skills = F.array(
+    return [
         *(
             F.when((kind == ENGLISH_TEST) & has_letter(F.col("form"), skill), skill)
             for skill in ENGLISH_SKILLS
         ),
         F.when((kind == SUBJECT_TEST) & subtest.isin(*SUBJECTS), subtest),
-    )
+    ]
+
+
+def skill_scores(tests: DataFrame) -> DataFrame:
+    """Each scored test under every one of its ``tested_skills``; repeats are kept."""
+    skills = F.array(*tested_skills())
     return (
         scored(tests)
         .select("stdnt_id", F.explode(skills).alias("skill"), "test_date", "score")

@@ -9,7 +9,7 @@ has one writer at a time.
 
 import uuid
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -267,7 +267,7 @@ class KeyedTable:
         changes = self._changes.read(partitions)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
-        return self._newest(changes).drop(self._VERSION, self.DELETED, self._PARTITION)
+        return self._current(changes).drop(self._VERSION, self.DELETED, self._PARTITION)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update one row per key, and delete the keys whose ``DELETED`` flag is true.
@@ -288,18 +288,40 @@ class KeyedTable:
     def _fold(self) -> None:
         merges = Counter(map(_partition_of, self._changes.head().folders))
         if piled := [name for name, count in merges.items() if count > self._max_changes]:
-            newest = self._newest(self._changes.read(piled))
+            newest = self._current(self._changes.read(piled))
             if self._partition is None:
                 self._changes.replace(newest)
             else:
                 self._changes.replace_partitions(newest, self._PARTITION, piled)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
+    def _current(self, changes: DataFrame) -> DataFrame:
         by_age = Window.partitionBy(*self.key).orderBy(F.desc(self._VERSION))
         ranked = changes.withColumn("_age", F.row_number().over(by_age))
         return ranked.where((F.col("_age") == 1) & ~F.col(self.DELETED)).drop("_age")
 
 
+class TotalsTable(KeyedTable):
+    """A keyed table whose merges add to what a key holds, so that writers need not look it up.
+
+    ``totals`` gives the aggregate of each column outside the key, such as ``F.sum`` or ``F.max``.
+    Keys are never deleted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        totals: Mapping[str, Callable[[str], Column]],
+    ):
+        super().__init__(spark, path, key)
+        self._totals = {**totals, self._VERSION: F.max}
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        totals = (total(name).alias(name) for name, total in self._totals.items())
+        return changes.groupBy(*self.key).agg(*totals, F.lit(False).alias(self.DELETED))
+
+
 class CsvExport(VersionedFolder):
     """Comma-separated files for other systems. Each part file starts with the header."""
 

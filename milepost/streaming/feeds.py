@@ -26,7 +26,6 @@ DEFAULT_BATCH_MB = 4096
 
 # Copied rows go into files well below the size of a batch.
 _MAX_ROWS_PER_FILE = 2_000_000
-_HASH_BUCKETS = 16
 _DAYS_PER_PERIOD = 91
 
 # By default Spark skips a new file that is dated a week before the newest one.
@@ -150,11 +149,6 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def hash_bucket(column: str) -> Column:
-    """A partition for stored rows that batches look up by this column."""
-    return F.pmod(F.xxhash64(column), _HASH_BUCKETS)
-
-
 def period_of(day: Column | str) -> Column:
     """A partition of a quarter of a year, for stored rows that batches look up by their day."""
     return F.floor(F.unix_date(day) / _DAYS_PER_PERIOD)

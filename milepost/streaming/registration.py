@@ -11,18 +11,18 @@ from milepost.operators.joins import join_on
 from milepost.operators.rosters import last_entries
 from milepost.rules import ADD, DROP, ROSTER_ACTIONS, WITHDRAW
 from milepost.sources import staging
-from milepost.sources.outputs import Location
+from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source
 from milepost.sources.scratch import materialize, releases_scratch
-from milepost.sources.tables import KeyedTable
+from milepost.sources.tables import KeyedTable, TotalsTable
 from milepost.streaming.feeds import (
     DEFAULT_BATCH_MB,
     DEFAULT_BATCHES,
     Feed,
     first_deliveries,
-    hash_bucket,
     period_of,
 )
+from milepost.streaming.maxima import running_maxima
 
 _ROSTER_STATES = {"enrolled": ADD, "dropped": DROP, "withdrawn": WITHDRAW}
 _SESSION_COUNTS = ("entries", "adds", "drops")
@@ -55,50 +55,37 @@ def stream_roster_state(
     """Keep each section's numbers of enrolled, dropped and withdrawn students.
 
     A batch moves the students whose last entry it changes from their old state to their new one,
-    so a large section is never counted again.
+    and adds those moves to the stored ``rosters``. Each seat's last entry is in Spark's state store,
+    so a batch scans no earlier seats or counts, and a large section is never counted again.
     """
     feed = Feed(spark, source, output, "stream_roster_state", batches, batch_mb)
-    seats = feed.outputs.keyed_table("seats", *SEAT, partition=hash_bucket("ref_num"))
-    rosters = feed.outputs.keyed_table("rosters", "ref_num")
-    seats.create_if_missing(
-        "stdnt_id string, ref_num string, log_day date, log_id bigint, action string"
-    )
+    rosters = roster_table(feed.outputs)
     rosters.create_if_missing(
         "ref_num string, enrolled bigint, dropped bigint, withdrawn bigint, last_date date"
     )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = feed.land(last_entries(batch))
-        moves = materialize(_moves(latest, seats.read(matching=latest.select(*SEAT))))
-        stored = rosters.read(matching=moves.select("ref_num").distinct())
-        # The seats go last: until they are written, a repeated batch finds the same moves.
-        rosters.merge(_apply_moves(stored, moves), batch_id)
-        seats.merge(moves.drop("old_action"), batch_id)
-
-    feed.each_batch(staging.log(feed.read("class_log"), ROSTER_ACTIONS), apply, seats)
+    dated = staging.log(feed.read("class_log"), ROSTER_ACTIONS).where(F.col("log_day").isNotNull())
+    moves = running_maxima(dated, SEAT, F.struct("log_day", "log_id", "action"))
+    feed.each_batch(moves, lambda batch, batch_id: rosters.merge(_shifts(batch), batch_id), rosters)
     return rosters.read()
 
 
-def _moves(latest: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's entries that supersede the stored one of their seat, with its ``old_action``."""
-    when = F.struct("log_day", "log_id")
-    old = stored.select(*SEAT, when.alias("old"), F.col("action").alias("old_action"))
-    return latest.join(old, SEAT, "left").where(F.isnull("old") | (when > F.col("old"))).drop("old")
+def roster_table(outputs: Outputs) -> TotalsTable:
+    """The counts in the ``stream_roster_state`` folder of an output."""
+    totals = {**dict.fromkeys(_ROSTER_STATES, F.sum), "last_date": F.max}
+    return TotalsTable(outputs.spark, outputs.path("rosters"), ["ref_num"], totals)
+
 
+def _shifts(moves: DataFrame) -> DataFrame:
+    """Per section: how many students each state gains by the moves, and their last day."""
 
-def _apply_moves(rosters: DataFrame, moves: DataFrame) -> DataFrame:
     def shift(action: str) -> Column:
-        arrives, leaves = (F.col(name).eqNullSafe(action) for name in ("action", "old_action"))
-        return arrives.cast("long") - leaves.cast("long")
+        arrivals, departures = (F.col(f"{end}.action") == action for end in ("after", "before"))
+        return F.count_if(arrivals) - F.count_if(departures)
 
-    shifts = moves.select(
-        "ref_num",
+    return moves.groupBy("ref_num").agg(
         *(shift(action).alias(state) for state, action in _ROSTER_STATES.items()),
-        F.col("log_day").alias("last_date"),
+        F.max("after.log_day").alias("last_date"),
     )
-    totals = (F.sum(state).alias(state) for state in _ROSTER_STATES)
-    sections = rosters.unionByName(shifts).groupBy("ref_num")
-    return sections.agg(*totals, F.max("last_date").alias("last_date"))
 
 
 @releases_scratch

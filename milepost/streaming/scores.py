@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from milepost.operators import scores
 from milepost.operators.held_points import POINT
 from milepost.operators.scores import SCORED_TEST_TYPES, STUDENT_SKILL
-from milepost.operators.skills import scored
 from milepost.plans.calculation import AwardCalculation
-from milepost.plans.upkeep import level_basis, refresh_students
+from milepost.plans.upkeep import level_basis
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
 from milepost.sources import staging
 from milepost.sources.outputs import Location
 from milepost.sources.records import Source
-from milepost.sources.scratch import releases_scratch, store
-from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed, hash_bucket
+from milepost.sources.scratch import releases_scratch
+from milepost.sources.tables import KeyedTable
+from milepost.streaming.feeds import DEFAULT_BATCH_MB, DEFAULT_BATCHES, Feed
 
 
 @releases_scratch
@@ -54,25 +54,22 @@ def stream_level_awards(
 ) -> DataFrame:
     """Keep the term's English and basic-education awards in step with the scores seen so far.
 
-    What no score can change is worked out once. Only the distinct scores of the term's students
-    are kept. Each batch's students are recalculated from theirs; a point may be added, redated or
-    withdrawn.
+    What no score can change is worked out once, so the other tables must stay as they are between
+    the runs of one output. What each student's scores add up to is in Spark's state store. A batch
+    recalculates its own students from that, and sets or deletes each point that they could earn. A
+    point may thus be added, redated or withdrawn without a scan of earlier scores or awards.
     """
     feed = Feed(spark, source, output, f"stream_level_awards/{run_term}", batches, batch_mb)
     basis = level_basis(AwardCalculation.of_enrolled(spark, feed.records, run_term, policy))
-    tests = scored(staging.tests(feed.read("subtests"), SCORED_TEST_TYPES)).drop("entered_at")
-    seen = feed.outputs.keyed_table("scores", *tests.columns, partition=hash_bucket("stdnt_id"))
-    seen.create_if_missing(tests.schema)
     awards = feed.outputs.keyed_table("awards", *POINT)
     awards.create_if_missing(
         "stdnt_id string, program string, cip_cd string, lcp string, completion_date date"
     )
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        new = feed.land(batch.distinct().join(basis.ranges, "stdnt_id", "left_semi"))
-        seen.merge(new, batch_id)
-        students = store(new.select("stdnt_id").distinct())
-        refresh_students(awards, basis, students, seen.read(matching=students), batch_id)
+    def apply(evidence: DataFrame, batch_id: int) -> None:
+        verdicts = basis.verdicts(feed.land(evidence))
+        awards.merge(verdicts.withColumn(KeyedTable.DELETED, F.isnull("completion_date")), batch_id)
 
-    feed.each_batch(tests, apply, awards)
+    tests = staging.tests(feed.read("subtests"), SCORED_TEST_TYPES)
+    feed.each_batch(basis.evidence(tests), apply, awards)
     return awards.read()

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import date_from_number, date_from_text, utc_day
-from milepost.functions.scores import band_containing, band_reached
+from milepost.functions.scores import band_containing, band_reached, stand_in_score
 from milepost.functions.terms import is_term, next_term, state_code
 from milepost.functions.text import ascii_upper, padded_in
 
@@ -84,3 +84,13 @@ def test_a_score_on_a_bound_is_in_no_band_and_completes_none(spark):
     english = bands("R", "178.999", "179", "179.5", "180", "190", "190.5", "999")
     assert english == [(0, 0), (None, 0), (None, 1), (None, 1), (None, 1), (None, 2), (None, 6)]
     assert bands("MA", "1.9", "2.001", "8.9", "9") == [(None, 0), (1, 1), (None, 3), (None, 4)]
+
+
+def test_a_few_stand_in_scores_fall_in_the_bands_of_all_scores(spark):
+    every = spark.range(1, 300_000).selectExpr(
+        "explode(array('R', 'MA')) AS skill", "cast(id * 0.001 AS decimal(8, 3)) AS score"
+    )
+    paired = every.withColumn("stand_in", stand_in_score("score"))
+    for band in (band_containing, band_reached):
+        assert paired.where(~band("skill", "score").eqNullSafe(band("skill", "stand_in"))).isEmpty()
+    assert paired.select("stand_in").distinct().count() < 40

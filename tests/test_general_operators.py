@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators.graphs import connected_components, shortest_chains
-from milepost.operators.joins import as_of_join, broadcast_if_small
+from milepost.operators.joins import as_of_join, broadcast_if_small, spread_join
 from milepost.operators.ordering import number_rows
 from milepost.parallel import computed_once, concurrently
 from milepost.plans.award_steps import course_test_windows
@@ -118,3 +118,13 @@ def test_a_stage_asked_for_by_several_threads_is_computed_once(spark):
 
     run = Run()
     assert concurrently(spark, *[lambda: run.stage] * 4) == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("max_rows", [1, 10], ids=["salted", "broadcast"])
+def test_a_spread_join_keeps_every_match_and_splits_a_hot_key(many_partitions, max_rows):
+    facts = [("desk", n) for n in range(600)] + [("ann", 1), ("ann", 1), ("ben", 2), (None, 3)]
+    lookup = frame(many_partitions, "key label", [("desk", "D"), ("ann", "A"), (None, "N")])
+    dealt = frame(many_partitions, "key n", facts).repartition(4)
+    joined = spread_join(dealt, lookup, ["key"], max_rows)
+    assert rows(joined) == once(*((key, n, key[0].upper()) for key, n in facts[:-2]))
+    assert max(rows(joined.select(F.spark_partition_id())).values()) < len(facts) / 3

@@ -9,7 +9,7 @@ from milepost.parallel import concurrently
 from milepost.plans.imports import award_file_import
 from milepost.sources.scratch import materialize, scratch_scope, shared_folder, store
 from milepost.sources.tables import KeyedTable
-from milepost.streaming.registration import stream_roster_state
+from milepost.streaming.registration import stream_daily_log_counts
 from tests.college import College
 
 
@@ -64,6 +64,6 @@ def test_scratch_space_stays_flat_over_many_batches(spark, tmp_path, new_folders
         merge(table, *arguments)
 
     monkeypatch.setattr(KeyedTable, "merge", watched)
-    assert stream_roster_state(spark, source, tmp_path / "out", batches=50).first().enrolled == 4
+    assert stream_daily_log_counts(spark, source, tmp_path / "out", batches=50).first().entries == 4
     assert len(held) >= 4 and len(set(held)) == 1
     assert not new_folders()

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from milepost.session import STATE_SETTINGS
 from milepost.sources.outputs import Outputs
-from milepost.sources.tables import Table
+from milepost.sources.tables import KeyedTable, Table
 from milepost.streaming import points, registration, scores
 from tests.college import HEADER, NOON, College
 from tests.results import once, rows
@@ -50,9 +51,8 @@ def test_a_single_file_is_replayed_in_batches_and_only_its_new_rows_again(spark,
     assert run() == run() == once((1, 6))
 
 
-def test_a_roster_batch_stopped_between_its_two_tables_moves_students_once(
-    spark, tmp_path, stop_before
-):
+@pytest.mark.parametrize("stop", ["stop_before", "stop_after"])
+def test_a_roster_batch_stopped_at_its_commit_moves_students_once(spark, tmp_path, request, stop):
     feed = Deliveries(spark, tmp_path, "class_log", registration.stream_roster_state)
     feed.college.log("ann", "1", "A", 20160901)
     feed.college.log("ben", "1", "A", 20160905)
@@ -60,10 +60,32 @@ def test_a_roster_batch_stopped_between_its_two_tables_moves_students_once(
 
     feed.college.log("ann", "1", "D", 20160901)
     feed.college.log("ben", "1", "W", 20160904)
-    stop_before("seats", 3)
+    request.getfixturevalue(stop)("rosters", 3)
     feed.run_into_stop()
     assert rows(feed.run()) == once(("1", 1, 1, 0, date(2016, 9, 5)))
 
+    feed.college.log("ann", "1", "W", 20160902)
+    assert rows(feed.run()) == once(("1", 1, 0, 1, date(2016, 9, 5)))
+
+
+def test_rosters_equal_a_replay_after_many_batches_in_any_order(spark, tmp_path):
+    college, rng, last = College(), random.Random(3), {}
+    for _ in range(35):
+        for _ in range(12):
+            seat = f"student {rng.randrange(40)}", f"section {rng.randrange(3)}"
+            day, action = rng.randint(1, 28), rng.choice("ADW")
+            entry = day, college.log(*seat, action, 20160900 + day)[0], action
+            last[seat] = max(entry, last.get(seat, entry))
+        source = college.write(tmp_path / "in", followed="class_log")
+
+    def roster(section):
+        days, _, actions = zip(*(entry for (_, own), entry in last.items() if own == section))
+        return section, *map(actions.count, "ADW"), date(2016, 9, max(days))
+
+    rosters = registration.stream_roster_state(spark, source, tmp_path, batches=1000)
+    assert rows(rosters) == once(*(roster(f"section {number}") for number in range(3)))
+    assert registration.roster_table(Outputs(spark, tmp_path / "stream_roster_state")).has_batch(34)
+
 
 def test_a_late_entry_bridges_two_sessions_and_a_copy_adds_nothing(spark, tmp_path, stop_before):
     feed = Deliveries(spark, tmp_path, "class_log", registration.stream_registration_sessions)
@@ -121,8 +143,9 @@ def test_a_later_score_withdraws_an_award(spark, tmp_path, stop_before):
     stop_before("awards", 3)
     feed.run_into_stop()
     assert rows(feed.run(), "stdnt_id", "lcp") == once(("ben", "A"))
-    kept = Outputs(spark, tmp_path / "out/stream_level_awards/20171").table("scores").read()
-    assert set(rows(kept, "stdnt_id")) == {("ann",), ("ben",)}
+    checkpoint = tmp_path / "out/stream_level_awards/20171/checkpoint"
+    kept = spark.read.format("statestore").load(str(checkpoint))
+    assert rows(kept, "key.stdnt_id") == once(("ann",), ("ben",))
 
 
 def test_a_grade_posted_again_earns_nothing_but_a_regrade_does(spark, tmp_path, stop_after):
@@ -195,7 +218,6 @@ def test_a_backlog_is_cut_at_the_byte_limit(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, table",
     [
-        (registration.stream_roster_state, "seats"),
         (registration.stream_registration_sessions, "sessions"),
         (registration.stream_quick_drops, "entries"),
     ],
@@ -220,6 +242,54 @@ def test_a_small_batch_opens_little_of_the_history(spark, tmp_path, monkeypatch,
     assert 0 < shares[0] <= 0.25
 
 
+def _log_entry(college, student, number):
+    college.log(student, f"section {number}", "AD"[len(college.rows["class_log"]) % 2], 20160901)
+
+
+def _score(college, student, number):
+    day = date(2016, 8, 1) + timedelta(days=4 * number)
+    college.sits(student, "MA", int(f"{day:%Y%m%d}"), 1.5 + number % 3)
+
+
+@pytest.mark.parametrize(
+    "job, table, add",
+    [
+        (registration.stream_roster_state, "class_log", _log_entry),
+        (scores.stream_level_awards, "subtests", _score),
+    ],
+)
+def test_a_batch_of_a_thousand_random_keys_opens_no_stored_rows(
+    spark, tmp_path, monkeypatch, job, table, add
+):
+    feed = Deliveries(spark, tmp_path, table, job)
+    students = [f"S{number}" for number in range(5000)]
+    feed.college.subject_course("MATH1", "MA", "1")
+    for student in students:
+        feed.college.enroll(student, "MATH1")
+        for number in range(6):
+            add(feed.college, student, number)
+    feed.college.write(tmp_path / "in", followed=table)
+    for student in random.Random(0).sample(students, 1000):
+        add(feed.college, student, 5)
+
+    opened, opened_by_batch = [], {}
+    read, merge = DataFrameReader.parquet, KeyedTable.merge
+
+    def watched_read(reader, *paths):
+        opened.extend(path for path in paths if str(tmp_path / "out") in path)
+        return read(reader, *paths)
+
+    def watched_merge(stored, changes, batch_id):
+        merge(stored, changes, batch_id)
+        opened_by_batch[batch_id] = list(opened)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", watched_read)
+    monkeypatch.setattr(KeyedTable, "merge", watched_merge)
+    # Each student has a section of their own beside the six, and a last score of 3.5: one point.
+    assert feed.run().count() == len(students) + (6 if table == "class_log" else 0)
+    assert opened and opened_by_batch[0] == opened_by_batch[1] == []
+
+
 def test_a_visit_that_lasts_for_days_grows_at_either_end(spark, tmp_path):
     feed = Deliveries(spark, tmp_path, "class_log", registration.stream_registration_sessions)
     for half_hour in (*range(200), *range(201, 400)):
