@@ -24,7 +24,7 @@ def running_maxima(stream: DataFrame, key: Sequence[str], value: Column) -> Data
     """In update mode: each key whose maximum the batch raises, ``before`` and ``after`` it.
 
     ``before`` is null for a new key, and null values are ignored. State has a fixed size a key, and
-    a batch fetches that of its own keys only.
+    a batch fetches that of its own keys only. The stream must run in micro-batches.
     """
     numbered = stream.select(*key, value.alias("value"), _batch_number().alias("batch"))
     bits = range(_BATCH_BITS)
