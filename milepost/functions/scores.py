@@ -46,7 +46,7 @@ def band_containing(skill: str, score: str) -> Column:
 
 
 def stand_in_score(score: str) -> Column:
-    """One of a few dozen scores that compares with every band's bounds as this positive one does."""
+    """One of a few dozen scores, which compares with all band bounds as this positive one does."""
     bounds = sorted({Decimal(bound) for band in (*ENGLISH_BANDS, *SUBJECT_BANDS) for bound in band})
     cases = (
         f"WHEN {score} < {upper} THEN {(lower + upper) / 2} WHEN {score} = {upper} THEN {upper}"

@@ -1,6 +1,7 @@
 """Recalculating the level awards of some students when their tests change."""
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,13 @@ class LevelBasis:
         kept = (part.join(students, "stdnt_id", "left_semi") for part in parts)
         return type(self)(*kept, self.policy_term)
 
+    def checksum(self) -> str:
+        """A value that is the same for the same basis, in any order of its rows."""
+        parts = (self.ranges, self.search_dates, self.held)
+        hashes = (part.selectExpr("cast(xxhash64(*) AS decimal(38)) AS hash") for part in parts)
+        (total,) = reduce(DataFrame.unionByName, hashes).agg(F.sum("hash")).first()
+        return f"{self.policy_term}:{total or 0}"
+
     def awards(self, tests: DataFrame) -> DataFrame:
         """The awards that follow from exactly these tests, designations included."""
         entry = skills.entry_tests(self.search_dates, tests)
@@ -75,7 +83,7 @@ class LevelBasis:
         return points.agg(F.min("completion_date").alias("completion_date"))
 
     def _horizons(self) -> DataFrame:
-        """Per student: any search date, and the first and last day that one of their ranges holds."""
+        """Per student: any search date, and the first and last day of all their ranges."""
         days = self.ranges.groupBy("stdnt_id").agg(
             F.min(F.least("pre_from", "post_from")).alias("first_day"),
             F.max(F.greatest("reg_date", "post_to")).alias("last_day"),

@@ -58,6 +58,16 @@ class Feed:
         self._batches = batches
         self._batch_bytes = batch_mb * 2**20
 
+    def pin(self, **premises: str) -> None:
+        """Record what the job's state is built on, and refuse to resume it on anything else."""
+        report, checkpoint = self.outputs.report("premises"), self.outputs.path("checkpoint")
+        if not FileSystem(self.spark, checkpoint).exists(checkpoint):
+            report.write(**premises)
+        elif not report.last_number() or report.latest() != premises:
+            raise InvalidRequest(
+                f"{self.outputs.location} was not begun with {premises}; use a new output"
+            )
+
     def read(self, table: str) -> DataFrame:
         """The table's raw rows as a stream, with the declared schema.
 

@@ -55,10 +55,11 @@ def stream_roster_state(
     """Keep each section's numbers of enrolled, dropped and withdrawn students.
 
     A batch moves the students whose last entry it changes from their old state to their new one,
-    and adds those moves to the stored ``rosters``. Each seat's last entry is in Spark's state store,
-    so a batch scans no earlier seats or counts, and a large section is never counted again.
+    and adds those moves to the stored ``rosters``. Each seat's last entry is in Spark's state
+    store, so a batch scans no earlier seats or counts, and a large section is never counted again.
     """
     feed = Feed(spark, source, output, "stream_roster_state", batches, batch_mb)
+    feed.pin(rosters="sums of moves")
     rosters = roster_table(feed.outputs)
     rosters.create_if_missing(
         "ref_num string, enrolled bigint, dropped bigint, withdrawn bigint, last_date date"

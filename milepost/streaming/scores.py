@@ -54,13 +54,16 @@ def stream_level_awards(
 ) -> DataFrame:
     """Keep the term's English and basic-education awards in step with the scores seen so far.
 
-    What no score can change is worked out once, so the other tables must stay as they are between
-    the runs of one output. What each student's scores add up to is in Spark's state store. A batch
-    recalculates its own students from that, and sets or deletes each point that they could earn. A
-    point may thus be added, redated or withdrawn without a scan of earlier scores or awards.
+    What each student's scores add up to is in Spark's state store. A batch recalculates its own
+    students from that, and sets or deletes each point that they could earn. A point may thus be
+    added, redated or withdrawn without a scan of earlier scores or awards.
+
+    What no score can change is worked out once a run. If the other tables or the policy have
+    altered it since the output was begun, the state no longer fits, and the run is refused.
     """
     feed = Feed(spark, source, output, f"stream_level_awards/{run_term}", batches, batch_mb)
     basis = level_basis(AwardCalculation.of_enrolled(spark, feed.records, run_term, policy))
+    feed.pin(basis=basis.checksum())
     awards = feed.outputs.keyed_table("awards", *POINT)
     awards.create_if_missing(
         "stdnt_id string, program string, cip_cd string, lcp string, completion_date date"

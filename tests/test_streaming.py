@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
+from milepost.errors import InvalidRequest
 from milepost.session import STATE_SETTINGS
 from milepost.sources.outputs import Outputs
 from milepost.sources.tables import KeyedTable, Table
@@ -147,6 +148,17 @@ def test_a_later_score_withdraws_an_award(spark, tmp_path, stop_before):
     kept = spark.read.format("statestore").load(str(checkpoint))
     assert rows(kept, "key.stdnt_id") == once(("ann",), ("ben",))
 
+    feed.college.enroll("not enrolled", "MATH1")
+    with pytest.raises(InvalidRequest, match="use a new output"):
+        feed.run()
+
+
+def test_a_checkpoint_of_unknown_premises_is_not_resumed(spark, tmp_path):
+    feed = Deliveries(spark, tmp_path, "class_log", registration.stream_roster_state)
+    (tmp_path / "out/stream_roster_state/checkpoint").mkdir(parents=True)
+    with pytest.raises(InvalidRequest, match="use a new output"):
+        feed.run()
+
 
 def test_a_grade_posted_again_earns_nothing_but_a_regrade_does(spark, tmp_path, stop_after):
     feed = Deliveries(spark, tmp_path, "class_enrollments", points.stream_direct_awards)
