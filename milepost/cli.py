@@ -100,10 +100,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job, given = JOBS[arguments.job], {**vars(arguments), **_FIXED}
     splits = {table: Split.parse(text) for table, text in arguments.splits}
     given["target_names"] = dict(given.get("target_names", ()))
-    if not given.get("delimited"):
+    accepted = inspect.signature(job).parameters
+    reads_point_files = given.get("delimited") or accepted["source"].annotation is str
+    if not reads_point_files:
         names, cuts_from = dict(arguments.names), arguments.cuts_from
         given["source"] = open_records(spark, arguments.source, names, splits, cuts_from)
-    accepted = inspect.signature(job).parameters
     if "policy" in accepted:
         given["policy"] = AwardPolicy(*(given[setting.name] for setting in fields(AwardPolicy)))
     table = Outputs(spark, arguments.output).table(f"results/{arguments.job}")

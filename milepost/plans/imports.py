@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.operators import importing
+from milepost.operators.file_framing import file_framing
 from milepost.operators.held_points import claims
 from milepost.operators.importing import FIELD_NAMES, POINT_COLUMNS, REFUSED, SENT_POINT
 from milepost.rules import CIP_CODES
 from milepost.sources.outputs import Location, Outputs
-from milepost.sources.point_files import as_versions, read_point_files
+from milepost.sources.point_files import as_versions, list_files, read_point_files, undecoded_lines
 from milepost.sources.records import Source, open_records
 from milepost.sources.scratch import materialize, releases_scratch
 from milepost.sources.tables import KeyedTable, Table
@@ -39,6 +40,16 @@ def checked_lines(
     return importing.check_lines(as_versions(lines, history) if history else lines)
 
 
+def point_file_framing(spark: SparkSession, source: str) -> DataFrame:
+    """Say how each file of a folder of point files was saved, and what its sender should change.
+
+    ``refused`` files fail the import by their framing alone. The report also finds two kinds that
+    the import loads: a UTF-8 file, whose accents it garbles, and a file that stops inside a line,
+    whose last term may have lost digits on the way.
+    """
+    return file_framing(list_files(spark, source), undecoded_lines(spark, source))
+
+
 def import_line_check(
     spark: SparkSession, source: Source, output: Location = None, delimited: bool = False
 ) -> DataFrame:

@@ -4,19 +4,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.file_framing import LINE_END, has_unread_bytes, outside_quotes
 from milepost.operators.importing import BAD_LINE_END, FIELD_NAMES, NOT_READ
 from milepost.operators.ordering import number_rows
 from milepost.sources.files import FileSystem
 from milepost.sources.scratch import materialize, store
 from milepost.sources.tables import Table
 
-LINE_END = "\r\n"
-
 # A file with other line ends reads as a single line. A longer one is not taken into memory.
 _MAX_LINE_BYTES = 16 * 2**20
 _MAX_LINE_SETTING = "mapreduce.input.linerecordreader.line.maxlength"
-# The line reader skips a byte order mark of this length.
-_MARK_BYTES = 3
 
 _LISTING = pa.schema({"uri": pa.string(), "size": pa.int64(), "changed_ms": pa.int64()})
 _VERSIONS = "file_path string, version int, content_id bigint, received_at timestamp"
@@ -29,12 +26,23 @@ _DIFFERING_BYTES = bytes(range(0x80, 0xA0))
 
 def _from_code_page_1252(line: Column) -> Column:
     return F.translate(
-        F.decode(line.cast("binary"), "ISO-8859-1"),
+        F.decode(line, "ISO-8859-1"),
         _DIFFERING_BYTES.decode("latin-1"),
         _DIFFERING_BYTES.decode("cp1252", errors="replace"),
     )
 
 
+def undecoded_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The ``bytes`` between the CRLFs of each ``file_path``, ordered by ``split`` and ``place``."""
+    reader = spark.read.option(_MAX_LINE_SETTING, _MAX_LINE_BYTES)
+    return reader.text(str(location), lineSep=LINE_END).select(
+        _plain_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").cast("binary").alias("bytes"),
+    )
+
+
 def read_point_files(spark: SparkSession, location: str) -> DataFrame:
     """The CRLF lines of a file, folder or glob, like ``import_lines`` with a path and a ``fault``.
 
@@ -47,19 +55,15 @@ def read_point_files(spark: SparkSession, location: str) -> DataFrame:
     with the fault ``not_read``: it has 16 MB without a CRLF, or Spark passes it over because it
     lies in a subfolder or its name starts with ``_`` or ``.``.
     """
-    reader = spark.read.option(_MAX_LINE_SETTING, _MAX_LINE_BYTES)
-    lines = reader.text(str(location), lineSep=LINE_END).select(
-        _plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        _from_code_page_1252(F.col("value")).alias("line_text"),
+    lines = undecoded_lines(spark, location).select(
+        "file_path", "split", "place", _from_code_page_1252(F.col("bytes")).alias("line_text")
     )
     numbered = materialize(
         number_rows(lines, ["file_path"], ["split", "place"]).select(
             "file_path", F.col("position").alias("line_no"), "line_text"
         )
     )
-    files = store(_accounted_files(_listing(spark, str(location)), numbered))
+    files = store(_accounted_files(list_files(spark, location), numbered))
     stand_ins = files.where(F.col("unread") | F.isnull("digest")).select(
         "file_path", (~F.col("unread")).cast("long"), F.lit("")
     )
@@ -76,7 +80,7 @@ def _accounted_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("line_no", "line_text")).alias("digest"),
         F.sum(F.length("line_text") + len(LINE_END)).alias("bytes"),
     )
-    unread = F.col("size") > F.zeroifnull(F.col("bytes") + _MARK_BYTES)
+    unread = has_unread_bytes(F.col("size"), F.col("bytes"))
     file_id = F.xxhash64("file_path", F.zeroifnull("digest"), F.when(unread, F.col("size")))
     return listing.join(read, "file_path", "left").withColumns(
         {"unread": unread, "file_id": file_id}
@@ -85,7 +89,7 @@ def _accounted_files(listing: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _fault() -> Column:
     line_no, text = F.col("line_no"), F.col("line_text")
-    unquoted = F.when(line_no == 1, text).otherwise(F.regexp_replace(text, '"[^"]*+"', ""))
+    unquoted = F.when(line_no == 1, text).otherwise(outside_quotes(text))
     fault = F.when(line_no == 0, NOT_READ).when(unquoted.rlike(r"[\r\n]"), BAD_LINE_END)
     return fault.alias("fault")
 
@@ -125,8 +129,9 @@ def as_versions(lines: DataFrame, history: Table) -> DataFrame:
     return lines.drop("file_id", "received_at").join(named, "file_path").select(lines.columns)
 
 
-def _listing(spark: SparkSession, location: str) -> DataFrame:
-    found = FileSystem(spark, location).files(location)
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``file_path`` with its ``received_at`` and ``size``, also if Spark would not read it."""
+    found = FileSystem(spark, str(location)).files(str(location))
     listed = spark.createDataFrame(pa.Table.from_pylist(list(found), _LISTING))
     return listed.where(~F.col("uri").rlike(_BOOKKEEPING)).select(
         _plain_path(F.col("uri")).alias("file_path"),
