@@ -122,9 +122,12 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """The secrets in each document, with counts and a digest of those that patterns found."""
+    """The secrets in each document, with counts and a digest of those that patterns found.
+
+    A pattern's span is its whole match, so that of an assignment begins at the name.
+    """
     kinds = secret_scan.PATTERN_KINDS
-    return secret_scan.find_secrets(read_table(spark, source, "documents")).select(
+    return secret_scan.find_secrets(read_table(spark, source, "documents"), names=True).select(
         "doc_id",
         *(count(_spans_of(kind)).alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(_spans_of(*kinds)), 256).alias("base_sha256"),

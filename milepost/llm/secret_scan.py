@@ -77,13 +77,16 @@ class EntropyRules:
             raise InvalidRequest("entropy needs a window of 2 to 127, and a character class")
 
 
-def find_secrets(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
-    """Per input row: ``doc_id`` and its ``spans``. A null or empty text has none.
+def find_secrets(
+    docs: DataFrame, rules: EntropyRules = EntropyRules(), names: bool = False
+) -> DataFrame:
+    """Per input row: ``doc_id`` and the ``spans`` of ``secret_spans``. A null text has none.
 
     Rows are scanned one by one, without a shuffle, so repeated rows and null ids change nothing,
     and no rows give no rows. A text is scanned whole, in a few times its size of memory.
     """
-    return id_and_text(docs).select("doc_id", secret_spans(F.col("text"), rules).alias("spans"))
+    spans = secret_spans(F.col("text"), rules, names=names)
+    return id_and_text(docs).select("doc_id", spans.alias("spans"))
 
 
 def redact_secrets(
@@ -104,18 +107,20 @@ def redact_secrets(
 
 
 def secret_spans(
-    text: Column, rules: EntropyRules = EntropyRules(), numbers: bool = True
+    text: Column, rules: EntropyRules = EntropyRules(), numbers: bool = True, names: bool = False
 ) -> Column:
     """An array of ``kind``, ``start`` and ``end``: code points from 0, the end not included.
 
     Spans are sorted by start, then in the order of ``PATTERN_KINDS``, then ``entropy_<class>``.
-    Without ``numbers``, a ``hex`` run that reads as a decimal number is no span.
+    Without ``numbers``, a ``hex`` run that reads as a decimal number is no span. An ``assign`` span
+    is the value or, with ``names``, the whole match from the name to which the value is given.
     """
     text = F.coalesce(text, F.lit(""))
 
     def assigned(match: Column) -> Column:
         value = F.regexp_extract(match, _ASSIGNMENT, 2)
-        return _finding(F.when(F.length(value) >= _SHORTEST_ASSIGNED, "assign"), match, value)
+        kind = F.when(F.length(value) >= _SHORTEST_ASSIGNED, "assign")
+        return _finding(kind, match, match if names else value)
 
     def hexadecimal(match: Column) -> Column:
         return _finding(F.when(~match.rlike(_PLAIN_NUMBER) | numbers, "hex"), match, match)

@@ -1,5 +1,6 @@
 """Secret spans equal those of Python's regular expressions and of entropy computed afresh."""
 
+import hashlib
 import math
 import random
 import re
@@ -9,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.llm.queries import secret_findings
 from milepost.llm.secret_scan import (
     PATTERN_KINDS,
     EntropyRules,
@@ -58,6 +60,22 @@ def test_pattern_spans_equal_python(spark):
     assert found == Counter((doc_id, *pattern_spans(text or "")) for doc_id, text in listed)
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    spans = {
+        f'😀 "API_key": "{HEX_KEY}"': "assign:3:34,hex:14:34",
+        "token=AKIA" + "Z" * 14: "assign:0:24,access:6:24",
+        "password = " + "z" * 12: "assign:0:23",
+        "password = " + "z" * 11: "",
+        None: "",
+    }
+    documents(spark, list(enumerate(spans))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for row, listed in zip(found, spans.values(), strict=True):
+        assert [row[f"n_{kind}"] for kind in PATTERN_KINDS] == [*map(listed.count, PATTERN_KINDS)]
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert re.sub(",entropy[^,]+", "", row.spans) == listed
+
+
 def test_sliding_entropy_equals_that_of_each_window_afresh(spark):
     alphabets = ["a", "ab", string.hexdigits, string.ascii_letters + "+/"]
     texts = ["".join(RNG.choices(each, k=k)) for each in alphabets for k in (20, 21, 64, 20_000)]
