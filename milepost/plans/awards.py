@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.held_points import POINT
-from milepost.plans.calculation import AwardCalculation
+from milepost.plans.calculation import STUDENT_TABLES, AwardCalculation
 from milepost.rules import ABE, DEFAULT_POLICY, DEFAULT_RUN_TERM, ESOL, AwardPolicy
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import Source, open_records
@@ -37,14 +37,15 @@ def term_awards_export(
     output. Nothing is written unless the calendar and every source schema fit.
     """
     run = AwardCalculation.of_term(spark, source, run_term, policy)
-    awards = run.awards
-    outputs = Outputs(spark, output)
-    stored, *_ = run.together(
-        lambda: outputs.table("term_awards").replace(awards),
-        lambda: publish_start_terms(run, outputs),
-        lambda: publish_designations(run, outputs),
-    )
-    export_awards(stored, outputs, "award_export")
+    with run.records.sized_for(*STUDENT_TABLES):
+        awards = run.awards
+        outputs = Outputs(spark, output)
+        stored, *_ = run.together(
+            lambda: outputs.table("term_awards").replace(awards),
+            lambda: publish_start_terms(run, outputs),
+            lambda: publish_designations(run, outputs),
+        )
+        export_awards(stored, outputs, "award_export")
     return stored
 
 

@@ -36,6 +36,14 @@ from milepost.sources.scratch import materialize
 
 LEVEL_PROGRAMS = (ESOL, ABE)
 AWARD_COLUMNS = ["stdnt_id", "program", "cip_cd", "lcp", "completion_date", "run_term"]
+# The calculation's tables that grow with the number of students.
+STUDENT_TABLES = (
+    "class_enrollments",
+    "class_log",
+    "subtests",
+    "reported_classes",
+    "reported_points",
+)
 
 _TEST_TYPES = {ESOL: ENGLISH_TEST, ABE: SUBJECT_TEST}
 _PLACEMENTS = {ESOL: ("point_catalog", esol_placements), ABE: ("course_subjects", abe_placements)}

@@ -18,7 +18,9 @@ from milepost.errors import InvalidRequest, LoadRefused, StorageError
 from milepost.operators.differences import affected_students, row_changes
 from milepost.parallel import concurrently
 from milepost.plans.awards import term_awards_export
+from milepost.plans.calculation import STUDENT_TABLES
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
+from milepost.sizing import shuffle_tasks
 from milepost.sources.layouts import write_arranged
 from milepost.sources.manifests import Manifest
 from milepost.sources.outputs import Location, Outputs
@@ -139,15 +141,16 @@ def snapshot_term_awards(
 
     This is the way to run a term again and again while the source is in use: every run sees one
     proven state of each table, and shuffles neither the log nor the tests. A new snapshot has
-    ``buckets`` buckets, by default one for each shuffle partition.
+    ``buckets`` buckets, by default one for each shuffle partition that its tables need.
     """
     outputs = Outputs(spark, output)
     snapshot = outputs.table_set("snapshot")
     if snapshot.exists():
         source_change_capture(spark, source, outputs.location)
     else:
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        source_snapshot(spark, source, outputs.location, buckets)
+        records = open_records(spark, source)
+        with records.sized_for(*STUDENT_TABLES):
+            source_snapshot(spark, records, outputs.location, buckets or shuffle_tasks(spark))
     return term_awards_export(spark, snapshot.path, outputs.location, run_term, policy)
 
 

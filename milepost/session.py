@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # Split a hot join key even where that costs the following step a shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
+# Hash instead of sorting where a join's partitions have been measured and are this small.
+HASH_JOIN_SETTINGS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 # Streams keep their state for good, so it belongs on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,13 +20,12 @@ STATE_SETTINGS = {
 
 SETTINGS = {
     **SKEW_SETTINGS,
+    **HASH_JOIN_SETTINGS,
     **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash instead of sorting where a join's partitions have been measured and are this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default holds fewer generated classes than one award run makes.
     "spark.sql.codegen.cache.maxEntries": "2000",

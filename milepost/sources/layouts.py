@@ -1,9 +1,9 @@
 """Storing source tables so that the award jobs shuffle and read less of them.
 
 Seats and state reports are asked for by term, so they are partitioned by term. The log and the
-tests are asked for by student, so they are bucketed and sorted by the key on which they are summed
-and joined, and are never shuffled again. Source keys are padded, so each such table gains unpadded
-key columns; its own columns stay as they are.
+tests are asked for by student, so they are bucketed by the key on which they are summed and joined,
+and are never shuffled again. Source keys are padded, so each such table gains unpadded key
+columns; its own columns stay as they are.
 
 A bucket is read by one task. So the rows of *crowded* students, those with a key that would swell
 its bucket, are kept apart and spread evenly. They are shuffled as the rows of any source are.
@@ -41,6 +41,7 @@ BUCKET_KEYS = {
 _BUCKETED, _CROWDED = "students=bucketed", "students=crowded"
 # A key is crowded beyond half of an even bucket, but not with fewer rows than this.
 _FEWEST_CROWDING_ROWS = 100
+_SLOTS_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def read_arranged(
     with _catalog_entry(spark) as name:
         spark.sql(f"""
             CREATE TABLE {name} ({keyed.toDDL()}) USING parquet
-            CLUSTERED BY ({", ".join(keys)}) SORTED BY ({", ".join(keys)}) INTO {buckets} BUCKETS
+            CLUSTERED BY ({", ".join(keys)}) INTO {buckets} BUCKETS
             LOCATION '{location}'
         """)
         shares = [Share(spark.table(name), crowded, buckets)]
@@ -111,16 +112,20 @@ def read_arranged(
 def _write_buckets(table: str, rows: DataFrame, path: str, buckets: int) -> list[str]:
     keys = BUCKET_KEYS[table]
     keyed = rows.withColumns({key: F.rtrim(column) for key, column in keys.items()})
-    student, even_share = F.nvl(STUDENT_KEY, F.lit("")), rows.count() / buckets
+    slot = F.pmod(F.xxhash64(*keys), F.lit(buckets * _SLOTS_PER_BUCKET))
+    slots = dict(keyed.groupBy(slot).count().collect())
+    student, even_share = F.nvl(STUDENT_KEY, F.lit("")), sum(slots.values()) / buckets
     # Fewer than twice as many keys as there are buckets can be this large.
     limit = max(even_share / 2, _FEWEST_CROWDING_ROWS)
-    large = keyed.groupBy(*keys).count().where(F.col("count") > limit)
+    # A key has no more rows than its slot, so only the keys of full slots are counted one by one.
+    full = [number for number, count in slots.items() if count > limit]
+    large = keyed.where(slot.isin(*full)).groupBy(*keys).count().where(F.col("count") > limit)
     sizes = dict(large.groupBy(student).sum("count").collect())
     is_crowded = student.isin(*sizes)
 
     spark, dealt = rows.sparkSession, keyed.where(~is_crowded).repartition(buckets, *keys)
     with _catalog_entry(spark) as name:
-        writer = dealt.write.bucketBy(buckets, *keys).sortBy(*keys)
+        writer = dealt.write.bucketBy(buckets, *keys)
         writer.saveAsTable(name, "parquet", path=_bucket_folder(spark, path))
     if sizes:
         files = math.ceil(sum(sizes.values()) / even_share)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from milepost.sources.database import Split, literal, usable_cuts
 
 _SAMPLES_PER_RANGE = 32
+# Hashes are summed in parts of this many bits, since longs add up far faster than wide decimals.
+# A long holds such a sum over two million million rows.
+_PART_BITS = 22
 
 
 class Checksum(NamedTuple):
@@ -53,10 +56,16 @@ class KeyRanges:
         """The checksum of each range over all columns, from one scan that shuffles no rows."""
         # The hash skips nulls, so it is also told which columns are null.
         values = ", ".join(f"`{name}`, isnull(`{name}`)" for name in sorted(rows.columns))
-        hash_sum = F.expr(f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))")
-        numbered = rows.groupBy(F.expr(self._search(0, len(self.cuts))).alias("number"))
-        found = numbered.agg(F.count("*"), hash_sum).collect()
-        filled = {number: Checksum(count, int(total)) for number, count, total in found}
+        number = F.expr(self._search(0, len(self.cuts))).alias("number")
+        hashed = rows.select(number, F.expr(f"xxhash64({values})").alias("hash"))
+        shifts = range(0, 64, _PART_BITS)
+        *lower, signed = (F.shiftright("hash", shift) for shift in shifts)
+        parts = [*(part.bitwiseAND(2**_PART_BITS - 1) for part in lower), signed]
+        found = hashed.groupBy("number").agg(F.count("*"), *map(F.sum, parts)).collect()
+        filled = {
+            number: Checksum(count, sum(total << shift for total, shift in zip(totals, shifts)))
+            for number, count, *totals in found
+        }
         return [filled.get(number, Checksum()) for number in range(len(self.cuts) + 1)]
 
     def within(self, numbers: Collection[int]) -> Column:

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 from os import PathLike
 from threading import Lock
@@ -14,6 +15,7 @@ from milepost.errors import InvalidRequest, SchemaMismatch
 from milepost.functions.text import unpadded
 from milepost.parallel import computed_once, concurrently
 from milepost.session import SKEW_SETTINGS, set_defaults
+from milepost.sizing import sized_tasks
 from milepost.sources import database, staging
 from milepost.sources.calendar import Calendar
 from milepost.sources.database import Split
@@ -59,6 +61,7 @@ class Records(ABC):
         self._names = dict(names or {})
         self._splits = {**DEFAULT_SPLITS, **(splits or {})}
         self._opened: dict[str, list[Share]] = {}
+        self._sizes: dict[str, int] = {}
         self._opening = {table: Lock() for table in SCHEMAS}
 
     @abstractmethod
@@ -110,6 +113,13 @@ class Records(ABC):
         unopened = (table for table in tables if table not in self._opened)
         concurrently(self.spark, *(partial(self.shares, table) for table in unopened))
 
+    def sized_for(self, *tables: str) -> AbstractContextManager[None]:
+        """A block of ``sized_tasks`` for the largest of these tables. Each is counted once."""
+        uncounted = [table for table in tables if table not in self._sizes]
+        counts = concurrently(self.spark, *(partial(self.count, table) for table in uncounted))
+        self._sizes.update(zip(uncounted, counts))
+        return sized_tasks(self.spark, max(self._sizes[table] for table in tables))
+
     def lookup(self, table: str) -> DataFrame:
         """A lookup table, without its padding."""
         return unpadded(self.raw(table))
