@@ -1,9 +1,12 @@
-"""Two-way reports with their subtotals and grand total."""
+"""Two-way reports with their subtotals and grand total, and the control totals of a table."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType
 
 from milepost.functions.text import recode
 
@@ -31,3 +34,41 @@ def counts_with_totals(rows: DataFrame, scopes: Mapping[str, str], **counts: Col
     )
     sums = (F.sum(name).alias(name) for name in counts)
     return counted.union(zero_total).groupBy("scope", *scopes).agg(*sums)
+
+
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Per column, even without any rows: its rows, nulls, exact distinct values and characters.
+
+    Each column is scanned by itself, so a task tallies the bare values of one column. Several
+    distinct counts in one aggregate would hold a full-width row for every value of every column.
+    Columns of one type share a shuffle.
+    """
+    by_type = defaultdict(list)
+    for place, field in enumerate(rows.schema):
+        column = F.col(f"`{field.name}`").alias("value")
+        by_type[field.dataType].append(rows.select(F.lit(place).alias("place"), column))
+
+    def no_length(kind: DataType) -> Column:
+        return F.lit(0 if isinstance(kind, StringType) else None).cast("long")
+
+    def tallied(kind: DataType) -> DataFrame:
+        value, copies = F.col("value"), F.col("count")
+        length = F.length(value) * copies if isinstance(kind, StringType) else no_length(kind)
+        tallies = reduce(DataFrame.union, by_type[kind]).groupBy("place", "value").count()
+        return tallies.groupBy("place").agg(
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(value.isNull(), copies)).alias("null_count"),
+            F.count(value).alias("distinct_values"),
+            F.sum(length).alias("text_length"),
+        )
+
+    zeros = (
+        F.struct(*map(F.lit, (place, 0, 0, 0)), no_length(field.dataType))
+        for place, field in enumerate(rows.schema)
+    )
+    empty = rows.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*zeros)))
+    totals = reduce(DataFrame.union, [*map(tallied, by_type), empty])
+    name = F.lit([each.lower() for each in rows.columns])[F.col("place")].alias("column_name")
+    counts = totals.columns[1:]
+    sums = (F.sum(count).alias(count) for count in counts)
+    return totals.groupBy("place").agg(*sums).select(name, *counts)

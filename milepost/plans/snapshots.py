@@ -10,17 +10,17 @@ from functools import partial, reduce
 from itertools import zip_longest
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from milepost.errors import InvalidRequest, LoadRefused, StorageError
 from milepost.operators.differences import affected_students, row_changes
+from milepost.operators.totals import column_totals
 from milepost.parallel import concurrently
 from milepost.plans.awards import term_awards_export
 from milepost.plans.calculation import STUDENT_TABLES
 from milepost.rules import DEFAULT_POLICY, DEFAULT_RUN_TERM, AwardPolicy
-from milepost.sizing import shuffle_tasks
+from milepost.sizing import shuffle_tasks, sized_tasks
 from milepost.sources.layouts import write_arranged
 from milepost.sources.manifests import Manifest
 from milepost.sources.outputs import Location, Outputs
@@ -126,7 +126,9 @@ def source_change_capture(
 
         _per_table(spark, summarize, summaries)
 
-    return reader.parquet(TableSet.path_in(stored.publish(write), AFFECTED))
+    versions = ([*now, *old.manifest(table).checksums] for table, now in changed.items())
+    with sized_tasks(spark, max(Checksum.total(both).rows for both in versions)):
+        return reader.parquet(TableSet.path_in(stored.publish(write), AFFECTED))
 
 
 def snapshot_term_awards(
@@ -217,20 +219,4 @@ def _write_changes(
 
 
 def _totals(table: str, copy: Records) -> DataFrame:
-    rows = copy.stored(table)
-    totals = rows.agg(F.array(*map(_column_totals, rows.schema)).alias("columns"))
-    return totals.select(F.lit(table).alias("table_name"), F.inline("columns"))
-
-
-def _column_totals(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
-    length = F.lit(None).cast("long")
-    if isinstance(field.dataType, StringType):
-        length = F.zeroifnull(F.sum(F.length(value)))
-    return F.struct(
-        F.lit(field.name.lower()).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        F.count_distinct(value).alias("distinct_values"),
-        length.alias("text_length"),
-    )
+    return column_totals(copy.stored(table)).select(F.lit(table).alias("table_name"), "*")

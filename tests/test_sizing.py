@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from milepost import sizing
 from milepost.jobs import JOBS
+from milepost.operators.totals import column_totals
+from milepost.sources.outputs import Outputs
 from milepost.sources.ranges import Checksum, KeyRanges
 from milepost.sources.records import open_records
+from tests.college import College
+from tests.plans import scans_of, shuffles
 from tests.results import once, rows, sql_rows
 
 PARTITIONS, SCAN_BYTES = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
@@ -46,3 +50,31 @@ def test_a_new_snapshot_has_buckets_for_its_rows(narrow, messy, tmp_path):
     assert rows(awards) == once(*sql_rows(messy, "snapshot_term_awards"))
     snapshot = open_records(narrow, tmp_path / "snapshot")
     assert snapshot.count("class_log") / snapshot.manifest("class_log").buckets <= 1_000
+
+
+def test_control_totals_shuffle_bare_values(spark, tmp_path):
+    listed = "('é ', 'é ', 7), ('é', NULL, 7), ('é', NULL, NULL), ('', NULL, 8)"
+    spark.sql(f"SELECT * FROM VALUES {listed} AS t(Place, value, count)").write.parquet(
+        f"{tmp_path}/listed"
+    )
+    table = spark.read.parquet(f"{tmp_path}/listed")
+    totals = column_totals(table)
+    assert rows(totals) == once(
+        ("place", 4, 0, 3, 4), ("value", 4, 3, 1, 2), ("count", 4, 1, 2, None)
+    )
+    assert [shuffles(nodes)[0].output().size() for nodes in scans_of(totals, "listed")] == [3] * 3
+    assert rows(column_totals(table.limit(0))) == once(
+        ("place", 0, 0, 0, 0), ("value", 0, 0, 0, 0), ("count", 0, 0, 0, None)
+    )
+
+
+def test_changed_rows_are_compared_in_tasks_of_bounded_size(narrow, tmp_path):
+    college = College()
+    for number in range(4_000):
+        college.log(f"S{number % 2}", "1", "A", 20160901)
+    JOBS["source_snapshot"](narrow, college.write(tmp_path / "full"), tmp_path)
+    found = JOBS["source_change_capture"](narrow, College().write(tmp_path / "emptied"), tmp_path)
+    assert rows(found) == once(("class_log", "S0", 0, 2_000, 0), ("class_log", "S1", 0, 2_000, 0))
+    folder = Outputs(narrow, tmp_path).table_set("snapshot").current_folders()[0]
+    changes = narrow.read.parquet(f"{folder}/changes/class_log.parquet")
+    assert max(size for _, size in changes.groupBy(F.input_file_name()).count().collect()) < 1_200
