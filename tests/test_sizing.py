@@ -1,5 +1,6 @@
 """Larger tables take more tasks, however few partitions the session names, for equal results."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,16 @@ def test_changed_rows_are_compared_in_tasks_of_bounded_size(narrow, tmp_path):
     folder = Outputs(narrow, tmp_path).table_set("snapshot").current_folders()[0]
     changes = narrow.read.parquet(f"{folder}/changes/class_log.parquet")
     assert max(size for _, size in changes.groupBy(F.input_file_name()).count().collect()) < 1_200
+
+
+def test_a_snapshot_reads_a_large_file_in_parts(narrow, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 8_000)
+    college = College()
+    for number in range(4_000):
+        college.log(f"S{number}", "1", "A", 20160901)
+    log = f"{college.write(tmp_path / 'in')}/class_log.parquet"
+    pq.write_table(pq.read_table(log), log, row_group_size=500)
+    totals = JOBS["source_snapshot"](narrow, tmp_path / "in", tmp_path)
+    assert ("class_log", "log_id", 4_000, 0, 4_000, None) in rows(totals)
+    copy = open_records(narrow, tmp_path / "snapshot").stored("class_log")
+    assert max(size for _, size in copy.groupBy(F.input_file_name()).count().collect()) <= 1_000
