@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.errors import DuplicateKey, StorageError
+from milepost.sizing import spread
 from milepost.sources.files import FileSystem
 from milepost.sources.reports import Journal
 from milepost.sources.scratch import draft_folder
@@ -265,7 +266,9 @@ class KeyedTable:
             touched = matching.select(self._partition).distinct()
             partitions = {str(value) for (value,) in touched.collect()}
         changes = self._changes.read(partitions)
-        if matching is not None:
+        if matching is None:
+            changes = spread(changes, changes.count(), *self.key)
+        else:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
         return self._current(changes).drop(self._VERSION, self.DELETED, self._PARTITION)
 

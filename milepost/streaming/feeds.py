@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.errors import InvalidRequest
 from milepost.session import STATE_SETTINGS, set_defaults
+from milepost.sizing import sized_tasks
 from milepost.sources.files import FileSystem
 from milepost.sources.outputs import Location, Outputs
 from milepost.sources.records import FolderRecords, Source, open_records
@@ -27,6 +28,8 @@ DEFAULT_BATCH_MB = 4096
 # Copied rows go into files well below the size of a batch.
 _MAX_ROWS_PER_FILE = 2_000_000
 _DAYS_PER_PERIOD = 91
+# Each state partition keeps a store open, with buffers of its own, so it takes several tasks' rows.
+_TASKS_PER_STATE_PARTITION = 2
 
 # By default Spark skips a new file that is dated a week before the newest one.
 _ANY_AGE = "36500d"
@@ -57,6 +60,7 @@ class Feed:
         self.outputs = Outputs(spark, Outputs(spark, output).path(job))
         self._batches = batches
         self._batch_bytes = batch_mb * 2**20
+        self._batch_rows = 0
 
     def pin(self, **premises: str) -> None:
         """Record what the job's state is built on, and refuse to resume it on anything else."""
@@ -76,8 +80,10 @@ class Feed:
         """
         stored = self.records.raw(table)
         folder = self._own_folder(table) or self._deliver(stored)
-        share = FileSystem(self.spark, folder).size(folder) // self._batches + 1
-        batch_bytes = min(share, self._batch_bytes)
+        size = FileSystem(self.spark, folder).size(folder)
+        batch_bytes = min(size // self._batches + 1, self._batch_bytes)
+        rows = self.spark.read.schema(SCHEMAS[table]).parquet(folder).count()
+        self._batch_rows = rows * batch_bytes // max(size, batch_bytes)
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE).parquet(folder)
 
@@ -105,24 +111,26 @@ class Feed:
     ) -> None:
         """Hand each batch to ``apply``, unless the table that it writes last already holds it.
 
-        What a batch puts in scratch space is released when the batch ends.
+        What a batch puts in scratch space is released when the batch ends. Tasks are sized for a
+        full batch. So are the partitions of the state, whose number Spark keeps from the first run.
         """
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             if last_written.has_batch(batch_id):
                 _discard(batch)
             else:
-                with scratch_scope(self.spark):
+                with scratch_scope(self.spark), sized_tasks(self.spark, self._batch_rows):
                     apply(batch, batch_id)
 
-        (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(sink)
-            .option("checkpointLocation", self.outputs.path("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-            .awaitTermination()
-        )
+        with sized_tasks(self.spark, self._batch_rows // _TASKS_PER_STATE_PARTITION):
+            running = (
+                stream.writeStream.outputMode("update")
+                .foreachBatch(sink)
+                .option("checkpointLocation", self.outputs.path("checkpoint"))
+                .trigger(availableNow=True)
+                .start()
+            )
+        running.awaitTermination()
 
     def land(self, batch: DataFrame) -> DataFrame:
         """Store a batch, so that it is computed once and later steps get adaptive execution."""

@@ -92,3 +92,15 @@ def test_a_snapshot_reads_a_large_file_in_parts(narrow, tmp_path, monkeypatch):
     assert ("class_log", "log_id", 4_000, 0, 4_000, None) in rows(totals)
     copy = open_records(narrow, tmp_path / "snapshot").stored("class_log")
     assert max(size for _, size in copy.groupBy(F.input_file_name()).count().collect()) <= 1_000
+
+
+def test_sessions_are_kept_and_read_in_tasks_of_bounded_size(narrow, tmp_path):
+    college = College()
+    for number in range(6_000):
+        college.log(f"S{number}", "1", "A", 20160901)
+    source = college.write(tmp_path / "in", followed="class_log")
+    visits = JOBS["stream_registration_sessions"](narrow, source, tmp_path, batches=1)
+    sizes = visits.rdd.glom().map(len).collect()
+    assert sum(sizes) == 6_000 and max(sizes) < 1_200
+    state = tmp_path / "stream_registration_sessions/checkpoint/state/0"
+    assert len(list(state.glob("[0-9]*"))) == 3
