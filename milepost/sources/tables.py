@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -132,13 +133,19 @@ class TableSet(VersionedFolder):
 class Table(VersionedFolder):
     """A Parquet table that is replaced, replaced by partition, or appended to."""
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The contents as of now, or some partitions; later writes do not change the frame."""
+    def read(
+        self, partitions: Collection[str] | None = None, without: str | None = None
+    ) -> DataFrame:
+        """The contents as of now, or some partitions; later writes do not change the frame.
+
+        Read ``without`` its partition column, a table is one scan however many writes made it.
+        """
         head = self.head()
         if head.schema is None:
             raise StorageError(f"no table has been written at {self.path}")
         folders = [f for f in head.folders if partitions is None or _partition_of(f) in partitions]
-        return self._scan(folders, StructType.fromJson(head.schema))
+        columns = [each for each in StructType.fromJson(head.schema) if each.name != without]
+        return self._scan(folders, StructType(columns))
 
     def create_if_missing(self, schema: StructType | str) -> None:
         """Start the table empty, so that it can be read before its first write."""
@@ -212,7 +219,8 @@ class Table(VersionedFolder):
         by_base = defaultdict(list)
         for folder in folders:
             parent, _, name = folder.rpartition("/")
-            base = f"{self.path}/{parent}" if "=" in name else None
+            has_value = "=" in name and unquote(name.partition("=")[0]) in schema.names
+            base = f"{self.path}/{parent}" if has_value else None
             by_base[base].append(f"{self.path}/{folder}")
         scans = []
         for base, paths in (by_base or {None: []}).items():
@@ -265,12 +273,13 @@ class KeyedTable:
         if matching is not None and self._partition is not None:
             touched = matching.select(self._partition).distinct()
             partitions = {str(value) for (value,) in touched.collect()}
-        changes = self._changes.read(partitions)
+        # Spark would repeat the join for each scan, and may run all the repeats in one task.
+        changes = self._changes.read(partitions, without=self._PARTITION)
         if matching is None:
             changes = spread(changes, changes.count(), *self.key)
         else:
             changes = changes.join(matching, matching.columns, "left_semi").select(changes.columns)
-        return self._current(changes).drop(self._VERSION, self.DELETED, self._PARTITION)
+        return self._current(changes).drop(self._VERSION, self.DELETED)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or update one row per key, and delete the keys whose ``DELETED`` flag is true.

@@ -1,5 +1,7 @@
 """Larger tables take more tasks, however few partitions the session names, for equal results."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from milepost.operators.totals import column_totals
 from milepost.sources.outputs import Outputs
 from milepost.sources.ranges import Checksum, KeyRanges
 from milepost.sources.records import open_records
-from tests.college import College
+from milepost.sources.tables import KeyedTable
+from tests.college import NOON, College
 from tests.plans import scans_of, shuffles
 from tests.results import once, rows, sql_rows
 
@@ -104,3 +107,24 @@ def test_sessions_are_kept_and_read_in_tasks_of_bounded_size(narrow, tmp_path):
     assert sum(sizes) == 6_000 and max(sizes) < 1_200
     state = tmp_path / "stream_registration_sessions/checkpoint/state/0"
     assert len(list(state.glob("[0-9]*"))) == 3
+
+
+def test_a_lookup_joins_once_however_many_merges_are_stored(narrow, tmp_path):
+    table = KeyedTable(narrow, tmp_path / "entries", ["id"], partition=F.col("id") % 2)
+    for merge in range(3):
+        table.merge(narrow.range(merge, 4).withColumn("merge", F.lit(merge)))
+    found = table.read(matching=narrow.range(1, 9))
+    assert rows(found) == once((1, 1), (2, 2), (3, 2))
+    assert len(scans_of(found, "entries")) == 1
+
+
+def test_quick_drops_are_paired_in_tasks_of_bounded_size(narrow, tmp_path):
+    college, pairs = College(), []
+    for number in range(2_000):
+        add = college.log(f"S{number}", "1", "A", None)
+        drop = college.log(f"S{number}", "1", "D", None, NOON + timedelta(hours=1))
+        pairs.append((add[0], drop[0]))
+    source = college.write(tmp_path / "in", followed="class_log")
+    alerts = JOBS["stream_quick_drops"](narrow, source, tmp_path, batches=1)
+    assert rows(alerts, "add_log_id", "drop_log_id") == once(*pairs)
+    assert len(alerts.inputFiles()) == 4
