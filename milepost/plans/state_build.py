@@ -81,6 +81,11 @@ def first_half(records: Records, outputs: Outputs, request: BuildRequest) -> Dat
     """
     for name in (STUDENTS, SEATS, RECORDS, ERRORS):
         outputs.table(name).clear()
+    with records.sized_for("class_enrollments", "class_log"):
+        return _store_classes(records, outputs, request)
+
+
+def _store_classes(records: Records, outputs: Outputs, request: BuildRequest) -> DataFrame:
     classes = records.classes([request.term], active_only=True)
     as_seats = partial(
         state_records.class_rows,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost import sizing
 from milepost.jobs import JOBS
 from milepost.operators.totals import column_totals
+from milepost.plans import state_build
 from milepost.sources.outputs import Outputs
 from milepost.sources.ranges import Checksum, KeyRanges
 from milepost.sources.records import open_records
@@ -128,3 +129,10 @@ def test_quick_drops_are_paired_in_tasks_of_bounded_size(narrow, tmp_path):
     alerts = JOBS["stream_quick_drops"](narrow, source, tmp_path, batches=1)
     assert rows(alerts, "add_log_id", "drop_log_id") == once(*pairs)
     assert len(alerts.inputFiles()) == 4
+
+
+def test_the_stages_of_a_term_run_take_several_tasks(narrow, messy, tmp_path):
+    points = JOBS["term_build_run"](narrow, messy, tmp_path, second_half=lambda *given: None)
+    assert rows(points) == once(*sql_rows(messy, "term_build_run"))
+    for table in (state_build.SEATS, "designations"):
+        assert len(Outputs(narrow, tmp_path).table(table).read().inputFiles()) > 2
