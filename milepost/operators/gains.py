@@ -112,6 +112,48 @@ def _between(total: str, opening: int, closing: int) -> Column:
     return F.expr(f"coalesce(sum({total} * {sign}), 0)")
 
 
+def gaining_ranges(ranges: DataFrame, scores: DataFrame) -> DataFrame:
+    """The ranges that pass their gate and gain a level, with their post-test, by ``skill_scores``.
+
+    These are the rows of ``measure_ranges`` that earn points, without its counts. A range then
+    needs only its two ends: the last day up to each with a fitting test must not precede its start.
+    """
+    days = (
+        scores.withColumn("inside", band_containing("skill", "score"))
+        .groupBy("stdnt_id", "skill", F.col("test_date").alias("day"))
+        .agg(F.max("score").alias("best"), F.expr("bit_or(shiftleft(1, inside)) AS bands"))
+    )
+    key = ["stdnt_id", "skill", "strand", "run_term", "seq", "crs_id", "band"]
+    ends = ranges.where(F.col("skill").isNotNull()).selectExpr(
+        *key, "stack(2, false, pre_from, reg_date, true, post_from, post_to) AS (post, since, day)"
+    )
+
+    so_far = (
+        Window.partitionBy("stdnt_id", "skill")
+        .orderBy("day", F.asc_nulls_first("post"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+
+    def last_day(fits: Column) -> Column:
+        return F.max(F.when(fits, F.col("day"))).over(so_far)
+
+    inside = {band: last_day(F.getbit("bands", F.lit(band)) == 1) for band in _BANDS}
+    post = F.col("post")
+    found = F.when(post, last_day(post.isNull())).otherwise(recode(F.col("band"), inside))
+    score = F.last("best", ignorenulls=True).over(so_far)
+    return (
+        ends.unionByName(days, allowMissingColumns=True)
+        .select(*key, "post", "since", found.alias("test_date"), score.alias("score"))
+        .where((F.col("test_date") >= F.col("since")) & (~post | has_gain()))
+        .groupBy(*key)
+        .agg(
+            F.bool_or(~post).alias("passed"),
+            *(F.max(F.when(post, F.col(name))).alias(name) for name in ("test_date", "score")),
+        )
+        .where(F.col("passed") & F.col("score").isNotNull())
+    )
+
+
 def measured_classes(windows: DataFrame, measured: DataFrame) -> DataFrame:
     """Give every class the results of its range."""
     results = measured.drop("seq", "crs_id").withColumnRenamed("band", "range_band")

@@ -250,6 +250,16 @@ class AwardCalculation:
             exact_counts: Remove repeated scores, which costs a shuffle and changes no award.
             post_from: The column of the windows at which post-test ranges open.
         """
+
+        def measured(ranges: DataFrame, scores: DataFrame) -> DataFrame:
+            days = gains.score_days(scores.distinct() if exact_counts else scores)
+            return gains.measure_ranges(ranges, days)
+
+        return self._against_scores(measured, post_from)
+
+    def _against_scores(
+        self, compare: Callable[[DataFrame, DataFrame], DataFrame], post_from: str = "post_from"
+    ) -> DataFrame:
         windows, designations, students = self.together(
             lambda: self.windows,
             lambda: self.designations if ESOL in self.programs else None,
@@ -260,9 +270,7 @@ class AwardCalculation:
 
         def of_share(share: Share) -> DataFrame:
             tests = students.narrow(staging.tests(share.rows, self.test_types))
-            scores = skills.skill_scores(tests)
-            days = gains.score_days(scores.distinct() if exact_counts else scores)
-            return gains.measure_ranges(share.beside(ranges), days)
+            return compare(share.beside(ranges), skills.skill_scores(tests))
 
         return self.records.per_share("subtests", of_share)
 
@@ -272,9 +280,14 @@ class AwardCalculation:
         measured = self.measure(exact_counts=True)
         return gains.measured_classes(self.windows, measured)
 
+    @computed_once
+    def gaining_ranges(self) -> DataFrame:
+        return self._against_scores(gains.gaining_ranges)
+
     @computed_once
     def level_awards(self) -> DataFrame:
-        return gains.level_awards(*self.together(self.measure, lambda: self.held_level_points))
+        gaining, held = self.together(lambda: self.gaining_ranges, lambda: self.held_level_points)
+        return gains.level_awards(gaining, held)
 
     # High school and direct points
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from milepost import sizing
 from milepost.jobs import JOBS
+from milepost.operators.gains import has_gain
 from milepost.operators.totals import column_totals
 from milepost.plans import state_build
+from milepost.plans.calculation import AwardCalculation
 from milepost.sources.outputs import Outputs
 from milepost.sources.ranges import Checksum, KeyRanges
 from milepost.sources.records import open_records
@@ -136,3 +138,10 @@ def test_the_stages_of_a_term_run_take_several_tasks(narrow, messy, tmp_path):
     assert rows(points) == once(*sql_rows(messy, "term_build_run"))
     for table in (state_build.SEATS, "designations"):
         assert len(Outputs(narrow, tmp_path).table(table).read().inputFiles()) > 2
+
+
+def test_two_ends_find_the_ranges_that_gain_by_their_counts(spark, messy):
+    records = open_records(spark, messy)
+    run = AwardCalculation(records, records.calendar.run_terms())
+    counted = run.measure().where(F.col("passed") & has_gain())
+    assert rows(run.gaining_ranges) == rows(counted, *run.gaining_ranges.columns) != once()
