@@ -125,14 +125,16 @@ def course_pass_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Seats, students and pass rates per course and term, per course, per term and overall."""
     records = open_records(spark, source)
     classes = records.classes(records.calendar.terms, active_only=True)
-    return counts_with_totals(
+    counts = counts_with_totals(
         seat_results(classes, records.lookup("code_values")),
         {"crs_id": "course", "term": "term"},
         seats=F.count("*"),
         graded=F.count_if("graded"),
         passed=F.count_if("passed"),
         students=F.count_distinct("stdnt_id"),
-    ).withColumn("pass_rate", F.try_divide("passed", "graded"))
+    )
+    with records.sized_for("class_enrollments"):
+        return materialize(counts).withColumn("pass_rate", F.try_divide("passed", "graded"))
 
 
 def section_daily_headcounts(spark: SparkSession, source: Source) -> DataFrame:

@@ -145,3 +145,9 @@ def test_two_ends_find_the_ranges_that_gain_by_their_counts(spark, messy):
     run = AwardCalculation(records, records.calendar.run_terms())
     counted = run.measure().where(F.col("passed") & has_gain())
     assert rows(run.gaining_ranges) == rows(counted, *run.gaining_ranges.columns) != once()
+
+
+def test_pass_rates_are_counted_in_several_tasks(narrow, messy):
+    rates = JOBS["course_pass_rates"](narrow, messy)
+    assert rows(rates) == once(*sql_rows(messy, "course_pass_rates"))
+    assert rates.rdd.getNumPartitions() > 2
