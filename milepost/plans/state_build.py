@@ -116,6 +116,14 @@ def second_half(
     area. Mode 8 gives a student record to each student and term with financial aid. The records
     and their updates are one commit, and the errors are written last.
     """
+    mode_table = "subtests" if request.mode == TERM_MODE else "financial_aid"
+    with records.sized_for("class_enrollments", "student_profiles", mode_table):
+        return _complete_build(records, outputs, request, points)
+
+
+def _complete_build(
+    records: Records, outputs: Outputs, request: BuildRequest, points: DataFrame
+) -> DataFrame:
     spark, calendar = records.spark, records.calendar
     term = calendar[request.term]
     classes = of_type(outputs.table(RECORDS).read(), RecordType.CLASS)

@@ -151,3 +151,9 @@ def test_pass_rates_are_counted_in_several_tasks(narrow, messy):
     rates = JOBS["course_pass_rates"](narrow, messy)
     assert rows(rates) == once(*sql_rows(messy, "course_pass_rates"))
     assert rates.rdd.getNumPartitions() > 2
+
+
+def test_the_second_half_of_a_build_takes_several_tasks(narrow, messy, tmp_path):
+    listed = JOBS["state_build_second_half"](narrow, messy, tmp_path)
+    assert rows(listed) == once(*sql_rows(messy, "state_build_second_half"))
+    assert len(Outputs(narrow, tmp_path).table(state_build.STUDENTS).read().inputFiles()) > 2
